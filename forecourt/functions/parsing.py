@@ -4,26 +4,29 @@ Spark's casts alone are too lenient: they accept ``NaN``, ``1d`` or ``2022-9``.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import empty_as_null
-
 WHOLE = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 SCIENTIFIC = DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
 
 def parse_number(text: Column, notation: str = SCIENTIFIC) -> Column:
-    """The finite double that the text spells in ``notation``, ignoring outer white space."""
-    digits = F.regexp_extract(text, rf"(?U)\A\s*+({notation})\s*+\z", 1)
-    return finite(empty_as_null(digits).cast("double"))
+    """The finite double that the text spells in ``notation``, ignoring outer ASCII white space."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(rf"\A\s*+{notation}\s*+\z") & (F.abs(number) < math.inf), number)
+
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it.
 
-def finite(number: Column) -> Column:
-    """Null in place of an infinite number."""
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    A projection that holds this is compiled as many small methods instead of one, which matters when
+    it parses dozens of columns: the JVM doesn't optimise a method of more than 8,000 bytes.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
 def parse_day(text: Column) -> Column:

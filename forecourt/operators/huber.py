@@ -30,12 +30,16 @@ logger = logging.getLogger(__name__)
 EPSILON = 1.35
 BLOCK_ROWS = 20_000
 
+# Blocks of similar size are iterated together, in chunks that fit the processor's cache.
+CHUNK_VALUES = 50_000
+
 # A perfect fit would shrink the scale to 0. This floor costs at most as much loss per row.
 MIN_SCALE = 1e-6
 
-# Iteration ends when a step gains less loss per row than this. Steps within a task are cheap.
-BLOCK_TOLERANCE, MAX_BLOCK_STEPS = 1e-11, 5000
-SEGMENT_TOLERANCE, MAX_SEGMENT_STEPS = 1e-6, 100
+# Iteration ends when a step gains less loss per row than this share of the scale. Steps within a
+# task are cheap; each step over whole segments is a pass over the data.
+BLOCK_TOLERANCE, MAX_BLOCK_STEPS = 1e-7, 5000
+SEGMENT_TOLERANCE, MAX_SEGMENT_STEPS = 5e-5, 100
 
 SOLUTION = "coefficients array<double>, scale double, gain double"
 
@@ -52,7 +56,10 @@ def fit_huber(
 
     @F.pandas_udf(SOLUTION)
     def solve(points: pd.Series, n_rows: pd.Series) -> pd.DataFrame:
-        return _solve_blocks(points, n_rows.to_numpy(), penalties)
+        sizes = points.map(len).sort_values()
+        chunks = sizes.groupby(sizes.cumsum() // CHUNK_VALUES).groups.values()
+        solved = [_solve_blocks(points[chunk], n_rows[chunk].to_numpy(), penalties) for chunk in chunks]
+        return pd.concat(solved).sort_index()
 
     block = f"pmod(xxhash64({', '.join(LISTING_KEY)}), ceil(n_rows / {block_rows}))"
     means = ", ".join(f"avg(solution.coefficients[{i}])" for i in range(len(inputs)))
@@ -112,38 +119,58 @@ def _step_segments(
     )
     solution = step(F.struct("products", "inverse_weight", "n_rows", "coefficients", "scale"))
     return sums.withColumn("solution", solution).selectExpr(
-        *SEGMENT, "solution.coefficients", "solution.scale", f"solution.gain < {SEGMENT_TOLERANCE} AS settled"
+        *SEGMENT,
+        "solution.coefficients",
+        "solution.scale",
+        f"solution.gain < {SEGMENT_TOLERANCE} * solution.scale AS settled",
     )
 
 
 def _solve_blocks(blocks: pd.Series, segment_sizes: np.ndarray, penalties: np.ndarray) -> pd.DataFrame:
     """Iterate a batch of blocks to convergence. Each bears its share of its segment's penalty."""
     width = len(penalties) + 1
-    points = np.concatenate(blocks.to_numpy()).reshape(-1, width)
+    columns = np.concatenate(blocks.to_numpy()).reshape(-1, width).T.copy()
     sizes = blocks.map(len).to_numpy() // width
     shares = (sizes / segment_sizes)[:, None] * penalties
     coefficients, scale, gain = np.zeros(shares.shape), np.ones(len(sizes)), np.zeros(len(sizes))
 
     active = np.arange(len(sizes))
     for _ in range(MAX_BLOCK_STEPS):
-        counts = sizes[active]
-        owner, starts = np.repeat(active, counts), np.cumsum(counts) - counts
-        terms = points.copy()
-        terms[:, -1] -= np.einsum("ni,ni->n", points[:, :-1], coefficients[owner])
-        inverse_weight = np.maximum(1.0, np.abs(terms[:, -1]) / (EPSILON * scale[owner]))
-        coefficients[active], scale[active], gain[active] = _step(
-            np.add.reduceat(np.einsum("ni,nj->nij", terms / inverse_weight[:, None], terms), starts),
-            np.add.reduceat(inverse_weight, starts),
-            counts,
-            coefficients[active],
-            scale[active],
-            shares[active],
+        before = scale[active]
+        coefficients[active], scale[active], gain[active] = _step_blocks(
+            columns, sizes[active], coefficients[active], before, shares[active]
         )
-        improving = gain[active] >= BLOCK_TOLERANCE
+        improving = gain[active] / before + (scale[active] / before - 1) ** 2 >= BLOCK_TOLERANCE
         if not improving.any():
             break
-        active, points = active[improving], points[np.repeat(improving, counts)]
-    return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "gain": gain})
+        if not improving.all():
+            columns = columns.compress(np.repeat(improving, sizes[active]), axis=1)
+            active = active[improving]
+    return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "gain": gain}, blocks.index)
+
+
+def _step_blocks(
+    columns: np.ndarray, sizes: np.ndarray, coefficients: np.ndarray, scale: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_step`` for blocks that lie end to end in the input and target columns.
+
+    The scale first moves to the root mean square of the clipped residuals. That lowers the loss too,
+    and far faster where most rows fit exactly and the scale is heading for 0.
+    """
+    *inputs, target = columns
+    starts = np.cumsum(sizes) - sizes
+    residual = target - sum(values * np.repeat(factors, sizes) for values, factors in zip(inputs, coefficients.T))
+    clipped = np.minimum(np.abs(residual), np.repeat(EPSILON * scale, sizes))
+    scale = np.sqrt(np.add.reduceat(clipped**2, starts) / sizes).clip(MIN_SCALE)
+
+    inverse_weight = np.maximum(1.0, np.abs(residual) / np.repeat(EPSILON * scale, sizes))
+    terms = [*inputs, residual]
+    products = np.empty((len(sizes), len(terms), len(terms)))
+    for i, term in enumerate(terms):
+        weighted = term / inverse_weight
+        for j in range(i + 1):
+            products[:, i, j] = products[:, j, i] = np.add.reduceat(weighted * terms[j], starts)
+    return _step(products, np.add.reduceat(inverse_weight, starts), sizes, coefficients, scale, penalties)
 
 
 def _step(

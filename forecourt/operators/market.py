@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
 from forecourt.operators.listings import having, latest_per, normalize_missing, priced, with_segment
-from forecourt.operators.medians import SKETCH_ACCURACY, grouped_medians
+from forecourt.operators.medians import grouped_medians
 from forecourt.schemas import SEGMENT
 
 GUIDE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -77,7 +77,7 @@ def weekly_segment_prices(listings: DataFrame) -> DataFrame:
 
 
 def price_guide(
-    listings: DataFrame, quantiles: Mapping[str, float] = GUIDE_QUANTILES, accuracy: int = SKETCH_ACCURACY
+    listings: DataFrame, quantiles: Mapping[str, float] = GUIDE_QUANTILES, accuracy: int = 1000
 ) -> DataFrame:
     """Estimated price quantiles per make, model and year, off by at most ``1 / accuracy`` in rank."""
     keys = [*SEGMENT, "vehicle_year"]

@@ -34,19 +34,26 @@ class Layout:
         """Add the raw vector. A number still null after filling was never known, and becomes 0."""
         numbers = ", ".join(f"coalesce({quoted(name)}, 0D)" for name in self.numeric)
         vector = F.concat(F.expr(f"array({numbers})"), self.vocabulary.indicators())
-        return rows.withColumn(RAW, array_to_vector(vector))
+        width = {"ml_attr": {"num_attrs": len(self.names)}}
+        return rows.select("*", array_to_vector(vector).alias(RAW, metadata=width))
 
 
 @dataclass(frozen=True)
 class Standardisation:
-    """Centring each position and dividing it by its population deviation; constants become 0."""
+    """Centring each position and dividing it by its population deviation; constants become 0.
+
+    ``scaler`` divides by the sample deviation, which is larger by one factor for all positions.
+    Neither principal directions nor trees notice that, so only delivered arrays are corrected.
+    """
 
     scaler: StandardScalerModel
     n_rows: int
 
     @classmethod
     def fit(cls, assembled: DataFrame) -> Standardisation:
-        return cls(_fit_scaler(assembled), assembled.count())
+        n_rows = assembled.count()
+        scaler = StandardScaler(withMean=True, inputCol=RAW, outputCol=SCALED)
+        return cls(scaler.fit(_two_or_more(assembled, n_rows)), n_rows)
 
     @property
     def means(self) -> np.ndarray:
@@ -54,33 +61,34 @@ class Standardisation:
 
     @property
     def deviations(self) -> np.ndarray:
-        return self.scaler.std.toArray() / self._sample_over_population
+        return self.scaler.std.toArray() / self._correction
 
     def apply(self, assembled: DataFrame, into: str) -> DataFrame:
         """Add the standardised vector as an array."""
-        factors = np.full(len(self.means), self._sample_over_population)
-        rescale = ElementwiseProduct(scalingVec=factors, inputCol=SCALED, outputCol=into)
-        standardised = rescale.transform(self.scaler.transform(assembled))
-        return standardised.withColumn(into, vector_to_array(into)).drop(RAW, SCALED)
+        return self.deliver(self.scaler.transform(assembled), SCALED, into)
+
+    def deliver(self, rows: DataFrame, vector: str, into: str) -> DataFrame:
+        """Replace the vector columns by one of them, corrected and as an array."""
+        correct = ElementwiseProduct(scalingVec=[self._correction] * len(self.means), inputCol=vector, outputCol=into)
+        return correct.transform(rows).withColumn(into, vector_to_array(into)).drop(RAW, SCALED, ROTATED)
 
     @property
-    def _sample_over_population(self) -> float:
-        """MLlib divides by the sample deviation, which is larger by this factor."""
-        return (self.n_rows / max(self.n_rows - 1, 1)) ** 0.5
+    def _correction(self) -> float:
+        return (self.n_rows / (self.n_rows - 1)) ** 0.5 if self.n_rows > 1 else 1.0
 
 
 @dataclass(frozen=True)
 class PrincipalComponents:
     """All principal components of the standardised vectors, from which any number can be kept."""
 
-    scaler: StandardScalerModel
+    scaling: Standardisation
     rotation: PCAModel
 
     @classmethod
     def fit(cls, assembled: DataFrame) -> PrincipalComponents:
-        scaler = _fit_scaler(assembled)
-        rotation = PCA(k=len(scaler.mean), inputCol=SCALED, outputCol=ROTATED)
-        return cls(scaler, rotation.fit(scaler.transform(assembled)))
+        scaling = Standardisation.fit(assembled)
+        rotation = PCA(k=len(scaling.means), inputCol=SCALED, outputCol=ROTATED)
+        return cls(scaling, rotation.fit(scaling.scaler.transform(_two_or_more(assembled, scaling.n_rows))))
 
     @property
     def variance_ratios(self) -> np.ndarray:
@@ -104,13 +112,18 @@ class PrincipalComponents:
     def stages(self, count: int) -> list[Transformer]:
         """The steps from the raw vector to its first ``count`` components."""
         leading = VectorSlicer(indices=list(range(count)), inputCol=ROTATED, outputCol=REDUCED)
-        return [self.scaler, self.rotation, leading]
+        return [self.scaling.scaler, self.rotation, leading]
 
     def project(self, assembled: DataFrame, count: int, into: str) -> DataFrame:
         """Add each row's first ``count`` components as an array."""
-        rotated = self.rotation.transform(self.scaler.transform(assembled))
-        return rotated.withColumn(into, F.slice(vector_to_array(ROTATED), 1, count)).drop(RAW, SCALED, ROTATED)
+        rotated = self.rotation.transform(self.scaling.scaler.transform(assembled))
+        return self.scaling.deliver(rotated, ROTATED, into).withColumn(into, F.slice(into, 1, count))
 
 
-def _fit_scaler(assembled: DataFrame) -> StandardScalerModel:
-    return StandardScaler(withMean=True, inputCol=RAW, outputCol=SCALED).fit(assembled)
+def _two_or_more(assembled: DataFrame, n_rows: int) -> DataFrame:
+    """MLlib needs two rows. Fewer have no variance, and neither have two equal ones."""
+    if n_rows > 1:
+        return assembled
+    width = assembled.schema[RAW].metadata["ml_attr"]["num_attrs"]
+    only = assembled.first()[RAW].toArray() if n_rows else np.zeros(width)
+    return assembled.sparkSession.range(2).select(array_to_vector(F.lit(only)).alias(RAW))

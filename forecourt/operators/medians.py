@@ -16,8 +16,8 @@ from forecourt.schemas import SEGMENT
 
 TOUCHES_MIDDLE = "2 * _start <= _total AND 2 * _end >= _total"
 
-# Sketches of this accuracy misplace a quantile by at most 0.1% of the rows.
-SKETCH_ACCURACY = 1000
+# A KLL sketch of this size misplaces a median by under 0.3% of the rows, with 99% confidence.
+SKETCH_SIZE = 1000
 
 
 def grouped_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -40,20 +40,25 @@ def rolled_up_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _medians_from_counts(totals, SEGMENT, columns)
 
 
-def rolled_up_median_estimates(
-    rows: DataFrame, columns: Sequence[str], accuracy: int = SKETCH_ACCURACY
-) -> DataFrame:
-    """``rolled_up_medians`` from mergeable sketches: one shuffle, off by ``1 / accuracy`` in rank."""
-    counted = _at_each_level(rows.selectExpr(*SEGMENT, *map(quoted, columns), "1L AS _count"))
-    nothing = rows.sparkSession.sql("SELECT 0L AS _count")
-    return (
-        counted.unionByName(nothing, allowMissingColumns=True)
+def rolled_up_median_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rolled_up_medians`` from a small sketch per model and column, merged for the upper levels."""
+    names = [quoted(name) for name in columns]
+    sketches = rows.groupBy(*SEGMENT).agg(
+        F.expr("count(*) AS n_rows"),
+        *(F.expr(f"kll_sketch_agg_double(double({name}), {SKETCH_SIZE}) AS {name}") for name in names),
+    )
+    nothing = rows.sparkSession.sql("SELECT 0L AS n_rows")
+    merged = (
+        _at_each_level(sketches)
+        .unionByName(nothing, allowMissingColumns=True)
         .groupBy(*SEGMENT)
         .agg(
-            F.expr("sum(_count) AS n_rows"),
-            *(F.percentile_approx(name, 0.5, accuracy).alias(name) for name in columns),
+            F.expr("sum(n_rows) AS n_rows"),
+            *(F.expr(f"kll_merge_agg_double({name}, {SKETCH_SIZE}) AS {name}") for name in names),
         )
     )
+    middle = "if(kll_sketch_get_n_double({0}) > 0, kll_sketch_get_quantile_double({0}, 0.5D), NULL) AS {0}"
+    return merged.selectExpr(*SEGMENT, "n_rows", *map(middle.format, names))
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -44,12 +44,14 @@ def with_positions(
 ) -> DataFrame:
     """Add each row's place in its group: the positions after ``_start`` up to ``_end``, of ``_total``.
 
-    ``bucket`` is never null, never decreases along ``order``, and has boundedly many values.
+    ``bucket`` never decreases along ``order`` and has boundedly many values.
     ``wanted`` selects rows by a SQL condition on the three new columns. It is applied to whole
     buckets first, so it must hold for a range of positions if it holds for a part of that range.
     """
     group = F.struct(*keys) if keys else F.lit(0)
-    placed = rows.withColumns({"_group": group, "_bucket": bucket})
+    # As structs the join keys are never null. Null keys then match, and no null filter is pushed
+    # into just one side of the join, so both sides can share the shuffles that made ``rows``.
+    placed = rows.withColumns({"_group": group, "_bucket": F.struct(bucket)})
     spans = bucket_spans(placed, ["_group"], weight).where(wanted).drop("_end")
     in_bucket = Window.partitionBy("_group", "_bucket").orderBy(*order)
     so_far = F.expr(f"sum({weight})").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))

@@ -25,7 +25,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library works on any other session too."""
+    """The active session, or else a new one with the recommended settings. Any session will do."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)

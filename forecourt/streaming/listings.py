@@ -31,6 +31,9 @@ CURVES = schemas.schema(
 )
 CURVE_SHARDS = 4
 
+# Ages are centred, so any origin gives the same fit, but the stored moments need it to stay fixed.
+AGE_ORIGIN = date(2022, 1, 1)
+
 
 def curve_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table that ``start_curve_fitting`` maintains: one row per make and model."""
@@ -49,12 +52,12 @@ def start_cleaning(inbox: Inbox, clean: PartitionedTable) -> StreamingQuery:
     return inbox.start(raw, lambda batch: upsert_listings(clean_listings(batch), clean))
 
 
-def start_curve_fitting(inbox: Inbox, curves: PartitionedTable, valuation_date: date, alpha: float) -> StreamingQuery:
+def start_curve_fitting(inbox: Inbox, curves: PartitionedTable, alpha: float) -> StreamingQuery:
     """Keep every segment's lasso fit current as clean listings arrive.
 
     The streaming state is one row of moments per segment, so earlier listings are never read again.
     """
-    rows = observed_wear(inbox.read(schemas.LISTINGS), valuation_date)
+    rows = observed_wear(inbox.read(schemas.LISTINGS), AGE_ORIGIN)
     fits = SegmentRegression().fit(rows, [alpha], F.expr("max(download_date) AS last_date"))
 
     def store_changes(batch: DataFrame) -> None:

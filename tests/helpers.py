@@ -1,13 +1,16 @@
-"""Building small tables and comparing results."""
+"""Comparing results, running SQL and feeding streams."""
 
 import math
-from collections.abc import Iterable, Mapping
+import shutil
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.snapshot import TABLE_SCHEMAS
+from forecourt.streaming.inbox import Inbox
 
 TOLERANCE = 1e-9
 
@@ -52,6 +55,22 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def deliver(batches: Iterable[DataFrame], folder: Path, start: Callable[[Inbox], StreamingQuery]) -> None:
+    """Run a streaming job on each batch twice, as after a stop just before it recorded its progress."""
+    progress = folder / "progress"
+    for number, batch in enumerate(batches):
+        batch.coalesce(1).write.mode("append").parquet(str(folder / "inbox"))
+        start(Inbox(batch.sparkSession, str(folder / "inbox"), str(progress))).awaitTermination()
+
+        def without_last_commit(path: str, names: list[str]) -> list[str]:
+            return [str(number), f".{number}.crc"] if path.endswith("commits") else []
+
+        progress = shutil.copytree(progress, folder / f"progress-{number}", ignore=without_last_commit)
+        again = start(Inbox(batch.sparkSession, str(folder / "inbox"), str(progress)))
+        again.awaitTermination()
+        assert [report.batchId for report in again.recentProgress] == [number]
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(map(_close, left, right))
