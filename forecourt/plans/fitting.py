@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -130,16 +131,14 @@ class Errors:
 
 @dataclass(frozen=True)
 class Trial:
-    """One fitted model, with its prediction for every row of the holdout."""
+    """One fitted model. ``scored`` predicts every row of the holdout anew each time it is used."""
 
     model: PriceModel
     alpha: float
     settings: TreeSettings
     n_components: int
-    predictions: DataFrame
-    errors: Errors
     fit_seconds: float
-    score_seconds: float
+    scored: DataFrame
 
     @classmethod
     def of(cls, inputs: ModelInputs, config: RunConfig, settings: TreeSettings | None = None) -> Trial:
@@ -154,16 +153,23 @@ class Trial:
 
         started = time.perf_counter()
         trees = ENSEMBLES[config.ensemble].estimator(settings, config.seed).fit(_training(reduced))
-        fitted = time.perf_counter()
-        predictions = trees.transform(reduced).selectExpr(
+        fit_seconds = time.perf_counter() - started
+        scored = trees.transform(reduced).selectExpr(
             *LISTING_KEY, *SEGMENT, "is_test", "log_price AS true_log_price", "predicted_log_price"
         )
-        errors = Errors.of(predictions)
-        scored = time.perf_counter()
 
         filled, pipeline = inputs.filled, PipelineModel([*reduction, trees])
         model = PriceModel(config, filled.fill_values, inputs.coefficients, filled.vocabulary, pipeline)
-        return cls(model, inputs.alpha, settings, n_components, predictions, errors, fitted - started, scored - fitted)
+        return cls(model, inputs.alpha, settings, n_components, fit_seconds, scored)
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """``scored``, computed once for several uses."""
+        return materialize(self.scored)
+
+    @cached_property
+    def errors(self) -> Errors:
+        return Errors.of(self.predictions)
 
 
 def _training(rows: DataFrame) -> DataFrame:

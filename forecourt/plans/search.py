@@ -4,9 +4,13 @@ Medians, segment curves, scaling and components are all refitted for each fold.
 fitted on the target, so sharing them across folds would leak validation prices into the inputs.
 """
 
+from __future__ import annotations
+
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from statistics import fmean
 
 from forecourt.config import RunConfig
@@ -26,6 +30,15 @@ class FoldScore:
     fit_seconds: float
     score_seconds: float
 
+    @classmethod
+    def of(cls, inputs: ModelInputs, config: RunConfig, settings: TreeSettings) -> FoldScore:
+        trial = Trial.of(inputs, config, settings)
+        started = time.perf_counter()
+        errors = Errors.of(trial.scored)
+        if not errors.n_test:
+            raise ValueError(f"There are too few training rows for {config.folds} folds")
+        return cls(errors, trial.fit_seconds, time.perf_counter() - started)
+
 
 @dataclass(frozen=True)
 class GridPoint:
@@ -44,20 +57,17 @@ def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
     """Score every alpha and grid point on the same folds of the training rows."""
     spark = holdout.rows.sparkSession
 
-    def score_fold(number: int) -> dict[tuple[float, TreeSettings], FoldScore]:
+    def score_fold(number: int) -> list[FoldScore]:
         filled = FilledRows.of(holdout.fold(number, config), config)
-        scores = {}
+        scores = []
         for alpha in config.alphas:
-            inputs = ModelInputs.of(filled, config, alpha)
-            fit = partial(Trial.of, inputs, config)
-            for trial in concurrently(spark, fit, config.candidates, FITS_PER_FOLD):
-                if not trial.errors.n_test:
-                    raise ValueError(f"Fold {number} is empty: too few rows for {config.folds} folds")
-                scores[trial.alpha, trial.settings] = FoldScore(trial.errors, trial.fit_seconds, trial.score_seconds)
+            score = partial(FoldScore.of, ModelInputs.of(filled, config, alpha), config)
+            scores += concurrently(spark, score, config.candidates, FITS_PER_FOLD)
         return scores
 
-    folds = concurrently(spark, score_fold, range(config.folds))
-    return [GridPoint(*point, [scores[point] for scores in folds]) for point in folds[0]]
+    by_fold = concurrently(spark, score_fold, range(config.folds))
+    points = product(config.alphas, config.candidates)
+    return [GridPoint(alpha, settings, folds) for (alpha, settings), folds in zip(points, zip(*by_fold))]
 
 
 def best_point(points: Sequence[GridPoint], alpha: float | None = None) -> GridPoint:

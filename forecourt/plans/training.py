@@ -32,6 +32,8 @@ class Run:
     @property
     def best(self) -> Trial:
         """The trial of the best alpha: by cross-validation if there was any, else by test error."""
+        if len(self.trials) == 1:
+            return self.trials[0]
         if self.points:
             return next(trial for trial in self.trials if trial.alpha == best_point(self.points).alpha)
         return min(self.trials, key=lambda trial: (trial.errors.test_mse, trial.errors.train_mse))
@@ -51,7 +53,7 @@ class Run:
         """Write the best model and all results to a folder under ``root`` that is named for the run."""
         model = self.best.model
         name = model.config.run_name(started or datetime.now())
-        folder = RunFolder.at(self.best.predictions.sparkSession, f"{root}/{name}")
+        folder = RunFolder.at(self.best.scored.sparkSession, f"{root}/{name}")
         folder.save(
             model,
             test_results=self._test_results(name),
@@ -79,7 +81,7 @@ class Run:
             }
             for number, point in enumerate(self.points)
         ]
-        return small_table(self.best.predictions.sparkSession, records, SAVED_CV_RESULTS)
+        return small_table(self.best.scored.sparkSession, records, SAVED_CV_RESULTS)
 
     def _coefficients(self) -> DataFrame:
         tables = [

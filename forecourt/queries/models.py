@@ -145,4 +145,4 @@ def run_artifacts_roundtrip(
 def _fit(spark: SparkSession, data_dir: str, ensemble: str, settings: Mapping[str, float]) -> DataFrame:
     grid = {**QUICK_RUN.param_grid, **{name: (value,) for name, value in settings.items()}}
     config = replace(QUICK_RUN, ensemble=ensemble, param_grid=grid)
-    return train(read_table(spark, data_dir, "listings"), config).best.predictions
+    return train(read_table(spark, data_dir, "listings"), config).best.scored
