@@ -14,15 +14,15 @@ from forecourt.config import RunConfig
 from forecourt.operators import run_reports
 from forecourt.operators.frontier import FrontierSettings
 from forecourt.plans import cleaning, comparison, scoring, study
+from forecourt.plans.loading import import_snapshot
 from forecourt.plans.refresh import weekly_refresh
 from forecourt.plans.training import train_from_csv
 from forecourt.queries.pages import page_parser
-from forecourt.queries.workspace import import_snapshot
 from forecourt.session import start_session
 from forecourt.sources.csv_export import read_listings_csv, write_listings_csv
 from forecourt.sources.run_store import read_cv_results, read_test_results
 from forecourt.sources.scratch import materialized, store
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, log_table
 from forecourt.streaming import fetching, listings, pricing
 from forecourt.streaming.inbox import Inbox
 
@@ -173,7 +173,8 @@ def stream(
     elif job == "curves":
         query = listings.start_curve_fitting(source, listings.curve_table(spark, f"{warehouse}/curves"), alpha)
     elif job == "monitor":
-        query = fetching.start_fetch_monitor(source, tables.log, fetching.hour_table(spark, f"{warehouse}/hours"))
+        seen = log_table(spark, f"{warehouse}/monitored_requests")
+        query = fetching.start_fetch_monitor(source, seen, fetching.hour_table(spark, f"{warehouse}/hours"))
     elif job == "pages":
         query = fetching.start_page_states(source, fetching.page_state_table(spark, f"{warehouse}/page_states"))
     else:

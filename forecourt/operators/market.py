@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
 from forecourt.operators.listings import having, latest_per, normalize_missing, priced, with_segment
+from forecourt.operators.lookups import Lookup
 from forecourt.operators.medians import grouped_medians
 from forecourt.schemas import SEGMENT
+from forecourt.sources.scratch import materialize
 
 GUIDE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -37,6 +39,61 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return running.where("next_date IS NULL").drop("next_date")
 
 
+def relisted_cars(listings: DataFrame) -> DataFrame:
+    """Adverts that offer a car again after its first advert ended, which makes old stock look new.
+
+    A car is known by dealer, make, model, year, mileage and colour as first advertised. Each advert
+    is compared with its car's earliest one only, so a common description can't multiply the rows.
+    """
+    car = ["dealer", *SEGMENT, "vehicle_year", "mileage", "color"]
+    described = having(normalize_missing(listings).fillna({"color": ""}), car).where("mileage > 0")
+    as_first_advertised = f"min_by(struct({', '.join(car)}, if(price > 0, price, NULL) AS price), download_date)"
+    adverts = materialize(
+        described.groupBy("page_id")
+        .agg(F.expr(f"{as_first_advertised} AS first"), *_first_and_last_date())
+        .select("page_id", "first_date", "last_date", "first.*")
+    )
+    original = "struct(page_id AS original_page_id, last_date AS original_last_date, price AS original_price)"
+    originals = (
+        adverts.groupBy(*car)
+        .agg(F.expr(f"min_by({original}, struct(first_date, page_id)) AS original"), F.expr("count(*) AS n_adverts"))
+        .where("n_adverts > 1")
+        .select(*car, "original.*")
+    )
+    returned = Lookup.of(originals, car).attach(adverts).where("first_date > original_last_date")
+    return returned.selectExpr(
+        "page_id",
+        "original_page_id",
+        *SEGMENT,
+        "first_date",
+        "datediff(first_date, original_last_date) AS days_since_original",
+        "price / original_price AS price_ratio",
+    )
+
+
+def advert_survival(listings: DataFrame) -> DataFrame:
+    """Per make, the share of adverts still listed after each number of weeks (Kaplan-Meier).
+
+    An advert has ended if a weekly fetch should have seen it again. One that is still listed counts
+    for the weeks it has lasted. Those of the first week are left out, as their start is unknown.
+    """
+    opened, closed = (F.lit(day).cast("date") for day in listings.agg(*_first_and_last_date()).first())
+    adverts = (
+        having(normalize_missing(listings), ["make"])
+        .groupBy("make", "page_id")
+        .agg(*_first_and_last_date())
+        .where(F.datediff("first_date", opened) >= 7)
+    )
+    by_duration = adverts.groupBy("make", F.expr("int(datediff(last_date, first_date) DIV 7 + 1) AS weeks")).agg(
+        F.expr("count(*) AS n_adverts"), F.count_if(F.datediff(closed, "last_date") >= 7).alias("n_ended")
+    )
+    at_risk = by_duration.selectExpr(
+        "make", "weeks", "sum(n_adverts) OVER (PARTITION BY make ORDER BY weeks DESC) AS n_at_risk", "n_ended"
+    )
+    survival = F.product(F.expr("1 - n_ended / n_at_risk")).over(Window.partitionBy("make").orderBy("weeks"))
+    return at_risk.withColumn("share_still_listed", survival)
+
+
 def segment_summary(listings: DataFrame) -> DataFrame:
     """Every make and model, null included, with its size and exact median price."""
     rows = normalize_missing(listings).selectExpr(
@@ -86,3 +143,7 @@ def price_guide(
     return groups.selectExpr(
         *keys, "n_rows", *(f"estimates[{position}] AS {name}" for position, name in enumerate(quantiles))
     )
+
+
+def _first_and_last_date() -> list[Column]:
+    return [F.expr("min(download_date) AS first_date"), F.expr("max(download_date) AS last_date")]

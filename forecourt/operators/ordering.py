@@ -56,7 +56,7 @@ def with_positions(
     in_bucket = Window.partitionBy("_group", "_bucket").orderBy(*order)
     so_far = F.expr(f"sum({weight})").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        placed.join(spans, ["_group", "_bucket"])
+        placed.join(spans.hint("shuffle_hash"), ["_group", "_bucket"])
         .withColumn("_end", F.col("_start") + so_far)
         .withColumn("_start", F.expr(f"_end - {weight}"))
         .where(wanted)

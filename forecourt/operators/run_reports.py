@@ -112,7 +112,8 @@ def cv_summary(cv_results: DataFrame) -> DataFrame:
     ranks = with_positions(ties, ["folder"], magnitude_bin(F.col("_loss")), ["_loss"], "_count").selectExpr(
         "folder", "_loss", "int(_start + 1) AS rank_test_score"
     )
-    return points.join(ranks, ["folder", "_loss"]).drop("_loss")
+    ranked = Lookup.of(ranks, ["folder", "_loss"]).attach(points)
+    return ranked.drop("_loss")
 
 
 def best_points(cv_results: DataFrame) -> DataFrame:

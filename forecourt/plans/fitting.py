@@ -30,6 +30,8 @@ from forecourt.schemas import LISTING_KEY, SEGMENT
 from forecourt.session import together
 from forecourt.sources.scratch import checkpoint, materialize
 
+MIN_ROWS = 3
+
 # Tree learners pass over the rows hundreds of times, so tasks should be even and worth starting.
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -52,16 +54,15 @@ class Holdout:
         features = ("age", "mileage", *config.numeric_features, *config.categorical_features)
         usable = usable.selectExpr(*LISTING_KEY, *dict.fromkeys([*SEGMENT, *features]), "log_price")
 
-        split, n_rows, vocabulary = together(
-            spark,
-            lambda: stratified_split(usable, config.test_size, config.seed),
-            usable.count,
-            lambda: Vocabulary.fit(listings, config.categorical_features),
-        )
-        if n_rows < 3:
+        def split() -> DataFrame:
+            marked = stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test")
+            dealt = marked.repartition(_task_count(spark, listings.count()), *LISTING_KEY)
+            return materialize(dealt.sortWithinPartitions(*LISTING_KEY))
+
+        rows, vocabulary = together(spark, split, lambda: Vocabulary.fit(listings, config.categorical_features))
+        if (n_rows := rows.count()) < MIN_ROWS:
             raise ValueError(f"Only {n_rows} listings have a price, a make and a model")
-        dealt = split.drop("stratum_size", "n_test").repartition(_task_count(spark, n_rows), *LISTING_KEY)
-        return cls(materialize(dealt.sortWithinPartitions(*LISTING_KEY)), vocabulary)
+        return cls(rows, vocabulary)
 
     def fold(self, number: int, config: RunConfig) -> Holdout:
         """The training rows alone, with one fold of them held out."""

@@ -98,3 +98,12 @@ SELECT request_id, make, model,
        {each(_STORED_COEFFICIENT, ["slope", "intercept"])}
 FROM {_REQUESTS} cars WHERE make IS NOT NULL AND model IS NOT NULL
 """
+
+REQUEST_COVERAGE = f"""
+SELECT request_date, count(*) AS n_requests,
+       {each("count(*) FILTER (matched_level = '@') AS n_@", ["model", "make", "global"])},
+       n_model / n_requests AS model_share
+FROM (SELECT DISTINCT request_id, requested_at::DATE AS request_date FROM price_requests)
+JOIN ({VALIDATE_REQUESTS}) USING (request_id) JOIN ({ATTACH_COEFFICIENTS_FALLBACK}) USING (request_id)
+WHERE status = 'ok' GROUP BY request_date
+"""

@@ -74,6 +74,16 @@ def latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.latest_listings(read_table(spark, data_dir, "listings"))
 
 
+def relisted_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adverts that offer an earlier advert's car again under a new page id."""
+    return market.relisted_cars(read_table(spark, data_dir, "listings"))
+
+
+def advert_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the adverts of each make stay on the market."""
+    return market.advert_survival(read_table(spark, data_dir, "listings"))
+
+
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every make and model on the market, with its size and median price."""
     return market.segment_summary(read_table(spark, data_dir, "listings"))

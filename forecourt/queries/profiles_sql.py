@@ -93,6 +93,33 @@ FROM snapshots LEFT JOIN history USING (page_id)
 WINDOW page AS (PARTITION BY page_id) QUALIFY download_date = max(download_date) OVER page
 """
 
+RELISTED_CARS = f"""
+WITH adverts AS (
+    SELECT *, download_date AS first_date, max(download_date) OVER page AS last_date,
+           CASE WHEN price > 0 THEN price END AS asked
+    FROM {NORMALISED} WHERE {_SEGMENTED} AND dealer IS NOT NULL AND vehicle_year IS NOT NULL AND mileage > 0
+    WINDOW page AS (PARTITION BY page_id) QUALIFY download_date = min(download_date) OVER page)
+SELECT page_id, first_value(page_id) OVER car AS original_page_id, make, model, first_date,
+       (first_date - first_value(last_date) OVER car)::INT AS days_since_original,
+       asked / first_value(asked) OVER car AS price_ratio
+FROM adverts
+WINDOW car AS (PARTITION BY dealer, make, model, vehicle_year, mileage, color ORDER BY first_date, page_id)
+QUALIFY days_since_original > 0
+"""
+
+ADVERT_SURVIVAL = f"""
+WITH adverts AS (
+    SELECT make, (max(download_date) - min(download_date)) // 7 + 1 AS lasted,
+           max(download_date) + 7 <= (SELECT max(download_date) FROM listings) AS ended
+    FROM {NORMALISED} WHERE make IS NOT NULL GROUP BY make, page_id
+    HAVING min(download_date) - 7 >= (SELECT min(download_date) FROM listings))
+SELECT make, weeks, count(*) FILTER (lasted >= weeks) AS n_at_risk,
+       count(*) FILTER (lasted = weeks AND ended) AS n_ended,
+       product(1 - n_ended / n_at_risk) OVER (PARTITION BY make ORDER BY weeks) AS share_still_listed
+FROM (SELECT DISTINCT make, lasted::INT AS weeks FROM adverts) JOIN adverts USING (make)
+GROUP BY make, weeks
+"""
+
 SEGMENT_SUMMARY = f"""
 SELECT make, model, count(*) AS n_rows, count(DISTINCT page_id) AS n_pages, count(DISTINCT dealer) AS n_dealers,
        count(*) FILTER (price > 0) AS n_priced, median(price) FILTER (price > 0) AS median_price

@@ -13,7 +13,8 @@ _IS_OBJECT = "CASE WHEN json_valid(file_text) THEN json_type(file_text) = 'OBJEC
 def _cells(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all(',' || rtrim({line}, chr(13)), ',((?:"[^"]*"?|[^,"])*)', 1),
-        lambda cell: nullif(if(cell LIKE '"%', replace(regexp_replace(cell, '^"|"$', '', 'g'), '""', '"'), cell), ''))"""
+        lambda cell: nullif(
+            if(cell LIKE '"%', replace(regexp_replace(cell, '^"|"$', '', 'g'), '""', '"'), cell), ''))"""
 
 
 _HEADER = _cells("split_part(file_text, chr(10), 1)")

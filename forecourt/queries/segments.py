@@ -67,10 +67,9 @@ def group_fit_many_features(
     """Log price against the first principal component of any list of features, their gaps filled."""
     rows = priced_features(read_table(spark, data_dir, "listings"), VALUATION_DATE)
     filled = fit_fill_values(rows, features).fill(with_segment(rows))
-    return (
-        SegmentRegression(features=features)
-        .fit(filled, [alpha])
-        .selectExpr(*SEGMENT, "n_rows", "loadings[0] AS loadings", "variances[0] AS score_variance", "slope", "intercept")
+    fits = SegmentRegression(features=features).fit(filled, [alpha])
+    return fits.selectExpr(
+        *SEGMENT, "n_rows", "loadings[0] AS loadings", "variances[0] AS score_variance", "slope", "intercept"
     )
 
 

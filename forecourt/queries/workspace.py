@@ -2,28 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-from forecourt.operators.listings import normalize_missing
-from forecourt.session import concurrently
+from forecourt.plans.loading import import_snapshot
 from forecourt.sources.scratch import new_folder
-from forecourt.sources.snapshot import read_table
 from forecourt.sources.warehouse import Warehouse
 
 
-def import_snapshot(spark: SparkSession, data_dir: str, root: str, *names: str) -> Warehouse:
-    """Start a warehouse under ``root`` from the named tables of a snapshot."""
-    warehouse = Warehouse.under(spark, root)
-    targets = {"fetch_log": warehouse.log, "raw_listings": warehouse.raw, "listings": warehouse.clean}
-    if occupied := [name for name in names if targets[name].partitions()]:
-        raise ValueError(f"{root} already holds {', '.join(occupied)}")
-
-    def copy(name: str) -> None:
-        rows = read_table(spark, data_dir, name)
-        targets[name].append(normalize_missing(rows) if name == "listings" else rows)
-
-    concurrently(spark, copy, names)
-    return warehouse
-
-
 def scratch_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """``import_snapshot`` into a folder that lasts as long as the application."""
     return import_snapshot(spark, data_dir, new_folder(spark, "warehouse"), *names)

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="forecourt-")
+        folder = Location(spark, tempfile.gettempdir()).session_folder("forecourt").path
     if not checkpoints:
         context.setCheckpointDir(folder)
     return Location(spark, folder)

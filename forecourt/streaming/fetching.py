@@ -1,11 +1,15 @@
 """Streams over the fetch log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schemas
+from forecourt.functions.dates import hour_start
 from forecourt.operators.fetch_log import distinct_requests, hourly_summary, merge_page_states, page_states
+from forecourt.operators.listings import latest_per
 from forecourt.sources.files import Location
+from forecourt.sources.scratch import materialized
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.inbox import Inbox
 
@@ -47,12 +51,16 @@ def start_fetch_monitor(inbox: Inbox, log: PartitionedTable, hours: PartitionedT
     """Keep hourly counts and response times current as log rows arrive.
 
     ``log`` remembers the requests seen so far. That counts a repeat once however late it comes,
-    without streaming state that grows for ever. Only the days that a batch touches are recounted.
+    without streaming state that grows for ever. Only the hours that a batch spans are recounted.
     """
 
     def recount(batch: DataFrame) -> None:
         log.append_new(distinct_requests(batch), schemas.FETCH_KEY)
-        hours.replace_partitions(hourly_summary(log.read(log.partitions_of(batch))))
+        start = hour_start(F.col("request_end_ts"))
+        edges = F.explode(F.array(start, start + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")))
+        spanned = log.extent_of(batch.select(edges.alias("request_end_ts")), "request_end_ts")
+        with materialized(hourly_summary(log.read(spanned.partitions).where(spanned.covers))) as recounted:
+            hours.upsert(recounted, lambda versions: latest_per(versions, ["hour_start"], "n_requests"))
 
     return inbox.start(inbox.read(schemas.FETCH_LOG), recount)
 

@@ -21,10 +21,11 @@ def test_from_pages_to_prices(spark, tiny_snapshot, tmp_path, capsys):
     config.write_text(json.dumps({"ensemble": "random_forest", "param_grid": {"n_estimators": [3]}, "folds": None}))
 
     forecourt("load", snapshot=tiny_snapshot, warehouse=warehouse)
-    responses = Path(tiny_snapshot, "page_responses.parquet")
-    forecourt("refresh", warehouse=warehouse, responses=responses, settings=tiny_snapshot, output=output, today="2022-10-06")
+    inputs = {"responses": Path(tiny_snapshot, "page_responses.parquet"), "settings": tiny_snapshot}
+    forecourt("refresh", warehouse=warehouse, **inputs, output=output, today="2022-10-06")
     forecourt("export", warehouse=warehouse, csv=csv)
-    expected = read_table(spark, tiny_snapshot, "listings").count() + len(run_sql(cleaning_sql.WEEKLY_REFRESH, tiny_snapshot))
+    added = run_sql(cleaning_sql.WEEKLY_REFRESH, tiny_snapshot)
+    expected = read_table(spark, tiny_snapshot, "listings").count() + len(added)
     assert spark.read.csv(str(csv), header=True, multiLine=True, escape='"').count() == expected
 
     forecourt("train", csv=csv, runs=runs, config=config)

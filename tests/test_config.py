@@ -51,7 +51,8 @@ def test_an_older_config_can_be_repeated():
     }
     config = RunConfig.from_older_json(json.dumps(older))
     assert (config.valuation_date, config.alphas, config.n_components) == (date(2021, 9, 1), (1, 10), 0.95)
-    assert [(point.max_depth, point.min_samples_leaf) for point in config.candidates] == [(4, 1), (4, 9), (6, 1), (6, 9)]
+    grid = [(point.max_depth, point.min_samples_leaf) for point in config.candidates]
+    assert grid == [(4, 1), (4, 9), (6, 1), (6, 9)]
     assert config.run_name(datetime(2022, 1, 2, 3, 4)) == "HuberRegressor_ExtraTreesRegressor_202201020304"
 
 

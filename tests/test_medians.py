@@ -56,7 +56,8 @@ def test_exact_medians_scan_the_table_once(spark, tiny_snapshot):
 
 
 def test_filling_counts_only_what_it_could_fill(table):
-    rows = table(SCHEMA, [("A", "a", 1.0), ("A", "a", 2.0), ("A", "a"), ("A", None, 9.0), ("A", "b"), (None, "a", 9.0), ("B", "a")])
+    known = [("A", "a", 1.0), ("A", "a", 2.0), ("A", None, 9.0), (None, "a", 9.0)]
+    rows = table(SCHEMA, [*known, ("A", "a"), ("A", "b"), ("B", "a")])
     filled = fill_and_count(rows, fit_fill_values(rows, ["x", "y"]))
     assert sorted(filled.where("n_filled > 0").collect()) == [
         ("A", "a", 1.5, None, 1),

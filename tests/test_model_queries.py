@@ -33,7 +33,8 @@ def assert_accurate_on_the_split(predictions: pd.DataFrame, split: set[tuple]) -
 
 
 @pytest.mark.parametrize(
-    "fit", [models.fit_boosted_trees, models.fit_histogram_boosting, models.fit_random_forest, models.fit_unbagged_forest]
+    "fit",
+    [models.fit_boosted_trees, models.fit_histogram_boosting, models.fit_random_forest, models.fit_unbagged_forest],
 )
 def test_each_ensemble_explains_most_of_the_variance(spark, tiny_snapshot, split, fit):
     assert_accurate_on_the_split(fit(spark, tiny_snapshot).toPandas(), split)

@@ -44,7 +44,9 @@ def test_mileage_is_repaired_only_below_the_cutoff(table):
 
 
 def test_mileage_noise_is_normal_and_depends_only_on_row_and_seed(spark):
-    cars = spark.range(20_000).selectExpr("id AS page_id", "DATE '2022-09-05' AS download_date", "3D AS age", "0D AS mileage")
+    cars = spark.range(20_000).selectExpr(
+        "id AS page_id", "DATE '2022-09-05' AS download_date", "3D AS age", "0D AS mileage"
+    )
 
     def draws(rows, seed: int) -> np.ndarray:
         repaired = MileageRule().repair_noisily(rows, 100.0, seed).sort("page_id")

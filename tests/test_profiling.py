@@ -50,6 +50,26 @@ def test_price_history_skips_weeks_without_a_price(table):
     assert latest[-4:] == (date(2022, 9, 1), 6, 900, 1)
 
 
+def test_a_car_is_relisted_only_after_its_first_advert_ended(table):
+    rows = [
+        listing(5, "2022-08-01", dealer="A"),
+        listing(5, "2022-08-08", dealer="A", price=9500.0),
+        listing(6, "2022-08-08", dealer="A"),
+        listing(7, "2022-08-22", dealer="B"),
+        listing(1, "2022-08-22", dealer="A", price=9000.0, color="None"),
+    ]
+    assert market.relisted_cars(table(LISTINGS, rows)).collect() == [(1, 5, "Alder", "k20", date(2022, 8, 22), 14, 0.9)]
+
+
+def test_adverts_still_listed_are_not_counted_as_ended(table):
+    days_seen = {1: [1, 8], 2: [8], 3: [8, 15], 4: [15, 22], 5: [22]}
+    rows = [listing(page_id, f"2022-08-{day:02}") for page_id, days in days_seen.items() for day in days]
+    assert sorted(market.advert_survival(table(LISTINGS, rows)).collect()) == [
+        ("Alder", 1, 4, 1, 0.75),
+        ("Alder", 2, 2, 1, 0.375),
+    ]
+
+
 def test_weekly_prices_count_a_page_once_and_compare_adjacent_weeks_only(table):
     rows = [
         listing(1, "2022-09-05", price=500.0),

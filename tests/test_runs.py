@@ -9,12 +9,16 @@ from forecourt.operators import run_files, run_reports
 from forecourt.plans.comparison import compare_runs
 from forecourt.schemas import CV_RESULTS, RUN_FILES, TEST_RESULTS
 from forecourt.sources.run_archive import read_run_files, unpack_run_files
-from tests.helpers import assert_same_rows, by_key
+from tests.helpers import assert_same_rows
 
 ARCHIVE = [
     ("A_B_1", "CFG.txt", '{"cv": 5}'),
     ("A_B_1", "CV.csv", "params,mean_test_score\n{},-1\n"),
-    ("A_B_1", "testResults.csv", ",true,predict,alpha_value,trainScore\r\n0,1,3,1,0.5\r\n0,1,3,1.0,\r\n1,1,,1,9\r\n2,1"),
+    (
+        "A_B_1",
+        "testResults.csv",
+        ",true,predict,alpha_value,trainScore\r\n0,1,3,1,0.5\r\n0,1,3,1.0,\r\n1,1,,1,9\r\n2,1",
+    ),
     ("_C_2 [x]:%20é", "testResults.csv", 'alpha_value,model,predict,true\n2,"a, ""b""",1,2\n2,c,inf,2\n\n'),
     ("_C_2 [x]:%20é", "CV.csv", ""),
     ("_C_2 [x]:%20é", ".hidden", ""),
@@ -76,7 +80,8 @@ def test_a_large_file_is_read_in_pieces_without_losing_a_record(spark, table, tm
 
 def test_only_one_whole_json_object_is_a_valid_config(table):
     valid = ["{}", ' \n{"notes": "",\r\n "cv": "five"}\n', '{"a": 1, "a": 2}']
-    broken = ["", "null", "[{}]", '"text"', '{"cv": 5', '{"cv": 5} {}', "{},{}", "{}]", "{'cv': 5}", '{"cv": NaN}', '{"a":1,}']
+    broken = ["", "null", "[{}]", '"text"', '{"cv": 5', '{"cv": 5} {}', "{},{}", "{}]"]
+    broken += ["{'cv': 5}", '{"cv": NaN}', '{"a":1,}']
     files = table(RUN_FILES, [(f"A_B_{n:02}", "CFG.txt", text) for n, text in enumerate(valid + broken)])
     configs = run_files.configs(files).sort("folder").collect()
     assert [row.is_valid for row in configs] == [True] * len(valid) + [False] * len(broken)
@@ -126,7 +131,8 @@ def test_ties_share_a_rank_and_failed_points_come_last(table):
     scores = [[-0.3, -0.2, -0.1], [-0.1, -0.2, -0.3], [-0.5], [math.nan, 0.0], [], [None, 0.0]]
     points = [{"folder": "A_B_1", "candidate": n, "test_scores": folds} for n, folds in enumerate(scores)]
     results = table(CV_RESULTS, points[::-1])
-    assert [row.rank_test_score for row in run_reports.cv_summary(results).sort("candidate").collect()] == [1, 1, 3, 4, 4, 4]
+    summary = run_reports.cv_summary(results).sort("candidate").collect()
+    assert [row.rank_test_score for row in summary] == [1, 1, 3, 4, 4, 4]
     assert run_reports.best_points(results).first().candidate == 0
     assert run_reports.best_points(results.where("candidate > 2")).isEmpty()
 
