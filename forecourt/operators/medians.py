@@ -66,7 +66,7 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     values = ", ".join(["0D", *(f"double({quoted(name)})" for name in columns)])
     return (
         rows.selectExpr(*keys, f"posexplode(array({values})) AS (_column, _value)")
-        .where("_value IS NOT NULL")
+        .where("_value IS NOT NULL AND NOT isnan(_value)")
         .groupBy(*keys, "_column", "_value")
         .agg(F.expr("count(*) AS _count"))
     )

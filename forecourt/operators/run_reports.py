@@ -9,6 +9,7 @@ from forecourt.functions.bins import magnitude_bin
 from forecourt.operators.lookups import Lookup
 from forecourt.operators.ordering import numbered, with_positions
 from forecourt.schemas import PARAMETER_COLUMNS, SEGMENT, TREE_PARAMETERS
+from forecourt.sources.scratch import checkpoint
 
 # A run is named <linear regressor>_<ensemble>_<yyyyMMddHHmm>.
 IS_RUN = "size(split(folder, '_')) = 3"
@@ -83,7 +84,7 @@ def alpha_curves(test_results: DataFrame) -> DataFrame:
 def segment_errors(test_results: DataFrame) -> DataFrame:
     """Each run's error per make and model, next to its overall error. Positive means overpriced."""
     run = ["folder", "alpha_value"]
-    segments = (
+    segments = checkpoint(
         _predicted(test_results)
         .groupBy(*run, *SEGMENT)
         .agg(
@@ -92,7 +93,8 @@ def segment_errors(test_results: DataFrame) -> DataFrame:
             F.expr(f"avg({ERROR} * {ERROR}) AS mse"),
         )
     )
-    return Lookup.of(run_errors(test_results).selectExpr(*run, "test_mse AS run_mse"), run).attach(segments)
+    runs = segments.groupBy(*run).agg(F.expr("sum(mse * n_rows) / sum(n_rows) AS run_mse"))
+    return Lookup.of(runs, run).attach(segments)
 
 
 def cv_summary(cv_results: DataFrame) -> DataFrame:

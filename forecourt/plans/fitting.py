@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -97,13 +98,14 @@ class ModelInputs:
     components: PrincipalComponents
 
     @classmethod
-    def of(cls, filled: FilledRows, config: RunConfig, alpha: float) -> ModelInputs:
+    def of(
+        cls, filled: FilledRows, config: RunConfig, alpha: float, keep: Callable[[DataFrame], DataFrame] = materialize
+    ) -> ModelInputs:
+        """``keep`` stores the rows before assembly, when they are a few columns and not yet a long vector."""
         regression = config.regression
         curves = regression.fit(_training(filled.rows), [alpha]).select(*SEGMENT, *regression.coefficient_names)
         coefficients = coefficient_lookup(checkpoint(curves))
-        # Stored before assembly: a few compact columns instead of a long vector of mostly zeros.
-        compact = materialize(coefficients.fill(filled.rows))
-        rows = input_layout(config, filled.vocabulary).assemble(compact)
+        rows = input_layout(config, filled.vocabulary).assemble(keep(coefficients.fill(filled.rows)))
         return cls(rows, filled, float(alpha), coefficients, PrincipalComponents.fit(_training(rows)))
 
 

@@ -8,19 +8,25 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import product
 from statistics import fmean
 
+from pyspark.sql import DataFrame, SparkSession
+
 from forecourt.config import RunConfig
 from forecourt.operators.trees import TreeSettings
 from forecourt.plans.fitting import Errors, FilledRows, Holdout, ModelInputs, Trial
-from forecourt.session import concurrently
+from forecourt.session import concurrently, small_table
+from forecourt.sources.scratch import scratch_tables
 
 # Every running fit caches its own binned copy of the training rows.
 FITS_PER_FOLD = 2
 
+FOLD_REPORT = """fold int, n_total bigint, n_train bigint, n_valid bigint, train_mse double,
+    valid_mse double, fit_seconds double, mean_valid_mse double, point_rank int"""
+
 
 @dataclass(frozen=True)
 class FoldScore:
@@ -61,8 +67,9 @@ def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
         filled = FilledRows.of(holdout.fold(number, config), config)
         scores = []
         for alpha in config.alphas:
-            score = partial(FoldScore.of, ModelInputs.of(filled, config, alpha), config)
-            scores += concurrently(spark, score, config.candidates, FITS_PER_FOLD)
+            with scratch_tables(spark) as keep:
+                score = partial(FoldScore.of, ModelInputs.of(filled, config, alpha, keep), config)
+                scores += concurrently(spark, score, config.candidates, FITS_PER_FOLD)
         return scores
 
     by_fold = concurrently(spark, score_fold, range(config.folds))
@@ -74,3 +81,31 @@ def best_point(points: Sequence[GridPoint], alpha: float | None = None) -> GridP
     """The point of least mean validation error, under one alpha or any; the earliest wins a tie."""
     eligible = [point for point in points if alpha is None or point.alpha == alpha]
     return min(eligible, key=lambda point: point.mean_valid_mse)
+
+
+def ranks_of(errors: Sequence[float]) -> list[int]:
+    """For each error, 1 plus the number of smaller ones."""
+    return [1 + sum(other < error for other in errors) for error in errors]
+
+
+def fold_report(spark: SparkSession, points: Sequence[GridPoint], tuned: Sequence[str]) -> DataFrame:
+    """One row per grid point and fold, led by the ``tuned`` settings."""
+    records = [
+        {
+            **asdict(point.settings),
+            "fold": number,
+            "n_total": fold.errors.n_train + fold.errors.n_test,
+            "n_train": fold.errors.n_train,
+            "n_valid": fold.errors.n_test,
+            "train_mse": fold.errors.train_mse,
+            "valid_mse": fold.errors.test_mse,
+            "fit_seconds": fold.fit_seconds,
+            "mean_valid_mse": point.mean_valid_mse,
+            "point_rank": rank,
+        }
+        for point, rank in zip(points, ranks_of([point.mean_valid_mse for point in points]))
+        for number, fold in enumerate(point.folds)
+    ]
+    fractional = {name for record in records for name in tuned if isinstance(record[name], float)}
+    settings = [f"{name} {'double' if name in fractional else 'int'}" for name in tuned]
+    return small_table(spark, records, ", ".join([*settings, FOLD_REPORT]))

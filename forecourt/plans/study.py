@@ -1,4 +1,4 @@
-"""The exploratory study of the listings, and the depreciation curves that it leads to."""
+"""The exploratory study of the listings, and the curves and model inputs that it leads to."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import profiling
 from forecourt.operators.curves import SegmentRegression
+from forecourt.operators.encoding import Vocabulary
 from forecourt.operators.features import drop_vintage, priced_features, with_age
 from forecourt.operators.imputation import fit_fill_values
 from forecourt.operators.listings import having, normalize_missing, priced
+from forecourt.operators.lookups import Lookup
+from forecourt.operators.matrix import Layout
 from forecourt.operators.mileage import MileageRule, mileage_spread
 from forecourt.operators.wear import WEAR_FEATURES
-from forecourt.schemas import SEGMENT
+from forecourt.schemas import CATEGORICAL_FEATURES, LISTING_KEY, NUMERIC_FEATURES, SEGMENT
 from forecourt.session import together
-from forecourt.sources.scratch import store
+from forecourt.sources.scratch import materialize, store
 
 STUDY_FILL_COLUMNS = ("engine", "doors", "mpg", "owners", "tax", "nct_year")
 STUDY_MILEAGE_RULE = MileageRule(spare_one_year_olds=True)
@@ -64,3 +67,16 @@ def depreciation_curves(repaired: DataFrame, alpha: float) -> DataFrame:
     """What each model typically costs, and how much log price it loses per unit of wear."""
     curves = SegmentRegression().fit(repaired, [alpha], F.expr("count_if(is_outlier) AS n_repaired"))
     return curves.selectExpr(*SEGMENT, "n_rows", "n_repaired", "slope", "intercept", "exp(intercept) AS typical_price")
+
+
+def input_vectors(listings: DataFrame, valuation_date: date, alpha: float) -> tuple[Layout, DataFrame]:
+    """Raw vectors of filled features, depreciation coefficients and category indicators, without a split."""
+    vocabulary, rows = together(
+        listings.sparkSession,
+        lambda: Vocabulary.fit(listings, CATEGORICAL_FEATURES),
+        lambda: repaired_wear(listings, valuation_date, NUMERIC_FEATURES),
+    )
+    layout = Layout([*NUMERIC_FEATURES, "slope", "intercept"], vocabulary)
+    with_curves = Lookup.of(depreciation_curves(rows, alpha), SEGMENT).attach(rows)
+    compact = with_curves.selectExpr(*LISTING_KEY, "log_price", *layout.numeric, *CATEGORICAL_FEATURES)
+    return layout, layout.assemble(materialize(compact))

@@ -53,7 +53,7 @@ class Run:
         """Write the best model and all results to a folder under ``root`` that is named for the run."""
         model = self.best.model
         name = model.config.run_name(started or datetime.now())
-        folder = RunFolder.at(self.best.scored.sparkSession, f"{root}/{name}")
+        folder = RunFolder.named(self.best.scored.sparkSession, root, name)
         folder.save(
             model,
             test_results=self._test_results(name),

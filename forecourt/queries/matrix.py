@@ -3,14 +3,12 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators.encoding import Vocabulary
-from forecourt.operators.lookups import Lookup
 from forecourt.operators.matrix import Layout, PrincipalComponents, Standardisation
 from forecourt.plans import study
 from forecourt.queries.defaults import CURVE_ALPHA, VALUATION_DATE
-from forecourt.schemas import CATEGORICAL_FEATURES, LISTING_KEY, NUMERIC_FEATURES, SEGMENT
+from forecourt.schemas import LISTING_KEY
 from forecourt.session import small_table
-from forecourt.sources.scratch import materialize, new_folder, store
+from forecourt.sources.scratch import new_folder, store
 from forecourt.sources.snapshot import read_table
 
 SCALING = "position int, name string, mean double, deviation double"
@@ -19,7 +17,7 @@ COMPONENTS = "component_no int, variance_ratio double, cumulative_ratio double,
 
 def build_feature_matrix(spark: SparkSession, data_dir: str, scaling_path: str | None = None) -> DataFrame:
     """Each listing's standardised input vector. Its names, means and deviations are written out."""
-    layout, assembled = _assemble(read_table(spark, data_dir, "listings"))
+    layout, assembled = _assembled(spark, data_dir)
     scaling = Standardisation.fit(assembled)
     positions = [
         {"position": position, "name": name, "mean": mean, "deviation": deviation}
@@ -36,7 +34,7 @@ def pca_by_variance(
 
     ``n_components`` is the share of variance to exceed if it is below 1, else a fixed number.
     """
-    _, assembled = _assemble(read_table(spark, data_dir, "listings"))
+    _, assembled = _assembled(spark, data_dir)
     components = PrincipalComponents.fit(assembled)
     count = components.count(n_components)
     projections = components.project(assembled, count, "components").selectExpr(*LISTING_KEY, "components")
@@ -50,10 +48,5 @@ def pca_by_variance(
     return small_table(spark, kept, COMPONENTS)
 
 
-def _assemble(listings: DataFrame) -> tuple[Layout, DataFrame]:
-    """Raw vectors of filled features, depreciation coefficients and category indicators."""
-    layout = Layout([*NUMERIC_FEATURES, "slope", "intercept"], Vocabulary.fit(listings, CATEGORICAL_FEATURES))
-    rows = study.repaired_wear(listings, VALUATION_DATE, NUMERIC_FEATURES)
-    with_curves = Lookup.of(study.depreciation_curves(rows, CURVE_ALPHA), SEGMENT).attach(rows)
-    compact = with_curves.selectExpr(*LISTING_KEY, "log_price", *layout.numeric, *CATEGORICAL_FEATURES)
-    return layout, layout.assemble(materialize(compact))
+def _assembled(spark: SparkSession, data_dir: str) -> tuple[Layout, DataFrame]:
+    return study.input_vectors(read_table(spark, data_dir, "listings"), VALUATION_DATE, CURVE_ALPHA)

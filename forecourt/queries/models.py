@@ -1,7 +1,7 @@
 """Queries that train price models and use them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,12 @@ from forecourt.config import RunConfig
 from forecourt.operators.cleaning import clean_listings
 from forecourt.plans import experiments, scoring
 from forecourt.plans.cleaning import pending_rows
+from forecourt.plans.search import fold_report
 from forecourt.plans.training import Run, train, train_from_csv
 from forecourt.queries.defaults import QUICK_RUN, TODAY
 from forecourt.queries.preparation import acceptable_requests
 from forecourt.queries.storage import exported_listings
 from forecourt.schemas import LISTING_KEY, SEGMENT
-from forecourt.session import small_table
 from forecourt.sources.run_store import RunFolder
 from forecourt.sources.scratch import new_folder
 from forecourt.sources.snapshot import read_table
@@ -24,8 +24,6 @@ from forecourt.sources.snapshot import read_table
 PREDICTION_COLUMNS = (*LISTING_KEY, *SEGMENT, "is_test", "true_log_price", "predicted_log_price")
 SEARCHED_RUN = replace(QUICK_RUN, folds=5)
 DEPTH_AND_LEAF_GRID = {"max_depth": (2, 6), "min_samples_leaf": (9, 60)}
-FOLD_REPORT = """fold int, n_total bigint, n_train bigint, n_valid bigint, train_mse double,
-    valid_mse double, fit_seconds double, mean_valid_mse double, point_rank int"""
 
 
 def train_price_model(spark: SparkSession, data_dir: str, config: RunConfig = SEARCHED_RUN) -> DataFrame:
@@ -61,29 +59,7 @@ def grid_search_cv(
     config = replace(QUICK_RUN, param_grid={**QUICK_RUN.param_grid, **grid}, folds=folds)
     run = train(read_table(spark, data_dir, "listings"), config)
     run.save(new_folder(spark, "runs"))
-
-    ranks = experiments.ranks_of([point.mean_valid_mse for point in run.points])
-    records = [
-        {
-            **asdict(point.settings),
-            "fold": number,
-            "n_total": fold.errors.n_train + fold.errors.n_test,
-            "n_train": fold.errors.n_train,
-            "n_valid": fold.errors.n_test,
-            "train_mse": fold.errors.train_mse,
-            "valid_mse": fold.errors.test_mse,
-            "fit_seconds": fold.fit_seconds,
-            "mean_valid_mse": point.mean_valid_mse,
-            "point_rank": rank,
-        }
-        for point, rank in zip(run.points, ranks)
-        for number, fold in enumerate(point.folds)
-    ]
-    tuned = [
-        f"{name} {'double' if any(isinstance(value, float) for value in values) else 'int'}"
-        for name, values in grid.items()
-    ]
-    return small_table(spark, records, ", ".join([*tuned, FOLD_REPORT]))
+    return fold_report(spark, run.points, list(grid))
 
 
 def alpha_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[float] = (0.01, 1.0, 58.0)) -> DataFrame:
@@ -134,10 +110,12 @@ def run_artifacts_roundtrip(
 ) -> DataFrame:
     """Each request's price from a model as trained, and from the same model saved and loaded."""
     run = train(read_table(spark, data_dir, "listings"), QUICK_RUN)
-    folder = run.save(new_folder(spark, "runs"), started)
+    root = new_folder(spark, "runs")
+    name = run.save(root, started).name
+    loaded = RunFolder.named(spark, root, name).load_model()
     before = run.best.model.price(acceptable_requests(spark, data_dir))
-    after = folder.load_model().price(before.withColumnRenamed("predicted_price", "price_before"))
-    return after.withColumn("folder", F.lit(folder.name)).selectExpr(
+    after = loaded.price(before.withColumnRenamed("predicted_price", "price_before"))
+    return after.withColumn("folder", F.lit(name)).selectExpr(
         "request_id", "folder", "price_before", "predicted_price AS price_after"
     )
 

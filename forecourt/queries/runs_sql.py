@@ -17,9 +17,14 @@ def _cells(line: str) -> str:
             if(cell LIKE '"%', replace(regexp_replace(cell, '^"|"$', '', 'g'), '""', '"'), cell), ''))"""
 
 
+def _finite(cell: str) -> str:
+    return f"CASE WHEN isfinite(try_cast({cell} AS DOUBLE)) THEN try_cast({cell} AS DOUBLE) END"
+
+
 _HEADER = _cells("split_part(file_text, chr(10), 1)")
 _TEXT = "cells[list_position(header, '@')]"
-_NUMBER = f"CASE WHEN isfinite(try_cast({_TEXT} AS DOUBLE)) THEN try_cast({_TEXT} AS DOUBLE) END"
+_NUMBER = _finite(_TEXT)
+_WHOLE = f"CASE WHEN regexp_full_match(trim({_TEXT}), '[+-]?[0-9]+([.]0*)?') THEN try_cast({_TEXT} AS BIGINT) END"
 _SEGMENT = each(f"{_TEXT} AS @", ["make", "model"])
 
 
@@ -60,7 +65,7 @@ _CV_MEASURES = ["mean_fit_time", "mean_score_time", "mean_test_score", "std_test
 UNION_RUN_CV = f"""
 SELECT folder, ts, architecture, {each(_TEXT, ["params"])} AS params,
        {each(f"{_NUMBER} AS @", [*PARAMETER_COLUMNS, *_CV_MEASURES])},
-       try_cast({each(_TEXT, ["rank_test_score"])} AS INT) AS rank_test_score
+       try_cast({each(_WHOLE, ["rank_test_score"])} AS INT) AS rank_test_score
 FROM {_records("CV.csv")}
 """
 
@@ -69,12 +74,12 @@ SELECT folder, ts, architecture, {_SEGMENT}, numbers[:-2] AS slopes, numbers[-1]
 FROM (
     SELECT *, list_transform(
         range(len(list_filter(header, lambda name: name LIKE 'regessorFeature%'))),
-        lambda i: try_cast(cells[list_position(header, 'regessorFeature' || i)] AS DOUBLE)) AS numbers
+        lambda i: {_finite("cells[list_position(header, 'regessorFeature' || i)]")}) AS numbers
     FROM {_records("regressorCoeff.csv")})
 """
 
 UNION_RUN_PREDICTIONS = f"""
-SELECT folder, ts, architecture, try_cast({each(_TEXT, ["id"])} AS BIGINT) AS page_id, {_SEGMENT},
+SELECT folder, ts, architecture, {each(_WHOLE, ["id"])} AS page_id, {_SEGMENT},
        {each(_NUMBER, ["alpha_value"])} AS alpha_value, {each(_NUMBER, ["true"])} AS true_log_price,
        {each(_NUMBER, ["predict"])} AS predicted_log_price, {each(_NUMBER, ["trainScore"])} AS train_score
 FROM {_records("testResults.csv")}

@@ -25,7 +25,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or else a new one with the recommended settings. Any session will do."""
+    """The active session, or else a new one with the recommended settings. None is required."""
     if active := SparkSession.getActiveSession():
         return active
     builder = SparkSession.builder.appName("forecourt")

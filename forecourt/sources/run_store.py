@@ -41,6 +41,10 @@ class RunFolder:
     def at(cls, spark: SparkSession, path: str) -> RunFolder:
         return cls(Location(spark, path.rstrip("/")))
 
+    @classmethod
+    def named(cls, spark: SparkSession, root: str, name: str) -> RunFolder:
+        return cls(Location(spark, root) / name)
+
     @property
     def path(self) -> str:
         return self.location.path
@@ -99,7 +103,7 @@ class RunFolder:
 
 def complete_runs(spark: SparkSession, root: str) -> list[RunFolder]:
     """The complete runs under ``root``, by name."""
-    folders = [RunFolder.at(spark, f"{root}/{name}") for name in Location(spark, root).names()]
+    folders = [RunFolder.named(spark, root, name) for name in Location(spark, root).names()]
     gaps = concurrently(spark, RunFolder.absent_parts, folders)
     return [folder for folder, absent in zip(folders, gaps) if not absent]
 

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{new_folder(rows.sparkSession, 'table')}/rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` whose tables last only as long as the block, for loops and streams."""
+    numbers = itertools.count()
+    with shared_folder(spark).work_folder("tables") as folder:
+        yield lambda rows: store(rows, f"{folder.path}/{next(numbers)}")
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, for jobs that run indefinitely."""
-    with shared_folder(rows.sparkSession).work_folder("table") as folder:
-        yield store(rows, (folder / "rows").path)
+    """One of ``scratch_tables``."""
+    with scratch_tables(rows.sparkSession) as keep:
+        yield keep(rows)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,6 @@ from forecourt.functions.dates import hour_start
 from forecourt.operators.fetch_log import distinct_requests, hourly_summary, merge_page_states, page_states
 from forecourt.operators.listings import latest_per
 from forecourt.sources.files import Location
-from forecourt.sources.scratch import materialized
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.inbox import Inbox
 
@@ -59,8 +58,8 @@ def start_fetch_monitor(inbox: Inbox, log: PartitionedTable, hours: PartitionedT
         start = hour_start(F.col("request_end_ts"))
         edges = F.explode(F.array(start, start + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")))
         spanned = log.extent_of(batch.select(edges.alias("request_end_ts")), "request_end_ts")
-        with materialized(hourly_summary(log.read(spanned.partitions).where(spanned.covers))) as recounted:
-            hours.upsert(recounted, lambda versions: latest_per(versions, ["hour_start"], "n_requests"))
+        recounted = hourly_summary(log.read(spanned.partitions).where(spanned.covers))
+        hours.upsert(recounted, lambda versions: latest_per(versions, ["hour_start"], "n_requests"), spanned.partitions)
 
     return inbox.start(inbox.read(schemas.FETCH_LOG), recount)
 

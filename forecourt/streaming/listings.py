@@ -15,7 +15,6 @@ from forecourt.plans.cleaning import upsert_listings
 from forecourt.plans.ingest import ingest_responses
 from forecourt.plans.study import observed_wear
 from forecourt.sources.files import Location
-from forecourt.sources.scratch import materialized
 from forecourt.sources.tables import PartitionedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.inbox import Inbox
@@ -43,7 +42,7 @@ def curve_table(spark: SparkSession, path: str) -> PartitionedTable:
 def start_ingest(inbox: Inbox, parser: PageParser, warehouse: Warehouse) -> StreamingQuery:
     """Parse arriving responses into the fetch log and the raw table, each response once."""
     responses = inbox.read(schemas.PAGE_RESPONSES)
-    return inbox.start(responses, lambda batch: ingest_responses(batch, parser, warehouse))
+    return inbox.start(responses, lambda batch: ingest_responses(batch, parser, warehouse, check_all_days=False))
 
 
 def start_cleaning(inbox: Inbox, clean: PartitionedTable) -> StreamingQuery:
@@ -60,8 +59,7 @@ def start_curve_fitting(inbox: Inbox, curves: PartitionedTable, alpha: float) ->
     rows = observed_wear(inbox.read(schemas.LISTINGS), AGE_ORIGIN)
     fits = SegmentRegression().fit(rows, [alpha], F.expr("max(download_date) AS last_date"))
 
-    def store_changes(batch: DataFrame) -> None:
-        with materialized(batch) as changed:
-            curves.upsert(changed, lambda versions: latest_per(versions, schemas.SEGMENT, "n_rows"))
+    def store_changes(changed: DataFrame) -> None:
+        curves.upsert(changed, lambda versions: latest_per(versions, schemas.SEGMENT, "n_rows"), range(CURVE_SHARDS))
 
     return inbox.start(fits, store_changes)

@@ -37,6 +37,17 @@ def test_from_pages_to_prices(spark, tiny_snapshot, tmp_path, capsys):
     assert [row.folder for row in spark.read.parquet(str(output / "runs")).collect()] == [Path(run).name]
 
 
+def test_late_rows_and_single_days_reach_the_clean_table(spark, tiny_snapshot, tmp_path):
+    forecourt("load", snapshot=tiny_snapshot, warehouse=tmp_path)
+    forecourt("merge-late", warehouse=tmp_path)
+    forecourt("reclean", warehouse=tmp_path, day="2022-09-13")
+    merged = f"SELECT * EXCLUDE (outcome) FROM ({cleaning_sql.MERGE_LATE_ROWS})"
+    expected = run_sql(f"{merged} UNION ALL BY NAME {cleaning_sql.CLEAN_ONE_DAY}", tiny_snapshot)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "listings")).drop("ingested_at"), expected)
+    with pytest.raises(ValueError, match="already holds"):
+        forecourt("load", snapshot=tiny_snapshot, warehouse=tmp_path)
+
+
 def test_a_stream_catches_up_and_stops(spark, tiny_snapshot, tmp_path):
     read_table(spark, tiny_snapshot, "fetch_log").write.parquet(str(tmp_path / "inbox"))
     forecourt("stream", job="pages", inbox=tmp_path / "inbox", progress=tmp_path / "progress", warehouse=tmp_path)

@@ -1,29 +1,39 @@
 """Every ready-made query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 import importlib
+import inspect
 import pkgutil
 
 import pytest
 
 from forecourt import queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.rough_snapshot import write_rough_copy
 
 
 def _queries_with_sql() -> list:
     """Each function of a query module whose ``_sql`` twin has a constant of the same name."""
+    names = [module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
     cases = []
-    for module in pkgutil.iter_modules(queries.__path__):
-        if module.name.endswith("_sql") and module.name != "shared_sql":
-            statements = vars(importlib.import_module(f"{queries.__name__}.{module.name}"))
-            functions = vars(importlib.import_module(f"{queries.__name__}.{module.name.removesuffix('_sql')}"))
-            for name, sql in statements.items():
-                if name.isupper() and name.lower() in functions:
-                    cases.append(pytest.param(functions[name.lower()], sql, id=name.lower()))
+    for module_name in (name for name in names if f"{name}_sql" in names):
+        statements = vars(importlib.import_module(f"{module_name}_sql"))
+        for name, query in inspect.getmembers(importlib.import_module(module_name), inspect.isfunction):
+            if query.__module__ == module_name and name.upper() in statements:
+                cases.append(pytest.param(query, statements[name.upper()], id=name))
     return cases
 
 
+@pytest.fixture(scope="module")
+def snapshot(small_snapshot, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_copy(small_snapshot, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_agrees_with_its_sql(spark, small_snapshot, query, sql):
-    expected = run_sql(sql, small_snapshot)
+def test_query_agrees_with_its_sql(spark, snapshot, query, sql):
+    result, expected = query(spark, snapshot), run_sql(sql, snapshot)
     assert expected
-    assert_same_rows(query(spark, small_snapshot), expected)
+    assert_same_rows(result, expected)
+    plan = plan_of(result)
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
