@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.missing import quoted
 from forecourt.operators.encoding import Vocabulary
+from forecourt.session import first_call_alone
 
 # The vector columns, in the order in which they are made.
 RAW, SCALED, ROTATED, REDUCED = "_raw", "_scaled", "_rotated", "_reduced"
@@ -87,8 +88,8 @@ class PrincipalComponents:
     @classmethod
     def fit(cls, assembled: DataFrame) -> PrincipalComponents:
         scaling = Standardisation.fit(assembled)
-        rotation = PCA(k=len(scaling.means), inputCol=SCALED, outputCol=ROTATED)
-        return cls(scaling, rotation.fit(scaling.scaler.transform(_two_or_more(assembled, scaling.n_rows))))
+        scaled = scaling.scaler.transform(_two_or_more(assembled, scaling.n_rows))
+        return cls(scaling, _fit_rotation(scaled, len(scaling.means)))
 
     @property
     def variance_ratios(self) -> np.ndarray:
@@ -120,6 +121,12 @@ class PrincipalComponents:
         return self.scaling.deliver(rotated, ROTATED, into).withColumn(into, F.slice(into, 1, count))
 
 
+@first_call_alone
+def _fit_rotation(scaled: DataFrame, width: int) -> PCAModel:
+    """Spark's pure-Java LAPACK sets itself up on first use; if threads race there, no SVD converges."""
+    return PCA(k=width, inputCol=SCALED, outputCol=ROTATED).fit(scaled)
+
+
 def _two_or_more(assembled: DataFrame, n_rows: int) -> DataFrame:
     """MLlib needs two rows. Fewer have no variance, and neither have two equal ones."""
     if n_rows > 1:

@@ -1,8 +1,10 @@
 """Starting a Spark session and running work on it."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -54,6 +56,22 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return concurrently(spark, lambda step: step(), steps)
 
 
+def first_call_alone(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Decorator: calls may overlap only once one has succeeded."""
+    turn, succeeded = threading.Lock(), threading.Event()
+
+    @wraps(function)
+    def guarded(*arguments: Any) -> Result:
+        with turn:
+            if not succeeded.is_set():
+                result = function(*arguments)
+                succeeded.set()
+                return result
+        return function(*arguments)
+
+    return guarded
+
+
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A few locally held records, such as scores, as a table that needs no Python worker to read."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
