@@ -79,6 +79,8 @@ class RunConfig:
             raise ValueError(f"test_size must lie strictly between 0 and 1, not {self.test_size}")
         if not self.alphas or not self.candidates:
             raise ValueError("Give at least one alpha, and at least one value for each grid setting")
+        if min(self.alphas) < 0 or self.n_components <= 0:
+            raise ValueError("No alpha may be negative, and n_components must be above 0")
         if self.folds is None and len(self.candidates) > 1:
             raise ValueError("Choosing among several grid points needs folds")
         if self.folds is not None and self.folds < 2:

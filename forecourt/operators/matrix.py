@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, StandardScaler, StandardScalerModel, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -110,15 +110,23 @@ class PrincipalComponents:
             raise ValueError(f"Ask for a share below 1 or for 1 to {len(ratios)} components, not {wanted}")
         return int(wanted)
 
-    def stages(self, count: int) -> list[Transformer]:
-        """The steps from the raw vector to its first ``count`` components."""
-        leading = VectorSlicer(indices=list(range(count)), inputCol=ROTATED, outputCol=REDUCED)
-        return [self.scaling.scaler, self.rotation, leading]
+    @property
+    def stages(self) -> list[Transformer]:
+        """The steps from the raw vector to all its components."""
+        return [self.scaling.scaler, self.rotation]
+
+    def rotate(self, assembled: DataFrame) -> DataFrame:
+        """Add the vector of all components."""
+        return PipelineModel(self.stages).transform(assembled)
 
     def project(self, assembled: DataFrame, count: int, into: str) -> DataFrame:
         """Add each row's first ``count`` components as an array."""
-        rotated = self.rotation.transform(self.scaling.scaler.transform(assembled))
-        return self.scaling.deliver(rotated, ROTATED, into).withColumn(into, F.slice(into, 1, count))
+        return self.scaling.deliver(self.rotate(assembled), ROTATED, into).withColumn(into, F.slice(into, 1, count))
+
+
+def leading_components(count: int) -> Transformer:
+    """The step from all components to the first ``count``."""
+    return VectorSlicer(indices=list(range(count)), inputCol=ROTATED, outputCol=REDUCED)
 
 
 @first_call_alone

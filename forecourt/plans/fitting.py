@@ -23,7 +23,7 @@ from forecourt.operators.features import drop_vintage, priced_features
 from forecourt.operators.imputation import fit_fill_values
 from forecourt.operators.listings import with_segment
 from forecourt.operators.lookups import FallbackLookup
-from forecourt.operators.matrix import PrincipalComponents
+from forecourt.operators.matrix import ROTATED, PrincipalComponents, leading_components
 from forecourt.operators.mileage import mileage_spread
 from forecourt.operators.splitting import fold_number, stratified_split
 from forecourt.operators.trees import ENSEMBLES, TreeSettings
@@ -57,7 +57,7 @@ class Holdout:
 
         def split() -> DataFrame:
             marked = stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test")
-            dealt = marked.repartition(_task_count(spark, listings.count()), *LISTING_KEY)
+            dealt = marked.repartition(_task_count(spark, listings.count(), config.folds or 1), *LISTING_KEY)
             return materialize(dealt.sortWithinPartitions(*LISTING_KEY))
 
         rows, vocabulary = together(spark, split, lambda: Vocabulary.fit(listings, config.categorical_features))
@@ -89,7 +89,7 @@ class FilledRows:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Filled rows as vectors, with the segment coefficients for one penalty ``alpha``."""
+    """Filled rows as principal components, given the segment coefficients of one penalty ``alpha``."""
 
     rows: DataFrame
     filled: FilledRows
@@ -105,8 +105,10 @@ class ModelInputs:
         regression = config.regression
         curves = regression.fit(_training(filled.rows), [alpha]).select(*SEGMENT, *regression.coefficient_names)
         coefficients = coefficient_lookup(checkpoint(curves))
-        rows = input_layout(config, filled.vocabulary).assemble(keep(coefficients.fill(filled.rows)))
-        return cls(rows, filled, float(alpha), coefficients, PrincipalComponents.fit(_training(rows)))
+        assembled = input_layout(config, filled.vocabulary).assemble(keep(coefficients.fill(filled.rows)))
+        components = PrincipalComponents.fit(_training(assembled))
+        rows = components.rotate(assembled).selectExpr(*LISTING_KEY, *SEGMENT, "is_test", "log_price", ROTATED)
+        return cls(rows, filled, float(alpha), coefficients, components)
 
 
 @dataclass(frozen=True)
@@ -151,8 +153,8 @@ class Trial:
                 raise ValueError("The grid has several points; say which to fit")
             settings = config.candidates[0]
         n_components = max(inputs.components.count(config.n_components), 1)
-        reduction = inputs.components.stages(n_components)
-        reduced = PipelineModel(reduction).transform(inputs.rows)
+        cut = leading_components(n_components)
+        reduced = cut.transform(inputs.rows)
 
         started = time.perf_counter()
         trees = ENSEMBLES[config.ensemble].estimator(settings, config.seed).fit(_training(reduced))
@@ -161,7 +163,7 @@ class Trial:
             *LISTING_KEY, *SEGMENT, "is_test", "log_price AS true_log_price", "predicted_log_price"
         )
 
-        filled, pipeline = inputs.filled, PipelineModel([*reduction, trees])
+        filled, pipeline = inputs.filled, PipelineModel([*inputs.components.stages, cut, trees])
         model = PriceModel(config, filled.fill_values, inputs.coefficients, filled.vocabulary, pipeline)
         return cls(model, inputs.alpha, settings, n_components, fit_seconds, scored)
 
@@ -179,6 +181,7 @@ def _training(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_test")
 
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+def _task_count(spark: SparkSession, n_rows: int, fits_at_once: int) -> int:
+    """Fits that run side by side fill the cores together, so each does better with fewer tasks."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK / fits_at_once))
     return max(worth_starting, math.ceil(n_rows / MAX_ROWS_PER_TASK))

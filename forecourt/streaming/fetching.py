@@ -55,6 +55,7 @@ def start_fetch_monitor(inbox: Inbox, log: PartitionedTable, hours: PartitionedT
 
     def recount(batch: DataFrame) -> None:
         log.append_new(distinct_requests(batch), schemas.FETCH_KEY)
+        # The first and last microsecond of each request's hour, so that whole hours are recounted.
         start = hour_start(F.col("request_end_ts"))
         edges = F.explode(F.array(start, start + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND")))
         spanned = log.extent_of(batch.select(edges.alias("request_end_ts")), "request_end_ts")

@@ -21,6 +21,8 @@ from forecourt.operators.trees import ENSEMBLES, TreeSettings, TreeSettingWarnin
         {"param_grid": {"max_depth": (2, 3)}, "folds": None},
         {"folds": 1},
         {"alphas": ()},
+        {"alphas": (-1.0,)},
+        {"n_components": 0},
         {"test_size": 1.0},
     ],
     ids=str,
