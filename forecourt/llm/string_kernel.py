@@ -8,6 +8,7 @@ sum of one number per word, which is computed once for each distinct word.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -39,8 +40,8 @@ class SubsequenceKernel:
 
     length: int = 3
     max_gap: int = 2
-    decay: float = 0.8
-    degree: int = 2
+    decay: float = 0.7
+    degree: int = 3
 
     def __post_init__(self) -> None:
         if self.length < 2 or not 0 <= self.max_gap < 2**GAP_BITS or not 0 < self.decay <= 1 or self.degree < 1:
@@ -66,7 +67,7 @@ class SubsequenceKernel:
             cells = np.repeat(word[known] * len(landmarks), counts) + holder[entries]
             products = np.repeat(weight[known], counts) * strength[entries]
             cosines = np.bincount(cells, products, len(block) * len(landmarks)).reshape(len(block), len(landmarks))
-            yield cosines**self.degree
+            yield math.prod([cosines] * self.degree)
 
     def _features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's unit vector in sparse form: word numbers, subsequence codes and weights."""

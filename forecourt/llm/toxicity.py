@@ -2,16 +2,18 @@
 
 Labels usually mark whole documents, though only a few sentences of a toxic one offend. Training
 therefore labels sentences as multiple-instance learning does (Andrews et al., 2002): every sentence
-of a clean document is clean, and the worst sentence of a toxic document is toxic. The worst is first
+of a clean document is clean, and the worst sentences of a toxic document are toxic. These are first
 guessed from word counts, then by the machine itself. Labelled single sentences are the simplest case.
 """
 
 from __future__ import annotations
 
 import json
+import random
+import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import repeat
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import lot
-from forecourt.llm.string_kernel import SentenceSvm, SubsequenceKernel
+from forecourt.llm.string_kernel import Sentence, SentenceSvm, SubsequenceKernel
 from forecourt.llm.words import Words, chunked, chunks, offsets_of, owners, ranges
 from forecourt.sources.scratch import materialized
 
@@ -31,20 +33,31 @@ SENTENCE_WORDS = 16
 WORD_LETTERS = 32
 
 STOP = "."
-STEM_LETTERS = 5
-FIRST_CLUES = 10_000
 REMEMBERED_WORDS = 400_000
 
+# The first guess goes by this many words and stems. The power lets a strong clue outweigh many weak ones.
+FIRST_CLUES = 10_000
+STEM_LETTERS = 5
+CLUE_POWER = 8
+
+# A toxic document gives its worst sentence and, up to this many, others that reach this margin.
+WITNESSES = 8
+WITNESS_MARGIN = -0.3
+
 
 @dataclass(frozen=True)
 class Training:
-    """``documents_per_class`` bounds the labelled sample: so many toxic and so many clean ones, by hash."""
+    """The labelled sample is bounded: of each class, so many documents drawn by hash and so many sentences.
+
+    ``passes`` is how often sentences are labelled and the machine is fitted.
+    """
 
-    documents_per_class: int = 3000
+    documents_per_class: int = 2000
+    sentences_per_class: int = 8000
     kernel: SubsequenceKernel = field(default_factory=SubsequenceKernel)
     n_landmarks: int = 384
     cost: float = 1.0
-    passes: int = 2
+    passes: int = 3
     seed: int = 1
 
 
@@ -64,15 +77,14 @@ class ToxicityModel:
         """
         sample, n_labelled = _labelled_sample(documents, labels, training)
         with materialized(sample) as stored:
-            readings = _read_sample(stored, _first_guess(stored), 0.0)
+            readings = _read_sample(stored, _first_guess(stored), 0.0, lambda worst: worst / 2**CLUE_POWER)
             if len(pc.unique(readings["toxic"])) < 2:
                 return cls(SentenceSvm(training.kernel, [], [], -1.0), [0.0, 0.0, -20.0])
             clean = _sentences(readings, "middle", toxic=False)
             for _ in range(max(training.passes, 1)):
                 clean |= _sentences(readings, "worst", toxic=False)
-                toxic = _sentences(readings, "worst", toxic=True)
-                svm = SentenceSvm.fit(sorted(toxic), sorted(clean), training.kernel, training.n_landmarks, training.cost)
-                readings = _read_sample(stored, svm.word_scores, svm.bias)
+                svm = _fit(_sentences(readings, "worst", toxic=True), clean, training)
+                readings = _read_sample(stored, svm.word_scores, svm.bias, lambda worst: min(worst, WITNESS_MARGIN))
         return cls(svm, _calibrate(readings, n_labelled))
 
     def score(self, text: Column) -> Column:
@@ -228,39 +240,50 @@ def _first_guess(sample: DataFrame) -> WordScores:
 
     def word_scores(words: Sequence[str]) -> np.ndarray:
         best = [max(lifts.get(word, 0.0), lifts.get(f"{word[:STEM_LETTERS]}*", 0.0)) for word in words]
-        # A high power lets one strong clue outweigh a sentence full of weak ones.
-        return np.array(best) ** 8
+        return np.array(best) ** CLUE_POWER
 
     return word_scores
 
 
-def _read_sample(sample: DataFrame, word_scores: WordScores, bias: float) -> pa.Table:
-    """For each text with words: its label, its worst and its middle sentence, and its evidence."""
+def _read_sample(sample: DataFrame, word_scores: WordScores, bias: float, floor: Callable[[float], float]) -> pa.Table:
+    """For each text with words: its label, its worst sentences, its middle one, and its evidence.
+
+    ``floor`` gives the margin that the worst sentences must reach, from that of the very worst.
+    """
+
+    def describe(reading: _Reading, toxic: bool, first: int, end: int, evidence: list[float]) -> dict:
+        ranked = first + np.argsort(-reading.margins[first:end], kind="stable")[: WITNESSES if toxic else 1]
+        worst = ranked[reading.margins[ranked] >= floor(reading.margins[ranked[0]])]
+        middle = reading.sentence((first + end) // 2)
+        return {"toxic": toxic, "worst": list(map(reading.sentence, worst)), "middle": [middle], "evidence": evidence}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = _remembering(word_scores)
         for chunk in chunked(batches):
             reading = _Reading.of(chunk["text"], remembered, bias)
             texts = zip(chunk["toxic"].to_pylist(), reading.firsts, reading.firsts[1:], reading.evidence().tolist())
-            rows = [
-                {
-                    "toxic": toxic,
-                    "worst": reading.sentence(first + reading.margins[first:end].argmax()),
-                    "middle": reading.sentence((first + end) // 2),
-                    "evidence": evidence,
-                }
-                for toxic, first, end, evidence in texts
-                if first < end
-            ]
-            if rows:
+            if rows := [describe(reading, *text) for text in compress(texts, reading.words.counts)]:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    schema = "toxic boolean, worst array<string>, middle array<string>, evidence array<double>"
+    schema = "toxic boolean, worst array<array<string>>, middle array<array<string>>, evidence array<double>"
     return sample.mapInArrow(read, schema).toArrow()
 
 
-def _sentences(readings: pa.Table, which: str, toxic: bool) -> set[tuple[str, ...]]:
-    return set(map(tuple, readings[which].filter(pc.equal(readings["toxic"], toxic)).to_pylist()))
+def _sentences(readings: pa.Table, which: str, toxic: bool) -> set[Sentence]:
+    return set(map(tuple, pc.list_flatten(readings[which].filter(pc.equal(readings["toxic"], toxic))).to_pylist()))
+
+
+def _fit(toxic: set[Sentence], clean: set[Sentence], training: Training) -> SentenceSvm:
+    """Half of the toxic sentences are shown a second time with a character put into each longer word."""
+    draw = random.Random(training.seed)
+
+    def disguised(word: str) -> str:
+        place = draw.randrange(1, len(word))
+        return word[:place] + draw.choice([word[place], draw.choice(string.ascii_lowercase + string.digits)]) + word[place:]
+
+    marked, others = (draw.sample(sorted(side), min(len(side), training.sentences_per_class)) for side in (toxic, clean))
+    marked += [[disguised(word) if len(word) > 3 else word for word in sentence] for sentence in marked[::2]]
+    return SentenceSvm.fit(marked, others, training.kernel, training.n_landmarks, training.cost)
 
 
 def _calibrate(readings: pa.Table, n_labelled: dict[bool, int], steps: int = 30) -> list[float]:
