@@ -7,7 +7,7 @@ Everything is a DataFrame operation, and building the ledger needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -170,20 +170,35 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so the cost is n log n for any text."""
+    """Sorting the windows brings equal ones together, so the cost is n log n for any text.
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + shift] for shift in range(WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    They are first sorted as numbers, a hash above their position. The few whose hash recurs are then
+    sorted by their words, which makes the result exact.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + shift] for shift in range(WINDOW_WORDS)]
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["phrase"].isin(F.get(windows, i - 1)["phrase"], F.get(windows, i + 1)["phrase"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(WINDOW_WORDS))))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window))
-    return F.when(F.size(words) > WINDOW_WORDS, let(let(windows, repeated), covered)).otherwise(0)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hashed)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.transform(suspects, spelt), lambda entry: entry["phrase"])
+    return F.when(F.size(words) > WINDOW_WORDS, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+
+def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, by which they sort first, occurs more than once."""
+
+    def with_twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(*(key(F.get(ordered, i + way)) for way in (-1, 1))))
+
+    return let(F.sort_array(entries), with_twins)
