@@ -11,7 +11,6 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,10 @@ from forecourt.functions.draws import uniform
 from forecourt.llm.arrays import let
 from forecourt.llm.spans import matches, redact
 
-# The models tell these characters apart. State 0 stands for any other, and for the start of a token.
+# The models tell these characters apart. One more state stands for any other, and for the start of a token.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-STATES = len(ALPHABET) + 1
+OTHER = "^"
+STATES = OTHER + ALPHABET
 
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 
@@ -39,7 +39,7 @@ RANDOM = "random"
 
 @dataclass(frozen=True)
 class SecretModel:
-    """``log_ratios[a * STATES + b]`` is the evidence for a secret when state ``b`` follows state ``a``."""
+    """``log_ratios[a * len(STATES) + b]`` is the evidence for a secret when state ``b`` follows state ``a``."""
 
     log_ratios: Sequence[float]
 
@@ -50,15 +50,17 @@ class SecretModel:
         Rows with a null are left out, and repeated rows count each time. Every transition starts at
         ``smoothing`` counts, so without samples no token has any evidence.
         """
-        steps = samples.select(F.col("is_secret").cast("boolean"), F.explode(_transitions(F.col("sample"))))
-        counts = {(is_secret, step): n for is_secret, step, n in steps.groupBy(*steps.columns).count().collect()}
+        states = F.concat(F.lit(OTHER), F.regexp_replace("sample", f"[^{ALPHABET}]", OTHER))
+        paths = samples.select(F.col("is_secret").cast("boolean"), states.alias("states")).where("length(states) > 1")
+        steps = paths.selectExpr("*", "explode(sequence(1, length(states) - 1)) AS place")
+        counted = steps.groupBy("is_secret", F.expr("substring(states, place, 2)")).count()
+        counts = {(is_secret, step): count for is_secret, step, count in counted.collect()}
 
-        def log_chances(is_secret: bool, state: int) -> list[float]:
-            row = [counts.get((is_secret, state * STATES + following), 0) + smoothing for following in range(STATES)]
-            return [math.log(count / sum(row)) for count in row]
+        def log_chances(is_secret: bool) -> list[float]:
+            rows = [[counts.get((is_secret, state + then), 0) + smoothing for then in STATES] for state in STATES]
+            return [math.log(count / sum(row)) for row in rows for count in row]
 
-        rows = {key: log_chances(*key) for key in product((True, False), range(STATES))}
-        return cls([rows[True, a][b] - rows[False, a][b] for a, b in product(range(STATES), repeat=2)])
+        return cls([secret - ordinary for secret, ordinary in zip(log_chances(True), log_chances(False))])
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in nats; positive if it looks random."""
@@ -66,7 +68,7 @@ class SecretModel:
         return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
 
 
-def derive_samples(documents: DataFrame, sample_documents: int = 1000, seed: int = 1) -> DataFrame:
+def derive_samples(documents: DataFrame, sample_documents: int = 500, seed: int = 1) -> DataFrame:
     """Labelled ``sample, is_secret`` rows, for a corpus that has no hand-labelled ones.
 
     Ordinary samples are runs of the corpus's own words in the usual styles of identifiers, so that its
@@ -149,10 +151,10 @@ def redact_secrets(documents: DataFrame, model: SecretModel, **thresholds: float
 
 
 def _transitions(token: Column) -> Column:
-    """``previous state * STATES + state`` for each character."""
+    """``previous state * len(STATES) + state`` for each character."""
     states = F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), lambda letter: F.instr(F.lit(ALPHABET), letter))
 
     def steps(path: Column) -> Column:
-        return F.transform(path, lambda state, i: F.coalesce(F.get(path, i - 1), F.lit(0)) * STATES + state)
+        return F.transform(path, lambda state, i: F.coalesce(F.get(path, i - 1), F.lit(0)) * len(STATES) + state)
 
     return let(states, steps)
