@@ -30,10 +30,11 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 # key id, and a long hexadecimal string.
 FORMATS = {
     "assign": r"""(?i)(?=[psta])(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
-    r"[A-Za-z0-9+/_.=-]{6,}+",
+    r"([A-Za-z0-9+/_.=-]++)",
     "access": r"AKIA[A-Z0-9]{16,}+",
     "hex": r"[0-9a-f]{24,}+",
 }
+SHORTEST_ASSIGNED = 6
 RANDOM = "random"
 
 
@@ -117,7 +118,11 @@ def secrets(text: Column, model: SecretModel, least_evidence: float = 12.0, leas
             fields = {"start": match["start"], "rank": F.lit(rank), "end": match["end"], "value": match["value"]}
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        return F.transform(matches(text, kinds[kind], needs.get(kind)), ranked)
+        def is_long_enough(match: Column) -> Column:
+            return F.length(F.regexp_extract(match["value"], kinds[kind], 1)) >= SHORTEST_ASSIGNED
+
+        found = matches(text, kinds[kind], needs.get(kind))
+        return F.transform(F.filter(found, is_long_enough) if kind == "assign" else found, ranked)
 
     def weighed(match: Column) -> Column:
         return F.struct(
