@@ -5,9 +5,10 @@ No step compares all members of a group of copies:
 1. Documents with equal shingle sets are folded into the one with the smallest id.
 2. Each member of a band's bucket is compared with the bucket's smallest member only. That joins up
    groups of near copies at a cost linear in their size.
-3. A bucket whose members still lie in different components may hide further links. Members with too
-   many shingles of their own to reach the threshold leave it, which dissolves buckets formed by
-   shared boilerplate. The rest are compared across components, in slices of bounded size.
+3. A bucket whose members still lie in different components may hide further links. Instead of pairing
+   them all, those members are regrouped by their rarest shingles, of which linked texts must share
+   one. That dissolves buckets formed by boilerplate or by a common original. What is left is compared
+   across components, in slices of bounded size.
 
 Steps 1 and 3 rest on exact bounds, so a link is missed only if the sketches miss it.
 """
@@ -22,13 +23,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
 from forecourt.llm.selection import broadcast_if_small
 from forecourt.llm.setsketch import REGISTER_TYPE, SetSketch
-from forecourt.llm.words import Words, chunked, offsets_of, shingle_hashes
+from forecourt.llm.words import Words, chunked, offsets_of, owners, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
 Keep = Callable[[DataFrame], DataFrame]
@@ -97,7 +98,7 @@ def _near_links(documents: DataFrame, sets: DataFrame, similarity: Similarity, k
     """Links ``a, b`` that connect every two similar sets with a bucket in common."""
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
-    members = keep(entries.join(buckets.where("n_members > 1"), "bucket"))
+    members = keep(entries.join(buckets.where("n_members > 1").hint("merge"), "bucket"))
     texts = documents.join(broadcast_if_small(keep(members.select("doc_id").distinct())), "doc_id", "left_semi")
     candidates = keep(_sketched(texts.distinct(), similarity, with_text=True))
 
@@ -106,8 +107,9 @@ def _near_links(documents: DataFrame, sets: DataFrame, similarity: Similarity, k
     links = roots.toDF("a", "b")
 
     larger = members.where("n_members > 2 AND doc_id != pivot").select("bucket", "doc_id")
-    unsettled = keep(_in_mixed_buckets(_with_component(larger, roots)))
-    hopeful = keep(_able_to_link(unsettled, candidates, similarity, keep))
+    unsettled = keep(_in_mixed_buckets(_with_component(larger, roots)).select("doc_id").distinct())
+    regrouped = _by_rare_shingles(candidates.join(broadcast_if_small(unsettled), "doc_id", "left_semi"), similarity)
+    hopeful = keep(_able_to_link(keep(_with_component(regrouped, roots)), similarity))
     pairs = keep(_pairs_across_components(hopeful, similarity))
     return links if pairs.isEmpty() else links.unionByName(_confirmed(pairs, candidates, similarity))
 
@@ -117,36 +119,41 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = members.groupBy("bucket").agg((F.min("component_id") != F.max("component_id")).alias("mixed"))
-    return members.join(mixed.where("mixed"), "bucket", "left_semi")
+def _in_mixed_buckets(members: DataFrame, *summaries: Column) -> DataFrame:
+    """The members of buckets that span several components, with aggregates of their bucket."""
+    mixed = (F.min("component_id") != F.max("component_id")).alias("mixed")
+    return members.join(members.groupBy("bucket").agg(mixed, *summaries).where("mixed").hint("merge"), "bucket")
 
 
-def _able_to_link(members: DataFrame, candidates: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The members that could reach the threshold in their bucket, with their ``size`` and ``shared``.
+def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Prefix filtering with positions (Xiao et al., 2008): a ``bucket`` for each rare shingle of a text.
 
-    ``shared`` counts the shingles that any other member has too, and so bounds every intersection.
+    ``shared`` counts the text's shingles that are no rarer. It bounds the intersection with any text
+    for which this is the rarest shingle in common, so only the rarest few can start a link.
     """
-    involved = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
 
     def each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
             shingles, offsets = _shingle_sets(chunk["text"], similarity.shingle_words)
-            ids = np.repeat(chunk["doc_id"].to_numpy(), np.diff(offsets))
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": ids})
-
-    shingles = involved.select("doc_id", "text").mapInArrow(each_shingle, "shingle long, doc_id long")
-    holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
-    own = holders.where("n_holders = 1").select("doc_id", F.lit(None).alias("size"), F.lit(-1).alias("shared"))
-    balance = own.union(involved.select("doc_id", "size", "size")).groupBy("doc_id")
-    bounds = balance.agg(F.min("size").alias("size"), F.sum("shared").alias("shared"))
-    shared, size = F.col("shared"), F.col("size")
-    members = members.join(broadcast_if_small(keep(bounds.where(similarity.reached(shared, size + shared)))), "doc_id")
+            holders = chunk.select(["doc_id", "size"]).take(owners(np.diff(offsets)))
+            yield holders.append_column("bucket", pa.array(shingles.view(np.int64)))
+
+    shingles = texts.select("doc_id", "size", "text").mapInArrow(each_shingle, "doc_id long, size long, bucket long")
+    recurring = shingles.join(shingles.groupBy("bucket").count().where("count > 1").hint("merge"), "bucket")
+    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "bucket")
+    ranked = recurring.select("bucket", "doc_id", "size", F.row_number().over(commonest_first).cast("long").alias("shared"))
+    return ranked.where(similarity.reached(F.col("shared"), F.col("size") + F.col("shared")))
+
 
-    # The best partner imaginable has all that the member shares, and as little else as any in the bucket.
-    partners = members.groupBy("bucket").agg(F.min(size).alias("least"), F.min(size - shared).alias("least_own"))
-    best_partner = F.greatest("least", shared + F.col("least_own"))
-    return members.join(partners, "bucket").where(similarity.reached(shared, size + best_partner)).select(members.columns)
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would reach the threshold with the best partner that their bucket could hold.
+
+    That partner has all that the member can share, and as little else as any in the bucket.
+    """
+    shared, size = F.col("shared"), F.col("size")
+    placed = _in_mixed_buckets(members, F.min(size).alias("least"), F.min(size - shared).alias("least_other"))
+    best_partner = F.greatest("least", shared + F.col("least_other"))
+    return placed.where(similarity.reached(shared, size + best_partner)).select(members.columns)
 
 
 def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,7 +167,7 @@ def _pairs_across_components(members: DataFrame, similarity: Similarity) -> Data
         F.ceil((F.sum("count") - F.max("count")) / SLICE_SIZE).alias("slices_a"),
         F.ceil(F.sum("count") / SLICE_SIZE).alias("slices_b"),
     )
-    placed = members.join(layout.where("slices_a > 0"), "bucket")
+    placed = members.join(layout.where("slices_a > 0").hint("merge"), "bucket")
     placed = placed.withColumn("in_largest", F.col("component_id") == F.col("largest"))
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
