@@ -40,10 +40,11 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 
 
 def relisted_cars(listings: DataFrame) -> DataFrame:
-    """Adverts that offer a car again after its first advert ended, which makes old stock look new.
+    """Adverts that offer a car again after an earlier advert ended, which makes old stock look new.
 
-    A car is known by dealer, make, model, year, mileage and colour as first advertised. Each advert
-    is compared with its car's earliest one only, so a common description can't multiply the rows.
+    A car is known by dealer, make, model, year, mileage and colour as first advertised. Each advert is
+    compared with the one that ended last before it began; of several, with the one that began first.
+    Adverts are reduced to one row per car and day first, so the calendar bounds a car's window.
     """
     car = ["dealer", *SEGMENT, "vehicle_year", "mileage", "color"]
     described = having(normalize_missing(listings).fillna({"color": ""}), car).where("mileage > 0")
@@ -53,29 +54,34 @@ def relisted_cars(listings: DataFrame) -> DataFrame:
         .agg(F.expr(f"{as_first_advertised} AS first"), *_first_and_last_date())
         .select("page_id", "first_date", "last_date", "first.*")
     )
-    original = "struct(page_id AS original_page_id, last_date AS original_last_date, price AS original_price)"
-    originals = (
-        adverts.groupBy(*car)
-        .agg(F.expr(f"min_by({original}, struct(first_date, page_id)) AS original"), F.expr("count(*) AS n_adverts"))
-        .where("n_adverts > 1")
-        .select(*car, "original.*")
+    ended = """struct(last_date AS ended_on, datediff(last_date, first_date) AS lasted,
+        page_id AS previous_page_id, price AS previous_price)"""
+    days = adverts.selectExpr(*car, f"stack(2, first_date, NULL, last_date, {ended}) AS (day, ended)")
+    before = f"PARTITION BY {', '.join(car)} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    previous = (
+        days.groupBy(*car, "day")
+        .agg(F.expr("max(ended) AS ended"))
+        .selectExpr(*car, "day AS first_date", f"max(ended) OVER ({before}) AS previous")
+        .where("previous IS NOT NULL")
+        .select(*car, "first_date", "previous.*")
     )
-    returned = Lookup.of(originals, car).attach(adverts).where("first_date > original_last_date")
+    returned = Lookup.of(previous, [*car, "first_date"]).attach(adverts).where("ended_on IS NOT NULL")
     return returned.selectExpr(
         "page_id",
-        "original_page_id",
+        "previous_page_id",
         *SEGMENT,
         "first_date",
-        "datediff(first_date, original_last_date) AS days_since_original",
-        "price / original_price AS price_ratio",
+        "datediff(first_date, ended_on) AS days_since_previous",
+        "price / previous_price AS price_ratio",
     )
 
 
 def advert_survival(listings: DataFrame) -> DataFrame:
     """Per make, the share of adverts still listed after each number of weeks (Kaplan-Meier).
 
-    An advert has ended if a weekly fetch should have seen it again. One that is still listed counts
-    for the weeks it has lasted. Those of the first week are left out, as their start is unknown.
+    An advert has ended if a weekly fetch should have seen it again. One that is still listed is at
+    risk only in the weeks that it is known to have outlasted, which excludes its latest. Those of the
+    first week are left out, as their start is unknown.
     """
     opened, closed = (F.lit(day).cast("date") for day in listings.agg(*_first_and_last_date()).first())
     adverts = (
@@ -84,8 +90,12 @@ def advert_survival(listings: DataFrame) -> DataFrame:
         .agg(*_first_and_last_date())
         .where(F.datediff("first_date", opened) >= 7)
     )
-    by_duration = adverts.groupBy("make", F.expr("int(datediff(last_date, first_date) DIV 7 + 1) AS weeks")).agg(
-        F.expr("count(*) AS n_adverts"), F.count_if(F.datediff(closed, "last_date") >= 7).alias("n_ended")
+    has_ended = F.datediff(closed, "last_date") >= 7
+    weeks = F.expr("int(datediff(last_date, first_date) DIV 7)") + has_ended.cast("int")
+    by_duration = (
+        adverts.where(weeks > 0)
+        .groupBy("make", weeks.alias("weeks"))
+        .agg(F.expr("count(*) AS n_adverts"), F.count_if(has_ended).alias("n_ended"))
     )
     at_risk = by_duration.selectExpr(
         "make", "weeks", "sum(n_adverts) OVER (PARTITION BY make ORDER BY weeks DESC) AS n_at_risk", "n_ended"

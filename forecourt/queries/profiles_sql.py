@@ -99,24 +99,24 @@ WITH adverts AS (
            CASE WHEN price > 0 THEN price END AS asked
     FROM {NORMALISED} WHERE {_SEGMENTED} AND dealer IS NOT NULL AND vehicle_year IS NOT NULL AND mileage > 0
     WINDOW page AS (PARTITION BY page_id) QUALIFY download_date = min(download_date) OVER page)
-SELECT page_id, first_value(page_id) OVER car AS original_page_id, make, model, first_date,
-       (first_date - first_value(last_date) OVER car)::INT AS days_since_original,
-       asked / first_value(asked) OVER car AS price_ratio
-FROM adverts
-WINDOW car AS (PARTITION BY dealer, make, model, vehicle_year, mileage, color ORDER BY first_date, page_id)
-QUALIFY days_since_original > 0
+SELECT later.page_id, earlier.page_id AS previous_page_id, make, model, later.first_date,
+       (later.first_date - earlier.last_date)::INT AS days_since_previous, later.asked / earlier.asked AS price_ratio
+FROM adverts later JOIN adverts earlier USING (dealer, make, model, vehicle_year, mileage)
+WHERE earlier.color IS NOT DISTINCT FROM later.color AND earlier.last_date < later.first_date
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY later.page_id ORDER BY earlier.last_date DESC, earlier.first_date, earlier.page_id DESC)
 """
 
 ADVERT_SURVIVAL = f"""
 WITH adverts AS (
-    SELECT make, (max(download_date) - min(download_date)) // 7 + 1 AS lasted,
-           max(download_date) + 7 <= (SELECT max(download_date) FROM listings) AS ended
+    SELECT make, max(download_date) + 7 <= (SELECT max(download_date) FROM listings) AS ended,
+           (max(download_date) - min(download_date)) // 7 + ended::INT AS followed
     FROM {NORMALISED} WHERE make IS NOT NULL GROUP BY make, page_id
     HAVING min(download_date) - 7 >= (SELECT min(download_date) FROM listings))
-SELECT make, weeks, count(*) FILTER (lasted >= weeks) AS n_at_risk,
-       count(*) FILTER (lasted = weeks AND ended) AS n_ended,
+SELECT make, weeks, count(*) FILTER (followed >= weeks) AS n_at_risk,
+       count(*) FILTER (followed = weeks AND ended) AS n_ended,
        product(1 - n_ended / n_at_risk) OVER (PARTITION BY make ORDER BY weeks) AS share_still_listed
-FROM (SELECT DISTINCT make, lasted::INT AS weeks FROM adverts) JOIN adverts USING (make)
+FROM (SELECT DISTINCT make, followed::INT AS weeks FROM adverts WHERE followed > 0) JOIN adverts USING (make)
 GROUP BY make, weeks
 """
 

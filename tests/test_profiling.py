@@ -61,15 +61,38 @@ def test_a_car_is_relisted_only_after_its_first_advert_ended(table):
     assert market.relisted_cars(table(LISTINGS, rows)).collect() == [(1, 5, "Alder", "k20", date(2022, 8, 22), 14, 0.9)]
 
 
+@pytest.mark.parametrize(
+    ("days_seen", "expected"),
+    [
+        ({1: [1, 29], 2: [8], 3: [29]}, [(3, 2, 21, 3 / 2)]),
+        ({1: [1], 2: [8, 15], 3: [29]}, [(2, 1, 7, 2 / 1), (3, 2, 14, 3 / 2)]),
+        ({1: [8], 2: [1, 8], 3: [15], 4: [15]}, [(3, 2, 7, 3 / 2), (4, 2, 7, 4 / 2)]),
+    ],
+    ids=["while the first is still up", "a chain", "two end and two begin together"],
+)
+def test_a_relisting_is_measured_from_the_advert_that_ended_last(table, days_seen, expected):
+    rows = [
+        listing(page_id, f"2022-08-{day:02}", dealer="A", price=1000.0 * page_id)
+        for page_id, days in days_seen.items()
+        for day in days
+    ]
+    assert sorted(market.relisted_cars(table(LISTINGS, rows)).drop("make", "model", "first_date").collect()) == expected
+
+
 def test_adverts_still_listed_are_not_counted_as_ended(table):
     days_seen = {1: [1, 8], 2: [8], 3: [8, 15], 4: [15, 22], 5: [22]}
     rows = [listing(page_id, f"2022-08-{day:02}") for page_id, days in days_seen.items() for day in days]
     assert sorted(market.advert_survival(table(LISTINGS, rows)).collect()) == [
-        ("Alder", 1, 4, 1, 0.75),
-        ("Alder", 2, 2, 1, 0.375),
+        ("Alder", 1, 3, 1, pytest.approx(2 / 3)),
+        ("Alder", 2, 1, 1, 0),
     ]
 
 
+def test_no_advert_survives_if_each_lasts_one_week(table):
+    rows = [listing(day, f"2022-08-{day:02}") for day in (1, 8, 15, 22)]
+    assert market.advert_survival(table(LISTINGS, rows)).collect() == [("Alder", 1, 2, 2, 0)]
+
+
 def test_weekly_prices_count_a_page_once_and_compare_adjacent_weeks_only(table):
     rows = [
         listing(1, "2022-09-05", price=500.0),
