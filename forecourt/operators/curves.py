@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.huber import fit_huber
 from forecourt.operators.lookups import FallbackLookup
-from forecourt.operators.wear import WEAR_FEATURES, along_axis, segment_axes, with_scores
+from forecourt.operators.wear import WEAR_FEATURES, along_axis, segment_axes, with_scores, within_share
 from forecourt.schemas import SEGMENT
 from forecourt.sources.scratch import checkpoint
 
@@ -30,17 +30,21 @@ MIN_VARIANCE = 1e-12
 
 @dataclass(frozen=True)
 class SegmentRegression:
-    """A linear fit of ``log_price`` on the leading principal components of ``features``."""
+    """A linear fit of ``log_price`` on the leading principal components of ``features``.
+
+    An ``n_components`` below 1 is a share of variance. Each segment then keeps the fewest components that
+    explain more than that share, and its other slopes are 0.
+    """
 
     regressor: str = "lasso"
     features: Sequence[str] = WEAR_FEATURES
-    n_components: int = 1
+    n_components: float = 1
     fit_intercept: bool = True
 
     def __post_init__(self) -> None:
         if self.regressor not in REGRESSOR_LABELS:
             raise ValueError(f"Unknown regressor {self.regressor!r}; choose from {sorted(REGRESSOR_LABELS)}")
-        if not 1 <= self.n_components <= len(self.features):
+        if not 0 < self.n_components < 1 and self.n_components not in range(1, len(self.features) + 1):
             raise ValueError(f"{len(self.features)} features don't have {self.n_components} components")
 
     @property
@@ -64,6 +68,8 @@ class SegmentRegression:
             raise ValueError("Give at least one alpha, and none below 0")
         alphas = [float(alpha) for alpha in alphas]
         axes = segment_axes(rows, self.features, *summaries)
+        if self.n_components < 1:
+            axes = within_share(axes, self.n_components)
         if self.regressor == "huber":
             return self._fit_robustly(rows, axes, alphas)
 
@@ -100,9 +106,8 @@ class SegmentRegression:
         return axes.join(reduce(DataFrame.unionByName, fits), list(SEGMENT))
 
     def _per_component(self, stem: str) -> list[str]:
-        if self.n_components == 1:
-            return [stem]
-        return [f"{stem}_{number}" for number in range(1, self.n_components + 1)]
+        count = int(self.n_components) or len(self.features)
+        return [stem] if count == 1 else [f"{stem}_{number}" for number in range(1, count + 1)]
 
 
 def coefficient_rollup(coefficients: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -115,8 +120,7 @@ def coefficient_rollup(coefficients: DataFrame, names: Sequence[str]) -> DataFra
 def coefficient_lookup(coefficients: DataFrame) -> FallbackLookup:
     """Stored coefficients per segment, with their rollup standing in for unseen models and makes."""
     names = [name for name in coefficients.columns if name not in SEGMENT]
-    fallbacks = coefficient_rollup(coefficients, names).drop("n_models")
-    return FallbackLookup.of(coefficients.unionByName(fallbacks, allowMissingColumns=True))
+    return FallbackLookup.of(coefficients.rollup(*SEGMENT).agg(*(F.avg(name).alias(name) for name in names)))
 
 
 def price_outliers(fitted: DataFrame, max_log_error: float) -> DataFrame:

@@ -10,9 +10,7 @@ larger one starts from the mean of its blocks' solutions and is finished by step
 with Spark doing the sums.
 """
 
-import logging
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,10 +20,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.lookups import Lookup
 from forecourt.schemas import LISTING_KEY, SEGMENT
 from forecourt.session import ship_with_tasks
-from forecourt.sources.scratch import checkpoint
+from forecourt.sources.scratch import checkpoint, materialized
 
 ship_with_tasks(__name__)
-logger = logging.getLogger(__name__)
 
 EPSILON = 1.35
 BLOCK_ROWS = 20_000
@@ -36,20 +33,31 @@ CHUNK_VALUES = 50_000
 # A perfect fit would shrink the scale to 0. This floor costs at most as much loss per row.
 MIN_SCALE = 1e-6
 
-# Iteration ends when a step gains less loss per row than this share of the scale. Steps within a
-# task are cheap; each step over whole segments is a pass over the data.
-BLOCK_TOLERANCE, MAX_BLOCK_STEPS = 1e-7, 5000
-SEGMENT_TOLERANCE, MAX_SEGMENT_STEPS = 5e-5, 100
+# A fit of any size is settled once a step's gain in loss per row, as a share of the scale, and its
+# squared relative change of the scale are together below this.
+TOLERANCE = 1e-7
+MAX_STEPS = 50_000
 
-SOLUTION = "coefficients array<double>, scale double, gain double"
+SOLUTION = "coefficients array<double>, scale double, settled boolean"
+
+
+class UnsettledFitError(ArithmeticError):
+    """A fit was still improving when its steps ran out."""
 
 
 def fit_huber(
-    rows: DataFrame, scores: Sequence[str], alpha: float, fit_intercept: bool, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    scores: Sequence[str],
+    alpha: float,
+    fit_intercept: bool,
+    block_rows: int = BLOCK_ROWS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Per segment, ``scale`` and ``coefficients``: a slope for each score, then the intercept.
 
-    ``rows`` carry the listing key, the scores, ``log_price`` and their segment's size ``n_rows``.
+    ``rows`` carry the listing key, the scores, ``log_price`` and their segment's size ``n_rows``. A fit
+    gets ``max_steps`` within its blocks and as many over the whole segment. If that doesn't settle it,
+    ``UnsettledFitError`` is raised; an unfinished fit is never returned.
     """
     inputs = [*scores, "1D" if fit_intercept else "0D"]
     penalties = np.array([alpha] * len(scores) + [0.0])
@@ -58,7 +66,7 @@ def fit_huber(
     def solve(points: pd.Series, n_rows: pd.Series) -> pd.DataFrame:
         sizes = points.map(len).sort_values()
         chunks = sizes.groupby(sizes.cumsum() // CHUNK_VALUES).groups.values()
-        solved = [_solve_blocks(points[chunk], n_rows[chunk].to_numpy(), penalties) for chunk in chunks]
+        solved = [_solve_blocks(points[chunk], n_rows[chunk].to_numpy(), penalties, max_steps) for chunk in chunks]
         return pd.concat(solved).sort_index()
 
     block = f"pmod(xxhash64({', '.join(LISTING_KEY)}), ceil(n_rows / {block_rows}))"
@@ -72,19 +80,21 @@ def fit_huber(
         .agg(
             F.expr(f"array({means}) AS coefficients"),
             F.expr("avg(solution.scale) AS scale"),
-            F.expr("count(*) = 1 AS settled"),
+            F.expr("count(*) = 1 AND every(solution.settled) AS settled"),
         )
     )
 
-    large_rows = rows.where(F.col("n_rows") > block_rows)
-    settled = []
-    while not solutions.where("NOT settled").isEmpty():
-        if len(settled) == MAX_SEGMENT_STEPS:
-            logger.warning("Some Huber fits were still improving after %d steps", MAX_SEGMENT_STEPS)
-            break
-        settled.append(solutions.where("settled"))
-        solutions = checkpoint(_step_segments(large_rows, solutions.where("NOT settled"), inputs, penalties))
-    return reduce(DataFrame.unionByName, settled, solutions).drop("settled")
+    if solutions.where("NOT settled").isEmpty():
+        return solutions.drop("settled")
+    marked = Lookup.of(solutions.where("NOT settled").select(*SEGMENT, "settled"), SEGMENT).attach(rows)
+    with materialized(marked.where("NOT settled").select(*SEGMENT, "n_rows", *scores, "log_price")) as open_rows:
+        stepped = solutions.where("NOT settled")
+        for _ in range(max_steps):
+            moved = _step_segments(open_rows, stepped.where("NOT settled"), inputs, penalties)
+            stepped = checkpoint(moved.unionByName(stepped.where("settled")).hint("rebalance"))
+            if stepped.where("NOT settled").isEmpty():
+                return solutions.where("settled").unionByName(stepped).drop("settled")
+    raise UnsettledFitError(f"{stepped.where('NOT settled').count()} Huber fits aren't settled after {max_steps} steps")
 
 
 def _step_segments(
@@ -103,7 +113,8 @@ def _step_segments(
             sums["scale"].to_numpy(),
             penalties,
         )
-        return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "gain": gain})
+        settled = _is_settled(gain, sums["scale"].to_numpy(), scale)
+        return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "settled": settled})
 
     fitted = " + ".join(f"coefficients[{i}] * {value}" for i, value in enumerate(inputs))
     terms = [*inputs, "residual"]
@@ -118,35 +129,35 @@ def _step_segments(
         .agg(F.expr(f"array({products}) AS products"), F.expr("sum(inverse_weight) AS inverse_weight"))
     )
     solution = step(F.struct("products", "inverse_weight", "n_rows", "coefficients", "scale"))
-    return sums.withColumn("solution", solution).selectExpr(
-        *SEGMENT,
-        "solution.coefficients",
-        "solution.scale",
-        f"solution.gain < {SEGMENT_TOLERANCE} * solution.scale AS settled",
-    )
+    return sums.withColumn("solution", solution).select(*SEGMENT, "solution.*")
+
+
+def _is_settled(gain: np.ndarray, scale_before: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return gain / scale_before + (scale / scale_before - 1) ** 2 < TOLERANCE
 
 
-def _solve_blocks(blocks: pd.Series, segment_sizes: np.ndarray, penalties: np.ndarray) -> pd.DataFrame:
+def _solve_blocks(blocks: pd.Series, segment_sizes: np.ndarray, penalties: np.ndarray, max_steps: int) -> pd.DataFrame:
     """Iterate a batch of blocks to convergence. Each bears its share of its segment's penalty."""
     width = len(penalties) + 1
     columns = np.concatenate(blocks.to_numpy()).reshape(-1, width).T.copy()
     sizes = blocks.map(len).to_numpy() // width
     shares = (sizes / segment_sizes)[:, None] * penalties
-    coefficients, scale, gain = np.zeros(shares.shape), np.ones(len(sizes)), np.zeros(len(sizes))
+    coefficients, scale, settled = np.zeros(shares.shape), np.ones(len(sizes)), np.zeros(len(sizes), bool)
 
     active = np.arange(len(sizes))
-    for _ in range(MAX_BLOCK_STEPS):
+    for _ in range(max_steps):
         before = scale[active]
-        coefficients[active], scale[active], gain[active] = _step_blocks(
+        coefficients[active], scale[active], gain = _step_blocks(
             columns, sizes[active], coefficients[active], before, shares[active]
         )
-        improving = gain[active] / before + (scale[active] / before - 1) ** 2 >= BLOCK_TOLERANCE
+        settled[active] = _is_settled(gain, before, scale[active])
+        improving = ~settled[active]
         if not improving.any():
             break
         if not improving.all():
             columns = columns.compress(np.repeat(improving, sizes[active]), axis=1)
             active = active[improving]
-    return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "gain": gain}, blocks.index)
+    return pd.DataFrame({"coefficients": coefficients.tolist(), "scale": scale, "settled": settled}, blocks.index)
 
 
 def _step_blocks(

@@ -40,6 +40,14 @@ def segment_axes(rows: DataFrame, features: Sequence[str], *summaries: Column) -
     return moments.withColumn("_axes", axes).select("*", "_axes.*").drop("_axes", "correlations")
 
 
+def within_share(axes: DataFrame, share: float) -> DataFrame:
+    """Zero each segment's axes beyond the fewest that explain more than ``share`` of its variance."""
+    total = "aggregate(slice(variances, 1, {count}), 0D, (so_far, variance) -> so_far + variance)"
+    is_needed = f"{total.format(count='i')} <= {share}D * {total.format(count='size(variances)')}"
+    zeroed = f"transform(loadings, (axis, i) -> if({is_needed}, axis, array_repeat(0D, size(axis))))"
+    return axes.withColumn("loadings", F.expr(zeroed))
+
+
 def with_scores(
     rows: DataFrame, axes: DataFrame, features: Sequence[str], names: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
