@@ -10,10 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.config import RunConfig
+from forecourt.config import PRESETS, RunConfig
 from forecourt.operators import run_reports
 from forecourt.operators.frontier import FrontierSettings
-from forecourt.plans import cleaning, comparison, scoring, study
+from forecourt.plans import cleaning, comparison, promotion, repeating, scoring, study
 from forecourt.plans.loading import import_snapshot
 from forecourt.plans.refresh import weekly_refresh
 from forecourt.plans.training import train_from_csv
@@ -33,20 +33,23 @@ STREAMS = ("ingest", "clean", "curves", "monitor", "pages", "prices")
 # How each job parameter is given. One without a default in the job's signature is required.
 OPTIONS = {
     "alpha": {"type": float, "help": "penalty of the segment fit"},
+    "archive": {"help": "folder that holds the folders of older runs"},
     "config": {"type": Path, "help": "local JSON file with settings of RunConfig"},
     "csv": {"help": "folder of the CSV export"},
     "day": {"type": date.fromisoformat, "help": "download date, as yyyy-MM-dd"},
+    "folder": {"help": "name of one older run; by default the latest that can be repeated"},
     "history_start": {"type": date.fromisoformat, "help": "first day from which live pages are remembered"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "interval": {"help": "keep running at this interval, such as '1 minute'; else stop when caught up"},
     "job": {"choices": STREAMS, "help": "which table to keep current"},
     "new_ids": {"type": int, "help": "how many new page ids to expect"},
-    "older_config": {"type": Path, "help": "local config file of an older run, to repeat that run"},
     "output": {"help": "folder for the results"},
+    "preset": {"choices": PRESETS, "help": "the settings to use without --config"},
     "progress": {"help": "folder in which this stream records its progress"},
     "requests": {"help": "Parquet table of price requests"},
     "responses": {"help": "Parquet table of fetched pages"},
-    "run": {"help": "folder of one saved run"},
+    "roots": {"nargs": "+", "help": "folders that hold older or saved runs"},
+    "run": {"help": "folder of one saved run, or a folder of runs for the one in service"},
     "runs": {"help": "folder that holds run folders"},
     "settings": {"help": "folder with extraction_rules.parquet and attribute_values.parquet"},
     "snapshot": {"help": "folder that holds each table as <name>.parquet"},
@@ -108,21 +111,44 @@ def profile(spark: SparkSession, csv: str, output: str, valuation_date: date | N
         study.profile_listings(rows, output, valuation_date or date.today(), RunConfig.seed)
 
 
-def train(
-    spark: SparkSession, csv: str, runs: str, config: Path | None = None, older_config: Path | None = None
-) -> None:
+def train(spark: SparkSession, csv: str, runs: str, config: Path | None = None, preset: str = "shipped") -> None:
     """Train, evaluate and save a price model, and print the folder of the run."""
-    if config and older_config:
-        raise ValueError("Give --config or --older-config, not both")
-    if older_config:
-        chosen = RunConfig.from_older_json(older_config.read_text())
-    else:
-        chosen = RunConfig.from_json(config.read_text()) if config else RunConfig()
-    run, folder = train_from_csv(spark, csv, runs, chosen)
+    run, folder = train_from_csv(spark, csv, runs, _chosen(config, preset))
     logger.info("Best alpha %s: %s", run.best.alpha, run.best.errors)
     print(folder.path)
 
 
+def retrain(
+    spark: SparkSession,
+    warehouse: str,
+    responses: str,
+    settings: str,
+    output: str,
+    runs: str,
+    today: date | None = None,
+    config: Path | None = None,
+    preset: str = "shipped",
+) -> None:
+    """Refresh the tables, train a new run, and put it in service if it prices the new listings better."""
+    compared = promotion.retrain_and_promote(
+        spark.read.schema(schemas.PAGE_RESPONSES).parquet(responses),
+        page_parser(spark, settings),
+        Warehouse.under(spark, warehouse),
+        output,
+        runs,
+        today or date.today(),
+        _chosen(config, preset),
+    )
+    verdict = store(compared, f"{output}/comparison").select("current_mse", "candidate_mse", "promoted").first()
+    logger.info("%s", verdict or "There are no new listings to judge by")
+
+
+def repeat(spark: SparkSession, csv: str, archive: str, runs: str, output: str, folder: str | None = None) -> None:
+    """Train again from the config of an older run, and write the new errors beside its own."""
+    with materialized(read_listings_csv(spark, csv)) as rows:
+        store(repeating.repeat_archived_run(rows, archive, runs, folder), f"{output}/repeat")
+
+
 def price(
     spark: SparkSession, run: str, requests: str, output: str, valuation_date: date | None = None, strict: bool = False
 ) -> None:
@@ -150,6 +176,11 @@ def compare_older(spark: SparkSession, runs: str, output: str) -> None:
     store(comparison.compare_runs(spark, runs, output), f"{output}/runs")
 
 
+def compare_all(spark: SparkSession, roots: Sequence[str], output: str) -> None:
+    """Rank older runs and saved ones together by test error."""
+    store(comparison.compare_all_runs(spark, roots, output), f"{output}/ranking")
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -184,6 +215,10 @@ def stream(
     query.awaitTermination()
 
 
+def _chosen(config: Path | None, preset: str) -> RunConfig:
+    return RunConfig.from_json(config.read_text()) if config else PRESETS[preset]
+
+
 JOBS: tuple[Callable[..., None], ...] = (
     load,
     refresh,
@@ -192,9 +227,12 @@ JOBS: tuple[Callable[..., None], ...] = (
     export,
     profile,
     train,
+    retrain,
+    repeat,
     price,
     report,
     compare_older,
+    compare_all,
     stream,
 )
 

@@ -14,28 +14,6 @@ from forecourt.operators.trees import ENSEMBLES, TreeSettings
 from forecourt.operators.wear import WEAR_FEATURES
 from forecourt.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-# The keys in the configs of older runs, and the settings they stand for. Later keys win.
-OLDER_KEYS = {
-    "notes": "notes",
-    "valuationDate": "valuation_date",
-    "numFeatures": "numeric_features",
-    "catFeatures": "categorical_features",
-    "annual_mileage": "annual_mileage",
-    "annual_mileage_cutoff": "annual_mileage_cutoff",
-    "test_size": "test_size",
-    "linearRegressor": "linear_regressor",
-    "linearRegressorFeatures": "linear_features",
-    "n_components_LinearRegression": "linear_components",
-    "linearRegressorFitIntercept": "fit_intercept",
-    "alpha": "alphas",
-    "n_components": "n_components",
-    "n_components_Model": "n_components",
-    "estimator": "ensemble",
-    "param_grid": "param_grid",
-    "cv": "folds",
-    "seed": "seed",
-}
-
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -103,6 +81,15 @@ class RunConfig:
         points = product(*(self.param_grid[name] for name in names))
         return [replace(ENSEMBLES[self.ensemble].defaults, **dict(zip(names, point))) for point in points]
 
+    def with_trees(self, **settings: float | None) -> RunConfig:
+        """This config with some tree settings fixed at one value."""
+        return replace(self, param_grid={**self.param_grid, **{name: (value,) for name, value in settings.items()}})
+
+    def for_ensemble(self, ensemble: str) -> RunConfig:
+        """This config for one fit of an ensemble. Boosted trees take from ``SHIPPED`` what the grid leaves open."""
+        usual = SHIPPED.param_grid if ensemble == SHIPPED.ensemble else {}
+        return replace(self, ensemble=ensemble, param_grid={**usual, **self.param_grid}, folds=None)
+
     def run_name(self, started: datetime) -> str:
         """``<linear>_<ensemble>_<yyyyMMddHHmm>``."""
         return f"{REGRESSOR_LABELS[self.linear_regressor]}_{ENSEMBLES[self.ensemble].label}_{started:%Y%m%d%H%M}"
@@ -113,16 +100,10 @@ class RunConfig:
     @classmethod
     def from_json(cls, text: str) -> RunConfig:
         """Read what ``to_json`` wrote, or any part of it. Models may be given by name or label."""
-        return cls._from_mapping(json.loads(text))
+        return cls.from_mapping(json.loads(text))
 
     @classmethod
-    def from_older_json(cls, text: str) -> RunConfig:
-        """Read the config file of an older run, so that the run can be repeated."""
-        older = json.loads(text)
-        return cls._from_mapping({new: older[old] for old, new in OLDER_KEYS.items() if older.get(old) is not None})
-
-    @classmethod
-    def _from_mapping(cls, given: Mapping[str, object]) -> RunConfig:
+    def from_mapping(cls, given: Mapping[str, object]) -> RunConfig:
         if unknown := set(given) - {setting.name for setting in fields(cls)}:
             raise ValueError(f"Unknown run settings {sorted(unknown)}")
         names = {label: name for name, label in REGRESSOR_LABELS.items()}
@@ -135,3 +116,10 @@ class RunConfig:
         }
         settings = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
         return cls(**settings | {name: read(given[name]) for name, read in readers.items() if name in given})
+
+
+# The model in service has small trees. The deep one has no limit on leaves and takes twice as long to grow.
+SHIPPED = RunConfig().with_trees(
+    n_estimators=600, learning_rate=0.1, max_depth=6, max_leaf_nodes=12, min_samples_leaf=9, max_features=0.7
+)
+PRESETS = {"shipped": SHIPPED, "deep": RunConfig()}

@@ -51,8 +51,9 @@ class Standardisation:
     n_rows: int
 
     @classmethod
-    def fit(cls, assembled: DataFrame) -> Standardisation:
-        n_rows = assembled.count()
+    def fit(cls, assembled: DataFrame, n_rows: int | None = None) -> Standardisation:
+        """Giving ``n_rows`` saves counting them."""
+        n_rows = assembled.count() if n_rows is None else n_rows
         scaler = StandardScaler(withMean=True, inputCol=RAW, outputCol=SCALED)
         return cls(scaler.fit(_two_or_more(assembled, n_rows)), n_rows)
 
@@ -86,8 +87,8 @@ class PrincipalComponents:
     rotation: PCAModel
 
     @classmethod
-    def fit(cls, assembled: DataFrame) -> PrincipalComponents:
-        scaling = Standardisation.fit(assembled)
+    def fit(cls, assembled: DataFrame, n_rows: int | None = None) -> PrincipalComponents:
+        scaling = Standardisation.fit(assembled, n_rows)
         scaled = scaling.scaler.transform(_two_or_more(assembled, scaling.n_rows))
         return cls(scaling, _fit_rotation(scaled, len(scaling.means)))
 

@@ -1,6 +1,6 @@
 """Comparing training runs by their held-out predictions and their grid searches."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +31,11 @@ def named_runs(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_errors(test_results: DataFrame) -> DataFrame:
+def run_errors(test_results: DataFrame, *further_keys: str) -> DataFrame:
     """The test and train error of each run and alpha, over the rows that have a prediction."""
     return (
         _predicted(test_results)
-        .groupBy("folder", "alpha_value")
+        .groupBy(*further_keys, "folder", "alpha_value")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"avg({ERROR} * {ERROR}) AS test_mse"),
@@ -107,23 +107,29 @@ def cv_summary(cv_results: DataFrame) -> DataFrame:
         squares = f"transform({measure}s, x -> (x - mean_{measure}) * (x - mean_{measure}))"
         summaries += [f"{_mean(f'{measure}s')} AS mean_{measure}", f"sqrt({_mean(squares)}) AS std_{measure}"]
     points = cv_results.selectExpr("folder", "candidate", "size(test_scores) AS n_folds", *summaries)
-    loss = f"coalesce(-round(mean_test_score, {SCORE_DECIMALS}), double('inf'))"
-    points = points.withColumn("_loss", F.expr(loss))
+    ranked = with_rank(points, ["folder"], "-mean_test_score", "rank_test_score")
+    return ranked.withColumn("rank_test_score", F.col("rank_test_score").cast("int"))
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], loss: str, name: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a smaller, rounded ``loss``; a null loss is the largest."""
+    rows = rows.withColumn("_loss", F.expr(f"coalesce(round({loss}, {SCORE_DECIMALS}), double('inf'))"))
+    ties = rows.groupBy(*keys, "_loss").agg(F.expr("count(*) AS _count"))
+    positions = with_positions(ties, keys, magnitude_bin(F.col("_loss")), ["_loss"], "_count")
+    ranks = positions.selectExpr(*keys, "_loss", f"_start + 1 AS {name}")
+    return Lookup.of(ranks, [*keys, "_loss"]).attach(rows).drop("_loss")
 
-    ties = points.groupBy("folder", "_loss").agg(F.expr("count(*) AS _count"))
-    ranks = with_positions(ties, ["folder"], magnitude_bin(F.col("_loss")), ["_loss"], "_count").selectExpr(
-        "folder", "_loss", "int(_start + 1) AS rank_test_score"
-    )
-    ranked = Lookup.of(ranks, ["folder", "_loss"]).attach(points)
-    return ranked.drop("_loss")
+
+def with_cv_error(cv_results: DataFrame) -> DataFrame:
+    """The grid points without a failed fold, with ``cv_mse``, their mean error over the folds."""
+    return cv_results.selectExpr("*", f"-{_mean('test_scores')} AS cv_mse").where("abs(cv_mse) < double('inf')")
 
 
 def best_points(cv_results: DataFrame) -> DataFrame:
     """Each run's grid point of best mean test score; the lowest candidate wins a tie."""
-    scored = cv_results.selectExpr("*", f"-{_mean('test_scores')} AS cv_mse").where("cv_mse IS NOT NULL")
     point = f"struct(candidate, cv_mse, {', '.join(PARAMETER_COLUMNS)})"
     best = F.expr(f"min_by({point}, struct(round(cv_mse, {SCORE_DECIMALS}), candidate)) AS best")
-    return scored.groupBy("folder").agg(best).select("folder", "best.*")
+    return with_cv_error(cv_results).groupBy("folder").agg(best).select("folder", "best.*")
 
 
 def with_best_parameters(test_results: DataFrame, cv_results: DataFrame) -> DataFrame:
@@ -131,11 +137,22 @@ def with_best_parameters(test_results: DataFrame, cv_results: DataFrame) -> Data
     return Lookup.of(best_points(cv_results), ["folder"]).attach(test_results)
 
 
-def tuning_curves(cv_results: DataFrame, by: str = "folder") -> DataFrame:
+def with_settings(points: DataFrame, settings: Mapping[str, float | None]) -> DataFrame:
+    """The grid points at which each named tree parameter has the given value; None means not set."""
+    if unknown := set(settings) - set(TREE_PARAMETERS):
+        raise ValueError(f"Unknown tree parameters {sorted(unknown)}")
+    for name, value in settings.items():
+        points = points.where(F.col(f"param_{name}").eqNullSafe(value))
+    return points
+
+
+def tuning_curves(cv_results: DataFrame, by: str = "folder", tuned_within: str | None = None) -> DataFrame:
     """Train and test score by the value of each tuned parameter, averaged over the other parameters.
 
-    A parameter is tuned if it takes several values among the rows that share ``by``.
+    There is one curve for each value of ``by``. A point enters a parameter's curve if the parameter
+    takes several values among the points that share its ``tuned_within``, by default ``by`` too.
     """
+    scope = [tuned_within or by, "parameter"]
     settings = ", ".join(f"'{name}', {column}" for name, column in zip(TREE_PARAMETERS, PARAMETER_COLUMNS))
     curves = ", ".join(
         f"""struct('{side}' AS variable, count({side}) AS n_points, avg({side}) AS mean_score,
@@ -143,18 +160,33 @@ def tuning_curves(cv_results: DataFrame, by: str = "folder") -> DataFrame:
         for side in ("train", "test")
     )
     scored = cv_results.selectExpr("*", f"{_mean('train_scores')} AS train", f"{_mean('test_scores')} AS test")
+    values = scored.selectExpr("*", f"explode(map({settings})) AS (parameter, parameter_value)")
+    tuned = values.groupBy(scope).agg(F.expr("min(parameter_value) < max(parameter_value) AS is_tuned"))
     return (
-        scored.selectExpr(by, "train", "test", f"explode(map({settings})) AS (parameter, parameter_value)")
-        .where("parameter_value IS NOT NULL")
+        Lookup.of(tuned.where("is_tuned"), scope)
+        .attach(values)
+        .where("is_tuned AND parameter_value IS NOT NULL")
         .groupBy(by, "parameter", "parameter_value")
         .agg(F.expr(f"array({curves}) AS curves"))
-        .withColumn("n_values", F.expr(f"count(*) OVER (PARTITION BY {by}, parameter)"))
-        .where("n_values > 1")
         .selectExpr(by, "parameter", "parameter_value", "inline(curves)")
         .where("n_points > 0")
     )
 
 
+def pooled_tuning_curves(
+    cv_results: DataFrame, runs: Sequence[str] | None = None, held: Mapping[str, float | None] | None = None
+) -> DataFrame:
+    """``tuning_curves`` per architecture, over the points at which the ``held`` parameters have their value.
+
+    A parameter's curve pools the runs that tuned it, so a sweep of something else can't bend it. With
+    ``runs``, the named folders are taken as one search, also if each tried a single value.
+    """
+    points = with_settings(named_runs(cv_results), held or {})
+    if runs is None:
+        return tuning_curves(points, "architecture", tuned_within="folder")
+    return tuning_curves(points.where(F.col("folder").isin(list(runs))), "architecture")
+
+
 def _predicted(test_results: DataFrame) -> DataFrame:
     return test_results.where("predicted_log_price IS NOT NULL")
 

@@ -1,8 +1,10 @@
 """The four tree ensembles, as MLlib estimators built from one set of settings."""
 
+from __future__ import annotations
+
 import math
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -56,6 +58,13 @@ class TreeSettings:
         """MLlib limits only leaves; two of this size need at least ``min_samples_split`` rows."""
         return max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
 
+    @property
+    def effective(self) -> TreeSettings:
+        """The settings as MLlib applies them. Settings that are equal in this grow the same trees."""
+        return replace(
+            self, max_depth=self.depth, max_leaf_nodes=None, min_samples_leaf=self.leaf_rows, min_samples_split=2
+        )
+
     def adjustments(self) -> list[str]:
         """The ways in which MLlib departs from these settings."""
         notes = []
@@ -79,9 +88,19 @@ class Ensemble:
     boosted: bool = False
     bootstrap: bool = False
 
+    def resamples(self, settings: TreeSettings) -> bool:
+        """Whether each tree gets a bootstrap sample. Without one or a choice of inputs, a forest's trees are equal."""
+        return not self.boosted and (self.bootstrap or settings.max_features == 1)
+
+    def adjustments(self, settings: TreeSettings) -> list[str]:
+        """The ways in which MLlib departs from this ensemble with these settings."""
+        if self.resamples(settings) == self.bootstrap:
+            return settings.adjustments()
+        return [*settings.adjustments(), "with all inputs per split, bootstrap samples stand in for random thresholds"]
+
     def estimator(self, settings: TreeSettings, seed: int) -> Estimator:
         """An estimator of ``log_price`` from the reduced input vector."""
-        for note in settings.adjustments():
+        for note in self.adjustments(settings):
             warnings.warn(note, TreeSettingWarning, stacklevel=2)
         common = {
             "featuresCol": REDUCED,
@@ -97,7 +116,7 @@ class Ensemble:
         }
         if self.boosted:
             return GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate, **common)
-        return RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=self.bootstrap, **common)
+        return RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=self.resamples(settings), **common)
 
 
 ENSEMBLES = {

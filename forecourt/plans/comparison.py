@@ -1,14 +1,19 @@
-"""Gathering the folders of older runs into tables, and comparing the runs."""
+"""Gathering run folders into tables, and comparing the runs."""
 
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators import run_files
-from forecourt.operators.run_reports import named_runs, run_errors
+from forecourt.operators.lookups import Lookup
+from forecourt.operators.run_reports import IS_RUN, named_runs, run_errors, with_cv_error, with_rank
 from forecourt.session import together
-from forecourt.sources.run_archive import read_run_files
-from forecourt.sources.scratch import materialized, store
+from forecourt.sources import run_store
+from forecourt.sources.run_archive import read_run_files, read_run_tables
+from forecourt.sources.scratch import checkpoint, materialized, scratch_tables, store
 
 
 def compare_runs(spark: SparkSession, runs_root: str, report_root: str) -> DataFrame:
@@ -41,3 +46,70 @@ def compare_runs(spark: SparkSession, runs_root: str, report_root: str) -> DataF
         "test_mse",
         "train_mse",
     )
+
+
+def compare_all_runs(spark: SparkSession, roots: Sequence[str], report_root: str) -> DataFrame:
+    """Rank the runs under some roots by test error, whether they are ``archived`` or ``saved``.
+
+    A folder with a table of test results, or with this library's config file, has the saved layout; any
+    other is read as an older run. Folders of one name and layout under several roots are one run.
+    Nothing that is broken stops the job; it is listed in the table ``skipped`` under ``report_root``.
+    """
+    with scratch_tables(spark) as keep:
+        found = [results for root in roots for results in _results_under(spark, root, keep)]
+        tested, searched, skipped = (reduce(DataFrame.unionByName, tables) for tables in zip(*found))
+        cv_errors = searched.groupBy("layout", "folder").agg(F.min("cv_mse").alias("cv_mse"))
+        errors = named_runs(run_errors(tested, "layout")).join(cv_errors, ["layout", "folder"], "left")
+        errors, _ = together(spark, lambda: checkpoint(errors), lambda: store(skipped, f"{report_root}/skipped"))
+    return with_rank(errors, [], "test_mse", "test_rank").selectExpr(
+        "layout",
+        "folder",
+        "alpha_value AS alpha",
+        *("ts", "linear_regressor", "ensemble", "n_rows", "test_mse", "train_mse", "cv_mse", "test_rank"),
+    )
+
+
+class _Results(NamedTuple):
+    """The test rows, the errors of grid points, and what was left out, each tagged with a layout."""
+
+    tested: DataFrame
+    searched: DataFrame
+    skipped: DataFrame
+
+    @classmethod
+    def of(cls, layout: str, tested: DataFrame, searched: DataFrame, skipped: DataFrame) -> "_Results":
+        tested = tested.select("folder", "alpha_value", "true_log_price", "predicted_log_price", "train_score")
+        searched = searched.select("folder", "cv_mse")
+        return cls(*(rows.withColumn("layout", F.lit(layout)) for rows in (tested, searched, skipped)))
+
+
+def _results_under(spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame]) -> list[_Results]:
+    files = keep(read_run_files(spark, root, [*run_files.KNOWN_FILES, run_store.STATUS], subfolders=True))
+    signs = files.where(F.col("file_name").isin("test_results/", run_store.CONFIG))
+    files = Lookup.of(signs.selectExpr("folder", "true AS is_saved").distinct(), ["folder"]).attach(files)
+    return together(
+        spark,
+        lambda: _archived_results(files.where("is_saved IS NULL").drop("is_saved"), keep),
+        lambda: _saved_results(files.where("is_saved"), root, keep),
+    )
+
+
+def _archived_results(files: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> _Results:
+    tested, searched = keep(run_files.held_out_records(files)), keep(run_files.cv_records(files))
+    skipped = run_files.skipped(files, {run_files.TEST_FILE: tested, run_files.CV_FILE: searched})
+    return _Results.of("archived", tested, searched.withColumn("cv_mse", -F.col("mean_test_score")), skipped)
+
+
+def _saved_results(files: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> _Results:
+    runs = run_store.finished(files).where(IS_RUN)
+    tested, searched = (keep(read_run_tables(runs, root, *part)) for part in run_store.RESULT_SCHEMAS.items())
+    left_out = files.select("folder").subtract(runs)
+    broken = tested.select("folder", "broken_file").union(searched.select("folder", "broken_file")).dropna()
+    unpredicted = tested.where("predicted_log_price IS NULL AND broken_file IS NULL").groupBy("folder").count()
+    skipped = (
+        unpredicted.selectExpr("folder", "'test_results'", "'no prediction'", "count")
+        .union(broken.selectExpr("*", "'absent or unusable'", "NULL"))
+        .union(left_out.selectExpr("folder", "NULL", f"if({IS_RUN}, 'never finished', 'not a run')", "NULL"))
+        .toDF("folder", "file_name", "reason", "n_records")
+    )
+    return _Results.of("saved", tested, with_cv_error(searched), skipped)

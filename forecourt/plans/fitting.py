@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from forecourt.config import RunConfig
 from forecourt.model import PriceModel, input_layout
@@ -28,14 +28,18 @@ from forecourt.operators.mileage import mileage_spread
 from forecourt.operators.splitting import fold_number, stratified_split
 from forecourt.operators.trees import ENSEMBLES, TreeSettings
 from forecourt.schemas import LISTING_KEY, SEGMENT
-from forecourt.session import together
-from forecourt.sources.scratch import checkpoint, materialize
+from forecourt.session import small_table, together
+from forecourt.sources.scratch import checkpoint, keep_counting, materialize
 
 MIN_ROWS = 3
 
-# Tree learners pass over the rows hundreds of times, so tasks should be even and worth starting.
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 2_000_000
+# MLlib draws its samples task by task, so the layout of the training rows shapes the model. That
+# layout therefore follows from the rows alone, and not from the cluster or from what else is running.
+ROWS_PER_TASK = 250_000
+MIN_TASKS = 2
+
+LEARNING_CURVE = """tree_no int, n_leaves int, n_train bigint, n_test bigint, target_variance double,
+    train_mse double, test_mse double"""
 
 
 @dataclass(frozen=True)
@@ -55,13 +59,14 @@ class Holdout:
         features = ("age", "mileage", *config.numeric_features, *config.categorical_features)
         usable = usable.selectExpr(*LISTING_KEY, *dict.fromkeys([*SEGMENT, *features]), "log_price")
 
-        def split() -> DataFrame:
-            marked = stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test")
-            dealt = marked.repartition(_task_count(spark, listings.count(), config.folds or 1), *LISTING_KEY)
-            return materialize(dealt.sortWithinPartitions(*LISTING_KEY))
+        def split() -> tuple[DataFrame, int]:
+            return keep_counting(stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test"))
+
+        def learn_levels() -> Vocabulary:
+            return Vocabulary.fit(listings, config.categorical_features)
 
-        rows, vocabulary = together(spark, split, lambda: Vocabulary.fit(listings, config.categorical_features))
-        if (n_rows := rows.count()) < MIN_ROWS:
+        (rows, n_rows), vocabulary = together(spark, split, learn_levels)
+        if n_rows < MIN_ROWS:
             raise ValueError(f"Only {n_rows} listings have a price, a make and a model")
         return cls(rows, vocabulary)
 
@@ -89,9 +94,13 @@ class FilledRows:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Filled rows as principal components, given the segment coefficients of one penalty ``alpha``."""
+    """Filled rows as principal components, given the segment coefficients of one penalty ``alpha``.
+
+    ``training`` has the training rows among them, dealt to tasks and ordered by their key.
+    """
 
     rows: DataFrame
+    training: DataFrame
     filled: FilledRows
     alpha: float
     coefficients: FallbackLookup
@@ -104,11 +113,18 @@ class ModelInputs:
         """``keep`` stores the rows before assembly, when they are a few columns and not yet a long vector."""
         regression = config.regression
         curves = regression.fit(_training(filled.rows), [alpha]).select(*SEGMENT, *regression.coefficient_names)
-        coefficients = coefficient_lookup(checkpoint(curves))
-        assembled = input_layout(config, filled.vocabulary).assemble(keep(coefficients.fill(filled.rows)))
-        components = PrincipalComponents.fit(_training(assembled))
+        coefficients = coefficient_lookup(curves)
+        narrow, n_train = keep_counting(coefficients.fill(filled.rows), "NOT is_test", keep)
+        assembled = input_layout(config, filled.vocabulary).assemble(narrow)
+        components = PrincipalComponents.fit(_training(assembled), n_train)
         rows = components.rotate(assembled).selectExpr(*LISTING_KEY, *SEGMENT, "is_test", "log_price", ROTATED)
-        return cls(rows, filled, float(alpha), coefficients, components)
+        n_tasks = max(MIN_TASKS, math.ceil(n_train / ROWS_PER_TASK))
+        dealt = _training(rows).repartition(n_tasks, *LISTING_KEY).sortWithinPartitions(*LISTING_KEY)
+        return cls(rows, dealt.select("log_price", ROTATED), filled, float(alpha), coefficients, components)
+
+    def shared(self) -> ModelInputs:
+        """These inputs with the training vectors stored, task by task, so that several fits compute them once."""
+        return replace(self, training=checkpoint(self.training))
 
 
 @dataclass(frozen=True)
@@ -143,6 +159,7 @@ class Trial:
     settings: TreeSettings
     n_components: int
     fit_seconds: float
+    reduced: DataFrame
     scored: DataFrame
 
     @classmethod
@@ -157,7 +174,7 @@ class Trial:
         reduced = cut.transform(inputs.rows)
 
         started = time.perf_counter()
-        trees = ENSEMBLES[config.ensemble].estimator(settings, config.seed).fit(_training(reduced))
+        trees = ENSEMBLES[config.ensemble].estimator(settings, config.seed).fit(cut.transform(inputs.training))
         fit_seconds = time.perf_counter() - started
         scored = trees.transform(reduced).selectExpr(
             *LISTING_KEY, *SEGMENT, "is_test", "log_price AS true_log_price", "predicted_log_price"
@@ -165,7 +182,7 @@ class Trial:
 
         filled, pipeline = inputs.filled, PipelineModel([*inputs.components.stages, cut, trees])
         model = PriceModel(config, filled.fill_values, inputs.coefficients, filled.vocabulary, pipeline)
-        return cls(model, inputs.alpha, settings, n_components, fit_seconds, scored)
+        return cls(model, inputs.alpha, settings, n_components, fit_seconds, reduced, scored)
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -176,12 +193,26 @@ class Trial:
     def errors(self) -> Errors:
         return Errors.of(self.predictions)
 
+    def learning_curve(self) -> DataFrame:
+        """For each boosted tree, its size and the errors of the model cut off after it."""
+        if not ENSEMBLES[self.model.config.ensemble].boosted:
+            raise ValueError("Only boosted trees build on one another")
+        spark, trees = self.reduced.sparkSession, self.model.pipeline.stages[-1]
 
-def _training(rows: DataFrame) -> DataFrame:
-    return rows.where("NOT is_test")
+        def errors_of(side: str, n_rows: int) -> list[float | None]:
+            if not n_rows:
+                return [None] * trees.getNumTrees
+            return trees.evaluateEachIteration(self.reduced.where(side), "squared")
+
+        # One description of all trees is far cheaper to fetch than each tree as an object.
+        leaves = [tree.count("Predict:") for tree in trees.toDebugString.split("\n  Tree ")[1:]]
+        steps = zip(leaves, errors_of("NOT is_test", self.errors.n_train), errors_of("is_test", self.errors.n_test))
+        records = [
+            asdict(self.errors) | {"tree_no": number, "n_leaves": n_leaves, "train_mse": train, "test_mse": test}
+            for number, (n_leaves, train, test) in enumerate(steps, start=1)
+        ]
+        return small_table(spark, records, LEARNING_CURVE)
 
 
-def _task_count(spark: SparkSession, n_rows: int, fits_at_once: int) -> int:
-    """Fits that run side by side fill the cores together, so each does better with fewer tasks."""
-    worth_starting = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK / fits_at_once))
-    return max(worth_starting, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _training(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_test")

@@ -60,16 +60,22 @@ class GridPoint:
 
 
 def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
-    """Score every alpha and grid point on the same folds of the training rows."""
+    """Score every alpha and grid point on the same folds of the training rows.
+
+    Points that MLlib would grow alike are fitted once and share their scores.
+    """
     spark = holdout.rows.sparkSession
+    distinct = list(dict.fromkeys(point.effective for point in config.candidates))
 
     def score_fold(number: int) -> list[FoldScore]:
         filled = FilledRows.of(holdout.fold(number, config), config)
         scores = []
         for alpha in config.alphas:
             with scratch_tables(spark) as keep:
-                score = partial(FoldScore.of, ModelInputs.of(filled, config, alpha, keep), config)
-                scores += concurrently(spark, score, config.candidates, FITS_PER_FOLD)
+                inputs = ModelInputs.of(filled, config, alpha, keep)
+                score = partial(FoldScore.of, inputs.shared() if len(distinct) > 1 else inputs, config)
+                fitted = dict(zip(distinct, concurrently(spark, score, distinct, FITS_PER_FOLD)))
+            scores += [fitted[point.effective] for point in config.candidates]
         return scores
 
     by_fold = concurrently(spark, score_fold, range(config.folds))

@@ -1,21 +1,23 @@
 """A whole training run: search, refit, evaluate and save."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import asdict, dataclass
+from datetime import datetime, timedelta
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import RunConfig
+from forecourt.config import SHIPPED, RunConfig
 from forecourt.operators.listings import with_segment
-from forecourt.operators.trees import TreeSettings
+from forecourt.operators.trees import ENSEMBLES, TreeSettings
 from forecourt.plans.fitting import FilledRows, Holdout, ModelInputs, Trial
 from forecourt.plans.search import GridPoint, best_point, cross_validate
 from forecourt.schemas import PARAMETER_COLUMNS, TREE_PARAMETERS
 from forecourt.session import concurrently, small_table, together
 from forecourt.sources.csv_export import read_listings_csv
+from forecourt.sources.files import Location
 from forecourt.sources.run_store import SAVED_CV_RESULTS, RunFolder
 from forecourt.sources.scratch import materialized
 
@@ -49,9 +51,13 @@ class Run:
             )
         return reduce(DataFrame.unionByName, stacked)
 
-    def save(self, root: str, started: datetime | None = None) -> RunFolder:
-        """Write the best model and all results to a folder under ``root`` that is named for the run."""
-        model = self.best.model
+    def save(self, root: str, started: datetime | None = None, substitutions: Sequence[str] = ()) -> RunFolder:
+        """Write the best model and all results to a folder under ``root`` that is named for the run.
+
+        Its effective settings are saved with every departure from those asked for, ``substitutions`` included.
+        """
+        model, settings = self.best.model, self.best.settings
+        departures = [*substitutions, *ENSEMBLES[model.config.ensemble].adjustments(settings)]
         name = model.config.run_name(started or datetime.now())
         folder = RunFolder.named(self.best.scored.sparkSession, root, name)
         folder.save(
@@ -59,6 +65,7 @@ class Run:
             test_results=self._test_results(name),
             cv_results=self._cv_results(name),
             coefficients_by_alpha=self._coefficients(),
+            effective={"alpha": self.best.alpha, **asdict(settings.effective), "departures": departures},
         )
         return folder
 
@@ -78,6 +85,7 @@ class Run:
                 "train_scores": [-fold.errors.train_mse for fold in point.folds],
                 "test_scores": [-fold.errors.test_mse for fold in point.folds],
                 "alpha_value": point.alpha,
+                "effective_depth": point.settings.depth,
             }
             for number, point in enumerate(self.points)
         ]
@@ -91,7 +99,7 @@ class Run:
         return reduce(DataFrame.unionByName, tables)
 
 
-def train(listings: DataFrame, config: RunConfig = RunConfig()) -> Run:
+def train(listings: DataFrame, config: RunConfig = SHIPPED) -> Run:
     """Search the grid, then fit its best point on all training rows, for each alpha."""
     spark = listings.sparkSession
     holdout = Holdout.of(listings, config)
@@ -115,14 +123,20 @@ def train(listings: DataFrame, config: RunConfig = RunConfig()) -> Run:
 
 
 def train_from_csv(
-    spark: SparkSession, csv_path: str, runs_root: str, config: RunConfig = RunConfig()
+    spark: SparkSession, csv_path: str, runs_root: str, config: RunConfig = SHIPPED
 ) -> tuple[Run, RunFolder]:
-    """Train on a CSV export, which is parsed once, and save the run under ``runs_root``."""
-    started = datetime.now()
+    """Train on a CSV export, which is parsed once, and save it as a new run under ``runs_root``."""
+    started = free_minute(spark, runs_root, config)
     with materialized(read_listings_csv(spark, csv_path)) as listings:
         run = train(listings, config)
     return run, run.save(runs_root, started)
 
 
+def free_minute(spark: SparkSession, runs_root: str, config: RunConfig) -> datetime:
+    """Now, or else the first later minute in whose name no run of this kind has been saved."""
+    minutes = (datetime.now() + timedelta(minutes=later) for later in count())
+    return next(minute for minute in minutes if not Location(spark, f"{runs_root}/{config.run_name(minute)}").exists())
+
+
 def _parameter_columns(settings: TreeSettings) -> dict[str, float | None]:
     return {column: getattr(settings, name) for column, name in zip(PARAMETER_COLUMNS, TREE_PARAMETERS)}

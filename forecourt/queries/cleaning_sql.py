@@ -76,7 +76,7 @@ CLEAN_ONE_DAY = _cleaned("= DATE '2022-09-13'")
 
 WEEKLY_REFRESH = f"""
 WITH fresh AS MATERIALIZED ({PARSED_LISTINGS}),
-enlarged AS (FROM fresh UNION ALL BY NAME FROM raw_listings ANTI JOIN fresh USING (page_id, ingested_at))
+enlarged AS (FROM raw_listings UNION ALL BY NAME FROM fresh ANTI JOIN raw_listings USING (page_id, ingested_at))
 {_cleaned(_IS_PENDING, "enlarged")}
 """
 

@@ -1,8 +1,9 @@
 """The dates and settings that the ready-made queries use unless they are given others."""
 
+from dataclasses import replace
 from datetime import date
 
-from forecourt.config import RunConfig
+from forecourt.config import SHIPPED, RunConfig
 
 TODAY = date(2022, 10, 6)
 VALUATION_DATE = RunConfig.valuation_date
@@ -12,6 +13,5 @@ SEED = RunConfig.seed
 # read use this lighter one.
 CURVE_ALPHA = 0.01
 
-# Boosting takes one pass over the data for every level of every tree. Queries are meant to answer
-# in seconds, so they grow ten trees; ``RunConfig()`` is the full model of 600.
-QUICK_RUN = RunConfig(param_grid={"n_estimators": (10,)}, folds=None)
+# The shipped model, for queries that fit it without a search.
+UNSEARCHED = replace(SHIPPED, folds=None)

@@ -1,4 +1,4 @@
-"""Queries that train price models and use them."""
+"""Queries that train price models and use them. Unless given a config, each grows its ensemble to full size."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -7,95 +7,123 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import RunConfig
+from forecourt.config import SHIPPED, RunConfig
 from forecourt.operators.cleaning import clean_listings
-from forecourt.plans import experiments, scoring
+from forecourt.plans import experiments, promotion, repeating, scoring
 from forecourt.plans.cleaning import pending_rows
 from forecourt.plans.search import fold_report
 from forecourt.plans.training import Run, train, train_from_csv
-from forecourt.queries.defaults import QUICK_RUN, TODAY
+from forecourt.queries.defaults import TODAY, UNSEARCHED
+from forecourt.queries.pages import page_parser
 from forecourt.queries.preparation import acceptable_requests
 from forecourt.queries.storage import exported_listings
+from forecourt.queries.workspace import scratch_warehouse, unpacked_archive
 from forecourt.schemas import LISTING_KEY, SEGMENT
 from forecourt.sources.run_store import RunFolder
 from forecourt.sources.scratch import new_folder
 from forecourt.sources.snapshot import read_table
 
 PREDICTION_COLUMNS = (*LISTING_KEY, *SEGMENT, "is_test", "true_log_price", "predicted_log_price")
-SEARCHED_RUN = replace(QUICK_RUN, folds=5)
 DEPTH_AND_LEAF_GRID = {"max_depth": (2, 6), "min_samples_leaf": (9, 60)}
 
 
-def train_price_model(spark: SparkSession, data_dir: str, config: RunConfig = SEARCHED_RUN) -> DataFrame:
+def train_from_export(spark: SparkSession, data_dir: str, config: RunConfig = SHIPPED) -> tuple[Run, RunFolder]:
+    """Export the snapshot's listings as CSV, train on the export and save the run."""
+    return train_from_csv(spark, exported_listings(spark, data_dir), new_folder(spark, "runs"), config)
+
+
+def train_price_model(spark: SparkSession, data_dir: str, config: RunConfig = SHIPPED) -> DataFrame:
     """Train, cross-validate and save a run from a CSV export; return the best model's predictions."""
-    run, _ = train_from_csv(spark, exported_listings(spark, data_dir), new_folder(spark, "runs"), config)
+    run, _ = train_from_export(spark, data_dir, config)
     return Run([run.best]).predictions().selectExpr(*PREDICTION_COLUMNS, "if(is_test, test_mse, train_mse) AS mse")
 
 
-def fit_boosted_trees(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
-    """Every listing's prediction from gradient-boosted trees. ``settings`` are ``TreeSettings``."""
-    return _fit(spark, data_dir, "boosted_trees", settings)
+def train_shipped_model(spark: SparkSession, data_dir: str, config: RunConfig = UNSEARCHED) -> DataFrame:
+    """Train and save the shipped model, 600 small boosted trees, and give its errors tree by tree."""
+    run = train(read_table(spark, data_dir, "listings"), config)
+    run.save(new_folder(spark, "runs"))
+    return run.best.learning_curve()
+
+
+def fit_boosted_trees(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(), **trees: float) -> DataFrame:
+    """Every listing's prediction from gradient-boosted trees. ``trees`` are ``TreeSettings``."""
+    return _fit(spark, data_dir, "boosted_trees", config.with_trees(**trees))
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(), **trees: float) -> DataFrame:
     """Every listing's prediction from trees grown on bootstrap samples."""
-    return _fit(spark, data_dir, "random_forest", settings)
+    return _fit(spark, data_dir, "random_forest", config.with_trees(**trees))
 
 
-def fit_unbagged_forest(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
+def fit_unbagged_forest(
+    spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(), **trees: float
+) -> DataFrame:
     """Every listing's prediction from randomised trees that each see all training rows."""
-    return _fit(spark, data_dir, "unbagged_forest", settings)
+    return _fit(spark, data_dir, "unbagged_forest", config.with_trees(**trees))
 
 
-def fit_histogram_boosting(spark: SparkSession, data_dir: str, **settings: float) -> DataFrame:
+def fit_histogram_boosting(
+    spark: SparkSession, data_dir: str, config: RunConfig = RunConfig(), **trees: float
+) -> DataFrame:
     """Every listing's prediction from small boosted trees on finely binned inputs."""
-    return _fit(spark, data_dir, "histogram_boosting", settings)
+    return _fit(spark, data_dir, "histogram_boosting", config.with_trees(**trees))
 
 
 def grid_search_cv(
-    spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[float]] = DEPTH_AND_LEAF_GRID, folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    grid: Mapping[str, Sequence[float]] = DEPTH_AND_LEAF_GRID,
+    folds: int = 5,
+    config: RunConfig = RunConfig(),
 ) -> DataFrame:
-    """Search a grid, refit and save its best point, and return the scores of every point and fold."""
-    config = replace(QUICK_RUN, param_grid={**QUICK_RUN.param_grid, **grid}, folds=folds)
+    """Search a grid, refit and save its best point, and return the scores of every point and fold.
+
+    The default config puts no limit on leaves, so that each depth is really grown.
+    """
+    config = replace(config, param_grid={**config.param_grid, **grid}, folds=folds)
     run = train(read_table(spark, data_dir, "listings"), config)
     run.save(new_folder(spark, "runs"))
     return fold_report(spark, run.points, list(grid))
 
 
-def alpha_sweep(spark: SparkSession, data_dir: str, alphas: Sequence[float] = (0.01, 1.0, 58.0)) -> DataFrame:
+def alpha_sweep(
+    spark: SparkSession, data_dir: str, alphas: Sequence[float] = (0.01, 1.0, 58.0), config: RunConfig = UNSEARCHED
+) -> DataFrame:
     """Train once per penalty of the segment fit, save the best, and stack all predictions."""
-    run = train(read_table(spark, data_dir, "listings"), replace(QUICK_RUN, alphas=alphas))
+    run = train(read_table(spark, data_dir, "listings"), replace(config, alphas=alphas))
     run.save(new_folder(spark, "runs"))
     return run.predictions().selectExpr("alpha", *PREDICTION_COLUMNS, "train_mse", "test_mse")
 
 
-def compare_architectures(spark: SparkSession, data_dir: str, config: RunConfig = QUICK_RUN) -> DataFrame:
-    """Seven pairings of segment regressor and ensemble, ranked by test error."""
+def compare_architectures(spark: SparkSession, data_dir: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Seven pairings of segment regressor and ensemble, each ensemble at its usual size, ranked by test error."""
     listings = read_table(spark, data_dir, "listings")
     return experiments.compare_architectures(listings, new_folder(spark, "runs"), config)
 
 
-def component_sweep(spark: SparkSession, data_dir: str, config: RunConfig = QUICK_RUN) -> DataFrame:
+def component_sweep(spark: SparkSession, data_dir: str, config: RunConfig = UNSEARCHED) -> DataFrame:
     """What the model loses when its inputs are cut to one or two principal components."""
     listings = read_table(spark, data_dir, "listings")
     return experiments.component_sweep(listings, new_folder(spark, "component-sweep"), config)
 
 
-def saved_run(spark: SparkSession, data_dir: str, config: RunConfig = QUICK_RUN) -> RunFolder:
+def saved_run(spark: SparkSession, data_dir: str, config: RunConfig = UNSEARCHED) -> RunFolder:
     """Train on the snapshot's listings and save the run."""
     return train(read_table(spark, data_dir, "listings"), config).save(new_folder(spark, "runs"))
 
 
-def predict_prices(spark: SparkSession, data_dir: str, run_path: str | None = None) -> DataFrame:
-    """The price of each acceptable request, from a saved run. Without one, a run is trained first."""
-    run_path = run_path or saved_run(spark, data_dir).path
+def predict_prices(
+    spark: SparkSession, data_dir: str, run_path: str | None = None, config: RunConfig = SHIPPED
+) -> DataFrame:
+    """The price of each acceptable request, from a saved run or else from one that ``train_price_model`` saves."""
+    run_path = run_path or train_from_export(spark, data_dir, config)[1].path
     requests = read_table(spark, data_dir, "price_requests")
     prices = scoring.price_requests(run_path, requests, new_folder(spark, "rejects"))
     return prices.selectExpr("request_id", *SEGMENT, "predicted_price")
 
 
 def value_new_listings(
-    spark: SparkSession, data_dir: str, today: date = TODAY, config: RunConfig = QUICK_RUN
+    spark: SparkSession, data_dir: str, today: date = TODAY, config: RunConfig = UNSEARCHED
 ) -> DataFrame:
     """Price the listings that await cleaning with a model trained on the earlier ones."""
     listings = read_table(spark, data_dir, "listings")
@@ -106,10 +134,10 @@ def value_new_listings(
 
 
 def run_artifacts_roundtrip(
-    spark: SparkSession, data_dir: str, started: datetime = datetime(2022, 10, 6, 12, 0)
+    spark: SparkSession, data_dir: str, started: datetime = datetime(2022, 10, 6, 12, 0), config: RunConfig = UNSEARCHED
 ) -> DataFrame:
     """Each request's price from a model as trained, and from the same model saved and loaded."""
-    run = train(read_table(spark, data_dir, "listings"), QUICK_RUN)
+    run = train(read_table(spark, data_dir, "listings"), config)
     root = new_folder(spark, "runs")
     name = run.save(root, started).name
     loaded = RunFolder.named(spark, root, name).load_model()
@@ -120,7 +148,26 @@ def run_artifacts_roundtrip(
     )
 
 
-def _fit(spark: SparkSession, data_dir: str, ensemble: str, settings: Mapping[str, float]) -> DataFrame:
-    grid = {**QUICK_RUN.param_grid, **{name: (value,) for name, value in settings.items()}}
-    config = replace(QUICK_RUN, ensemble=ensemble, param_grid=grid)
-    return train(read_table(spark, data_dir, "listings"), config).best.scored
+def repeat_archived_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Train again as an archived run was, by default the latest, and set the new errors beside its own."""
+    listings = read_table(spark, data_dir, "listings")
+    return repeating.repeat_archived_run(listings, unpacked_archive(spark, data_dir), new_folder(spark, "runs"), folder)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, today: date = TODAY, config: RunConfig = UNSEARCHED
+) -> DataFrame:
+    """Refresh the tables and retrain; return the new listings as both runs price them, and which run won."""
+    return promotion.retrain_and_promote(
+        read_table(spark, data_dir, "page_responses"),
+        page_parser(spark, data_dir),
+        scratch_warehouse(spark, data_dir, "fetch_log", "raw_listings", "listings"),
+        new_folder(spark, "refresh"),
+        new_folder(spark, "runs"),
+        today,
+        config,
+    )
+
+
+def _fit(spark: SparkSession, data_dir: str, ensemble: str, config: RunConfig) -> DataFrame:
+    return train(read_table(spark, data_dir, "listings"), config.for_ensemble(ensemble)).best.scored

@@ -1,12 +1,16 @@
 """Queries that compare training runs, from their result tables and from their archived folders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import run_files, run_reports
+from forecourt.operators.lookups import Lookup
 from forecourt.plans import comparison
-from forecourt.sources.run_archive import read_run_files, unpack_run_files
+from forecourt.queries.workspace import unpacked_archive
+from forecourt.session import together
+from forecourt.sources.run_archive import read_run_files
+from forecourt.sources.run_store import save_results
 from forecourt.sources.scratch import new_folder
 from forecourt.sources.snapshot import read_table
 
@@ -15,7 +19,15 @@ RUN_COLUMNS = ("ts", "linear_regressor", "ensemble", "n_rows", "test_mse", "trai
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test and train error of every archived run, by alpha."""
-    return comparison.compare_runs(spark, _unpacked(spark, data_dir), new_folder(spark, "comparison"))
+    return comparison.compare_runs(spark, unpacked_archive(spark, data_dir), new_folder(spark, "comparison"))
+
+
+def compare_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived runs and the recent ones, laid out as saved runs, in one ranking by test error."""
+    saved = new_folder(spark, "runs")
+    results = [read_table(spark, data_dir, name) for name in ("test_results", "cv_results")]
+    archive, _ = together(spark, lambda: unpacked_archive(spark, data_dir), lambda: save_results(*results, saved))
+    return comparison.compare_all_runs(spark, [archive, saved], new_folder(spark, "comparison"))
 
 
 def scan_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +75,17 @@ def select_runs(
     stamps: Sequence[str] | None = None,
     linear_regressors: Sequence[str] | None = None,
     ensembles: Sequence[str] | None = None,
+    settings: Mapping[str, float | None] | None = None,
 ) -> DataFrame:
-    """The runs of a period, or those with the listed ``stamps``, at one alpha and in time order."""
+    """The runs of a period, or those with the listed ``stamps``, at one alpha and in time order.
+
+    With ``settings``, only runs whose best grid point has these values of the tree parameters.
+    """
     period = (after, before) if stamps is None else (None, None)
     results = read_table(spark, data_dir, "test_results")
+    if settings:
+        chosen = run_reports.with_settings(run_reports.best_points(read_table(spark, data_dir, "cv_results")), settings)
+        results = Lookup.of(chosen.select("folder", "candidate"), ["folder"]).attach(results).dropna(subset="candidate")
     runs = run_reports.select_runs(results, alpha, *period, stamps, linear_regressors, ensembles)
     return runs.selectExpr("folder", *RUN_COLUMNS, "run_no")
 
@@ -86,10 +105,18 @@ def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.tuning_curves(read_table(spark, data_dir, "cv_results"))
 
 
-def pooled_tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuning curves over all runs of an architecture, for a range that took several runs to cover."""
-    points = run_reports.named_runs(read_table(spark, data_dir, "cv_results"))
-    return run_reports.tuning_curves(points, by="architecture")
+def pooled_tuning_curves(
+    spark: SparkSession,
+    data_dir: str,
+    runs: Sequence[str] | None = None,
+    held: Mapping[str, float | None] | None = None,
+) -> DataFrame:
+    """Tuning curves per architecture, for a range that took several runs to cover.
+
+    They pool the runs that tuned the parameter, or else the given ``runs``. ``held`` keeps other
+    parameters at one value.
+    """
+    return run_reports.pooled_tuning_curves(read_table(spark, data_dir, "cv_results"), runs, held)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,11 +130,5 @@ def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.with_best_parameters(tested, read_table(spark, data_dir, "cv_results"))
 
 
-def _unpacked(spark: SparkSession, data_dir: str) -> str:
-    root = new_folder(spark, "archive")
-    unpack_run_files(read_table(spark, data_dir, "run_files"), root)
-    return root
-
-
 def _archived(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
-    return read_run_files(spark, _unpacked(spark, data_dir), wanted)
+    return read_run_files(spark, unpacked_archive(spark, data_dir), wanted)

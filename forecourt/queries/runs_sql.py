@@ -116,6 +116,18 @@ FROM {_errors(f"({UNION_RUN_PREDICTIONS})")}
 
 RUN_SUMMARY = f"SELECT *, {_TS}, {_FAMILIES} FROM {_errors('test_results')} WHERE {_IS_RUN}"
 
+COMPARE_ALL_RUNS = f"""
+WITH errors AS (
+    SELECT 'archived' AS layout, * EXCLUDE (architecture) FROM ({COMPARE_RUNS})
+    UNION ALL BY NAME
+    SELECT 'saved' AS layout, * RENAME (alpha_value AS alpha) FROM ({RUN_SUMMARY})),
+searches AS (
+    SELECT 'archived' AS layout, folder, -max(mean_test_score) AS cv_mse FROM ({UNION_RUN_CV}) GROUP BY folder
+    UNION ALL
+    SELECT 'saved', folder, -max({_over_folds("avg", "test_scores")}) FROM cv_results GROUP BY folder)
+SELECT *, rank() OVER (ORDER BY round(test_mse, 9)) AS test_rank FROM errors LEFT JOIN searches USING (layout, folder)
+"""
+
 SELECT_RUNS = f"""
 SELECT * EXCLUDE (alpha_value), row_number() OVER (ORDER BY ts, folder) AS run_no
 FROM ({RUN_SUMMARY}) WHERE alpha_value = 1 AND ts > '202209100000' AND ts < '202210010000'
@@ -143,7 +155,7 @@ def _tuning_curves(points: str, by: str) -> str:
     WITH points AS ({points}),
     tuned AS (
         FROM ({each(setting, TREE_PARAMETERS, " UNION ALL ")})
-        QUALIFY count(DISTINCT parameter_value) OVER (PARTITION BY {by}, parameter) >= 2)
+        QUALIFY count(DISTINCT parameter_value) OVER (PARTITION BY folder, parameter) >= 2)
     SELECT {by}, parameter, parameter_value, variable, count(*) AS n_points, avg(score) AS mean_score,
            stddev_samp(score) AS std_score
     FROM ({each(side, ["train", "test"], " UNION ALL ")}) WHERE score IS NOT NULL GROUP BY ALL"""

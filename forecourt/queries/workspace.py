@@ -1,12 +1,21 @@
-"""Writable copies of a snapshot's tables, for the queries whose jobs change them."""
+"""Copies of a snapshot's tables, for the queries whose jobs change them or read them as folders."""
 
 from pyspark.sql import SparkSession
 
 from forecourt.plans.loading import import_snapshot
+from forecourt.sources.run_archive import unpack_run_files
 from forecourt.sources.scratch import new_folder
+from forecourt.sources.snapshot import read_table
 from forecourt.sources.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """``import_snapshot`` into a folder that lasts as long as the application."""
     return import_snapshot(spark, data_dir, new_folder(spark, "warehouse"), *names)
+
+
+def unpacked_archive(spark: SparkSession, data_dir: str) -> str:
+    """The root of the snapshot's ``run_files``, restored as folders."""
+    root = new_folder(spark, "archive")
+    unpack_run_files(read_table(spark, data_dir, "run_files"), root)
+    return root

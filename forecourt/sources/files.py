@@ -43,7 +43,8 @@ class Location:
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
 
     def move_to(self, target: Location) -> None:
-        """Rename to a target that doesn't exist yet."""
+        """Rename to a target that doesn't exist yet, making its parent folder if need be."""
+        self._file_system.mkdirs(target._handle.getParent())
         if target.exists() or not self._file_system.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}")
 

@@ -1,64 +1,82 @@
-"""Folders of older runs, which hold JSON and CSV files, as a table of ``schemas.RUN_FILES``.
+"""Many run folders at once: their JSON and CSV files as ``schemas.RUN_FILES``, and their Parquet tables.
 
 Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which an
-audit has to see. Tasks therefore list and read the folders themselves, through Arrow's file systems.
+audit has to see, and they hold the whole listing in one process. Tasks therefore list and read the
+folders themselves, through Arrow's file systems.
 """
 
 import io
 from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from forecourt import schemas
 from forecourt.schemas import RUN_FILES
-from forecourt.session import ship_with_tasks, small_table
+from forecourt.session import ship_with_tasks
 from forecourt.sources.files import Location
 
 ship_with_tasks(__name__)
 
 PIECE_BYTES = 2**20
 BATCH_BYTES = 16 * 2**20
-FOLDERS_PER_TASK = 100
+NAMES_PER_BATCH = 10_000
 
 
-def read_run_files(spark: SparkSession, root: str, wanted: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def list_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``folder`` directly under ``root``."""
+    address = Location(spark, root).qualified()
+
+    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(address)
+        for entries in batched(files.get_file_info(fs.FileSelector(base)), NAMES_PER_BATCH):
+            yield pa.record_batch({"folder": pa.array([e.base_name for e in entries if not e.is_file], pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_root, "folder string")
+
+
+def read_run_files(
+    spark: SparkSession, root: str, wanted: Sequence[str], piece_bytes: int = PIECE_BYTES, subfolders: bool = False
+) -> DataFrame:
     """Every file in the folders directly under ``root``, with its text if its name is ``wanted``.
 
     A large CSV file comes as several rows, each a piece of whole lines under the file's header. No
-    file is thus held whole, and the pieces of one can be parsed by different tasks.
+    file is thus held whole, and the pieces of one can be parsed by different tasks. With
+    ``subfolders`` these are listed too, with a slash after their name.
     """
-    location = Location(spark, root)
-    address = location.qualified()
+    address = Location(spark, root).qualified()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(address)
         records, size = [], 0
-        for batch in batches:
-            for folder in batch.column("folder").to_pylist():
-                for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-                    if not entry.is_file:
-                        continue
-                    for text in _pieces(files, entry, piece_bytes) if entry.base_name in wanted else [None]:
-                        records.append({"folder": folder, "file_name": entry.base_name, "file_text": text})
-                        size += len(text or "")
-                        if size >= BATCH_BYTES:
-                            yield _as_batch(records)
-                            records, size = [], 0
+        for folder in _folders_in(batches):
+            for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+                if not entry.is_file and not subfolders:
+                    continue
+                name = entry.base_name if entry.is_file else f"{entry.base_name}/"
+                for text in _pieces(files, entry, piece_bytes) if name in wanted else [None]:
+                    records.append({"folder": folder, "file_name": name, "file_text": text})
+                    size += len(text or name)
+                    if size >= BATCH_BYTES:
+                        yield _as_batch(records)
+                        records, size = [], 0
         yield _as_batch(records)
 
-    files, base = _open(address)
-    entries = files.get_file_info(fs.FileSelector(base))
-    folders = [{"folder": entry.base_name} for entry in entries if entry.type == fs.FileType.Directory]
-    dealt = small_table(spark, folders, "folder string").repartition(len(folders) // FOLDERS_PER_TASK + 1)
-    return dealt.mapInArrow(read, RUN_FILES).hint("rebalance")
+    return _by_folder(list_folders(spark, root)).mapInArrow(read, RUN_FILES).hint("rebalance")
 
 
 def unpack_run_files(archive: DataFrame, root: str) -> None:
     """Restore an archive, with one row for each file, as folders under ``root``."""
-    location = Location(archive.sparkSession, root)
-    address = location.qualified()
+    address = Location(archive.sparkSession, root).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(address)
@@ -71,7 +89,82 @@ def unpack_run_files(archive: DataFrame, root: str) -> None:
                     stream.write(record["file_text"].encode())
             yield batch.select(["folder"])
 
-    archive.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+    _by_folder(archive).mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+
+
+def read_run_tables(folders: DataFrame, root: str, part: str, schema: StructType) -> DataFrame:
+    """The Parquet table ``part`` of each ``folder``, matched to ``schema`` by name and tagged with its folder.
+
+    A file that can't be read gives one row that names it in the further column ``broken_file``.
+    """
+    address = Location(folders.sparkSession, root).qualified()
+    result = schemas.schema(schema, broken_file=schemas.TEXT)
+    columns = to_arrow_schema(result)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(address)
+        for folder in _folders_in(batches):
+            entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}/{part}", allow_not_found=True))
+            yield _as_batch([{"folder": folder, "file_name": e.base_name} for e in entries if e.extension == "parquet"])
+
+    def conform(given: dict[str, pa.Array], folder: str, n_rows: int) -> pa.RecordBatch:
+        given = given | {"folder": pa.repeat(folder, n_rows)}
+        return pa.record_batch([given.get(c.name, pa.nulls(n_rows)).cast(c.type) for c in columns], columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(address)
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            folder, name = entry["folder"], f"{part}/{entry['file_name']}"
+            try:
+                with pq.ParquetFile(f"{base}/{folder}/{name}", filesystem=files) as table:
+                    for rows in table.iter_batches(columns=columns.names):
+                        yield conform(dict(zip(rows.schema.names, rows.columns)), folder, len(rows))
+            except pa.ArrowInvalid:
+                yield conform({"broken_file": pa.array([name])}, folder, 1)
+
+    listed = _by_folder(folders.select("folder")).mapInArrow(list_files, RUN_FILES)
+    return _by_folder(listed, "file_name").mapInArrow(read, result)
+
+
+def write_run_tables(rows: DataFrame, root: str, part: str) -> None:
+    """Write the rows of each ``folder`` as the Parquet table ``part`` in that folder under ``root``.
+
+    A large run is spread over all tasks. Each writes one file per run, which a retried task replaces.
+    """
+    address = Location(rows.sparkSession, root).qualified()
+    columns = to_arrow_schema(rows.schema)
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["folder"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = _open(address)
+        for folder, pieces in groupby(stretches(batches), lambda piece: piece["folder"][0].as_py()):
+            table = f"{base}/{_plain_name(folder)}/{part}"
+            files.create_dir(table)
+            path = f"{table}/part-{TaskContext.get().partitionId():05}.parquet"
+            with pq.ParquetWriter(path, columns, files) as writer:
+                for piece in pieces:
+                    writer.write_batch(piece.cast(columns))
+            yield pa.record_batch({"folder": [folder]})
+
+    dealt = rows.repartition(_task_count(rows.sparkSession), F.xxhash64(*rows.columns)).sortWithinPartitions("folder")
+    dealt.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
+
+
+def _task_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _by_folder(rows: DataFrame, *further: str) -> DataFrame:
+    """A row stands for far more work than its size suggests, so Spark must not merge these partitions."""
+    return rows.repartition(_task_count(rows.sparkSession), "folder", *further)
+
+
+def _folders_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (folder for batch in batches for folder in batch["folder"].to_pylist())
 
 
 def _open(address: str) -> tuple[fs.FileSystem, str]:

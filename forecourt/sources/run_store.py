@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.config import RunConfig
 from forecourt.model import PriceModel
 from forecourt.operators.encoding import Vocabulary
 from forecourt.operators.lookups import FallbackLookup
-from forecourt.session import concurrently, together
+from forecourt.session import together
 from forecourt.sources.files import Location
+from forecourt.sources.run_archive import read_run_files, read_run_tables, unpack_run_files, write_run_tables
 
 STATUS, WRITING, COMPLETE = "status.txt", "writing", "complete"
 CONFIG, VOCABULARY, PIPELINE = "config.json", "vocabulary.json", "model"
+EFFECTIVE_SETTINGS = "effective_settings.json"
 MODEL_PARTS = (CONFIG, VOCABULARY, PIPELINE, "fill_values", "coefficients")
 RESULT_PARTS = ("test_results", "cv_results", "coefficients_by_alpha")
 
-SAVED_CV_RESULTS = schemas.schema(schemas.CV_RESULTS, alpha_value=schemas.NUMBER)
+SAVED_CV_RESULTS = schemas.schema(schemas.CV_RESULTS, alpha_value=schemas.NUMBER, effective_depth=schemas.INTEGER)
+RESULT_SCHEMAS = {"test_results": schemas.TEST_RESULTS, "cv_results": SAVED_CV_RESULTS}
 
 
 class IncompleteRunError(FileNotFoundError):
@@ -54,7 +57,12 @@ class RunFolder:
         return self.path.rpartition("/")[2]
 
     def save(
-        self, model: PriceModel, test_results: DataFrame, cv_results: DataFrame, coefficients_by_alpha: DataFrame
+        self,
+        model: PriceModel,
+        test_results: DataFrame,
+        cv_results: DataFrame,
+        coefficients_by_alpha: DataFrame,
+        effective: Mapping[str, object] | None = None,
     ) -> None:
         """Write every part, replacing those of an earlier run of the same name."""
         tables = {
@@ -66,6 +74,7 @@ class RunFolder:
         }
         (self.location / STATUS).write_text(WRITING)
         (self.location / CONFIG).write_text(model.config.to_json())
+        (self.location / EFFECTIVE_SETTINGS).write_text(json.dumps(effective, indent=2))
         (self.location / VOCABULARY).write_text(json.dumps(model.vocabulary.levels, indent=2))
         together(
             self.location.spark,
@@ -96,27 +105,47 @@ class RunFolder:
         )
         return PriceModel(config, fill_values, coefficients, vocabulary, pipeline)
 
+    def held_out(self) -> DataFrame:
+        """The keys of the listings that this run was tested on and didn't learn from."""
+        return self.location.spark.read.parquet(f"{self.path}/test_results").select(*schemas.LISTING_KEY).distinct()
+
     def _lookup(self, part: str, columns: Sequence[str]) -> FallbackLookup:
         schema = schemas.schema(make=schemas.TEXT, model=schemas.TEXT, **dict.fromkeys(columns, schemas.NUMBER))
         return FallbackLookup.of_stored(self.location.spark.read.schema(schema).parquet(f"{self.path}/{part}"))
 
 
-def complete_runs(spark: SparkSession, root: str) -> list[RunFolder]:
-    """The complete runs under ``root``, by name."""
-    folders = [RunFolder.named(spark, root, name) for name in Location(spark, root).names()]
-    gaps = concurrently(spark, RunFolder.absent_parts, folders)
-    return [folder for folder, absent in zip(folders, gaps) if not absent]
+def finished(files: DataFrame) -> DataFrame:
+    """Each ``folder`` whose status file, among rows of ``read_run_files``, says that its writing ended."""
+    return files.where((F.col("file_name") == STATUS) & (F.col("file_text") == COMPLETE)).select("folder")
+
+
+def complete_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Each ``folder`` under ``root`` whose saving ran to its end."""
+    return finished(read_run_files(spark, root, [STATUS]))
 
 
 def read_test_results(spark: SparkSession, root: str) -> DataFrame:
     """The held-out predictions of all complete runs, ready for ``operators.run_reports``."""
-    return _read_part(spark, root, "test_results", schemas.TEST_RESULTS)
+    return _read_part(spark, root, "test_results")
 
 
 def read_cv_results(spark: SparkSession, root: str) -> DataFrame:
     """The grid searches of all complete runs, ready for ``operators.run_reports``."""
-    return _read_part(spark, root, "cv_results", SAVED_CV_RESULTS)
+    return _read_part(spark, root, "cv_results")
+
+
+def save_results(test_results: DataFrame, cv_results: DataFrame, root: str) -> None:
+    """Lay out result tables as one run folder, without a model, for each run that has test results."""
+    runs = test_results.select("folder").distinct()
+    together(
+        runs.sparkSession,
+        lambda: write_run_tables(test_results, root, "test_results"),
+        lambda: write_run_tables(cv_results.join(runs, "folder", "left_semi"), root, "cv_results"),
+    )
+    unpack_run_files(runs.withColumns({"file_name": F.lit(STATUS), "file_text": F.lit(COMPLETE)}), root)
 
 
-def _read_part(spark: SparkSession, root: str, part: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(f"{run.path}/{part}" for run in complete_runs(spark, root)))
+def _read_part(spark: SparkSession, root: str, part: str) -> DataFrame:
+    rows = read_run_tables(complete_runs(spark, root), root, part, RESULT_SCHEMAS[part])
+    fault = F.format_string("%s/%s can't be read", "folder", "broken_file")
+    return rows.where(F.assert_true(F.col("broken_file").isNull(), fault).isNull()).drop("broken_file")

@@ -5,7 +5,8 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources.files import Location
 
@@ -42,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{new_folder(rows.sparkSession, 'table')}/rows")
 
 
+def keep_counting(
+    rows: DataFrame, condition: str = "true", keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store a table, and in the same pass count its rows that meet a SQL condition."""
+    counter = Observation()
+    return keep(rows.observe(counter, F.expr(f"count_if({condition}) AS n_rows"))), counter.get["n_rows"]
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``materialize`` whose tables last only as long as the block, for loops and streams."""

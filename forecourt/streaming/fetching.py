@@ -9,6 +9,7 @@ from forecourt.functions.dates import hour_start
 from forecourt.operators.fetch_log import distinct_requests, hourly_summary, merge_page_states, page_states
 from forecourt.operators.listings import latest_per
 from forecourt.sources.files import Location
+from forecourt.sources.scratch import materialized
 from forecourt.sources.tables import PartitionedTable
 from forecourt.streaming.inbox import Inbox
 
@@ -30,7 +31,7 @@ PAGE_STATES = schemas.schema(
     shard=schemas.INTEGER,
 )
 
-# Neighbouring ids share a shard, so a batch of new pages rewrites only a small part of the table.
+# Neighbouring ids share a shard, so shards of long-gone pages are never compacted again.
 IDS_PER_RANGE = 2**16
 PAGE_SHARDS = 256
 
@@ -41,7 +42,7 @@ def hour_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def page_state_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that ``start_page_states`` maintains: one row per page."""
+    """The table that ``start_page_states`` maintains. Read it with ``current_page_states``."""
     shard = f"pmod(page_id DIV {IDS_PER_RANGE}, {PAGE_SHARDS})"
     return PartitionedTable(Location(spark, path), PAGE_STATES, "shard", shard)
 
@@ -65,7 +66,23 @@ def start_fetch_monitor(inbox: Inbox, log: PartitionedTable, hours: PartitionedT
     return inbox.start(inbox.read(schemas.FETCH_LOG), recount)
 
 
-def start_page_states(inbox: Inbox, pages: PartitionedTable) -> StreamingQuery:
-    """Keep each page's latest fetch state current as log rows arrive."""
-    log = inbox.read(schemas.FETCH_LOG)
-    return inbox.start(log, lambda batch: pages.upsert(page_states(batch), merge_page_states))
+def start_page_states(inbox: Inbox, pages: PartitionedTable, writes_per_shard: int = 64) -> StreamingQuery:
+    """Keep each page's latest fetch state current as log rows arrive.
+
+    A batch only appends its own states, however scattered its ids. A shard is compacted to one row per
+    page once it holds more than ``writes_per_shard`` writes, which bounds what a reader has to merge.
+    """
+
+    def record(batch: DataFrame) -> None:
+        with materialized(page_states(batch)) as changes:
+            pages.append(changes)
+            touched = pages.partitions_of(changes)
+        if crowded := [shard for shard in touched if pages.count_writes(shard) > writes_per_shard]:
+            pages.replace_partitions(merge_page_states(pages.read(crowded)))
+
+    return inbox.start(inbox.read(schemas.FETCH_LOG), record)
+
+
+def current_page_states(pages: PartitionedTable) -> DataFrame:
+    """One row per page, from the compacted states and the changes appended since."""
+    return merge_page_states(pages.read())

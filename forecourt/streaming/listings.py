@@ -46,7 +46,7 @@ def start_ingest(inbox: Inbox, parser: PageParser, warehouse: Warehouse) -> Stre
 
 
 def start_cleaning(inbox: Inbox, clean: PartitionedTable) -> StreamingQuery:
-    """Merge arriving raw rows into the clean table, rewriting just the days that a batch touches."""
+    """Merge arriving raw rows into the clean table, rewriting just the days that a batch changes."""
     raw = inbox.read(schemas.RAW_LISTINGS)
     return inbox.start(raw, lambda batch: upsert_listings(clean_listings(batch), clean))
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 import pytest
 
 from forecourt.config import RunConfig
+from forecourt.older_config import OlderConfig
 from forecourt.operators.trees import ENSEMBLES, TreeSettings, TreeSettingWarning
 
 
@@ -39,25 +40,52 @@ def test_a_config_survives_json():
         RunConfig.from_json('{"sede": 1}')
 
 
+def older(**keys: object) -> OlderConfig:
+    return OlderConfig.from_json(json.dumps({"linearRegressor": "Lasso", "estimator": "ExtraTreesRegressor", **keys}))
+
+
 def test_an_older_config_can_be_repeated():
-    older = {
-        "valuationDate": "2021-09-01",
-        "linearRegressor": "HuberRegressor",
-        "estimator": "ExtraTreesRegressor",
-        "alpha": [1, 10],
-        "n_components": 0.95,
-        "param_grid": {"max_depth": [4, 6], "min_samples_leaf": [1, 9]},
-        "cv": 3,
-        "seed": None,
-        "verbose": 1,
-    }
-    config = RunConfig.from_older_json(json.dumps(older))
+    grid = {"max_depth": [4, 6], "min_samples_leaf": [1, 9]}
+    keys = {"valuationDate": "2021-09-01", "alpha": [1, 10], "n_components": 0.95, "cv": 3, "seed": None, "verbose": 1}
+    config = older(linearRegressor="HuberRegressor", param_grid=grid, **keys).config
     assert (config.valuation_date, config.alphas, config.n_components) == (date(2021, 9, 1), (1, 10), 0.95)
-    grid = [(point.max_depth, point.min_samples_leaf) for point in config.candidates]
-    assert grid == [(4, 1), (4, 9), (6, 1), (6, 9)]
+    points = [(point.max_depth, point.min_samples_leaf) for point in config.candidates]
+    assert points == [(4, 1), (4, 9), (6, 1), (6, 9)] and config.linear_components == 0.95
     assert config.run_name(datetime(2022, 1, 2, 3, 4)) == "HuberRegressor_ExtraTreesRegressor_202201020304"
 
 
+def test_an_older_alpha_never_reached_the_lasso():
+    repeat = older(alpha=[58, 0.5, 58], n_components=2, n_components_LinearRegression=1)
+    assert (repeat.penalties, repeat.config.alphas) == ({58: 1, 0.5: 1}, (1,))
+    assert (repeat.config.linear_components, repeat.config.n_components) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    ("estimator", "depth", "leaves", "leaf_rows"),
+    [
+        ("GradientBoostingRegressor", 3, None, 1),
+        ("HistGradientBoostingRegressor", None, 31, 20),
+        ("RandomForestRegressor", None, None, 1),
+    ],
+)
+def test_omitted_tree_settings_mean_what_they_meant_then(estimator, depth, leaves, leaf_rows):
+    (point,) = older(estimator=estimator).config.candidates
+    assert (point.n_estimators, point.max_features) == (100, 1)
+    assert (point.max_depth, point.max_leaf_nodes, point.min_samples_leaf) == (depth, leaves, leaf_rows)
+
+
+def test_older_settings_that_cannot_be_honoured_are_replaced_and_named():
+    repeat = older(param_grid={"ccp_alpha": [0, 0.02], "criterion": ["poisson"]})
+    assert [point.ccp_alpha for point in repeat.config.candidates] == [0, 0]
+    assert [note.split()[0] for note in repeat.substitutions] == ["criterion", "ccp_alpha=0.02"]
+
+
+@pytest.mark.parametrize("text", ['{"cv": 5', "[]", "{}", '{"linearRegressor": "Lasso", "estimator": "Neural"}'])
+def test_a_broken_older_config_is_refused(text):
+    with pytest.raises(ValueError):
+        OlderConfig.from_json(text)
+
+
 def test_default_boosting_reaches_mllib_unchanged(spark):
     boosting = ENSEMBLES["boosted_trees"]
     trees = boosting.estimator(boosting.defaults, seed=1)
@@ -67,7 +95,13 @@ def test_default_boosting_reaches_mllib_unchanged(spark):
 
 
 def test_limits_that_mllib_lacks_are_met_by_stricter_ones_and_reported(spark):
+    settings = TreeSettings(max_leaf_nodes=12, min_samples_split=9, max_features=0.5)
     with pytest.warns(TreeSettingWarning) as reported:
-        trees = ENSEMBLES["unbagged_forest"].estimator(TreeSettings(max_leaf_nodes=12, min_samples_split=9), seed=1)
+        trees = ENSEMBLES["unbagged_forest"].estimator(settings, seed=1)
     assert len(reported) == 2
     assert (trees.getMaxDepth(), trees.getMinInstancesPerNode(), trees.getBootstrap()) == (3, 5, False)
+
+
+def test_a_forest_that_may_use_all_inputs_still_grows_different_trees(spark):
+    with pytest.warns(TreeSettingWarning, match="bootstrap"):
+        assert ENSEMBLES["unbagged_forest"].estimator(TreeSettings(max_features=1), seed=1).getBootstrap()

@@ -1,14 +1,21 @@
 """The ready-made training queries, judged by their accuracy on held-out rows."""
 
+import inspect
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from forecourt.config import RunConfig
 from forecourt.queries import cleaning_sql, models, preparation, preparation_sql, streams
 from forecourt.queries.shared_sql import PRICED
 from forecourt.schemas import LISTING_KEY
 from tests.helpers import assert_same_rows, by_key, run_sql
 
+SMALL = RunConfig(folds=None).with_trees(n_estimators=10)
+
 
 @pytest.fixture(scope="module")
 def split(spark, tiny_snapshot) -> set[tuple]:
@@ -17,7 +24,7 @@ def split(spark, tiny_snapshot) -> set[tuple]:
 
 @pytest.fixture(scope="module")
 def run_path(spark, small_snapshot) -> str:
-    return models.saved_run(spark, small_snapshot).path
+    return models.saved_run(spark, small_snapshot, SMALL).path
 
 
 def mse(rows: pd.DataFrame) -> float:
@@ -32,23 +39,51 @@ def assert_accurate_on_the_split(predictions: pd.DataFrame, split: set[tuple]) -
     assert mse(tested) <= tested.true_log_price.var(ddof=0) / 2
 
 
+def test_every_training_query_grows_its_ensemble_to_full_size_by_default():
+    queries = [query for name, query in vars(models).items() if inspect.isfunction(query) and name[0] != "_"]
+    queries = [query for query in queries if query.__module__ == models.__name__] + [streams.predict_stream]
+    for query in queries:
+        config = inspect.signature(query).parameters["config"].default
+        assert [point.n_estimators for point in config.candidates] == [600], query
+    sizes = {"boosted_trees": 600, "histogram_boosting": 100, "random_forest": 100, "unbagged_forest": 100}
+    assert {name: RunConfig().for_ensemble(name).candidates[0].n_estimators for name in sizes} == sizes
+
+
+def test_prices_come_from_a_run_that_was_searched_on_five_folds(spark, tiny_snapshot, monkeypatch):
+    scorer = Mock(wraps=models.scoring.price_requests)
+    monkeypatch.setattr(models.scoring, "price_requests", scorer)
+    default = inspect.signature(models.predict_prices).parameters["config"].default
+    assert default == inspect.signature(models.train_price_model).parameters["config"].default
+    assert not models.predict_prices(spark, tiny_snapshot, config=default.with_trees(n_estimators=2)).isEmpty()
+    (point,) = spark.read.parquet(f"{scorer.call_args.args[0]}/cv_results").collect()
+    assert (len(point.test_scores), point.param_max_depth, point.effective_depth) == (5, 6, 3)
+
+
+def test_the_training_error_falls_with_every_small_tree(spark, tiny_snapshot, split):
+    config = models.UNSEARCHED.with_trees(n_estimators=12)
+    curve = models.train_shipped_model(spark, tiny_snapshot, config).toPandas().sort_values("tree_no")
+    assert list(curve.tree_no) == list(range(1, 13)) and curve.n_leaves.between(2, 12).all()
+    assert curve.train_mse.is_monotonic_decreasing and curve.test_mse.iloc[-1] < curve.test_mse.iloc[0]
+    assert set(curve.n_train + curve.n_test) == {len(split)}
+
+
 @pytest.mark.parametrize(
     "fit",
     [models.fit_boosted_trees, models.fit_histogram_boosting, models.fit_random_forest, models.fit_unbagged_forest],
 )
 def test_each_ensemble_explains_most_of_the_variance(spark, tiny_snapshot, split, fit):
-    assert_accurate_on_the_split(fit(spark, tiny_snapshot).toPandas(), split)
+    assert_accurate_on_the_split(fit(spark, tiny_snapshot, n_estimators=10).toPandas(), split)
 
 
 def test_a_whole_run_reports_the_error_of_each_side(spark, tiny_snapshot, split):
-    predictions = models.train_price_model(spark, tiny_snapshot).toPandas()
+    predictions = models.train_price_model(spark, tiny_snapshot, replace(SMALL, folds=5)).toPandas()
     assert_accurate_on_the_split(predictions, split)
     for _, side in predictions.groupby("is_test"):
         assert np.allclose(side.mse, mse(side))
 
 
 def test_every_alpha_uses_the_same_split(spark, tiny_snapshot, split):
-    sweep = dict(list(models.alpha_sweep(spark, tiny_snapshot).toPandas().groupby("alpha")))
+    sweep = dict(list(models.alpha_sweep(spark, tiny_snapshot, config=SMALL).toPandas().groupby("alpha")))
     assert sorted(sweep) == [0.01, 1, 58]
     for predictions in sweep.values():
         assert_accurate_on_the_split(predictions, split)
@@ -57,7 +92,7 @@ def test_every_alpha_uses_the_same_split(spark, tiny_snapshot, split):
 
 
 def test_grid_search_ranks_points_by_their_mean_error(spark, tiny_snapshot, split):
-    scores = models.grid_search_cv(spark, tiny_snapshot).toPandas()
+    scores = models.grid_search_cv(spark, tiny_snapshot, config=SMALL).toPandas()
     points = scores.groupby(["max_depth", "min_samples_leaf"])
     n_train = sum(not is_test for *_, is_test in split)
     assert len(scores) == 20 and (scores.fit_seconds > 0).all()
@@ -69,14 +104,15 @@ def test_grid_search_ranks_points_by_their_mean_error(spark, tiny_snapshot, spli
 
 
 def test_every_architecture_is_accurate_and_ranked(spark, tiny_snapshot):
-    report = models.compare_architectures(spark, tiny_snapshot).toPandas()
+    report = models.compare_architectures(spark, tiny_snapshot, config=SMALL).toPandas()
     assert len(report) == 7 and report.n_test.nunique() == 1
     assert (report.test_mse <= report.target_variance / 2).all()
     assert (report.test_mse.rank(method="min") == report.test_rank).all()
 
 
 def test_more_components_explain_more(spark, tiny_snapshot):
-    report = models.component_sweep(spark, tiny_snapshot).toPandas().set_index("setting").loc[["1", "2", "0.99"]]
+    report = models.component_sweep(spark, tiny_snapshot, config=SMALL).toPandas()
+    report = report.set_index("setting").loc[["1", "2", "0.99"]]
     assert list(report.n_components[:2]) == [1, 2] and report.explained_ratio.is_monotonic_increasing
     assert report.explained_ratio["0.99"] > 0.99
     assert report.test_mse["0.99"] < min(report.test_mse["1"], report.target_variance["0.99"] / 2)
@@ -101,7 +137,7 @@ def test_a_replayed_stream_prices_like_a_batch(spark, tiny_snapshot, run_path):
 
 
 def test_new_listings_are_valued_well(spark, small_snapshot):
-    valued = models.value_new_listings(spark, small_snapshot).toPandas()
+    valued = models.value_new_listings(spark, small_snapshot, config=SMALL).toPandas()
     expected = run_sql(f"FROM ({cleaning_sql.CLEAN_INCREMENTAL}) WHERE make || model IS NOT NULL", small_snapshot)
     assert sorted(zip(valued.page_id, valued.download_date)) == sorted(by_key(expected, *LISTING_KEY))
     assert (valued.predicted_price > 0).all() and (valued.log_error.notna() == (valued.price > 0)).all()
@@ -109,6 +145,6 @@ def test_new_listings_are_valued_well(spark, small_snapshot):
 
 
 def test_a_saved_run_prices_exactly_as_before(spark, tiny_snapshot):
-    prices = models.run_artifacts_roundtrip(spark, tiny_snapshot).toPandas()
+    prices = models.run_artifacts_roundtrip(spark, tiny_snapshot, config=SMALL).toPandas()
     assert set(prices.folder) == {"Lasso_GradientBoostingRegressor_202210061200"}
     assert (prices.price_before > 0).all() and (prices.price_before == prices.price_after).all()

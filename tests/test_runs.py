@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from forecourt.operators import run_files, run_reports
-from forecourt.plans.comparison import compare_runs
+from forecourt.plans.comparison import compare_all_runs, compare_runs
 from forecourt.schemas import CV_RESULTS, RUN_FILES, TEST_RESULTS
 from forecourt.sources.run_archive import read_run_files, unpack_run_files
+from forecourt.sources.run_store import read_test_results, save_results
 from tests.helpers import assert_same_rows
 
 ARCHIVE = [
@@ -81,7 +82,7 @@ def test_a_large_file_is_read_in_pieces_without_losing_a_record(spark, table, tm
 def test_only_one_whole_json_object_is_a_valid_config(table):
     valid = ["{}", ' \n{"notes": "",\r\n "cv": "five"}\n', '{"a": 1, "a": 2}']
     broken = ["", "null", "[{}]", '"text"', '{"cv": 5', '{"cv": 5} {}', "{},{}", "{}]"]
-    broken += ["{'cv': 5}", '{"cv": NaN}', '{"a":1,}']
+    broken += ["{'cv': 5}", '{"cv": NaN}', '{"a":1,}', '{"cv":5},"end"]']
     files = table(RUN_FILES, [(f"A_B_{n:02}", "CFG.txt", text) for n, text in enumerate(valid + broken)])
     configs = run_files.configs(files).sort("folder").collect()
     assert [row.is_valid for row in configs] == [True] * len(valid) + [False] * len(broken)
@@ -107,6 +108,42 @@ def test_quoted_cells_are_one_cell_even_when_cut_off(table):
     ]
 
 
+def test_a_quote_inside_a_number_is_not_passed_over(table):
+    cv, tested = 'mean_fit_time,rank_test_score\n"1""5","2""0"\n', 'true,predict,alpha_value\n"1""5",1,1\n"2",1,1\n'
+    files = table(RUN_FILES, [("A_B_1", "CV.csv", cv), ("A_B_1", "testResults.csv", tested)])
+    assert run_files.cv_records(files).select("mean_fit_time", "rank_test_score").collect() == [(None, None)]
+    assert run_files.held_out_records(files).select("true_log_price").collect() == [(2,)]
+
+
+def test_both_layouts_are_ranked_together_and_broken_runs_stop_nothing(spark, table, root, tmp_path):
+    errors = {"A_B_1": [1.0, 1.0, None], "S_T_3": [0.5], "S_T_4": [0.1], "S_T_5": [0.1], "scratch": [0.1]}
+    tested = [(folder, 1.0, 1, None, None, 0.0, error, 0.2) for folder, run in errors.items() for error in run]
+    scores = [("A_B_1", [-0.2, -0.4]), ("A_B_1", [math.nan, -0.1]), ("only_searched_1", [-0.1])]
+    points = [{"folder": folder, "candidate": n, "test_scores": folds} for n, (folder, folds) in enumerate(scores)]
+    saved = tmp_path / "saved"
+    save_results(table(TEST_RESULTS, tested), table(CV_RESULTS, points), str(saved))
+    (saved / "S_T_4" / "status.txt").write_text("writing")
+    (damaged,) = (saved / "S_T_5" / "test_results").iterdir()
+    damaged.write_text("deliberately not Parquet")
+
+    ranking = compare_all_runs(spark, [root, str(saved)], str(tmp_path / "report"))
+    assert sorted(ranking.select("test_rank", "layout", "folder", "n_rows", "test_mse", "cv_mse").collect()) == [
+        (1, "saved", "S_T_3", 1, 0.25, None),
+        (2, "archived", "_C_2 [x]:%20é", 1, 1, None),
+        (2, "saved", "A_B_1", 2, 1, pytest.approx(0.3)),
+        (4, "archived", "A_B_1", 2, 4, 1),
+    ]
+    skipped = spark.read.parquet(str(tmp_path / "report" / "skipped")).where("layout = 'saved'")
+    assert dict(skipped.select("folder", "reason").collect()) == {
+        "A_B_1": "no prediction",
+        "S_T_4": "never finished",
+        "S_T_5": "absent or unusable",
+        "scratch": "not a run",
+    }
+    with pytest.raises(Exception, match="S_T_5/test_results/.* can't be read"):
+        read_test_results(spark, str(saved)).collect()
+
+
 def test_the_highest_numbered_coefficient_is_the_intercept(table):
     text = "regessorFeature10,model,regessorFeature2,make,regessorFeature0\n9.5,009,,A,-0.25\n"
     found = run_files.coefficient_records(table(RUN_FILES, [("A_B_1", "regressorCoeff.csv", text)]))

@@ -1,5 +1,6 @@
 """Training, saving and scoring on a made-up market whose prices follow a known rule."""
 
+import json
 import math
 import shutil
 from dataclasses import replace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.config import RunConfig
 from forecourt.operators import run_reports
 from forecourt.plans import scoring
+from forecourt.plans.comparison import compare_all_runs
 from forecourt.plans.search import best_point
 from forecourt.plans.training import Run, train
 from forecourt.schemas import LISTINGS, PRICE_REQUESTS
@@ -69,6 +71,31 @@ def test_test_rows_never_influence_the_model(listings):
     assert_same_rows(second.predictions.where("NOT is_test"), first.predictions.where("NOT is_test"))
 
 
+def test_the_model_depends_neither_on_a_search_nor_on_the_cores(table, configure):
+    many = table(LISTINGS, market(30_000))
+    alone = train(many, PLAIN).best.predictions
+    for setting in ("leafNodeDefaultParallelism", "files.minPartitionNum", "shuffle.partitions"):
+        configure(f"spark.sql.{setting}", 3)
+    assert_same_rows(train(many, replace(PLAIN, folds=2)).best.predictions, alone)
+
+
+def test_grid_points_that_grow_the_same_trees_are_fitted_once(listings, tmp_path):
+    config = replace(PLAIN, param_grid={"n_estimators": (2,), "max_leaf_nodes": (2, 8, 12)}, folds=2)
+    with pytest.warns(UserWarning, match="gives depth 3"):
+        run = train(listings, config)
+    stump, eight, twelve = run.points
+    assert all(a is b for a, b in zip(eight.folds, twelve.folds)) and stump.mean_valid_mse > eight.mean_valid_mse
+    effective = json.loads(Path(run.save(str(tmp_path)).path, run_store.EFFECTIVE_SETTINGS).read_text())
+    assert effective["max_depth"] == 3 and len(effective["departures"]) == 1
+
+
+def test_the_learning_curve_ends_at_the_errors_of_the_model(run):
+    curve, trees = run.best.learning_curve().sort("tree_no").collect(), run.best.model.pipeline.stages[-1].trees
+    assert [row.n_leaves for row in curve] == [(tree.numNodes + 1) // 2 for tree in trees]
+    assert curve[-1].train_mse == pytest.approx(run.best.errors.train_mse)
+    assert curve[-1].test_mse == pytest.approx(run.best.errors.test_mse)
+
+
 def test_too_few_listings_are_refused(table):
     with pytest.raises(ValueError, match="Only 1 listings"):
         train(table(LISTINGS, [listing(1), listing(2, price=0.0)]), PLAIN)
@@ -94,6 +121,15 @@ def test_saved_results_feed_the_run_reports(spark, run, folder):
     assert (best.param_max_depth, best.cv_mse) == (5, pytest.approx(best_point(run.points).mean_valid_mse))
 
 
+def test_a_saved_run_is_ranked_as_it_is(spark, run, folder, tmp_path):
+    ranking = by_key(compare_all_runs(spark, [str(Path(folder.path).parent)], str(tmp_path)), "alpha")
+    for trial in run.trials:
+        row = ranking[trial.alpha]
+        assert (row["layout"], row["folder"], row["n_rows"]) == ("saved", folder.name, trial.errors.n_test)
+        assert row["test_mse"] == pytest.approx(trial.errors.test_mse)
+        assert row["cv_mse"] == pytest.approx(best_point(run.points).mean_valid_mse)
+
+
 def test_an_incomplete_folder_names_what_it_lacks(spark, folder, tmp_path):
     shutil.copytree(folder.path, tmp_path / "copy", ignore=shutil.ignore_patterns("fill_values", "vocabulary.json"))
     with pytest.raises(IncompleteRunError, match="vocabulary.json, fill_values"):
@@ -105,7 +141,7 @@ def test_saving_again_replaces_a_run_and_a_stopped_save_shows(spark, run, folder
     copy, failing = RunFolder.at(spark, str(tmp_path / folder.name)), spark.sql("SELECT int(raise_error('stop'))")
     with pytest.raises(Exception, match="stop"):
         copy.save(run.best.model, failing, failing, failing)
-    assert run_store.complete_runs(spark, str(tmp_path)) == []
+    assert run_store.complete_runs(spark, str(tmp_path)).isEmpty()
 
     Run([run.best]).save(str(tmp_path), STARTED)
     assert run_store.read_test_results(spark, str(tmp_path)).count() == run.best.errors.n_test
