@@ -196,7 +196,8 @@ def _shingled(benchmark: DataFrame, search: OverlapSearch) -> DataFrame:
 
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     items = items.mapInArrow(shingle, "item_id long, text string, n_words long, shingles array<long>")
-    return items.where(F.col("n_words") >= max(search.min_words, 1)).withColumn("number", F.monotonically_increasing_id())
+    searchable = items.where(F.col("n_words") >= max(search.min_words, 1))
+    return searchable.withColumn("number", F.monotonically_increasing_id())
 
 
 def _weighted(items: DataFrame) -> DataFrame:

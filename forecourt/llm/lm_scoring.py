@@ -63,7 +63,11 @@ class MatchedModels:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, in_target: Column, in_background: Column | bool = True, modelling: Modelling = Modelling()
+        cls,
+        texts: DataFrame,
+        in_target: Column,
+        in_background: Column | bool = True,
+        modelling: Modelling = Modelling(),
     ) -> MatchedModels:
         """Count every ``text`` into the models that its conditions name; a null condition is false.
 

@@ -141,7 +141,7 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = texts.select("doc_id", "size", "text").mapInArrow(each_shingle, "doc_id long, size long, bucket long")
     recurring = shingles.join(shingles.groupBy("bucket").count().where("count > 1").hint("merge"), "bucket")
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "bucket")
-    ranked = recurring.select("bucket", "doc_id", "size", F.row_number().over(commonest_first).cast("long").alias("shared"))
+    ranked = recurring.withColumn("shared", F.row_number().over(commonest_first).cast("long")).drop("count")
     return ranked.where(similarity.reached(F.col("shared"), F.col("size") + F.col("shared")))
 
 
@@ -225,7 +225,7 @@ def _sketched(documents: DataFrame, similarity: Similarity, with_text: bool = Fa
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
             shingles, offsets = _shingle_sets(chunk["text"], similarity.shingle_words)
-            digests = [hashlib.blake2b(shingles[start:end], digest_size=16).digest() for start, end in pairwise(offsets)]
+            digests = [hashlib.blake2b(shingles[slice(*ends)], digest_size=16).digest() for ends in pairwise(offsets)]
             registers = [row.tobytes() for row in similarity.sketch.sketch(shingles, offsets)]
             columns = [np.diff(offsets), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())]
             yield pa.record_batch([*chunk.select(names).columns, *columns], [*names, "size", "digest", "registers"])

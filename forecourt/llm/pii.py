@@ -168,7 +168,9 @@ RECOGNISERS = (
 )
 
 
-def personal_data(text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = THRESHOLD) -> Column:
+def personal_data(
+    text: Column, recognisers: Sequence[Recogniser] = RECOGNISERS, threshold: float = THRESHOLD
+) -> Column:
     """The spans ``kind, start, end, score`` of a text, by recogniser and then by start.
 
     Each kind is searched on its own, so spans of different kinds may overlap. A match that fails its
@@ -199,8 +201,9 @@ def redact_personal_data(
 
 
 def _scored(text: Column, has_digit: Column, recogniser: Recogniser, threshold: float) -> Column:
-    proposed = matches(text, recogniser.pattern, text.contains(recogniser.needs) if recogniser.needs else has_digit)
-    confirmed = F.filter(proposed, lambda match: recogniser.is_valid(match["value"])) if recogniser.is_valid else proposed
+    confirmed = matches(text, recogniser.pattern, text.contains(recogniser.needs) if recogniser.needs else has_digit)
+    if recogniser.is_valid:
+        confirmed = F.filter(confirmed, lambda match: recogniser.is_valid(match["value"]))
 
     def span(points: Column, match: Column) -> Column:
         start, end = match["start"], match["end"]
@@ -208,7 +211,8 @@ def _scored(text: Column, has_digit: Column, recogniser: Recogniser, threshold:
         around = F.concat_ws(" ", before, excerpt(points, end, end + CONTEXT_CHARS))
         balance = let(around, lambda near: _mentions(near, recogniser.context) - _mentions(near, IMPERSONAL_WORDS))
         score = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), balance * CONTEXT_WEIGHT + recogniser.score)), 6)
-        return F.struct(F.lit(recogniser.kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        kind = F.lit(recogniser.kind)
+        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
 
     def with_scores(found: Column) -> Column:
         points = F.when(F.size(found) > 0, code_points(text))

@@ -65,6 +65,7 @@ class SecretModel:
 
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in nats; positive if it looks random."""
+        # One string that Spark folds into a constant is far quicker to plan than thousands of literals.
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
 
@@ -80,7 +81,7 @@ def derive_samples(documents: DataFrame, sample_documents: int = 500, seed: int
     drawn = texts.where(uniform(texts.columns, seed, "samples") * texts.count() < sample_documents)
     runs = F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{1,30}(?: [a-z]{1,30}){0,3}\b"), 0)
     phrases = drawn.select("doc_id", F.posexplode(runs).alias("place", "phrase"))
-    seeded = phrases.select("phrase", F.sha2(F.concat_ws(":", F.lit(seed), "doc_id", "place", "phrase"), 256).alias("bits"))
+    seeded = phrases.select("phrase", F.sha2(F.concat_ws(":", F.lit(seed), *phrases.columns), 256).alias("bits"))
     phrase, bits = F.col("phrase"), F.col("bits")
 
     def joined(text: Column, separator: str) -> Column:
@@ -99,8 +100,8 @@ def derive_samples(documents: DataFrame, sample_documents: int = 500, seed: int
         F.concat_ws("-", number, F.reverse(number), joined(phrase, "-")),
     )
     base64 = F.base64(F.unhex(bits))
-    plain = F.translate(base64, "+/=", "")
-    secret = one_of(bits, F.upper(bits), base64, F.translate(base64, "+/=", "-_"), plain, F.upper(plain), F.lower(plain))
+    url_safe, plain = F.translate(base64, "+/=", "-_"), F.translate(base64, "+/=", "")
+    secret = one_of(bits, F.upper(bits), base64, url_safe, plain, F.upper(plain), F.lower(plain))
     return seeded.select(F.stack(F.lit(2), identifier, F.lit(False), secret, F.lit(True)).alias("sample", "is_secret"))
 
 
@@ -136,7 +137,8 @@ def secrets(text: Column, model: SecretModel, least_evidence: float = 12.0, leas
         def is_secret(span: Column, i: Column) -> Column:
             needed = F.greatest(F.lit(least_evidence), (span["end"] - span["start"]) * least_per_char)
             earlier = F.array(*(F.get(spans, i - back - 1) for back in range(len(FORMATS))))
-            known = F.exists(earlier, lambda other: other["start"].eqNullSafe(span["start"]) & (other["end"] == span["end"]))
+            alongside = F.filter(earlier, lambda other: other["start"] == span["start"])
+            known = F.array_contains(alongside["end"], span["end"])
             return (span["kind"] != RANDOM) | ((span["evidence"] >= needed) & ~known)
 
         return F.filter(spans, is_secret)
@@ -157,7 +159,8 @@ def redact_secrets(documents: DataFrame, model: SecretModel, **thresholds: float
 
 def _transitions(token: Column) -> Column:
     """``previous state * len(STATES) + state`` for each character."""
-    states = F.transform(F.regexp_extract_all(token, F.lit("(?s)."), 0), lambda letter: F.instr(F.lit(ALPHABET), letter))
+    letters = F.regexp_extract_all(token, F.lit("(?s)."), 0)
+    states = F.transform(letters, lambda letter: F.instr(F.lit(ALPHABET), letter))
 
     def steps(path: Column) -> Column:
         return F.transform(path, lambda state, i: F.coalesce(F.get(path, i - 1), F.lit(0)) * len(STATES) + state)

@@ -133,8 +133,8 @@ def normalised_words(texts: pa.Array) -> Words:
     pieces = pc.replace_substring_regex(plain.filter(too_long), f".{{{WORD_LETTERS}}}", r"\0 ")
     closes = pc.is_in(pc.utf8_slice_codeunits(words.vocabulary, -1), pa.array(list(".!?")))
     stops = pc.if_else(closes, STOP, "").cast(plain.type)
-    spellings = pc.binary_join_element_wise(pc.replace_with_mask(plain, too_long, pieces), stops, pa.scalar(" ", plain.type))
-    return _join_spelt_out(words.respell(spellings))
+    bounded = pc.replace_with_mask(plain, too_long, pieces)
+    return _join_spelt_out(words.respell(pc.binary_join_element_wise(bounded, stops, pa.scalar(" ", plain.type))))
 
 
 def _join_spelt_out(words: Words, fewest: int = 4) -> Words:
@@ -212,10 +212,11 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, training: Training
     order = lot(["doc_id"], training.seed, "toxicity sample")
     with materialized(known) as stored:
         classes = {toxic: stored.where(F.col("toxic") == toxic) for toxic in (True, False)}
-        drawn = pa.concat_tables(rows.orderBy(order).limit(training.documents_per_class).toArrow() for rows in classes.values())
+        drawn = [rows.orderBy(order).limit(training.documents_per_class).toArrow() for rows in classes.values()]
         n_labelled = {toxic: rows.count() for toxic, rows in classes.items()}
     spark = documents.sparkSession
-    texts = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(spark.createDataFrame(drawn)), "doc_id")
+    chosen = F.broadcast(spark.createDataFrame(pa.concat_tables(drawn)))
+    texts = documents.select("doc_id", F.col("text").cast("string")).join(chosen, "doc_id")
     spread = texts.repartition(spark.sparkContext.defaultParallelism, "text")
     return spread.groupBy("text").agg(F.max("toxic").alias("toxic")), n_labelled
 
@@ -279,9 +280,11 @@ def _fit(toxic: set[Sentence], clean: set[Sentence], training: Training) -> Sent
 
     def disguised(word: str) -> str:
         place = draw.randrange(1, len(word))
-        return word[:place] + draw.choice([word[place], draw.choice(string.ascii_lowercase + string.digits)]) + word[place:]
+        inserted = draw.choice([word[place], draw.choice(string.ascii_lowercase + string.digits)])
+        return word[:place] + inserted + word[place:]
 
-    marked, others = (draw.sample(sorted(side), min(len(side), training.sentences_per_class)) for side in (toxic, clean))
+    most = training.sentences_per_class
+    marked, others = (draw.sample(sorted(side), min(len(side), most)) for side in (toxic, clean))
     marked += [[disguised(word) if len(word) > 3 else word for word in sentence] for sentence in marked[::2]]
     return SentenceSvm.fit(marked, others, training.kernel, training.n_landmarks, training.cost)
 

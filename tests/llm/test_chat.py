@@ -18,9 +18,11 @@ def messages(*turns: tuple[str | None, str | None]) -> str:
 
 def test_every_layout_gives_the_same_turns(table):
     blocks = [{"type": "text", "text": "Hi\n\n"}, {"type": "text", "text": "you"}]
-    posts = [{"author": {"role": role}, "body": {"parts": parts}} for role, parts in [("user", ["Hi\n", "\nyou"]), ("assistant", ["Yes"])]]
+    bodies = {"user": ["Hi\n", "\nyou"], "assistant": ["Yes"]}
+    posts = [{"author": {"role": role}, "body": {"parts": parts}} for role, parts in bodies.items()]
+    listed = [{"role": "user", "content": "Hi\n\nyou"}, {"content": "Yes", "role": "assistant"}]
     records = [
-        {"messages": [{"role": "user", "content": "Hi\n\nyou"}, {"content": "Yes", "role": "assistant"}], "prompt": "Hi"},
+        {"messages": listed, "prompt": "Hi"},
         {"messages": [{"role": "user", "content": blocks}, {"role": "assistant", "content": [{"text": "Yes"}]}]},
         {"conversations": [{"from": "human", "value": "Hi\n\nyou"}, {"from": "gpt", "value": "Yes"}], "id": {"n": 1}},
         {"thread": {"posts": posts}},
@@ -29,7 +31,7 @@ def test_every_layout_gives_the_same_turns(table):
         {"completion": "Yes", "prompt": "Hi\n\nyou"},
         {"question": "Hi", "context": "you", "answer": "Yes", "system": "Be brief"},
     ]
-    *plain, briefed = canonical_turns(table(RECORDS, list(enumerate(map(json.dumps, records))))).sort("conv_id").collect()
+    *plain, briefed = sorted(canonical_turns(table(RECORDS, list(enumerate(map(json.dumps, records))))).collect())
     assert all(row.turns == [("user", "Hi\n\nyou"), ("assistant", "Yes")] for row in plain)
     assert briefed.turns == [("system", "Be brief"), *plain[0].turns]
     assert {row.layout for row in [*plain, briefed]} == {layout.name for layout in LAYOUTS}
@@ -55,7 +57,8 @@ def test_the_mask_covers_exactly_the_escaped_assistant_texts(table):
 @pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|im_end|>", ": ")])
 def test_hostile_turns_survive_the_round_trip(table, template):
     draw = random.Random(1)
-    pieces = [template.start, template.end, template.separator, template.end[:3], template.end[3:], *"\\0123\n é\ufeff😀\0"]
+    pieces = [template.start, template.end, template.separator, template.end[:3], template.end[3:]]
+    pieces += "\\0123\n é\ufeff😀\0"
 
     def jumble() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(8)))
@@ -63,8 +66,8 @@ def test_hostile_turns_survive_the_round_trip(table, template):
     chats = [[(draw.choice(["user", "assistant", jumble()]), jumble()) for _ in range(1 + n % 7)] for n in range(200)]
     chats += [[("assistant", "x" * 500_000)], [("assistant", str(n)) for n in range(5000)]]
     formatted = format_chats(table(RECORDS, [(n, messages(*chat)) for n, chat in enumerate(chats)]), template)
-    text = F.col("formatted")
-    read = formatted.select("conv_id", text, template.read_turns(text), template.read_loss_text(text, F.col("loss_spans")))
+    text, mask = F.col("formatted"), F.col("loss_spans")
+    read = formatted.select("conv_id", text, template.read_turns(text), template.read_loss_text(text, mask))
     for chat, (_, whole, turns, loss) in zip(chats, sorted(read.collect()), strict=True):
         assert turns == chat and loss == "".join(text for role, text in chat if role == "assistant")
         assert whole.count(template.start) == whole.count(template.end) == len(chat)
@@ -80,6 +83,7 @@ def test_odd_records_each_get_a_row(table):
     usable = [(None, messages((None, None))), *[(1, messages(("assistant", None)))] * 2]
     unusable = [None, "", "{", "[" * 5000, "7", '{"messages": []}', '{"prompt": "a", "output": "b"}']
     records = table(RECORDS, usable + [(2, record) for record in unusable])
-    rows = format_chats(records.withColumns(dict.fromkeys(["layout", "paths", "turns", "formatted"], F.lit(0)))).collect()
+    clashing = dict.fromkeys(["layout", "paths", "turns", "formatted"], F.lit(0))
+    rows = format_chats(records.withColumns(clashing)).collect()
     assert [row.formatted for row in rows[:3]] == ["<turn>\n</turn>\n", *["<turn>assistant\n</turn>\n"] * 2]
     assert rows[3:] == [(2, None, None, None)] * len(unusable) and format_chats(table(RECORDS, [])).isEmpty()

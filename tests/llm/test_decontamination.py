@@ -25,7 +25,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     flips = [sum(1 << int(bit) for bit in random.choice(64, n % 15, replace=False)) for n in range(2000)]
     probes = np.resize(entries, 2000) ^ np.array(flips, np.uint64)
     expected = np.argwhere((np.bitwise_count(probes[:, None] ^ entries) <= radius) & (groups == 1))
-    assert len(expected) and set(zip(*HammingIndex.of(entries, groups, radius).search(probes, 1))) == set(map(tuple, expected))
+    found = HammingIndex.of(entries, groups, radius).search(probes, 1)
+    assert len(expected) and set(zip(*found)) == set(map(tuple, expected))
 
 
 def test_a_window_has_the_majority_of_its_votes_even_after_sums_wrap_around():
@@ -45,7 +46,8 @@ def test_every_copy_of_an_item_holds_a_whole_window_of_most_of_its_length():
 def test_verbatim_items_of_any_length_are_found_at_any_offset_and_in_any_block(table):
     items = {length: prose(length, f"item {length}") for length in (5, 7, 8, 15, 16, 23, 31, 32, 47, 64, 130)}
     planted = [(length, lead) for length in items for lead in range(18)]
-    texts = [f"{prose(lead, lead)}\n{items[length].upper().replace(' ', ', ')} {prose(lead % 3, 1)}" for length, lead in planted]
+    restyled = {length: text.upper().replace(" ", ", ") for length, text in items.items()}
+    texts = [f"{prose(lead, lead)}\n{restyled[length]} {prose(lead % 3, 1)}" for length, lead in planted]
     documents, benchmark = table(TEXTS, list(enumerate(texts))), table(ITEMS, list(items.items()))
     expected = [(n, length, lead, 1.0) for n, (length, lead) in enumerate(planted)]
     for search in (OverlapSearch(radius=0), OverlapSearch(block_words=150)):
@@ -56,11 +58,12 @@ def test_edited_copies_are_found_but_not_shuffled_words_or_a_shared_template(tab
     items, template = [prose(40, f"item {n}") for n in range(100)], prose(30, "template")
     templated = [f"{template} {prose(14, f'question {n}')}" for n in range(100)]
     texts = [f"{prose(n, n)} {edited(item, 2, n)} {prose(30, -n)}" for n, item in enumerate(items)]
-    texts += [" ".join(reversed(items[0].split())), f"{template} {prose(14, 'new')}", templated[3], prose(5000, "clean")]
+    texts += [" ".join(reversed(items[0].split())), f"{template} {prose(14, 'new')}"]
+    texts += [prose(5000, "clean"), templated[3]]
     flagged = flag_contaminated(table(TEXTS, list(enumerate(texts))), table(ITEMS, list(enumerate(items + templated))))
     rows = flagged.sort("doc_id").collect()
     assert sum(row.item_id == row.doc_id and 0.5 <= row.similarity < 1 for row in rows[:100]) >= 90
-    assert [row[1:] for row in rows[100:]] == [(False, 0, None, 0), (False, 0, None, 0), (True, 1, 103, 1), (False, 0, None, 0)]
+    assert [row[1:] for row in rows[100:]] == [(False, 0, None, 0)] * 3 + [(True, 1, 103, 1)]
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, small_snapshot):

@@ -32,7 +32,8 @@ def entropies(text: str, counted_in: tuple[bool, bool], prior: float = 200.0) ->
         for (before, word), n in pairs(text).items():
             own = n * is_counted
             alone = (unigrams[word] - own + scale) / (counts.total() - own + scale * (len(vocabulary) + 2))
-            loss -= n * math.log((counts[before, word] - own + prior * scale * alone) / (unigrams[before] - own + prior * scale))
+            chance = (counts[before, word] - own + prior * scale * alone) / (unigrams[before] - own + prior * scale)
+            loss -= n * math.log(chance)
         losses.append(loss / pairs(text).total())
     return losses
 
@@ -40,7 +41,8 @@ def entropies(text: str, counted_in: tuple[bool, bool], prior: float = 200.0) ->
 def test_scores_equal_brute_force_whichever_pairs_are_broadcast(table):
     documents, in_target = table(TEXTS, list(CORPUS.items())), F.col("doc_id").isin(*TARGET)
     first, second = (
-        by_key(cross_entropy_difference(documents, in_target, Modelling(hot_share=share)), "doc_id") for share in (1e-6, 0.01)
+        by_key(cross_entropy_difference(documents, in_target, Modelling(hot_share=share)), "doc_id")
+        for share in (1e-6, 0.01)
     )
     assert first == second
     for doc_id, text in CORPUS.items():
@@ -53,7 +55,8 @@ def test_scores_equal_brute_force_whichever_pairs_are_broadcast(table):
 def test_fitted_models_score_texts_that_they_never_counted(table):
     models = MatchedModels.fit(table(TEXTS, list(CORPUS.items())), F.col("doc_id").isin(*TARGET))
     (row,) = models.score(table(TEXTS, [(99, "proof theorem, unheard of!")])).collect()
-    assert row.n_tokens == 7 and list(row[2:4]) == pytest.approx(entropies("proof theorem, unheard of!", (False, False)))
+    assert row.n_tokens == 7
+    assert list(row[2:4]) == pytest.approx(entropies("proof theorem, unheard of!", (False, False)))
 
 
 def test_the_query_ranks_good_documents_before_junk(spark, small_snapshot):

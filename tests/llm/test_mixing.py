@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def test_the_quantile_inverts_the_distribution_at_any_mean(table):
         masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
         return next(k for k, reached in enumerate(accumulate(masses)) if reached >= level) if mean else 0
 
-    cases = [(level, mean) for level in (1e-9, 0.3, 0.77, 1 - 1e-6) for mean in (0.0, 1e-4, 1.0, 7.5, 499.0, 501.0, 2e4)]
+    cases = list(product((1e-9, 0.3, 0.77, 1 - 1e-6), (0.0, 1e-4, 1.0, 7.5, 499.0, 501.0, 2e4)))
     found = table("level double, mean double", cases).select("*", poisson_quantile(F.col("level"), F.col("mean")))
     assert found.collect() == [(*case, quantile(*case)) for case in cases]
 
@@ -59,7 +59,8 @@ def test_the_query_keeps_the_size_of_the_corpus(spark, small_snapshot):
 def test_odd_rows_are_repeated_like_any_other(odd_documents, no_documents):
     mixed = mix_sources(odd_documents, Mixture({"web": 1, None: 1, "": 1, "books": 0}, epochs=0.1))
     rows = mixed.collect()
-    assert {row.doc_id for row in rows} == {1, 2, 4, None, 6} and {(row.rate, row.document) for row in rows} == {("mine",) * 2}
+    assert {row.doc_id for row in rows} == {1, 2, 4, None, 6}
+    assert {(row.rate, row.document) for row in rows} == {("mine",) * 2}
     assert set(Counter(row.copy_no for row in rows if row.doc_id == 1).values()) == {2}
     assert mix_sources(odd_documents, Mixture({"books": 1}, epochs=9)).select("doc_id").distinct().collect() == [(5,)]
     assert sorted(mixed.columns) == sorted(odd_documents.columns) and mix_sources(no_documents).isEmpty()

@@ -17,13 +17,16 @@ CERTAIN = ("email", "ip", "card", "phone")
 
 
 def spans_of(table, texts: list[str | None]) -> list[list]:
-    return [row.spans for row in sorted(find_personal_data(table(TEXTS, list(enumerate(texts))).repartition(2)).collect())]
+    documents = table(TEXTS, list(enumerate(texts))).repartition(2)
+    return [row.spans for row in sorted(find_personal_data(documents).collect())]
 
 
 def test_certain_spans_equal_brute_force(table):
     draw = random.Random(1)
-    pieces = ["a", "b.c", "@", "x@y.z", "_", "+", "+1 (555)", "1", "255", "256", "0.0.", ".", "-", " ", "😀", CARD, "0100"]
-    texts = ["".join(draw.choices(pieces, k=n % 25)) for n in range(1500)] + ["a@b.c_d@e.f", "999.1.1.1.1", "0000001.2.3.4"]
+    pieces = ["a", "b.c", "@", "x@y.z", "_", "+", "+1 (555)", "1", "255", "256", "0.0.", ".", "-", " ", "😀"]
+    pieces += [CARD, "0100"]
+    texts = ["".join(draw.choices(pieces, k=n % 25)) for n in range(1500)]
+    texts += ["a@b.c_d@e.f", "999.1.1.1.1", "0000001.2.3.4"]
     expected = [brute_force.certain_personal_data(text) for text in texts]
     assert [[span[:3] for span in spans if span.kind in CERTAIN] for spans in spans_of(table, texts)] == expected
     assert min(Counter(kind for spans in expected for kind, *_ in spans)[kind] for kind in CERTAIN) > 10
@@ -52,7 +55,8 @@ def test_checksums_confirm_and_context_decides(table):
 
 
 def test_long_runs_and_many_matches_are_read_to_the_end(table):
-    texts = ["7" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000, "é a@b.c " * 20_000, f"{LONG_TEXT} {CARD}"]
+    texts = ["7" * 300_000, "1 " * 200_000, "a" * 300_000 + " @", "a@b" + ".c" * 100_000]
+    texts += ["é a@b.c " * 20_000, f"{LONG_TEXT} {CARD}"]
     found = spans_of(table, texts)
     assert list(map(len, found)) == [0, 0, 0, 1, 20_000, 1]
     assert [spans[-1].end for spans in found[3:]] == [len(text.rstrip()) for text in texts[3:]]
@@ -76,7 +80,8 @@ def test_the_query_equals_brute_force_without_python_or_a_shuffle(spark, small_s
     for row in queries.read_table(spark, small_snapshot, "documents").collect():
         spans, report = brute_force.certain_personal_data(row.text), found[row.doc_id]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert report["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and report["spans"].startswith(listed)
+        assert report["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert report["spans"].startswith(listed)
         assert [report[f"n_{kind}"] for kind in CERTAIN] == [listed.count(f"{kind}:") for kind in CERTAIN]
 
 

@@ -23,7 +23,8 @@ def model(table) -> SecretModel:
 
 
 def spans_of(table, model: SecretModel, texts: list[str]) -> list[list]:
-    return [row.spans for row in sorted(find_secrets(table(TEXTS, list(enumerate(texts))).repartition(2), model).collect())]
+    documents = table(TEXTS, list(enumerate(texts))).repartition(2)
+    return [row.spans for row in sorted(find_secrets(documents, model).collect())]
 
 
 def test_evidence_is_the_log_ratio_of_the_smoothed_transition_counts(spark, table):
@@ -36,7 +37,9 @@ def test_evidence_is_the_log_ratio_of_the_smoothed_transition_counts(spark, tabl
 def test_unseen_random_strings_are_told_from_unseen_identifiers(table, model):
     draw, plain = random.Random(1), [word for word in VOCABULARY if word.isascii()]
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=20 + n % 30)) for n in range(200)]
-    names = [draw.choice(["", "_", "-"]).join(map(draw.choice([str, str.title]), draw.sample(plain, 4))) for _ in range(200)]
+    names = [
+        draw.choice(["", "_", "-"]).join(map(draw.choice([str, str.title]), draw.sample(plain, 4))) for _ in range(200)
+    ]
     found = spans_of(table, model, [f'é use("{token}");' for token in keys + names])
     assert sum([span[:3] for span in spans] == [("random", 7, 7 + len(key))] for key, spans in zip(keys, found)) >= 190
     assert sum(map(bool, found[200:])) <= 4
@@ -44,7 +47,8 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(table, model):
 
 def test_spans_in_fixed_formats_equal_brute_force(table, model):
     draw = random.Random(1)
-    pieces = ["ToKen", "api_key", "passwd", "ſecret", '"', "=", "=", ": ", " ", "AKIA", "ABCDEFGH23", "0123456789ab", "x.y", "😀"]
+    pieces = ["ToKen", "api_key", "passwd", "ſecret", '"', "=", "=", ": ", " "]
+    pieces += ["AKIA", "ABCDEFGH23", "0123456789ab", "x.y", "😀"]
     texts = ["".join(draw.choices(pieces, k=n % 30)) for n in range(1500)]
     expected = [brute_force.formatted_secrets(text) for text in texts]
     assert [[s[:3] for s in spans if s.kind in FORMATS] for spans in spans_of(table, model, texts)] == expected
