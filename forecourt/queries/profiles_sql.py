@@ -109,10 +109,11 @@ QUALIFY 1 = row_number() OVER (
 
 ADVERT_SURVIVAL = f"""
 WITH adverts AS (
-    SELECT make, max(download_date) + 7 <= (SELECT max(download_date) FROM listings) AS ended,
-           (max(download_date) - min(download_date)) // 7 + ended::INT AS followed
-    FROM {NORMALISED} WHERE make IS NOT NULL GROUP BY make, page_id
-    HAVING min(download_date) - 7 >= (SELECT min(download_date) FROM listings))
+    SELECT *, outlasted + ended::INT AS followed FROM (
+        SELECT make, (max(download_date) - min(download_date)) // 7 AS outlasted,
+               max(download_date) + 7 <= (SELECT max(download_date) FROM listings) AS ended
+        FROM {NORMALISED} WHERE make IS NOT NULL GROUP BY make, page_id
+        HAVING min(download_date) - 7 >= (SELECT min(download_date) FROM listings)))
 SELECT make, weeks, count(*) FILTER (followed >= weeks) AS n_at_risk,
        count(*) FILTER (followed = weeks AND ended) AS n_ended,
        product(1 - n_ended / n_at_risk) OVER (PARTITION BY make ORDER BY weeks) AS share_still_listed

@@ -135,7 +135,11 @@ def read_cv_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_results(test_results: DataFrame, cv_results: DataFrame, root: str) -> None:
-    """Lay out result tables as one run folder, without a model, for each run that has test results."""
+    """Lay out result tables as one run folder, without a model, for each run that has test results.
+
+    Rows whose ``folder`` is empty, a path or too long to be the name of a folder are left out.
+    """
+    test_results = test_results.where(r"octet_length(folder) < 256 AND folder NOT RLIKE '\\A[.]{0,2}\\z|[/\\x00]'")
     runs = test_results.select("folder").distinct()
     together(
         runs.sparkSession,
