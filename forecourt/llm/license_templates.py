@@ -41,6 +41,11 @@ APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you
     OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
     limitations under the License."""
 
+APACHE_GRANT = """Grant of Copyright License. Subject to the terms and conditions of this License, each Contributor
+    hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright
+    license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and
+    distribute the Work and such Derivative Works in Source or Object form."""
+
 BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the above
     copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
@@ -71,7 +76,7 @@ UNLICENSE = """This is free and unencumbered software released into the public d
 
 TEMPLATES = {
     "AGPL-3.0": _gnu("Affero General", "AGPL-3.0", "3"),
-    "Apache-2.0": [APACHE, *_notices("the Apache License, Version 2.0", "Apache-2.0")],
+    "Apache-2.0": [APACHE, APACHE_GRANT, *_notices("the Apache License, Version 2.0", "Apache-2.0")],
     "BSD-2-Clause": [f"{BSD_CONDITIONS} {BSD_DISCLAIMER}", *_notices("the BSD 2-Clause License", "BSD-2-Clause")],
     "BSD-3-Clause": [
         f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}",
