@@ -40,9 +40,10 @@ def assert_accurate_on_the_split(predictions: pd.DataFrame, split: set[tuple]) -
 
 
 def test_every_training_query_grows_its_ensemble_to_full_size_by_default():
-    queries = [query for name, query in vars(models).items() if inspect.isfunction(query) and name[0] != "_"]
-    queries = [query for query in queries if query.__module__ == models.__name__] + [streams.predict_stream]
-    for query in queries:
+    public = {query for name, query in inspect.getmembers(models, inspect.isfunction) if name[0] != "_"}
+    queries = {query for query in public if query.__module__ == models.__name__} | {streams.predict_stream}
+    # A repeat takes its size from the archived config.
+    for query in queries - {models.repeat_archived_run}:
         config = inspect.signature(query).parameters["config"].default
         assert [point.n_estimators for point in config.candidates] == [600], query
     sizes = {"boosted_trees": 600, "histogram_boosting": 100, "random_forest": 100, "unbagged_forest": 100}
