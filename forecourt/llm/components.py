@@ -1,34 +1,33 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.selection import Keep, as_lookup
+
 
-def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node, root`` for every node of the links ``a, b`` that can reach a smaller node.
+def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
+    """``node, root`` for every node of the stored links ``a, b`` that can reach a smaller node.
 
-    ``root`` is the smallest such node. ``keep`` stores a table and reads it back, which cuts the
-    lineage after each round. A step takes minima by aggregation and hands them out by a join that
-    Spark can split, so a node's neighbours never meet in one task.
+    ``root`` is the smallest such node. A step takes minima by aggregation and hands them out by a join
+    that Spark can split, so a node's neighbours never meet in one task. Storing the edges after each
+    pair of steps cuts the lineage.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    while True:
-        edges = keep(_small_star(_large_star(edges)))
-        if _are_stars(edges):
-            return edges
+    while not _are_stars(edges):
+        edges = keep(_small_star(_large_star(edges, keep), keep))
+    return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour, if that is smaller than itself."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
+    lowest = as_lookup(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")), keep)
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = as_lookup(edges.groupBy("node").agg(F.min("root").alias("lowest")), keep)
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 

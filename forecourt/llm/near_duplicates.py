@@ -15,7 +15,7 @@ Steps 1 and 3 rest on exact bounds, so a link is missed only if the sketches mis
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -27,13 +27,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.components import connected_components
-from forecourt.llm.selection import broadcast_if_small
+from forecourt.llm.selection import Keep, as_lookup, broadcast_if_small
 from forecourt.llm.setsketch import REGISTER_TYPE, SetSketch
 from forecourt.llm.words import Words, chunked, offsets_of, owners, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
-Keep = Callable[[DataFrame], DataFrame]
-
 # The most members of a bucket that one task compares with as many others.
 SLICE_SIZE = 512
 
@@ -98,8 +96,8 @@ def _near_links(documents: DataFrame, sets: DataFrame, similarity: Similarity, k
     """Links ``a, b`` that connect every two similar sets with a bucket in common."""
     entries = sets.select(F.explode("buckets").alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
-    members = keep(entries.join(buckets.where("n_members > 1").hint("merge"), "bucket"))
-    texts = documents.join(broadcast_if_small(keep(members.select("doc_id").distinct())), "doc_id", "left_semi")
+    members = keep(entries.join(as_lookup(buckets.where("n_members > 1"), keep), "bucket"))
+    texts = documents.join(as_lookup(members.select("doc_id").distinct(), keep), "doc_id", "left_semi")
     candidates = keep(_sketched(texts.distinct(), similarity, with_text=True))
 
     stars = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
@@ -107,10 +105,10 @@ def _near_links(documents: DataFrame, sets: DataFrame, similarity: Similarity, k
     links = roots.toDF("a", "b")
 
     larger = members.where("n_members > 2 AND doc_id != pivot").select("bucket", "doc_id")
-    unsettled = keep(_in_mixed_buckets(_with_component(larger, roots)).select("doc_id").distinct())
-    regrouped = _by_rare_shingles(candidates.join(broadcast_if_small(unsettled), "doc_id", "left_semi"), similarity)
-    hopeful = keep(_able_to_link(keep(_with_component(regrouped, roots)), similarity))
-    pairs = keep(_pairs_across_components(hopeful, similarity))
+    unsettled = _in_mixed_buckets(_with_component(larger, roots), keep).select("doc_id").distinct()
+    regrouped = _by_rare_shingles(candidates.join(as_lookup(unsettled, keep), "doc_id", "left_semi"), similarity, keep)
+    hopeful = _able_to_link(keep(_with_component(regrouped, roots)), similarity, keep)
+    pairs = keep(_pairs_across_components(keep(hopeful), similarity, keep))
     return links if pairs.isEmpty() else links.unionByName(_confirmed(pairs, candidates, similarity))
 
 
@@ -119,13 +117,13 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _in_mixed_buckets(members: DataFrame, *summaries: Column) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, keep: Keep, *summaries: Column) -> DataFrame:
     """The members of buckets that span several components, with aggregates of their bucket."""
     mixed = (F.min("component_id") != F.max("component_id")).alias("mixed")
-    return members.join(members.groupBy("bucket").agg(mixed, *summaries).where("mixed").hint("merge"), "bucket")
+    return members.join(as_lookup(members.groupBy("bucket").agg(mixed, *summaries).where("mixed"), keep), "bucket")
 
 
-def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _by_rare_shingles(texts: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """Prefix filtering with positions (Xiao et al., 2008): a ``bucket`` for each rare shingle of a text.
 
     ``shared`` counts the text's shingles that are no rarer. It bounds the intersection with any text
@@ -139,24 +137,24 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield holders.append_column("bucket", pa.array(shingles.view(np.int64)))
 
     shingles = texts.select("doc_id", "size", "text").mapInArrow(each_shingle, "doc_id long, size long, bucket long")
-    recurring = shingles.join(shingles.groupBy("bucket").count().where("count > 1").hint("merge"), "bucket")
+    recurring = shingles.join(as_lookup(shingles.groupBy("bucket").count().where("count > 1"), keep), "bucket")
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "bucket")
     ranked = recurring.withColumn("shared", F.row_number().over(commonest_first).cast("long")).drop("count")
     return ranked.where(similarity.reached(F.col("shared"), F.col("size") + F.col("shared")))
 
 
-def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_link(members: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The members that would reach the threshold with the best partner that their bucket could hold.
 
     That partner has all that the member can share, and as little else as any in the bucket.
     """
     shared, size = F.col("shared"), F.col("size")
-    placed = _in_mixed_buckets(members, F.min(size).alias("least"), F.min(size - shared).alias("least_other"))
+    placed = _in_mixed_buckets(members, keep, F.min(size).alias("least"), F.min(size - shared).alias("least_other"))
     best_partner = F.greatest("least", shared + F.col("least_other"))
     return placed.where(similarity.reached(shared, size + best_partner)).select(members.columns)
 
 
-def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_across_components(members: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The pairs within a bucket that lie in different components and share enough to be linked.
 
     Members of a bucket's largest component meet only the others, never one another.
@@ -167,7 +165,7 @@ def _pairs_across_components(members: DataFrame, similarity: Similarity) -> Data
         F.ceil((F.sum("count") - F.max("count")) / SLICE_SIZE).alias("slices_a"),
         F.ceil(F.sum("count") / SLICE_SIZE).alias("slices_b"),
     )
-    placed = members.join(layout.where("slices_a > 0").hint("merge"), "bucket")
+    placed = members.join(as_lookup(layout.where("slices_a > 0"), keep), "bucket")
     placed = placed.withColumn("in_largest", F.col("component_id") == F.col("largest"))
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Picking rows by a list of keys without shuffling their texts where that can be avoided."""
+"""Joining rows to stored tables of numbers, without a shuffle where possible and without a hot task."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookups import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, ENTRY_BYTES, VALUE_BYTES
 
+# Stores a table in the shared folder and reads it back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     """Hint a stored table of numbers for broadcast if it fits ``spark.forecourt.broadcastBytes``.
@@ -14,3 +19,12 @@ def broadcast_if_small(numbers: DataFrame) -> DataFrame:
     budget = int(numbers.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = numbers.count() * (ENTRY_BYTES + VALUE_BYTES * len(numbers.columns))
     return F.broadcast(numbers) if size <= budget else numbers.hint("merge")
+
+
+def as_lookup(summary: DataFrame, keep: Keep) -> DataFrame:
+    """An aggregate, ready to be joined back to the rows that it summarises.
+
+    It is stored first. Joined directly it would pin each key to one task, since Spark can't split a
+    skewed partition while an aggregate lies between the shuffle and the join.
+    """
+    return broadcast_if_small(keep(summary))
