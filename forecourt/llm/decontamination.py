@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.selection import broadcast_if_small
 from forecourt.llm.simhash import HammingIndex, fingerprints, running_votes, word_votes
-from forecourt.llm.words import Words, chunked, offsets_of, owners, ranges, shingle_hashes
+from forecourt.llm.words import Words, chunked, offsets_of, owners, prefer_small_batches, ranges, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
 # A word votes with its length up to this, so that short, common words sway a fingerprint least.
@@ -55,6 +55,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, search: OverlapSea
     good copies the first is given, with words counted from 0. ``text_hash`` tells apart rows that share
     an id or have none. Null and empty texts, on either side, overlap with nothing.
     """
+    prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with scratch_tables(documents.sparkSession) as keep:
         items = keep(_weighted(keep(_shingled(benchmark, search))))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.components import connected_components
 from forecourt.llm.selection import Keep, as_lookup, broadcast_if_small
 from forecourt.llm.setsketch import REGISTER_TYPE, SetSketch
-from forecourt.llm.words import Words, chunked, offsets_of, owners, shingle_hashes
+from forecourt.llm.words import Words, chunked, offsets_of, owners, prefer_small_batches, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
 # The most members of a bucket that one task compares with as many others.
@@ -68,6 +68,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     without an id, which has no component and is kept. Rows that share an id are one document, linked
     through any of its texts; each of them gets a row.
     """
+    prefer_small_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with scratch_tables(documents.sparkSession) as keep:
         summaries = keep(_sketched(documents, similarity).select("doc_id", "size", "digest", _buckets(similarity)))
@@ -188,7 +189,8 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
     def attach(rows: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
             renamed = candidates.select("doc_id", *columns).toDF(end, *(f"{name}_{end}" for name in columns))
-            rows = rows.join(renamed, end)
+            # The shuffle also keeps screening and verifying in separate tasks, with one Python worker each.
+            rows = rows.join(renamed.hint("merge"), end)
         return rows
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

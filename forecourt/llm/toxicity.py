@@ -18,12 +18,12 @@ from itertools import compress, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.draws import lot
 from forecourt.llm.string_kernel import Sentence, SentenceSvm, SubsequenceKernel
-from forecourt.llm.words import Words, chunked, chunks, offsets_of, owners, ranges
+from forecourt.llm.words import Words, chunked, chunks, offsets_of, owners, prefer_small_batches, ranges
 from forecourt.sources.scratch import materialized
 
 WordScores = Callable[[Sequence[str]], np.ndarray]
@@ -89,6 +89,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a text is toxic, from 0 to 1. A null or wordless text scores 0."""
+        prefer_small_batches(SparkSession.active())
         svm, calibration = self.svm, self.calibration
 
         @F.arrow_udf("double")

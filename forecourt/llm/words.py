@@ -9,9 +9,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take some twenty times the text they describe, so a task holds this much at a time.
 CHUNK_BYTES = 2 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,15 @@ class Words:
         return hash_strings(self.vocabulary)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a chunk at a time, unless the session sets its own batch size.
+
+    A batch is buffered several times outside the heap, which at Spark's default is hundreds of megabytes a task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(CHUNK_BYTES))
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that start within the same ``CHUNK_BYTES``; one empty run if there are none."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
@@ -63,7 +74,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches with a ``text`` column into ``chunks``."""
-    return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+    yield from (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+    # The worker outlives the task, and would otherwise keep this memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
