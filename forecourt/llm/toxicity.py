@@ -98,7 +98,7 @@ class ToxicityModel:
             for texts in batches:
                 readings = (_Reading.of(texts[rows], word_scores, svm.bias) for rows in chunks(texts))
                 chances = [_logistic(one.evidence() @ calibration) * (one.words.counts > 0) for one in readings]
-                yield pa.array(np.concatenate(chances))
+                yield pa.array(np.concatenate(chances).round(12))
 
         # Spark would repeat a deterministic function in every filter that it pushes down.
         return toxicity.asNondeterministic()(text.cast("string"))
@@ -172,9 +172,13 @@ class _Reading:
         stops = np.union1d(offsets_of(is_word)[:-1][~is_word], words.offsets)
         pieces = -(-np.diff(stops) // SENTENCE_WORDS)
         starts = np.repeat(stops[:-1], pieces) + SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
-        scores = word_scores(words.vocabulary.to_numpy(zero_copy_only=False))
-        margins = np.add.reduceat(scores[words.ids], starts) + bias
-        return cls(words, np.append(starts, len(words.ids)), np.searchsorted(starts, words.offsets), margins)
+        bounds = np.append(starts, len(words.ids))
+        scores = word_scores(words.vocabulary.to_numpy(zero_copy_only=False))[words.ids]
+        # A word counts once in a sentence, or a harmless one could add up to an insult by repetition.
+        uses = owners(np.diff(bounds)) * len(words.vocabulary) + words.ids
+        for lag in range(1, SENTENCE_WORDS):
+            scores[lag:][uses[lag:] == uses[:-lag]] = 0
+        return cls(words, bounds, np.searchsorted(starts, words.offsets), np.add.reduceat(scores, starts) + bias)
 
     def evidence(self) -> np.ndarray:
         """For each text the inputs of the calibration. The density tells a stray word in a long text from abuse."""
@@ -187,7 +191,8 @@ class _Reading:
         return np.column_stack([highest, np.sqrt(density), np.ones(n_texts)])
 
     def sentence(self, number: int) -> list[str]:
-        return self.words.vocabulary.take(self.words.ids[self.bounds[number] : self.bounds[number + 1]]).to_pylist()
+        ids = self.words.ids[self.bounds[number] : self.bounds[number + 1]]
+        return list(dict.fromkeys(self.words.vocabulary.take(ids).to_pylist()))
 
 
 def _remembering(word_scores: WordScores) -> WordScores:
