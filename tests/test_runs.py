@@ -150,6 +150,17 @@ def test_the_highest_numbered_coefficient_is_the_intercept(table):
     assert found.collect() == [("A_B_1", "1", "AB", "A", "009", [-0.25, None], 9.5)]
 
 
+def test_fill_values_are_bound_by_name_and_coefficients_are_left_out(table):
+    filled = "model,mileage,age,make,tax\n009,1000.5,3,A,\n,2000,4,A,190\n,3000,5,,200\n"
+    files = [("A_B_1", "fillValues.csv", filled), ("A_B_2", "fillValues.csv", "regessorFeature0,make,model\n1,A,a\n")]
+    found = run_files.fill_value_records(table(RUN_FILES, files))
+    assert found.select("folder", "make", "model", "age", "mileage", "tax", "engine").collect() == [
+        ("A_B_1", "A", "009", 3, 1000.5, None, None),
+        ("A_B_1", "A", None, 4, 2000, 190, None),
+        ("A_B_1", None, None, 5, 3000, 200, None),
+    ]
+
+
 def test_runs_are_selected_by_any_mix_of_conditions(table):
     folders = ["L_G_202209100000", "R_G_202209110000", "L_G_202209110000", "L_F_202209120000", "scratch"]
     rows = [(folder, alpha, 1, None, None, 1.0, 2.0) for folder in folders for alpha in (1.0, 2.0)]
