@@ -120,7 +120,8 @@ class SentenceSvm:
             sums = np.array([rows[own].sum(axis=0) for own in np.split(ids, offsets[1:-1])])
             return np.column_stack([sums @ whitening, np.ones(len(sentences))])
 
-        features = np.concatenate([embed(block) for block in batched([*marked, *others], SENTENCES_AT_ONCE)])
+        embedded = (row for block in batched([*marked, *others], SENTENCES_AT_ONCE) for row in embed(block))
+        features = np.fromiter(embedded, (float, whitening.shape[1] + 1), len(marked) + len(others))
         *weights, bias = _maximise_margin(features, np.repeat([1.0, -1.0], [len(marked), len(others)]), cost)
         return cls(kernel, landmarks, (whitening @ weights).tolist(), float(bias))
 
@@ -154,8 +155,9 @@ def _maximise_margin(features: np.ndarray, signs: np.ndarray, cost: float) -> np
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_NEWTON_STEPS):
         inside = signs * (features @ weights) < 1
-        rows = features[inside]
-        step = np.linalg.solve(rows.T @ rows + np.eye(len(weights)) / (2 * cost), signs[inside] @ rows) - weights
+        blocks = (features[list(numbers)] for numbers in batched(np.flatnonzero(inside), SENTENCES_AT_ONCE))
+        curvature = sum((rows.T @ rows for rows in blocks), np.eye(len(weights)) / (2 * cost))
+        step = np.linalg.solve(curvature, (signs * inside) @ features) - weights
         while objective(weights + step) > objective(weights):
             step /= 2
         weights += step
