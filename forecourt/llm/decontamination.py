@@ -1,8 +1,9 @@
 """Benchmark decontamination: find the passages that repeat a benchmark item, word for word or nearly.
 
 Windows about as long as the items slide over each text. Those whose SimHash lies within a radius of an
-item's are candidates, and the weighted similarity of their shingles decides. Case and punctuation play
-no part. The items travel to the texts in blocks of bounded size, so no text is shuffled.
+item's are candidates, and the weighted similarity of their shingles decides. One shorter window finds
+excerpts in the same way. Case and punctuation play no part. The items travel to the texts in blocks of
+bounded size, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ class OverlapSearch:
     A window is a candidate within ``radius`` of 64 bits. It is a copy if the weighted Jaccard similarity
     of the item's runs of ``shingle_words`` words with those of as many words of the text reaches
     ``similarity``. A shingle weighs less the more items have it, so a shared template proves little.
+    An excerpt counts too: ``excerpt_words`` words of the item in a row, whose shingles weigh
+    ``similarity`` on average, where one that no other item has weighs 1. None looks for whole items only.
     Items under ``min_words`` words can't be told from chance and are left out. Each ``block_words``
     words of the benchmark cost one pass over the documents; the result doesn't depend on the blocks.
     """
@@ -46,6 +50,12 @@ class OverlapSearch:
     similarity: float = 0.5
     min_words: int = 5
     block_words: int = 40_000
+    excerpt_words: int | None = 13
+
+    def __post_init__(self) -> None:
+        too_short = self.excerpt_words is not None and self.excerpt_words < self.shingle_words
+        if too_short or self.radius < 0 or min(self.shingle_words, self.block_words) < 1 or self.similarity <= 0:
+            raise ValueError(f"Unusable settings: {self}")
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, search: OverlapSearch = OverlapSearch()) -> DataFrame:
@@ -53,7 +63,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, search: OverlapSea
 
     ``benchmark`` has a whole-number ``item_id`` and a ``text``; repeated items count once. Of equally
     good copies the first is given, with words counted from 0. ``text_hash`` tells apart rows that share
-    an id or have none. Null and empty texts, on either side, overlap with nothing.
+    an id or have none. Null and empty texts, on either side, overlap with nothing. For an excerpt, the
+    last two columns describe the stretch of the text that the whole item would cover.
     """
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -114,59 +125,85 @@ class _Texts:
     def running(self, start: int, end: int) -> np.ndarray:
         return running_votes(self.votes.take(self.words.ids[start:end], axis=0))
 
-    def shingles(self, starts: np.ndarray, ends: np.ndarray, width: int) -> Iterator[set[int]]:
-        """The shingles of each stretch of words."""
+    def shingles(self, starts: np.ndarray, ends: np.ndarray, width: int) -> Iterator[list[int]]:
+        """The shingles of each stretch of words, in order."""
         for start, end in zip(starts, ends):
             hashes, _ = shingle_hashes(self.hashes[self.words.ids[start:end]], np.array([0, end - start]), width)
-            yield set(hashes.view(np.int64).tolist())
+            yield hashes.view(np.int64).tolist()
+
+
+class _Windows:
+    """Every window of some items, each item with its own size and stride, indexed by fingerprint."""
+
+    def __init__(self, items: _Texts, sizes: np.ndarray, strides: np.ndarray, radius: int) -> None:
+        self.shapes, shape = np.unique(np.column_stack([sizes, strides]), axis=0, return_inverse=True)
+        counts = np.maximum(items.words.counts - sizes + 1, 0)
+        self.item, self.offset = owners(counts), ranges(np.zeros_like(counts), counts)
+        starts = items.words.offsets[self.item] + self.offset
+        prints = fingerprints(items.running(0, len(items.words.ids)), starts, sizes[self.item])
+        self.index = HammingIndex.of(prints, shape[self.item], radius)
+
+    def near(self, running: np.ndarray, place: np.ndarray, room: np.ndarray) -> Iterator[np.ndarray]:
+        """Three rows: where windows within the radius start, their item, and where in it they start.
+
+        ``place`` and ``room`` count the words of its text before each word, and from it on.
+        """
+        aligned = {stride: np.flatnonzero(place & stride - 1 == 0) for stride in set(self.shapes[:, 1])}
+        for shape, (size, stride) in enumerate(self.shapes):
+            starts = aligned[stride][room[aligned[stride]] >= size]
+            window, entry = self.index.search(fingerprints(running, starts, size), shape)
+            if len(entry):
+                yield np.stack([starts[window], self.item[entry], self.offset[entry]])
 
 
 class _Block:
-    """Some items, with every window of their shape indexed by its fingerprint."""
+    """Some items, with the windows that find their copies and those that find their excerpts."""
 
     def __init__(self, items: pa.Table, search: OverlapSearch) -> None:
         texts = _Texts.of(items["text"].combine_chunks())
         self.search, self.item_ids, self.lengths = search, items["item_id"].combine_chunks(), texts.words.counts
         self.weights = [dict(entries) for entries in items["weights"].to_pylist()]
-        sizes, strides = window_shapes(self.lengths)
-        self.shapes, shape = np.unique(np.column_stack([sizes, strides]), axis=0, return_inverse=True)
-        counts = self.lengths - sizes + 1
-        self.item, self.offset = owners(counts), ranges(np.zeros_like(counts), counts)
-        starts = texts.words.offsets[self.item] + self.offset
-        prints = fingerprints(texts.running(0, len(texts.words.ids)), starts, sizes[self.item])
-        self.index = HammingIndex.of(prints, shape[self.item], search.radius)
+        self.windows = [_Windows(texts, *window_shapes(self.lengths), search.radius)]
+        if search.excerpt_words:
+            self.windows.append(_Windows(texts, *window_shapes(np.full_like(self.lengths, search.excerpt_words)), 0))
 
     def overlaps(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts.of(chunk["text"])
         offsets, best = texts.words.offsets, {}
-        for position, entry in self._candidates(texts):
-            rows, items = np.searchsorted(offsets, position, "right") - 1, self.item[entry]
-            aligned = position - self.offset[entry]
+        for rows, items, aligned in self._candidates(texts):
             starts, ends = np.clip([aligned, aligned + self.lengths[items]], offsets[rows], offsets[rows + 1])
             passages = texts.shingles(starts, ends, self.search.shingle_words)
             for row, item, start, passage in zip(rows, items, starts, passages):
-                similarity = _weighted_jaccard(self.weights[item], passage)
-                if similarity >= self.search.similarity:
+                similarity = _weighted_jaccard(self.weights[item], set(passage))
+                if similarity >= self.search.similarity or _quotes(self.weights[item], passage, self.search):
                     best[row, item] = max(best.get((row, item), (0.0, 0)), (similarity, offsets[row] - start))
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
         found = chunk.select(["doc_id", "text_hash"]).take(rows).append_column("item_id", self.item_ids.take(items))
         found = found.append_column("first_word", pa.array([-lead for _, lead in best.values()], pa.int64()))
         return found.append_column("similarity", pa.array([value for value, _ in best.values()], pa.float64()))
 
-    def _candidates(self, texts: _Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Where windows within the radius start, and the entries of the index that they are near to."""
+    def _candidates(self, texts: _Texts) -> Iterator[np.ndarray]:
+        """Three rows: texts, the items that a window of theirs is near to, and where those would start."""
         counts = texts.words.counts
         place = ranges(np.zeros_like(counts), counts)
         room = np.repeat(counts, counts) - place
+        longest = max(self.lengths.max(initial=0), self.search.excerpt_words or 0)
         for first in range(0, len(place), WORDS_AT_ONCE):
             stretch = slice(first, first + WORDS_AT_ONCE)
-            running = texts.running(first, stretch.stop + self.lengths.max(initial=0))
-            aligned = {stride: np.flatnonzero(place[stretch] & stride - 1 == 0) for stride in set(self.shapes[:, 1])}
-            for shape, (size, stride) in enumerate(self.shapes):
-                starts = aligned[stride][room[stretch][aligned[stride]] >= size]
-                window, entry = self.index.search(fingerprints(running, starts, size), shape)
-                if len(entry):
-                    yield np.unique([first + starts[window], entry], axis=1)
+            running = texts.running(first, stretch.stop + longest)
+            if hits := [hit for kind in self.windows for hit in kind.near(running, place[stretch], room[stretch])]:
+                start, item, offset = np.hstack(hits)
+                row = np.searchsorted(texts.words.offsets, first + start, "right") - 1
+                yield np.unique([row, item, first + start - offset], axis=1)
+
+
+def _quotes(item: dict[int, float], passage: list[int], search: OverlapSearch) -> bool:
+    """Whether the passage has an excerpt's length of the item's shingles in a row, and they weigh enough."""
+    if not search.excerpt_words:
+        return False
+    length = search.excerpt_words - search.shingle_words + 1
+    runs = sliding_window_view([item.get(shingle, 0.0) for shingle in passage] + [0.0] * length, length)
+    return bool((runs.all(axis=1) & (runs.mean(axis=1) >= search.similarity)).any())
 
 
 def _weighted_jaccard(item: dict[int, float], passage: set[int]) -> float:

@@ -1,11 +1,13 @@
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from forecourt.llm import queries
 from forecourt.llm.decontamination import (
+    WORDS_AT_ONCE,
     OverlapSearch,
     drop_contaminated,
     find_overlaps,
@@ -66,6 +68,40 @@ def test_edited_copies_are_found_but_not_shuffled_words_or_a_shared_template(tab
     assert [row[1:] for row in rows[100:]] == [(False, 0, None, 0)] * 3 + [(True, 1, 103, 1)]
 
 
+def test_excerpts_are_found_exactly_where_a_plain_search_finds_them(table):
+    def runs(text: str) -> set[tuple[str, ...]]:
+        words = text.replace(".", "").split()
+        return set(zip(*(words[shift:] for shift in range(13))))
+
+    items = {length: prose(length, f"item {length}") for length in (40, 61, 300)}
+    cuts = product(items.values(), (0, 1, 2, 3, 14, 27), (9, 12, 13, 17), range(5))
+    texts = [
+        " ".join([prose(lead, n), *item.split()[start : start + size], prose(n % 3 * 20, -n)])
+        for n, (item, start, size, lead) in enumerate(cuts)
+    ]
+    expected = [(n, key) for n, text in enumerate(texts) for key, item in items.items() if runs(text) & runs(item)]
+    documents, benchmark = table(TEXTS, list(enumerate(texts))), table(ITEMS, list(items.items()))
+    assert sorted(find_overlaps(documents, benchmark).select("doc_id", "item_id").collect()) == expected
+    assert len(texts) / 2 <= len(expected) < len(texts)
+    assert find_overlaps(documents, benchmark, OverlapSearch(excerpt_words=None)).isEmpty()
+
+
+def test_an_excerpt_is_found_across_the_stretches_of_a_long_text(table):
+    item = prose(50, "item")
+    excerpt, leads = " ".join(item.split()[20:33]), range(WORDS_AT_ONCE - 14, WORDS_AT_ONCE + 2)
+    benchmark = table(ITEMS, [(1, item), (2, prose(6, "short item"))])
+    documents = table(TEXTS, [(lead, f"{prose(lead, 1)} {excerpt}") for lead in leads]).repartition(8, "doc_id")
+    found = find_overlaps(documents, benchmark).select("doc_id", "item_id", "first_word")
+    assert sorted(found.collect()) == [(lead, 1, lead - 20) for lead in leads]
+    assert find_overlaps(documents, benchmark.where("item_id = 2")).isEmpty()
+
+
+@pytest.mark.parametrize("settings", [{"excerpt_words": 2}, {"radius": -1}, {"block_words": 0}, {"similarity": 0}])
+def test_unusable_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="Unusable"):
+        OverlapSearch(**settings)
+
+
 def test_the_query_flags_the_documents_that_hold_an_item(spark, small_snapshot):
     def normalised(name: str) -> dict[int, str]:
         rows = queries.read_table(spark, small_snapshot, name).collect()
