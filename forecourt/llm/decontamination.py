@@ -12,11 +12,11 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,6 +163,7 @@ class _Block:
         texts = _Texts.of(items["text"].combine_chunks())
         self.search, self.item_ids, self.lengths = search, items["item_id"].combine_chunks(), texts.words.counts
         self.weights = [dict(entries) for entries in items["weights"].to_pylist()]
+        self.sequences = list(texts.shingles(texts.words.offsets[:-1], texts.words.offsets[1:], search.shingle_words))
         self.windows = [_Windows(texts, *window_shapes(self.lengths), search.radius)]
         if search.excerpt_words:
             self.windows.append(_Windows(texts, *window_shapes(np.full_like(self.lengths, search.excerpt_words)), 0))
@@ -173,9 +174,9 @@ class _Block:
         for rows, items, aligned in self._candidates(texts):
             starts, ends = np.clip([aligned, aligned + self.lengths[items]], offsets[rows], offsets[rows + 1])
             passages = texts.shingles(starts, ends, self.search.shingle_words)
-            for row, item, start, passage in zip(rows, items, starts, passages):
+            for row, item, start, skipped, passage in zip(rows, items, starts, starts - aligned, passages):
                 similarity = _weighted_jaccard(self.weights[item], set(passage))
-                if similarity >= self.search.similarity or _quotes(self.weights[item], passage, self.search):
+                if similarity >= self.search.similarity or self._quotes(item, skipped, passage):
                     best[row, item] = max(best.get((row, item), (0.0, 0)), (similarity, offsets[row] - start))
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
         found = chunk.select(["doc_id", "text_hash"]).take(rows).append_column("item_id", self.item_ids.take(items))
@@ -196,14 +197,15 @@ class _Block:
                 row = np.searchsorted(texts.words.offsets, first + start, "right") - 1
                 yield np.unique([row, item, first + start - offset], axis=1)
 
-
-def _quotes(item: dict[int, float], passage: list[int], search: OverlapSearch) -> bool:
-    """Whether the passage has an excerpt's length of the item's shingles in a row, and they weigh enough."""
-    if not search.excerpt_words:
-        return False
-    length = search.excerpt_words - search.shingle_words + 1
-    runs = sliding_window_view([item.get(shingle, 0.0) for shingle in passage] + [0.0] * length, length)
-    return bool((runs.all(axis=1) & (runs.mean(axis=1) >= search.similarity)).any())
+    def _quotes(self, item: int, skipped: int, passage: list[int]) -> bool:
+        """Whether a passage, laid against the item from word ``skipped`` on, agrees with it for a weighty excerpt."""
+        if not self.search.excerpt_words:
+            return False
+        length, weights = self.search.excerpt_words - self.search.shingle_words + 1, self.weights[item]
+        agreeing = (weights[own] * (own == other) for own, other in zip(self.sequences[item][skipped:], passage))
+        runs = (list(run) for agrees, run in groupby(agreeing, bool) if agrees)
+        excerpts = (run[start : start + length] for run in runs for start in range(len(run) - length + 1))
+        return any(math.fsum(excerpt) >= self.search.similarity * length for excerpt in excerpts)
 
 
 def _weighted_jaccard(item: dict[int, float], passage: set[int]) -> float:

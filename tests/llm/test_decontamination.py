@@ -65,6 +65,7 @@ def test_edited_copies_are_found_but_not_shuffled_words_or_a_shared_template(tab
     flagged = flag_contaminated(table(TEXTS, list(enumerate(texts))), table(ITEMS, list(enumerate(items + templated))))
     rows = flagged.sort("doc_id").collect()
     assert sum(row.item_id == row.doc_id and 0.5 <= row.similarity < 1 for row in rows[:100]) >= 90
+    assert all(row.item_id == row.doc_id for row in rows[:100])
     assert [row[1:] for row in rows[100:]] == [(False, 0, None, 0)] * 3 + [(True, 1, 103, 1)]
 
 
@@ -86,6 +87,11 @@ def test_excerpts_are_found_exactly_where_a_plain_search_finds_them(table):
     assert find_overlaps(documents, benchmark, OverlapSearch(excerpt_words=None)).isEmpty()
 
 
+def test_repeating_a_few_words_of_an_item_makes_no_excerpt(table):
+    benchmark = table(ITEMS, [(1, f"{prose(20, 1)} {'kekeke ' * 8}{prose(20, 2)}")])
+    assert find_overlaps(table(TEXTS, [(1, "kekeke " * 100)]), benchmark).isEmpty()
+
+
 def test_an_excerpt_is_found_across_the_stretches_of_a_long_text(table):
     item = prose(50, "item")
     excerpt, leads = " ".join(item.split()[20:33]), range(WORDS_AT_ONCE - 14, WORDS_AT_ONCE + 2)
