@@ -74,6 +74,8 @@ UNLICENSE = """This is free and unencumbered software released into the public d
     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
     binary, for any purpose, commercial or non-commercial, and by any means."""
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 TEMPLATES = {
     "AGPL-3.0": _gnu("Affero General", "AGPL-3.0", "3"),
     "Apache-2.0": [APACHE, APACHE_GRANT, *_notices("the Apache License, Version 2.0", "Apache-2.0")],
@@ -93,7 +95,7 @@ TEMPLATES = {
     "ISC": [ISC, *_notices("the ISC License", "ISC")],
     "LGPL-2.1": _gnu("Lesser General", "LGPL-2.1", "2.1"),
     "LGPL-3.0": _gnu("Lesser General", "LGPL-3.0", "3"),
-    "LicenseRef-Proprietary": ["All rights reserved."],
+    RIGHTS_RESERVED: ["All rights reserved."],
     "MIT": [MIT, *_notices("the MIT License", "MIT")],
     "MPL-2.0": [MOZILLA, *_notices("the Mozilla Public License, Version 2.0", "MPL-2.0")],
     "Unlicense": [UNLICENSE, *_notices("the Unlicense")],

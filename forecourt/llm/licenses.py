@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import let
-from forecourt.llm.license_templates import TEMPLATES
+from forecourt.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from forecourt.operators.lookups import Lookup
 from forecourt.session import small_table
 from forecourt.sources.scratch import materialize
@@ -29,6 +29,10 @@ TOKEN = r"[a-z]+|[0-9]+(?:\.[0-9]+)*+"
 # A passage is compared with the templates if it has one of these parts of words.
 LEGAL_WORDING = ("licen", "copyright", "rights", "permi", "distribut", "warrant", "liab", "public domain", "cc0")
 
+# Licence texts mention one another, so a file's second licence needs a closer match than its first.
+FURTHER_THRESHOLD = 0.95
+AND = " AND "
+
 
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.7
@@ -36,9 +40,9 @@ def scan_licenses(
     """The licence of every row of ``doc_id, repository, path, text``, repeated rows included.
 
     Returns the first three with ``license``, ``origin`` (``own``, ``inherited`` or ``none``), the cosine
-    ``similarity`` of the match, and the ``license_path`` of the file that it was found in. Several
-    licence files in a folder are joined by ``AND``. A null or empty text has no notice. A file without
-    a repository or path neither inherits nor passes anything on.
+    ``similarity`` of the weakest match, and the ``license_path`` of the file that it was found in. Several
+    licences in a file, or among a folder's licence files, are joined by ``AND``. A null or empty text has no
+    notice. A file without a repository or path neither inherits nor passes anything on.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
@@ -92,8 +96,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     """``wording, license, similarity`` where a passage's cosine to a template reaches the threshold.
 
-    A passage stands for its closest template. Among passages the one that matches the most of a template
-    wins, so a full licence outranks the ``All rights reserved`` above it. Ties go to the first name.
+    A passage stands for its closest template, the first by name in a tie. A licence is represented by the
+    passage that matches the most of one of its templates.
     """
     postings, unseen_idf = _template_index(templates)
     entry = "struct<license: string, number: int, norm: double, weight: double>"
@@ -113,12 +117,31 @@ def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], t
     cosines = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, passage)
     cosines = cosines.withColumn("similarity", F.round(F.col("product") / F.col("length") / F.col("norm"), 9))
 
-    def best(rows: DataFrame, keys: list[str], merit: Column) -> DataFrame:
-        winner = F.min(F.struct(-merit, "license", "similarity", "norm")).alias("best")
-        return rows.groupBy(keys).agg(winner).select("wording", "best.license", "best.similarity", "best.norm")
+    closest = F.min(F.struct(-F.col("similarity"), "license", "similarity", "norm")).alias("closest")
+    matches = cosines.where(F.col("similarity") >= threshold).groupBy(passage).agg(closest).join(texts, passage)
+    weakness = -F.col("closest.similarity") * F.col("closest.norm")
+    says_least = F.col("closest.license") == RIGHTS_RESERVED
+    match = F.min(F.struct(says_least, weakness, "closest.license", "closest.similarity", "text")).alias("match")
+    per_license = matches.groupBy("wording", "closest.license").agg(match)
+    found = per_license.groupBy("wording").agg(let(F.sort_array(F.collect_list("match")), _separate).alias("found"))
+    names = F.array_join(F.sort_array("found.license"), AND)
+    return found.select("wording", names.alias("license"), F.array_min("found.similarity").alias("similarity"))
+
+
+def _separate(matches: Column) -> Column:
+    """Of matches in falling strength, the first and each further one that is a notice of its own.
+
+    That rules out a part of a stronger match, and the ``All rights reserved`` that heads many licences.
+    """
+
+    def stands_alone(match: Column, rank: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            return other["text"].contains(match["text"]) | match["text"].contains(other["text"])
+
+        is_clear = (match["similarity"] >= FURTHER_THRESHOLD) & (match["license"] != RIGHTS_RESERVED)
+        return (rank == 0) | (is_clear & ~F.exists(F.slice(matches, 1, rank), overlaps))
 
-    closest = best(cosines.where(F.col("similarity") >= threshold), passage, F.col("similarity"))
-    return best(closest, ["wording"], F.col("similarity") * F.col("norm")).drop("norm")
+    return F.filter(matches, stands_alone)
 
 
 def _template_index(templates: Mapping[str, Sequence[str]]) -> tuple[list[dict], float]:
@@ -150,9 +173,10 @@ def _inherited(files: DataFrame) -> DataFrame:
     """For each folder, the licence of the nearest folder at or above it that has licence files."""
     licensed = (
         files.where("is_license_file AND folder IS NOT NULL")
+        .withColumn("license", F.explode(F.split("license", AND)))
         .groupBy(F.col("folder").alias("ancestor"))
         .agg(
-            F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("folder_license"),
+            F.array_join(F.sort_array(F.collect_set("license")), AND).alias("folder_license"),
             F.min("similarity").alias("folder_similarity"),
             F.min("path").alias("license_path"),
         )

@@ -41,6 +41,19 @@ def test_notices_are_told_apart_wherever_they_stand(table):
     assert [row.license for row in scan(table, [("r", "a.py", text) for text in cases])] == list(cases.values())
 
 
+def test_every_licence_that_a_file_bundles_is_named_and_passed_on_once(table):
+    reserved, bsd = "All rights reserved.", (wordings.BSD_CONDITIONS, wordings.BSD_ENDORSEMENT, wordings.BSD_DISCLAIMER)
+    files = {
+        ("r", "a.py", f"{header(wordings.MIT)}{prose(50, 1)}\nLicensed under CC BY-NC 4.0."): "CC-BY-NC-4.0 AND MIT",
+        ("r", "b.py", f"{reserved}\nLicensed under MIT."): "MIT",
+        ("r", "c.py", header(reserved, *bsd)): "BSD-3-Clause",
+        ("r", "LICENSE", header(reserved, wordings.MIT, "For the parser:", wordings.APACHE)): "Apache-2.0 AND MIT",
+        ("r", "COPYING", header(wordings.ISC, wordings.MIT)): "ISC AND MIT",
+        ("r", "src/d.py", "pass"): "Apache-2.0 AND ISC AND MIT",
+    }
+    assert [row.license for row in scan(table, list(files))] == list(files.values())
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(table):
     (row,) = scan(table, [("r", "a", "license alpha extra")], templates={"A": ["license alpha"], "B": ["license beta"]})
     shared, rare = math.log(2) ** 2, math.log(3) ** 2
