@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over folders whose names start with an underscore.
+STAGING, SUPERSEDED = "_staging", "_superseded"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -62,6 +65,21 @@ class Location:
         finally:
             stream.close()
 
+    def replace_with(self, write: Callable[[str], None]) -> None:
+        """Make this folder hold what ``write`` puts into the absent or empty folder that it is given.
+
+        Earlier content stays in place until the write has succeeded, so the write may read it. It is
+        then kept under ``_superseded`` next to this folder, from where a mistaken path can be restored.
+        """
+        if not self.names():
+            write(self.path)
+            return
+        above, _, name = self.qualified().rpartition("/")
+        with Location(self.spark, f"{above}/").work_folder(STAGING) as stage:
+            write((stage / name).path)
+            self.move_to(Location(self.spark, above) / SUPERSEDED / uuid.uuid4().hex / name)
+            (stage / name).move_to(self)
+
     def session_folder(self, purpose: str) -> Location:
         """A new, uniquely named subfolder that is removed when the application ends."""
         folder = self._new_folder(purpose)

@@ -19,6 +19,7 @@ from forecourt.operators.lookups import FallbackLookup
 from forecourt.session import together
 from forecourt.sources.files import Location
 from forecourt.sources.run_archive import read_run_files, read_run_tables, unpack_run_files, write_run_tables
+from forecourt.sources.scratch import store
 
 STATUS, WRITING, COMPLETE = "status.txt", "writing", "complete"
 CONFIG, VOCABULARY, PIPELINE = "config.json", "vocabulary.json", "model"
@@ -78,8 +79,8 @@ class RunFolder:
         (self.location / VOCABULARY).write_text(json.dumps(model.vocabulary.levels, indent=2))
         together(
             self.location.spark,
-            lambda: model.pipeline.write().overwrite().save(f"{self.path}/{PIPELINE}"),
-            *(partial(rows.write.mode("overwrite").parquet, f"{self.path}/{part}") for part, rows in tables.items()),
+            lambda: (self.location / PIPELINE).replace_with(model.pipeline.save),
+            *(partial(store, rows, f"{self.path}/{part}") for part, rows in tables.items()),
         )
         (self.location / STATUS).write_text(COMPLETE)
 

@@ -67,6 +67,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write a Parquet table in place of an earlier one, which is set aside, and read it back."""
+    Location(rows.sparkSession, path).replace_with(rows.write.mode("append").parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
