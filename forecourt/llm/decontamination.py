@@ -9,10 +9,11 @@ bounded size, so no text is shuffled.
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,11 @@ class _Texts:
     @classmethod
     def of(cls, texts: pa.Array) -> _Texts:
         words = Words.split(texts)
-        words = words.respell(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", " "))
+        # Trimming leaves most words plain, and those are spared the much slower regular expression.
+        trimmed = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
+        mixed = pc.invert(pc.utf8_is_alpha(trimmed))
+        parts = pc.replace_substring_regex(trimmed.filter(mixed), r"[^\pL\pM\pN]+", " ")
+        words = words.respell(pc.replace_with_mask(trimmed, mixed, parts))
         hashes = words.vocabulary_hashes()
         return cls(words, hashes, word_votes(hashes, np.minimum(pc.utf8_length(words.vocabulary), HEAVIEST_WORD)))
 
@@ -127,9 +132,9 @@ class _Texts:
 
     def shingles(self, starts: np.ndarray, ends: np.ndarray, width: int) -> Iterator[list[int]]:
         """The shingles of each stretch of words, in order."""
-        for start, end in zip(starts, ends):
-            hashes, _ = shingle_hashes(self.hashes[self.words.ids[start:end]], np.array([0, end - start]), width)
-            yield hashes.view(np.int64).tolist()
+        words = self.hashes[self.words.ids[ranges(starts, ends - starts)]]
+        hashes, counts = shingle_hashes(words, offsets_of(ends - starts), width)
+        return (hashes[start:end].view(np.int64).tolist() for start, end in pairwise(offsets_of(counts)))
 
 
 class _Windows:
@@ -195,7 +200,10 @@ class _Block:
             if hits := [hit for kind in self.windows for hit in kind.near(running, place[stretch], room[stretch])]:
                 start, item, offset = np.hstack(hits)
                 row = np.searchsorted(texts.words.offsets, first + start, "right") - 1
-                yield np.unique([row, item, first + start - offset], axis=1)
+                found = np.unique([row, item, first + start - offset], axis=1)
+                # A template makes every item that shares it a candidate, so these are verified in portions.
+                portion = np.cumsum(self.lengths[found[1]]) // WORDS_AT_ONCE
+                yield from np.split(found, np.flatnonzero(np.diff(portion)) + 1, axis=1)
 
     def _quotes(self, item: int, skipped: int, passage: list[int]) -> bool:
         """Whether a passage, laid against the item from word ``skipped`` on, agrees with it for a weighty excerpt."""

@@ -57,9 +57,9 @@ class HammingIndex:
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS).astype(np.int32)
         slots = (_slots(entries, groups).astype(np.int32)[:, None] ^ flips).ravel()
         counts = np.bincount(slots, minlength=(groups.max(initial=0) + 1) * BLOCKS * BLOCK_VALUES)
-        filed = np.argsort(slots) // (BLOCKS * len(flips))
+        filed = np.tile(np.arange(len(entries), dtype=np.int32), BLOCKS)[np.argsort(slots) // len(flips)]
         narrow = counts.astype(np.min_scalar_type(counts.max()))
-        return cls(entries, radius, narrow, offsets_of(counts).astype(np.int32), filed.astype(np.int32))
+        return cls(entries, radius, narrow, offsets_of(counts).astype(np.int32), filed)
 
     def search(self, queries: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the queries and of the group's entries within the radius; a pair may recur."""
@@ -67,11 +67,12 @@ class HammingIndex:
         counts = self.counts.take(slots)
         used = np.flatnonzero(counts > 0)
         entry = self.filed.take(ranges(self.starts.take(slots[used]), counts[used]))
-        query = np.repeat(used // BLOCKS, counts[used])
-        near = np.bitwise_count(queries.take(query) ^ self.entries.take(entry)) <= self.radius
+        query = np.repeat(np.tile(np.arange(len(queries)), BLOCKS)[used], counts[used])
+        near = np.flatnonzero(np.bitwise_count(queries.take(query) ^ self.entries.take(entry)) <= self.radius)
         return query[near], entry[near]
 
 
 def _slots(prints: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    tables = groups[:, None] * BLOCKS + np.arange(BLOCKS)
-    return (tables * BLOCK_VALUES + prints.view(np.uint16).reshape(-1, BLOCKS)).ravel()
+    """The slots of all first blocks, then those of all second blocks, and so on."""
+    values = prints.view(np.uint16)
+    return np.concatenate([(groups * BLOCKS + block) * BLOCK_VALUES + values[block::BLOCKS] for block in range(BLOCKS)])
