@@ -3,14 +3,14 @@
 A target and a background bigram model are counted over the same vocabulary and smoothed alike, so the
 difference of their losses says how target-like a text is, and not merely how easy.
 
-The table of word pairs grows with the corpus and stays distributed. Only pairs frequent enough to be
-hot keys are broadcast, and their share of all tokens bounds their number. The others are joined.
+The vocabulary and the table of word pairs grow with the corpus and stay distributed. Only a bounded number
+of the most frequent words and pairs are broadcast. The others are joined, words by their 64-bit hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -20,15 +20,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.words import Words, chunked, owners, scramble
+from forecourt.llm.words import Words, chunked, hash_strings, owners, scramble
 from forecourt.sources.scratch import materialize, materialized
 
 MODELS = ("target", "background")
 
 # Token 0 stands for every word outside the vocabulary, and token 1 for the start and end of a text.
 UNKNOWN, BOUNDARY = 0, 1
-BOUNDARY_WORD = ""
-TOKEN_BITS = 20
+BOUNDARY_WORD = int(hash_strings(pa.array([""])).view(np.int64)[0])
+MIN_COUNT = 2
+
+# Pairs of broadcast words are numbered below this. A pair with a joined word has a hash from here up to twice this.
+HASHED_PAIRS = 2**61
+
+# Such a pair takes its tokens' counts along in these columns, since no broadcast has them.
+CARRIED = [f"{model}_{side}" for model in MODELS for side in ("context", "word")]
 
 # Losses are summed as whole numbers of this unit, so the order of summation can't change a score.
 LOSS_UNIT = 2.0**-24
@@ -39,18 +45,18 @@ COUNTS_AT_ONCE = 1_500_000
 class Modelling:
     """How the two models are built.
 
-    The vocabulary has every word that the target has twice or more and that makes up ``word_share`` of
-    its tokens. After each word, the unigram model is mixed in with the weight of ``prior`` tokens of the
-    target; for the background that weight is scaled by its size, which matches the models without
-    sampling either. Pairs with ``hot_share`` of all tokens are broadcast; that changes no result.
+    The vocabulary has every word that the target has twice or more, whatever its size. After each word,
+    the unigram model is mixed in with the weight of ``prior`` tokens of the target; for the background
+    that weight is scaled by its size, which matches the models without sampling either. The ``hot_words``
+    most frequent words and the pairs with ``hot_share`` of all tokens are broadcast; neither changes a result.
     """
 
-    word_share: float = 4e-6
     prior: float = 200.0
     hot_share: float = 5e-7
+    hot_words: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if self.word_share < 1e-6 or self.prior <= 0 or self.hot_share < 1e-7:
+        if self.prior <= 0 or self.hot_share < 1e-7 or self.hot_words < 0:
             raise ValueError(f"Unusable settings: {self}")
 
 
@@ -58,6 +64,7 @@ class Modelling:
 class MatchedModels:
     """``pairs`` has both models' count of every ``pair``; ``tables`` has what each task needs in memory."""
 
+    vocabulary: _Vocabulary
     pairs: DataFrame
     tables: Broadcast
 
@@ -76,12 +83,13 @@ class MatchedModels:
         """
         texts = texts.select(F.col("text").cast("string"), *_membership(in_target, in_background))
         context = texts.sparkSession.sparkContext
-        vocabulary, unigrams = _count_words(texts, modelling)
-        pairs = materialize(_count_pairs(texts, context.broadcast(vocabulary)))
-        is_hot = F.col("target") + F.col("background") >= modelling.hot_share * int(unigrams.sum())
+        vocabulary = _count_words(texts, modelling)
+        pairs = materialize(_count_pairs(vocabulary.attach(texts), vocabulary.hot))
+        is_hot = F.col("target") + F.col("background") >= modelling.hot_share * int(vocabulary.sizes.sum())
         hot = pairs.where(is_hot).toArrow()
-        tables = (vocabulary, unigrams, modelling.prior, pd.Index(hot["pair"].to_numpy()), _per_model(hot))
-        return cls(pairs.where(~is_hot), context.broadcast(tables))
+        hot_pairs = pd.Index(hot["pair"].to_numpy())
+        tables = (vocabulary.sizes, vocabulary.n_tokens, modelling.prior, hot_pairs, _per_model(hot))
+        return cls(vocabulary, pairs.where(~is_hot), context.broadcast(tables))
 
     def score(
         self, documents: DataFrame, in_target: Column | bool = False, in_background: Column | bool = False
@@ -94,18 +102,20 @@ class MatchedModels:
         null or wordless text has no tokens and null scores. Rows that share an id, or have none, are
         scored together as one document.
         """
-        tables = self.tables
-        texts = documents.select(F.col("doc_id").cast("long"), "text", *_membership(in_target, in_background))
+        words, tables = self.vocabulary.hot, self.tables
+        membership = _membership(in_target, in_background)
+        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *membership)
 
         def score_hot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunked(batches):
-                yield from _Tables(*tables.value).split(chunk)
+                yield from _Tables(*words.value, *tables.value).split(chunk)
 
         def score_other_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_Tables(*tables.value).complete, batches)
+            return map(_Tables(*words.value, *tables.value).complete, batches)
 
         losses = "doc_id long, n long, target_loss long, background_loss long"
-        parts = texts.mapInArrow(score_hot_pairs, f"{losses}, pair long, in_target boolean, in_background boolean")
+        pending = "pair long, in_target boolean, in_background boolean" + "".join(f", {name} long" for name in CARRIED)
+        parts = self.vocabulary.attach(texts).mapInArrow(score_hot_pairs, f"{losses}, {pending}")
         counted = parts.join(self.pairs.hint("merge"), "pair", "left").fillna(0, list(MODELS))
         entropy = {model: F.try_divide(F.sum(f"{model}_loss") * LOSS_UNIT, F.sum("n")) for model in MODELS}
         return (
@@ -118,54 +128,140 @@ class MatchedModels:
 
 def cross_entropy_difference(documents: DataFrame, in_target: Column, modelling: Modelling = Modelling()) -> DataFrame:
     """Score all documents by a model of those ``in_target`` against a model of them all."""
-    return MatchedModels.fit(documents, in_target, True, modelling).score(documents, in_target, True)
+    models = MatchedModels.fit(documents, in_target, True, modelling)
+    # A pair that occurs once is its document's own and is left out of the estimate, so it needn't be joined.
+    return replace(models, pairs=models.pairs.where("background > 1")).score(documents, in_target, True)
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """``n_tokens`` distinct tokens, of which the models have counted ``sizes`` occurrences.
+
+    ``hot`` has the hashes of the most frequent words and the counts of their tokens. ``rare`` has
+    ``word, target, background`` for all other words, if there are any. ``outsiders`` has the frequent
+    words outside the vocabulary, which would be hot keys of the join with ``rare``.
+    """
+
+    sizes: np.ndarray
+    n_tokens: int
+    hot: Broadcast
+    rare: DataFrame | None = None
+    outsiders: Broadcast | None = None
+
+    def attach(self, texts: DataFrame) -> DataFrame:
+        """The texts, each with the entries of ``rare`` that it uses as ``rare_words``."""
+        if self.rare is None:
+            entries = "array<struct<word: long, target: long, background: long>>"
+            return texts.withColumn("rare_words", F.lit(None).cast(entries))
+        hot, outsiders = self.hot, self.outsiders
+
+        def list_open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunked(batches):
+                words, hashes = _tokens(chunk["text"])
+                is_open = (hot.value[0].get_indexer(hashes) < 0) & (outsiders.value.get_indexer(hashes) < 0)
+                words, size = words.where(is_open[words.ids]), max(len(hashes), 1)
+                text, word = np.divmod(np.unique(owners(words.counts) * size + words.ids), size)
+                yield pa.record_batch([chunk["text_hash"].take(text), hashes[word]], ["text_hash", "word"])
+
+        keyed = texts.withColumn("text_hash", F.xxhash64("text"))
+        uses = keyed.select("text_hash", "text").mapInArrow(list_open_words, "text_hash long, word long")
+        found = uses.join(self.rare.hint("merge"), "word").groupBy("text_hash")
+        found = materialize(found.agg(F.collect_set(F.struct("word", *MODELS)).alias("rare_words")))
+        return keyed.join(found.hint("merge"), "text_hash", "left").drop("text_hash")
 
 
 @dataclass(frozen=True)
 class _Tables:
     """The bounded part of the models. Arrays of counts have a row for each of ``MODELS``."""
 
-    vocabulary: pa.Array
+    hot_words: pd.Index
     unigrams: np.ndarray
+    sizes: np.ndarray
+    n_tokens: int
     prior: float
     hot_pairs: pd.Index
     hot_counts: np.ndarray
 
     def split(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each text one row with the loss of its hot pairs, and one for each other pair, still to score."""
-        text, pair = _pairs(chunk["text"], self.vocabulary)
-        keys, n = np.unique(text << 2 * TOKEN_BITS | pair, return_counts=True)
-        text, pair = keys >> 2 * TOKEN_BITS, keys & 4**TOKEN_BITS - 1
+        pairs = _Pairs.of(chunk, self.hot_words, self.unigrams)
+        shape = (len(chunk), len(pairs.tokens), len(pairs.tokens))
+        keys, n = np.unique(np.ravel_multi_index((pairs.text, *pairs.sides), shape), return_counts=True)
+        text, *sides = np.unravel_index(keys, shape)
+        pair, unigrams = pairs.keys(*sides), pairs.unigrams[:, np.stack(sides)]
         member, place = _per_model(chunk, "in_{}"), self.hot_pairs.get_indexer(pair)
         hot, rest = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-        loss = self._loss(pair[hot], n[hot], self.hot_counts[:, place[hot]], member[:, text[hot]])
+        loss = self._loss(unigrams[..., hot], n[hot], self.hot_counts[:, place[hot]], member[:, text[hot]])
         sums = [np.bincount(text[hot], values, len(chunk)).astype(np.int64) for values in (n[hot], *loss)]
         # A negative key matches no pair, and spreads the texts' own rows evenly over the join.
         unmatched = -1 - (scramble(chunk["doc_id"].fill_null(0).to_numpy().view(np.uint64)) >> 40).view(np.int64)
-        names = ["doc_id", "n", "target_loss", "background_loss", "pair", "in_target", "in_background"]
-        yield pa.record_batch([chunk["doc_id"], *sums, unmatched, *member], names)
+        names = ["doc_id", "n", "target_loss", "background_loss", "pair", "in_target", "in_background", *CARRIED]
+        unused = np.zeros((len(CARRIED), len(chunk)), np.int64)
+        yield pa.record_batch([chunk["doc_id"], *sums, unmatched, *member, *unused], names)
         nothing = np.zeros((len(MODELS), len(rest)), np.int64)
-        columns = [chunk["doc_id"].take(text[rest]), n[rest], *nothing, pair[rest], *member[:, text[rest]]]
+        carried = unigrams[..., rest].reshape(len(CARRIED), len(rest)) * (pair[rest] >= HASHED_PAIRS)
+        columns = [chunk["doc_id"].take(text[rest]), n[rest], *nothing, pair[rest], *member[:, text[rest]], *carried]
         yield pa.record_batch(columns, names)
 
     def complete(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The rows of ``split``, joined with their counts, all with their loss."""
         pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
-        loss = self._loss(np.maximum(pair, 0), n * (pair >= 0), _per_model(batch), _per_model(batch, "in_{}"))
+        hashed, carried = pair >= HASHED_PAIRS, np.stack([batch[name].to_numpy() for name in CARRIED])
+        unigrams = self.unigrams[:, np.stack(np.divmod(np.maximum(pair, 0) * ~hashed, self.unigrams.shape[1]))]
+        unigrams[..., hashed] = carried.reshape(unigrams.shape)[..., hashed]
+        loss = self._loss(unigrams, n * (pair >= 0), _per_model(batch), _per_model(batch, "in_{}"))
         loss += _per_model(batch, "{}_loss")
         return pa.record_batch([batch["doc_id"], n, *loss], ["doc_id", "n", "target_loss", "background_loss"])
 
-    def _loss(self, pair: np.ndarray, n: np.ndarray, counts: np.ndarray, member: np.ndarray) -> np.ndarray:
-        """Each model's loss on ``n`` occurrences of each pair, in ``LOSS_UNIT``."""
-        size = self.unigrams.sum(axis=1, keepdims=True)
+    def _loss(self, unigrams: np.ndarray, n: np.ndarray, counts: np.ndarray, member: np.ndarray) -> np.ndarray:
+        """Each model's loss on ``n`` occurrences of each pair, in ``LOSS_UNIT``; ``unigrams`` counts its two tokens."""
+        size = self.sizes[:, None]
         scale = np.maximum(size, 1) / max(size[0, 0], 1)
         own = n * member
-        context, word = self.unigrams[:, pair >> TOKEN_BITS], self.unigrams[:, pair & 2**TOKEN_BITS - 1]
-        alone = (word - own + scale) / (size - own + scale * self.unigrams.shape[1])
-        chance = (counts - own + self.prior * scale * alone) / (context - own + self.prior * scale)
+        context, word = unigrams[:, 0], unigrams[:, 1]
+        alone = (word - own + scale) / (size - own + scale * self.n_tokens)
+        others = np.maximum(counts - own, 0)
+        chance = (others + self.prior * scale * alone) / (context - own + self.prior * scale)
         return np.rint(-np.log(chance) / LOSS_UNIT).astype(np.int64) * n
 
 
+@dataclass(frozen=True)
+class _Pairs:
+    """For each token of a chunk, the end of a text included: its ``text``, and as ``sides`` the one before and itself.
+
+    The sides are places in ``tokens`` and ``unigrams``. A token is a number below ``n_hot``, or else a word's hash.
+    """
+
+    text: np.ndarray
+    sides: tuple[np.ndarray, np.ndarray]
+    tokens: np.ndarray
+    unigrams: np.ndarray
+    n_hot: int
+
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch, hot_words: pd.Index, hot_unigrams: np.ndarray) -> _Pairs:
+        words, hashes = _tokens(chunk["text"])
+        joined = pa.RecordBatch.from_struct_array(chunk["rare_words"].flatten())
+        rare_words, firsts = np.unique(joined["word"].to_numpy(), return_index=True)
+        in_hot, in_rare = hot_words.get_indexer(hashes), pd.Index(rare_words).get_indexer(hashes)
+        hot, rare = np.flatnonzero(in_hot >= 0), np.flatnonzero(in_rare >= 0)
+        numbers = np.append([UNKNOWN, BOUNDARY], in_hot[hot] + BOUNDARY + 1)
+        tokens = np.append(numbers, hashes[rare]).view(np.uint64)
+        unigrams = np.hstack([hot_unigrams[:, numbers], _per_model(joined)[:, firsts[in_rare[rare]]]])
+        places = np.full(len(hashes), UNKNOWN)
+        places[np.append(hot, rare)] = np.arange(BOUNDARY + 1, len(tokens))
+        sequence = np.insert(places[words.ids], words.offsets[1:][words.counts > 0], BOUNDARY)
+        text = owners(words.counts + (words.counts > 0))
+        return cls(text, (np.roll(sequence, 1), sequence), tokens, unigrams, hot_unigrams.shape[1])
+
+    def keys(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """One key for each pair of places, the same in every chunk. Small numbers shuffle better than hashes."""
+        before, word = self.tokens[before], self.tokens[word]
+        keys, rare = before * self.n_hot + word, np.maximum(before, word) >= self.n_hot
+        keys[rare] = scramble(scramble(before[rare]) + word[rare]) % HASHED_PAIRS + HASHED_PAIRS
+        return keys.view(np.int64)
+
+
 def _membership(*conditions: Column | bool) -> list[Column]:
     return [F.coalesce(F.lit(test), F.lit(False)).alias(f"in_{model}") for model, test in zip(MODELS, conditions)]
 
@@ -174,50 +270,53 @@ def _per_model(rows: pa.RecordBatch | pa.Table, name: str = "{}") -> np.ndarray:
     return np.stack([rows[name.format(model)].to_numpy(zero_copy_only=False) for model in MODELS])
 
 
-def _tokens(texts: pa.Array) -> Words:
+def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The texts' tokens, and the hash of each distinct one."""
     words = Words.split(texts)
-    return words.respell(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", r" \0 "))
-
+    words = words.respell(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", r" \0 "))
+    return words, words.vocabulary_hashes().view(np.int64)
 
-def _pairs(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each token, the end of a text included: its text, and the previous token and itself as one key."""
-    words = _tokens(texts)
-    places = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-    tokens = np.where(places < 0, UNKNOWN, places + BOUNDARY + 1)[words.ids]
-    tokens = np.insert(tokens, words.offsets[1:][words.counts > 0], BOUNDARY)
-    return owners(words.counts + (words.counts > 0)), np.roll(tokens, 1) << TOKEN_BITS | tokens
 
-
-def _count_words(texts: DataFrame, modelling: Modelling) -> tuple[pa.Array, np.ndarray]:
-    """The vocabulary, most frequent first, and each model's count of every token."""
+def _count_words(texts: DataFrame, modelling: Modelling) -> _Vocabulary:
+    """The vocabulary, with each model's count of every token."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
-            words, members = _tokens(chunk["text"]), _per_model(chunk, "in_{}")
+            (words, hashes), members = _tokens(chunk["text"]), _per_model(chunk, "in_{}")
             size = len(words.vocabulary)
             counts = [np.bincount(words.ids[np.repeat(member, words.counts)], minlength=size) for member in members]
-            yield pa.record_batch([words.vocabulary, *counts], ["word", *MODELS])
+            yield pa.record_batch([hashes, *counts], ["word", *MODELS])
             n_texts = (members & (words.counts > 0)).sum(axis=1, keepdims=True)
-            yield pa.record_batch([pa.array([BOUNDARY_WORD], words.vocabulary.type), *n_texts], ["word", *MODELS])
+            yield pa.record_batch([pa.array([BOUNDARY_WORD]), *n_texts], ["word", *MODELS])
 
+    context = texts.sparkSession.sparkContext
     sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS]
-    counted = texts.mapInArrow(count, "word string, target long, background long").groupBy("word").agg(*sums)
+    counted = texts.mapInArrow(count, "word long, target long, background long").groupBy("word").agg(*sums)
+    is_end, is_known = F.col("word") == BOUNDARY_WORD, F.col("target") >= MIN_COUNT
+    uses = F.col("target") + F.col("background")
     with materialized(counted) as words:
-        sizes, ends = (rows.agg(*sums).first() for rows in (words, words.where(F.col("word") == BOUNDARY_WORD)))
-        common = F.col("target") >= max(2, modelling.word_share * sizes.target)
-        known = words.where(common & (F.col("word") != BOUNDARY_WORD)).toArrow()
-    known = known.sort_by([("target", "descending"), ("word", "ascending")])
-    unigrams = np.column_stack([sizes, ends, _per_model(known)])
-    unigrams[:, UNKNOWN] -= unigrams[:, BOUNDARY:].sum(axis=1)
-    return known["word"].combine_chunks(), unigrams
-
-
-def _count_pairs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+        known, unknown = words.where(is_known & ~is_end), words.where(~is_known & ~is_end)
+        sizes, *special = (np.array(rows.agg(*sums).first()) for rows in (words, unknown, words.where(is_end)))
+        n_words = known.count()
+        # Words of equal frequency stay together, so that a short histogram settles which are hot.
+        histogram = known.groupBy(uses.alias("uses")).count().toArrow().sort_by([("uses", "descending")])
+        beyond = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > modelling.hot_words]
+        is_hot = uses > int(beyond.max(initial=0))
+        hot = known.where(is_hot).toArrow().sort_by([("target", "descending"), ("word", "ascending")])
+        shared = context.broadcast((pd.Index(hot["word"].to_numpy()), np.column_stack([*special, _per_model(hot)])))
+        if len(hot) == n_words:
+            return _Vocabulary(sizes, n_words + len(special), shared)
+        frequent = unknown.where(uses >= modelling.hot_share * int(sizes.sum())).select("word").toArrow()
+        outsiders = context.broadcast(pd.Index(frequent["word"].to_numpy()))
+        return _Vocabulary(sizes, n_words + len(special), shared, materialize(known.where(~is_hot)), outsiders)
+
+
+def _count_pairs(texts: DataFrame, hot_words: Broadcast) -> DataFrame:
     """``pair, target, background``. A task sums over as many texts as its memory allows before it shuffles."""
 
     def summed(pending: list[np.ndarray]) -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(pending), return_counts=True)
-        pairs = keys >> len(MODELS)
+        pairs = (keys.view(np.uint64) >> len(MODELS)).view(np.int64)
         firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
         counts = [np.add.reduceat(n * (keys >> bit & 1), firsts) for bit in range(len(MODELS))]
         return pa.record_batch([pairs[firsts], *counts], ["pair", *MODELS])
@@ -225,9 +324,9 @@ def _count_pairs(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for chunk in chunked(batches):
-            text, pair = _pairs(chunk["text"], vocabulary.value)
+            pairs = _Pairs.of(chunk, *hot_words.value)
             models = 2 ** np.arange(len(MODELS)) @ _per_model(chunk, "in_{}")
-            pending.append(pair << len(MODELS) | models[text])
+            pending.append(pairs.keys(*pairs.sides) << len(MODELS) | models[pairs.text])
             if sum(map(len, pending)) >= COUNTS_AT_ONCE:
                 yield summed(pending)
                 pending = []

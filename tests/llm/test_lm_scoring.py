@@ -59,6 +59,33 @@ def test_fitted_models_score_texts_that_they_never_counted(table):
     assert list(row[2:4]) == pytest.approx(entropies("proof theorem, unheard of!", (False, False)))
 
 
+def test_a_word_that_a_large_target_has_twice_is_told_from_junk(table):
+    corpus = table(TEXTS, [(1, "filler " * 800_000), (2, "lemma lemma"), (3, "spam spam")])
+    models = MatchedModels.fit(corpus, F.col("doc_id") < 3)
+    rare, junk = models.score(table(TEXTS, [(1, "lemma"), (2, "spam")])).sort("doc_id").collect()
+    assert rare.target_entropy < junk.target_entropy and rare.score < junk.score
+
+
+@pytest.mark.parametrize("hot_words, hot_share", [(0, 1.0), (20, 0.002), (20, 1e-6)])
+def test_scores_equal_brute_force_whichever_words_are_joined(table, hot_words, hot_share):
+    modelling, in_target = Modelling(hot_words=hot_words, hot_share=hot_share), F.col("doc_id").isin(*TARGET)
+    models = MatchedModels.fit(table(TEXTS, list(CORPUS.items())), in_target, True, modelling)
+    assert len(models.vocabulary.hot.value[0]) <= hot_words and not models.vocabulary.rare.isEmpty()
+    texts = CORPUS | {99: prose(200, "unseen")}
+    scores = by_key(models.score(table(TEXTS, list(texts.items())), in_target, F.col("doc_id") != 99), "doc_id")
+    for doc_id, text in texts.items():
+        found = [scores[doc_id][name] for name in ("target_entropy", "background_entropy")]
+        assert found == pytest.approx(entropies(text, (doc_id in TARGET, doc_id in CORPUS)), abs=1e-6)
+
+
+def test_odd_rows_score_the_same_when_their_words_are_joined(odd_documents):
+    broadcast, joined = (
+        by_key(cross_entropy_difference(odd_documents, F.col("lang") == "en", modelling), "doc_id")
+        for modelling in (Modelling(), Modelling(hot_words=100, hot_share=0.001))
+    )
+    assert broadcast == joined
+
+
 def test_the_query_ranks_good_documents_before_junk(spark, small_snapshot):
     scores = queries.target_likeness(spark, small_snapshot).toPandas()
     judged = scores.merge(queries.read_table(spark, small_snapshot, "labels").toPandas(), how="left")
