@@ -2,14 +2,14 @@
 
 A file's own notice decides its licence. Without one it inherits from the licence files of the nearest
 folder above it. Notices are looked for in the whole text, since footers are as common as headers. Only
-passages with legal wording leave the scan, and each distinct set of them is scored once.
+passages with a key term of a template leave the scan, and each distinct set of them is scored once.
 """
 
 import math
 import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,6 @@ UNRECOGNISED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.[0-9]+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 TOKEN = r"[a-z]+|[0-9]+(?:\.[0-9]+)*+"
 
-# A passage is compared with the templates if it has one of these parts of words.
-LEGAL_WORDING = ("licen", "copyright", "rights", "permi", "distribut", "warrant", "liab", "public domain", "cc0")
-
 # Licence texts mention one another, so a file's second licence needs a closer match than its first.
 FURTHER_THRESHOLD = 0.95
 AND = " AND "
@@ -44,6 +41,7 @@ def scan_licenses(
     licences in a file, or among a folder's licence files, are joined by ``AND``. A null or empty text has no
     notice. A file without a repository or path neither inherits nor passes anything on.
     """
+    key_term = _any_term(_key_terms(templates, threshold))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     folder = F.concat_ws("/", F.sha2(F.col("repository").cast("string"), 224), F.slice(steps, 1, F.size(steps) - 1))
@@ -53,7 +51,7 @@ def scan_licenses(
         "path",
         F.when(F.col("repository").isNotNull() & (F.size(steps) > 0), folder).alias("folder"),
         is_license_file.alias("is_license_file"),
-        let(F.lower("text"), lambda text: _passages(text, is_license_file)).alias("passages"),
+        let(F.lower("text"), lambda text: _passages(text, is_license_file, key_term)).alias("passages"),
     )
     scanned = materialize(scanned.withColumn("wording", F.sha2(F.to_json("passages"), 224)))
 
@@ -74,23 +72,58 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The stretches of a lower-case text that may be a notice; null if it has no legal wording.
+def _key_terms(templates: Mapping[str, Sequence[str]], threshold: float) -> set[str]:
+    """Terms of which a passage must hold one for its cosine to any template to reach the threshold.
 
-    These are the blocks of lines in which such wording recurs, or all of a licence file, and also each
+    The cosine is at most the length of the part of the template's unit vector that the passage shares. Each
+    template gives terms until the rest is too short: long and weighty ones first, as few other texts have them.
+    """
+    vectors = defaultdict(dict)
+    for posting in _template_index(templates)[0]:
+        for entry in posting["entries"]:
+            vectors[entry["license"], entry["number"]][posting["term"]] = entry["weight"] / entry["norm"]
+    terms = set()
+    for vector in vectors.values():
+        rest = sorted(vector, key=lambda term: vector[term] * len(term) ** 2)
+        # The margin covers the rounding of similarities.
+        while rest and math.hypot(*map(vector.get, rest)) >= threshold - 1e-9:
+            terms.add(rest.pop())
+    return terms
+
+
+def _any_term(terms: set[str]) -> str:
+    """A pattern that finds each term in lower-case text. Terms share their prefixes, which keeps it fast."""
+
+    def branches(endings: Iterable[str], last: str) -> str:
+        options = []
+        for first, group in groupby(sorted(endings), lambda ending: ending[:1]):
+            if first:
+                step = "[^a-z0-9]*+" if first == " " else re.escape(first)
+                options.append(step + branches((ending[1:] for ending in group), first))
+            else:
+                options.append("(?![a-z])" if last.isalpha() else "")
+        return options[0] if len(options) == 1 else f"(?:{'|'.join(options) or '(?!)'})"
+
+    words = {term for term in terms if term[0].isalpha()}
+    return f"(?:(?<![a-z]){branches(words, '')}|(?=[0-9]){branches(terms - words, '')})"
+
+
+def _passages(text: Column, is_license_file: Column, key_term: str) -> Column:
+    """The stretches of a lower-case text that may be a notice; null if the pattern ``key_term`` finds nothing.
+
+    These are the blocks of lines in which key terms recur, or all of a licence file, and also each
     block's paragraphs, lines and sentences, so that a short notice isn't lost among its neighbours.
     """
-    legal = f"(?:{'|'.join(LEGAL_WORDING)})"
-    block = rf"(?md)^.*{legal}.*(?:(?:\n.*+){{0,4}}?\n.*{legal}.*)*+(?:\n.+){{0,2}}"
+    block = rf"(?md)^.*{key_term}.*(?:(?:\n.*+){{0,4}}?\n.*{key_term}.*)*+(?:\n.+){{0,2}}"
     blocks = F.when(is_license_file, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(block), 0))
 
-    def is_legal(passage: Column) -> Column:
-        return F.exists(F.lit(list(LEGAL_WORDING)), lambda wording: passage.contains(wording))
+    def may_match(passage: Column) -> Column:
+        return passage.rlike(key_term)
 
     def with_parts(whole: Column) -> Column:
         return F.concat(F.array(whole), *(F.split(whole, cut) for cut in (r"\n[^\w\n]*\n", r"\n", r"\.[^\w\s.]*\s")))
 
-    return F.when(is_legal(text), F.array_distinct(F.filter(F.flatten(F.transform(blocks, with_parts)), is_legal)))
+    return F.when(may_match(text), F.filter(F.array_distinct(F.flatten(F.transform(blocks, with_parts))), may_match))
 
 
 def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:

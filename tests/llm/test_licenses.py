@@ -41,6 +41,28 @@ def test_notices_are_told_apart_wherever_they_stand(table):
     assert [row.license for row in scan(table, [("r", "a.py", text) for text in cases])] == list(cases.values())
 
 
+def test_every_template_alone_returns_its_own_licence(table):
+    cases = [(name, text) for name, texts in wordings.TEMPLATES.items() for text in texts]
+    rows = scan(table, [("r", "a.py", text) for _, text in cases])
+    assert [(row.license, row.origin, row.similarity) for row in rows] == [(name, "own", 1) for name, _ in cases]
+
+
+def test_a_short_notice_overrides_the_licence_of_its_folder(table):
+    files = {
+        ("r", "LICENSE", wordings.MIT): "MIT",
+        ("r", "a.md", f"{prose(50, 1)}. Released under CC BY-NC 4.0. {prose(50, 2)}"): "CC-BY-NC-4.0",
+        ("r", "b.py", "# Released\n# under GPL-3.0\n\nimport os"): "GPL-3.0",
+    }
+    assert [row.license for row in scan(table, list(files))] == list(files.values())
+
+
+def test_own_templates_match_whatever_their_words_and_the_threshold(table):
+    templates = {"A": ["share it freely"], "B": ["ask me first"], "C": ["42"]}
+    files = [("r", "a", text) for text in ("Share it freely!", "me", "v42", "something else")]
+    assert [row.license for row in scan(table, files, templates=templates)] == ["A", None, None, None]
+    assert [row.license for row in scan(table, files, templates=templates, threshold=0.4)] == ["A", "B", "C", None]
+
+
 def test_every_licence_that_a_file_bundles_is_named_and_passed_on_once(table):
     reserved, bsd = "All rights reserved.", (wordings.BSD_CONDITIONS, wordings.BSD_ENDORSEMENT, wordings.BSD_DISCLAIMER)
     files = {
