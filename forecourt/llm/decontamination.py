@@ -2,8 +2,9 @@
 
 Windows about as long as the items slide over each text. Those whose SimHash lies within a radius of an
 item's are candidates, and the weighted similarity of their shingles decides. One shorter window finds
-excerpts in the same way. Case and punctuation play no part. The items travel to the texts in blocks of
-bounded size, so no text is shuffled.
+excerpts in the same way. Edits can push a copy beyond any radius, so unless a text has the item word for
+word, every stretch with enough of its shingles is a candidate too, and no copy is missed. Case and
+punctuation play no part. The items travel to the texts in blocks of bounded size, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -37,8 +39,8 @@ OVERLAP = "doc_id long, text_hash long, item_id long, first_word long, similarit
 class OverlapSearch:
     """What counts as a copy of an item.
 
-    A window is a candidate within ``radius`` of 64 bits. It is a copy if the weighted Jaccard similarity
-    of the item's runs of ``shingle_words`` words with those of as many words of the text reaches
+    Windows within ``radius`` of 64 bits are tried first. A copy is any stretch where the weighted Jaccard
+    similarity of the item's runs of ``shingle_words`` words with those of as many words of the text reaches
     ``similarity``. A shingle weighs less the more items have it, so a shared template proves little.
     An excerpt counts too: ``excerpt_words`` words of the item in a row, whose shingles weigh
     ``similarity`` on average, where one that no other item has weighs 1. None looks for whole items only.
@@ -161,6 +163,38 @@ class _Windows:
                 yield np.stack([starts[window], self.item[entry], self.offset[entry]])
 
 
+class _Shingles:
+    """The shingles of some items, indexed by hash, each with its share of its item's weight."""
+
+    def __init__(self, weights: list[dict[int, float]], lengths: np.ndarray, search: OverlapSearch) -> None:
+        self.spans, self.similarity = lengths - search.shingle_words, search.similarity
+        item = owners(np.fromiter(map(len, weights), np.int64))
+        hashes = np.fromiter(chain.from_iterable(weights), np.int64)
+        weight = np.fromiter(chain.from_iterable(map(dict.values, weights)), float)
+        distinct, self.counts = np.unique(hashes, return_counts=True)
+        self.index, self.starts, order = pd.Index(distinct), offsets_of(self.counts), np.argsort(hashes)
+        self.item, self.share = item[order], (weight / np.bincount(item, weight)[item])[order]
+
+    def dense(self, row: np.ndarray, place: np.ndarray, slot: np.ndarray) -> np.ndarray:
+        """Three rows: texts, items, and the start of each stretch that shares enough of the item to be a copy.
+
+        The arguments give each shingle found in ``index``. A stretch's similarity is at most the share it holds.
+        """
+        entry, hit = ranges(self.starts[slot], self.counts[slot]), owners(self.counts[slot])
+        order = np.argsort(self.item[entry], kind="stable")
+        entry, hit = entry[order], hit[order]
+        row, place, item, share = row[hit], place[hit], self.item[entry], self.share[entry]
+        opens = (np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
+        group, sums, first = np.cumsum(opens), np.cumsum(share), np.arange(len(entry))
+        # The margin covers the rounding of the running sums.
+        last = np.maximum(np.searchsorted(sums, sums - share + self.similarity - 1e-6), first)
+        first = first[np.append(group, 0)[last] == group]
+        earliest = place[last[first]] - self.spans[item[first]]
+        earliest = np.where(opens[first], earliest, np.maximum(earliest, place[first - 1] + 1))
+        counts = np.maximum(place[first] - earliest + 1, 0)
+        return np.stack([np.repeat(row[first], counts), np.repeat(item[first], counts), ranges(earliest, counts)])
+
+
 class _Block:
     """Some items, with the windows that find their copies and those that find their excerpts."""
 
@@ -169,6 +203,7 @@ class _Block:
         self.search, self.item_ids, self.lengths = search, items["item_id"].combine_chunks(), texts.words.counts
         self.weights = [dict(entries) for entries in items["weights"].to_pylist()]
         self.sequences = list(texts.shingles(texts.words.offsets[:-1], texts.words.offsets[1:], search.shingle_words))
+        self.shingles = _Shingles(self.weights, self.lengths, search)
         self.windows = [_Windows(texts, *window_shapes(self.lengths), search.radius)]
         if search.excerpt_words:
             self.windows.append(_Windows(texts, *window_shapes(np.full_like(self.lengths, search.excerpt_words)), 0))
@@ -176,7 +211,7 @@ class _Block:
     def overlaps(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts.of(chunk["text"])
         offsets, best = texts.words.offsets, {}
-        for rows, items, aligned in self._candidates(texts):
+        for rows, items, aligned in chain(self._candidates(texts), self._further_candidates(texts, best)):
             starts, ends = np.clip([aligned, aligned + self.lengths[items]], offsets[rows], offsets[rows + 1])
             passages = texts.shingles(starts, ends, self.search.shingle_words)
             for row, item, start, skipped, passage in zip(rows, items, starts, starts - aligned, passages):
@@ -200,10 +235,25 @@ class _Block:
             if hits := [hit for kind in self.windows for hit in kind.near(running, place[stretch], room[stretch])]:
                 start, item, offset = np.hstack(hits)
                 row = np.searchsorted(texts.words.offsets, first + start, "right") - 1
-                found = np.unique([row, item, first + start - offset], axis=1)
-                # A template makes every item that shares it a candidate, so these are verified in portions.
-                portion = np.cumsum(self.lengths[found[1]]) // WORDS_AT_ONCE
-                yield from np.split(found, np.flatnonzero(np.diff(portion)) + 1, axis=1)
+                yield from self._portions(np.unique([row, item, first + start - offset], axis=1))
+
+    def _further_candidates(self, texts: _Texts, best: dict[tuple, tuple]) -> Iterator[np.ndarray]:
+        """The same for every stretch that can be a copy, unless ``best`` has a perfect one for its text and item."""
+        words = texts.words
+        hashes, counts = shingle_hashes(texts.hashes[words.ids], words.offsets, self.search.shingle_words)
+        slot = self.shingles.index.get_indexer(hashes.view(np.int64))
+        shared = np.flatnonzero(slot >= 0)
+        row, place, slot = owners(counts)[shared], ranges(words.offsets[:-1], counts)[shared], slot[shared]
+        settled = [text * len(self.lengths) + item for (text, item), (value, _) in best.items() if value == 1]
+        for first in range(0, len(words.ids), WORDS_AT_ONCE):
+            stretch = slice(*np.searchsorted(place, [first, first + WORDS_AT_ONCE + self.lengths.max(initial=0)]))
+            found = self.shingles.dense(row[stretch], place[stretch], slot[stretch])
+            yield from self._portions(found[:, ~np.isin(found[0] * len(self.lengths) + found[1], settled)])
+
+    def _portions(self, found: np.ndarray) -> list[np.ndarray]:
+        """A template makes every item that shares it a candidate, so these are verified in portions."""
+        portion = np.cumsum(self.lengths[found[1]]) // WORDS_AT_ONCE
+        return np.split(found, np.flatnonzero(np.diff(portion)) + 1, axis=1) if found.size else []
 
     def _quotes(self, item: int, skipped: int, passage: list[int]) -> bool:
         """Whether a passage, laid against the item from word ``skipped`` on, agrees with it for a weighty excerpt."""

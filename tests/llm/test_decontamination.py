@@ -69,6 +69,24 @@ def test_edited_copies_are_found_but_not_shuffled_words_or_a_shared_template(tab
     assert [row[1:] for row in rows[100:]] == [(False, 0, None, 0)] * 3 + [(True, 1, 103, 1)]
 
 
+@pytest.mark.parametrize("length, n_edits", [(8, 1), (16, 2), (21, 2), (25, 2), (40, 4), (80, 9)])
+def test_edited_copies_are_found_exactly_where_a_plain_search_finds_them(table, length, n_edits):
+    def shingles(words: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(words, words[1:], words[2:]))
+
+    def closest(text: str) -> float:
+        words, own = text.replace(".", "").split(), shingles(item.replace(".", "").split())
+        stretches = (shingles(words[max(end - length, 0) : end]) for end in range(len(words) + length))
+        return max(len(own & other) / len(own | other) for other in stretches)
+
+    item, edits = prose(length, f"item {length}"), ("", "two more", *prose(8, "edits").split())
+    texts = [f"{prose(n % 19, n)} {edited(item, n_edits, n, edits)} {prose(n % 7, -n)}" for n in range(400)]
+    expected = {n: closest(text) for n, text in enumerate(texts) if closest(text) >= 0.5}
+    documents, benchmark = table(TEXTS, list(enumerate(texts))), table(ITEMS, [(1, item)])
+    found = find_overlaps(documents, benchmark, OverlapSearch(excerpt_words=None))
+    assert dict(found.select("doc_id", "similarity").collect()) == pytest.approx(expected) and len(expected) > 50
+
+
 def test_excerpts_are_found_exactly_where_a_plain_search_finds_them(table):
     def runs(text: str) -> set[tuple[str, ...]]:
         words = text.replace(".", "").split()
