@@ -32,6 +32,9 @@ WordScores = Callable[[Sequence[str]], np.ndarray]
 SENTENCE_WORDS = 16
 WORD_LETTERS = 32
 
+# Offence is also measured over passages of this many words, so that a long text can't drown an abusive one.
+PASSAGE_WORDS = 300
+
 STOP = "."
 REMEMBERED_WORDS = 400_000
 
@@ -181,13 +184,22 @@ class _Reading:
         return cls(words, bounds, np.searchsorted(starts, words.offsets), np.add.reduceat(scores, starts) + bias)
 
     def evidence(self) -> np.ndarray:
-        """For each text the inputs of the calibration. The density tells a stray word in a long text from abuse."""
+        """For each text the inputs of the calibration. The density tells a stray word in a long text from abuse.
+
+        It is that of the whole text or, if higher, of its worst passage. A passage is forgiven one offending
+        sentence, since a long clean text is likely to have one somewhere.
+        """
         text, n_texts = owners(np.diff(self.firsts)), len(self.firsts) - 1
         clipped = np.clip(self.margins, -1, 1)
         highest = np.full(n_texts, -1.0)
         np.maximum.at(highest, text, clipped)
-        offence = np.bincount(text, ((clipped + 1) / 2) ** 2, n_texts)
-        density = np.minimum(100 * offence / (self.words.counts + SENTENCE_WORDS), 1)
+        offence, starts = ((clipped + 1) / 2) ** 2, self.bounds[:-1]
+        ends = np.minimum(np.searchsorted(starts, starts + PASSAGE_WORDS), self.firsts[text + 1])
+        # Each passage is summed by itself, so that a score doesn't depend on the texts before it.
+        passages = np.add.reduceat(np.append(offence, 0), np.column_stack([np.arange(len(ends)), ends]).ravel())[::2]
+        density = np.bincount(text, offence, n_texts) / (self.words.counts + SENTENCE_WORDS)
+        np.maximum.at(density, text, (passages - 1) / (PASSAGE_WORDS + SENTENCE_WORDS))
+        density = np.minimum(100 * density, 1)
         return np.column_stack([highest, np.sqrt(density), np.ones(n_texts)])
 
     def sentence(self, number: int) -> list[str]:
