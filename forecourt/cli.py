@@ -13,7 +13,7 @@ from forecourt import schemas
 from forecourt.config import PRESETS, RunConfig
 from forecourt.operators import run_reports
 from forecourt.operators.frontier import FrontierSettings
-from forecourt.plans import cleaning, comparison, promotion, repeating, scoring, study
+from forecourt.plans import cleaning, comparison, promotion, repeating, scoring, selection, study
 from forecourt.plans.loading import import_snapshot
 from forecourt.plans.refresh import weekly_refresh
 from forecourt.plans.training import train_from_csv
@@ -57,6 +57,7 @@ OPTIONS = {
     "today": {"type": date.fromisoformat, "help": "the day to treat as today"},
     "valuation_date": {"type": date.fromisoformat, "help": "the day at which cars are valued"},
     "warehouse": {"help": "folder of the log, raw and clean tables"},
+    "work": {"help": "shared folder for the split and the finished fits, from which a stopped search resumes"},
 }
 
 
@@ -100,6 +101,11 @@ def merge_late(spark: SparkSession, warehouse: str) -> None:
     logger.info("Rows by outcome: %s", dict(outcomes.collect()))
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Fold the rows that the clean stream added into their days, so that any Parquet reader sees them."""
+    logger.info("Compacted %d days", len(Warehouse.under(spark, warehouse).clean.compact()))
+
+
 def export(spark: SparkSession, warehouse: str, csv: str) -> None:
     """Export the clean table as CSV, replacing an earlier export."""
     write_listings_csv(cleaning.read_listings(Warehouse.under(spark, warehouse).clean), csv)
@@ -111,9 +117,16 @@ def profile(spark: SparkSession, csv: str, output: str, valuation_date: date | N
         study.profile_listings(rows, output, valuation_date or date.today(), RunConfig.seed)
 
 
-def train(spark: SparkSession, csv: str, runs: str, config: Path | None = None, preset: str = "shipped") -> None:
+def train(
+    spark: SparkSession,
+    csv: str,
+    runs: str,
+    config: Path | None = None,
+    preset: str = "shipped",
+    work: str | None = None,
+) -> None:
     """Train, evaluate and save a price model, and print the folder of the run."""
-    run, folder = train_from_csv(spark, csv, runs, _chosen(config, preset))
+    run, folder = train_from_csv(spark, csv, runs, _chosen(config, preset), work)
     logger.info("Best alpha %s: %s", run.best.alpha, run.best.errors)
     print(folder.path)
 
@@ -166,6 +179,7 @@ def report(spark: SparkSession, runs: str, output: str) -> None:
         "segment_errors": run_reports.segment_errors(tested),
         "cv_summary": run_reports.cv_summary(searched),
         "tuning_curves": run_reports.tuning_curves(searched),
+        "tuning_bands": run_reports.tuning_bands(searched),
     }
     for name, rows in reports.items():
         store(rows, f"{output}/{name}")
@@ -181,6 +195,11 @@ def compare_all(spark: SparkSession, roots: Sequence[str], output: str) -> None:
     store(comparison.compare_all_runs(spark, roots, output), f"{output}/ranking")
 
 
+def choose(spark: SparkSession, archive: str, output: str) -> None:
+    """Find the best models and settings among older runs, and write the config to train next."""
+    selection.select_model_settings(spark, archive, output)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -224,6 +243,7 @@ JOBS: tuple[Callable[..., None], ...] = (
     refresh,
     reclean,
     merge_late,
+    compact,
     export,
     profile,
     train,
@@ -233,6 +253,7 @@ JOBS: tuple[Callable[..., None], ...] = (
     report,
     compare_older,
     compare_all,
+    choose,
     stream,
 )
 

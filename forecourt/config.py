@@ -14,6 +14,8 @@ from forecourt.operators.trees import ENSEMBLES, TreeSettings
 from forecourt.operators.wear import WEAR_FEATURES
 from forecourt.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
+SPLIT_SETTINGS = ("valuation_date", "numeric_features", "categorical_features", "vintage_age", "test_size", "seed")
+
 
 @dataclass(frozen=True)
 class RunConfig:
@@ -81,6 +83,16 @@ class RunConfig:
         points = product(*(self.param_grid[name] for name in names))
         return [replace(ENSEMBLES[self.ensemble].defaults, **dict(zip(names, point))) for point in points]
 
+    @property
+    def split_settings(self) -> dict[str, object]:
+        """What decides the rows and columns of the training and test sets."""
+        return {name: getattr(self, name) for name in SPLIT_SETTINGS}
+
+    @property
+    def fit_settings(self) -> dict[str, object]:
+        """What decides the score of a given alpha and grid point on a given fold."""
+        return {name: value for name, value in asdict(self).items() if name not in ("notes", "alphas", "param_grid")}
+
     def with_trees(self, **settings: float | None) -> RunConfig:
         """This config with some tree settings fixed at one value."""
         return replace(self, param_grid={**self.param_grid, **{name: (value,) for name, value in settings.items()}})
@@ -122,4 +134,14 @@ class RunConfig:
 SHIPPED = RunConfig().with_trees(
     n_estimators=600, learning_rate=0.1, max_depth=6, max_leaf_nodes=12, min_samples_leaf=9, max_features=0.7
 )
-PRESETS = {"shipped": SHIPPED, "deep": RunConfig()}
+
+# Two tuning runs, on trees that may use all inputs and have one-row leaves.
+_UNRESTRICTED = {"max_features": (1.0,), "min_samples_leaf": (1,)}
+DEPTH_GRID = RunConfig(
+    param_grid={**_UNRESTRICTED, "max_depth": tuple(range(1, 10)), "min_samples_split": tuple(range(2, 11))}
+).with_trees(n_estimators=100)
+TREE_COUNTS = RunConfig(param_grid={**_UNRESTRICTED, "n_estimators": tuple(range(100, 1001, 100))}).with_trees(
+    max_depth=6, min_samples_split=6
+)
+
+PRESETS = {"shipped": SHIPPED, "deep": RunConfig(), "depth-grid": DEPTH_GRID, "tree-counts": TREE_COUNTS}

@@ -29,7 +29,7 @@ def input_layout(config: RunConfig, vocabulary: Vocabulary) -> Layout:
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Everything learnt in training. ``pipeline`` scales, rotates and cuts a vector, then predicts."""
+    """Everything learnt in training. ``pipeline`` scales, rotates and bins a vector, then predicts."""
 
     config: RunConfig
     fill_values: FallbackLookup

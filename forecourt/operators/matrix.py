@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, StandardScaler, StandardScalerModel, VectorSlicer
+from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel, StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from forecourt.operators.encoding import Vocabulary
 from forecourt.session import first_call_alone
 
 # The vector columns, in the order in which they are made.
-RAW, SCALED, ROTATED, REDUCED = "_raw", "_scaled", "_rotated", "_reduced"
+RAW, SCALED, ROTATED = "_raw", "_scaled", "_rotated"
 
 
 @dataclass(frozen=True)
@@ -125,11 +125,6 @@ class PrincipalComponents:
         return self.scaling.deliver(self.rotate(assembled), ROTATED, into).withColumn(into, F.slice(into, 1, count))
 
 
-def leading_components(count: int) -> Transformer:
-    """The step from all components to the first ``count``."""
-    return VectorSlicer(indices=list(range(count)), inputCol=ROTATED, outputCol=REDUCED)
-
-
 @first_call_alone
 def _fit_rotation(scaled: DataFrame, width: int) -> PCAModel:
     """Spark's pure-Java LAPACK sets itself up on first use; if threads race there, no SVD converges."""

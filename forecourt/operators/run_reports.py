@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.bins import magnitude_bin
+from forecourt.operators.bootstrap import Bootstrap
 from forecourt.operators.lookups import Lookup
 from forecourt.operators.ordering import numbered, with_positions
 from forecourt.schemas import PARAMETER_COLUMNS, SEGMENT, TREE_PARAMETERS
@@ -15,6 +16,7 @@ from forecourt.sources.scratch import checkpoint
 IS_RUN = "size(split(folder, '_')) = 3"
 
 ERROR = "(predicted_log_price - true_log_price)"
+SIDES = ("train", "test")
 
 # Mean scores that agree to this many decimals tie, whatever order their folds were added in.
 SCORE_DECIMALS = 9
@@ -152,20 +154,13 @@ def tuning_curves(cv_results: DataFrame, by: str = "folder", tuned_within: str |
     There is one curve for each value of ``by``. A point enters a parameter's curve if the parameter
     takes several values among the points that share its ``tuned_within``, by default ``by`` too.
     """
-    scope = [tuned_within or by, "parameter"]
-    settings = ", ".join(f"'{name}', {column}" for name, column in zip(TREE_PARAMETERS, PARAMETER_COLUMNS))
     curves = ", ".join(
         f"""struct('{side}' AS variable, count({side}) AS n_points, avg({side}) AS mean_score,
         stddev_samp({side}) AS std_score)"""
-        for side in ("train", "test")
+        for side in SIDES
     )
-    scored = cv_results.selectExpr("*", f"{_mean('train_scores')} AS train", f"{_mean('test_scores')} AS test")
-    values = scored.selectExpr("*", f"explode(map({settings})) AS (parameter, parameter_value)")
-    tuned = values.groupBy(scope).agg(F.expr("min(parameter_value) < max(parameter_value) AS is_tuned"))
     return (
-        Lookup.of(tuned.where("is_tuned"), scope)
-        .attach(values)
-        .where("is_tuned AND parameter_value IS NOT NULL")
+        _tuned_points(cv_results, tuned_within or by)
         .groupBy(by, "parameter", "parameter_value")
         .agg(F.expr(f"array({curves}) AS curves"))
         .selectExpr(by, "parameter", "parameter_value", "inline(curves)")
@@ -173,6 +168,20 @@ def tuning_curves(cv_results: DataFrame, by: str = "folder", tuned_within: str |
     )
 
 
+def tuning_bands(cv_results: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """The points of each run's ``tuning_curves``, with a confidence interval around their mean score."""
+    point, place = ["folder", "parameter", "parameter_value"], ["folder", "candidate"]
+    scores = _tuned_points(cv_results, "folder").unpivot([*point, "candidate"], list(SIDES), "variable", "score")
+    bands = bootstrap.intervals(scores, [*point, "variable"], "score", place)
+    return bands.withColumnsRenamed({"n_values": "n_points", "mean": "mean_score"})
+
+
+def parameter_values(points: DataFrame) -> DataFrame:
+    """Each grid point once for every tree ``parameter``, with its ``parameter_value`` or null."""
+    settings = ", ".join(f"'{name}', {column}" for name, column in zip(TREE_PARAMETERS, PARAMETER_COLUMNS))
+    return points.selectExpr("*", f"explode(map({settings})) AS (parameter, parameter_value)")
+
+
 def pooled_tuning_curves(
     cv_results: DataFrame, runs: Sequence[str] | None = None, held: Mapping[str, float | None] | None = None
 ) -> DataFrame:
@@ -187,6 +196,14 @@ def pooled_tuning_curves(
     return tuning_curves(points.where(F.col("folder").isin(list(runs))), "architecture")
 
 
+def _tuned_points(cv_results: DataFrame, within: str) -> DataFrame:
+    """``parameter_values`` that vary among the points with the same ``within``, with the mean score of each side."""
+    scope = [within, "parameter"]
+    values = parameter_values(cv_results.selectExpr("*", *(f"{_mean(f'{side}_scores')} AS {side}" for side in SIDES)))
+    tuned = values.groupBy(scope).agg(F.expr("min(parameter_value) < max(parameter_value) AS is_tuned"))
+    return Lookup.of(tuned.where("is_tuned"), scope).attach(values).where("is_tuned AND parameter_value IS NOT NULL")
+
+
 def _predicted(test_results: DataFrame) -> DataFrame:
     return test_results.where("predicted_log_price IS NOT NULL")
 

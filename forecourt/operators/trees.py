@@ -4,16 +4,25 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+from pyspark import SparkContext
 from pyspark.ml import Estimator
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
-from forecourt.operators.matrix import REDUCED
+from forecourt.operators.binning import BINNED
 
 # MLlib grows no tree deeper than this.
 DEPTH_LIMIT = 30
 
+# Every task of a boosted fit is sent all trees grown since the last checkpoint, so deep trees need more of them.
+LEVELS_PER_CHECKPOINT = 30
+
+# The number of listings that a pooled row stands for.
+WEIGHT = "n_listings"
+
 
 class TreeSettingWarning(UserWarning):
     """A tree setting is honoured by a stricter or slightly different rule."""
@@ -46,6 +55,8 @@ class TreeSettings:
             raise ValueError("n_estimators and min_samples_leaf must be at least 1")
         if self.max_leaf_nodes is not None and self.max_leaf_nodes < 2:
             raise ValueError("max_leaf_nodes must be at least 2")
+        if self.max_bins < 2:
+            raise ValueError("max_bins must be at least 2")
 
     @property
     def depth(self) -> int:
@@ -98,25 +109,63 @@ class Ensemble:
             return settings.adjustments()
         return [*settings.adjustments(), "with all inputs per split, bootstrap samples stand in for random thresholds"]
 
-    def estimator(self, settings: TreeSettings, seed: int) -> Estimator:
-        """An estimator of ``log_price`` from the reduced input vector."""
+    def plan_fits(self, points: Iterable[TreeSettings]) -> dict[TreeSettings, list[TreeSettings]]:
+        """The fewest fits that yield all points: each fit's settings, with the effective points that it yields.
+
+        Points that MLlib would grow alike need one fit. So do boosted ones that differ only in their
+        number of trees, since a smaller ensemble is the start of a larger one.
+        """
+        families = defaultdict(list)
+        for point in dict.fromkeys(point.effective for point in points):
+            families[replace(point, n_estimators=1) if self.boosted else point].append(point)
+        return {max(family, key=lambda point: point.n_estimators): family for family in families.values()}
+
+    def estimator(self, settings: TreeSettings, seed: int, pooled_listings: int | None = None) -> Estimator:
+        """An estimator of ``log_price`` from the binned input vector.
+
+        ``pooled_listings`` is the number of listings, if rows stand for several and have a ``WEIGHT``.
+        """
         for note in self.adjustments(settings):
             warnings.warn(note, TreeSettingWarning, stacklevel=2)
         common = {
-            "featuresCol": REDUCED,
+            "featuresCol": BINNED,
             "labelCol": "log_price",
             "predictionCol": "predicted_log_price",
             "maxDepth": settings.depth,
-            "maxBins": settings.max_bins,
-            "minInstancesPerNode": settings.leaf_rows,
+            # MLlib takes a shortfall in its sample for zeros, and needs a bin for them.
+            "maxBins": settings.max_bins + 1,
             "minInfoGain": settings.min_impurity_decrease,
-            "minWeightFractionPerNode": settings.min_weight_fraction_leaf,
             "featureSubsetStrategy": "all" if settings.max_features == 1 else str(settings.max_features),
             "seed": seed,
+            **_leaf_limits(settings, pooled_listings),
         }
-        if self.boosted:
-            return GBTRegressor(maxIter=settings.n_estimators, stepSize=settings.learning_rate, **common)
-        return RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=self.resamples(settings), **common)
+        if not self.boosted:
+            return RandomForestRegressor(numTrees=settings.n_estimators, bootstrap=self.resamples(settings), **common)
+        return GBTRegressor(
+            maxIter=settings.n_estimators,
+            stepSize=settings.learning_rate,
+            checkpointInterval=max(2, LEVELS_PER_CHECKPOINT // settings.depth),
+            **common,
+        )
+
+
+def first_trees(boosted: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model that boosting had reached after ``count`` trees. Only MLlib's JVM class can be built from trees."""
+    grown, build = boosted._java_obj, SparkContext._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    shorter = build(boosted.uid, grown.trees()[:count], grown.treeWeights()[:count], boosted.numFeatures)
+    return boosted._copyValues(GBTRegressionModel(shorter), {boosted.maxIter: count})
+
+
+def _leaf_limits(settings: TreeSettings, pooled_listings: int | None) -> dict[str, object]:
+    """Pooled rows can't be counted, so the least number of listings in a leaf becomes a share of their weight."""
+    limits = {"minInstancesPerNode": settings.leaf_rows, "minWeightFractionPerNode": settings.min_weight_fraction_leaf}
+    if pooled_listings is None:
+        return limits
+    share = max((settings.leaf_rows - 0.5) / pooled_listings, settings.min_weight_fraction_leaf)
+    # With too few listings for two leaves, the limit on rows already forbids every split.
+    if share < 0.5:
+        limits = {"minInstancesPerNode": 1, "minWeightFractionPerNode": share}
+    return {"weightCol": WEIGHT, **limits}
 
 
 ENSEMBLES = {

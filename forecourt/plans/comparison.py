@@ -1,6 +1,6 @@
 """Gathering run folders into tables, and comparing the runs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,32 +10,46 @@ from pyspark.sql import functions as F
 from forecourt.operators import run_files
 from forecourt.operators.lookups import Lookup
 from forecourt.operators.run_reports import IS_RUN, named_runs, run_errors, with_cv_error, with_rank
-from forecourt.session import together
+from forecourt.session import concurrently, together
 from forecourt.sources import run_store
-from forecourt.sources.run_archive import read_run_files, read_run_tables
-from forecourt.sources.scratch import checkpoint, materialized, scratch_tables, store
+from forecourt.sources.run_archive import RunRoot, RunTable
+from forecourt.sources.scratch import Keep, checkpoint, scratch_tables, store
 
+# Each table that is gathered from older runs, the file that it comes from, and its reader.
+GATHERED = {
+    "configs": (run_files.CONFIG_FILE, run_files.configs),
+    "test_results": (run_files.TEST_FILE, run_files.held_out_records),
+    "cv_results": (run_files.CV_FILE, run_files.cv_records),
+    "coefficients": (run_files.COEFFICIENT_FILE, run_files.coefficient_records),
+}
 
-def compare_runs(spark: SparkSession, runs_root: str, report_root: str) -> DataFrame:
-    """Stack the files of all runs under ``report_root`` and return each run's errors by alpha.
+
+def gather_runs(spark: SparkSession, runs_root: str, report_root: str) -> dict[str, DataFrame]:
+    """Stack the files of all older runs as the ``GATHERED`` tables under ``report_root``, and return these.
 
     Nothing that is broken stops the job; it is listed in the table ``skipped``.
     """
-    readers = {
-        "configs": run_files.configs,
-        "test_results": run_files.held_out_records,
-        "cv_results": run_files.cv_records,
-        "coefficients": run_files.coefficient_records,
-    }
 
     def stack(name: str) -> DataFrame:
-        return store(readers[name](files), f"{report_root}/{name}")
+        _, reader = GATHERED[name]
+        return store(reader(read), f"{report_root}/{name}")
+
+    with scratch_tables(spark) as keep:
+        read = RunRoot.at(spark, runs_root).read_files([file_name for file_name, _ in GATHERED.values()], keep)
+        tables = dict(zip(GATHERED, concurrently(spark, stack, GATHERED)))
+        records = {file_name: tables[name] for name, (file_name, _) in GATHERED.items() if file_name.endswith(".csv")}
+        store(run_files.skipped(read, records), f"{report_root}/skipped")
+    return tables
+
+
+def compare_runs(spark: SparkSession, runs_root: str, report_root: str) -> DataFrame:
+    """``gather_runs``, and return each run's errors by alpha."""
+    return errors_by_alpha(gather_runs(spark, runs_root, report_root)["test_results"])
+
 
-    with materialized(read_run_files(spark, runs_root, run_files.KNOWN_FILES)) as files:
-        _, tested, searched, fitted = together(spark, *(partial(stack, name) for name in readers))
-        stacked = {run_files.TEST_FILE: tested, run_files.CV_FILE: searched, run_files.COEFFICIENT_FILE: fitted}
-        store(run_files.skipped(files, stacked), f"{report_root}/skipped")
-    return named_runs(run_errors(tested)).selectExpr(
+def errors_by_alpha(test_results: DataFrame) -> DataFrame:
+    """The test and train error of each run and alpha, with the parts of the run's name."""
+    return named_runs(run_errors(test_results)).selectExpr(
         "folder",
         "alpha_value AS alpha",
         "ts",
@@ -56,7 +70,8 @@ def compare_all_runs(spark: SparkSession, roots: Sequence[str], report_root: str
     Nothing that is broken stops the job; it is listed in the table ``skipped`` under ``report_root``.
     """
     with scratch_tables(spark) as keep:
-        found = [results for root in roots for results in _results_under(spark, root, keep)]
+        by_root = concurrently(spark, lambda root: _results_under(RunRoot.at(spark, root), keep), roots)
+        found = [results for layouts in by_root for results in layouts]
         tested, searched, skipped = (reduce(DataFrame.unionByName, tables) for tables in zip(*found))
         cv_errors = searched.groupBy("layout", "folder").agg(F.min("cv_mse").alias("cv_mse"))
         errors = named_runs(run_errors(tested, "layout")).join(cv_errors, ["layout", "folder"], "left")
@@ -83,33 +98,49 @@ class _Results(NamedTuple):
         return cls(*(rows.withColumn("layout", F.lit(layout)) for rows in (tested, searched, skipped)))
 
 
-def _results_under(spark: SparkSession, root: str, keep: Callable[[DataFrame], DataFrame]) -> list[_Results]:
-    files = keep(read_run_files(spark, root, [*run_files.KNOWN_FILES, run_store.STATUS], subfolders=True))
-    signs = files.where(F.col("file_name").isin("test_results/", run_store.CONFIG))
-    files = Lookup.of(signs.selectExpr("folder", "true AS is_saved").distinct(), ["folder"]).attach(files)
+def _results_under(root: RunRoot, keep: Keep) -> list[_Results]:
+    spark = root.location.spark
+    wanted = [run_files.CONFIG_FILE, run_files.TEST_FILE, run_files.CV_FILE, run_store.CONFIG, run_store.STATUS]
+    read, tested, searched = together(
+        spark,
+        lambda: root.read_files(wanted, keep),
+        *(partial(run_store.read_part, root, part, keep) for part in ("test_results", "cv_results")),
+    )
+    configured = read.files.where(F.col("file_name") == run_store.CONFIG).select("folder")
+    saved = configured.union(tested.files.select("_folder")).distinct()
     return together(
         spark,
-        lambda: _archived_results(files.where("is_saved IS NULL").drop("is_saved"), keep),
-        lambda: _saved_results(files.where("is_saved"), root, keep),
+        lambda: _archived_results(read._replace(files=read.files.join(saved, "folder", "left_anti")), keep),
+        lambda: _saved_results(saved, run_store.finished(read.files), tested, searched),
     )
 
 
-def _archived_results(files: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> _Results:
-    tested, searched = keep(run_files.held_out_records(files)), keep(run_files.cv_records(files))
-    skipped = run_files.skipped(files, {run_files.TEST_FILE: tested, run_files.CV_FILE: searched})
+def _archived_results(read: run_files.RunFiles, keep: Keep) -> _Results:
+    tested, searched = keep(run_files.held_out_records(read)), keep(run_files.cv_records(read))
+    skipped = run_files.skipped(read, {run_files.TEST_FILE: tested, run_files.CV_FILE: searched})
     return _Results.of("archived", tested, searched.withColumn("cv_mse", -F.col("mean_test_score")), skipped)
 
 
-def _saved_results(files: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> _Results:
-    runs = run_store.finished(files).where(IS_RUN)
-    tested, searched = (keep(read_run_tables(runs, root, *part)) for part in run_store.RESULT_SCHEMAS.items())
-    left_out = files.select("folder").subtract(runs)
-    broken = tested.select("folder", "broken_file").union(searched.select("folder", "broken_file")).dropna()
-    unpredicted = tested.where("predicted_log_price IS NULL AND broken_file IS NULL").groupBy("folder").count()
+def _saved_results(folders: DataFrame, finished: DataFrame, tested: RunTable, searched: RunTable) -> _Results:
+    fault = f"CASE WHEN NOT {IS_RUN} THEN 'not a run' WHEN is_finished IS NULL THEN 'never finished' END"
+    names = tested.rows.select("_folder", "folder").distinct().groupBy("_folder").agg(F.expr("min(folder) AS folder"))
+    runs = Lookup.of(
+        folders.toDF("_folder")
+        .join(finished.selectExpr("folder AS _folder", "true AS is_finished"), "_folder", "left")
+        .join(names, "_folder", "left")
+        .withColumn("folder", F.coalesce("folder", "_folder"))
+        .selectExpr("_folder", "folder AS _run", f"{fault} AS _fault"),
+        ["_folder"],
+    )
+    rows, points, broken = (
+        runs.attach(table).where("_run IS NOT NULL AND _fault IS NULL")
+        for table in (tested.rows, searched.rows, tested.broken.union(searched.broken))
+    )
+    unpredicted = rows.where("predicted_log_price IS NULL").groupBy("folder").count()
     skipped = (
         unpredicted.selectExpr("folder", "'test_results'", "'no prediction'", "count")
-        .union(broken.selectExpr("*", "'absent or unusable'", "NULL"))
-        .union(left_out.selectExpr("folder", "NULL", f"if({IS_RUN}, 'never finished', 'not a run')", "NULL"))
+        .union(broken.selectExpr("_run", "_file", "'absent or unusable'", "NULL"))
+        .union(runs.table.where("_fault IS NOT NULL").selectExpr("_run", "NULL", "_fault", "NULL"))
         .toDF("folder", "file_name", "reason", "n_records")
     )
-    return _Results.of("saved", tested, with_cv_error(searched), skipped)
+    return _Results.of("saved", rows, with_cv_error(points), skipped)

@@ -1,4 +1,4 @@
-"""The stages of fitting one price model: ``Holdout``, ``FilledRows``, ``ModelInputs``, ``Trial``.
+"""The stages of fitting one price model, from ``Holdout`` to ``Trial``.
 
 Each stage learns from the rows whose ``is_test`` is false and applies what it learnt to all rows.
 A sweep branches at the stage that it varies and shares everything before it.
@@ -8,35 +8,38 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.ml import Model, PipelineModel
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from forecourt.config import RunConfig
 from forecourt.model import PriceModel, input_layout
+from forecourt.operators.binning import Binning
 from forecourt.operators.curves import coefficient_lookup
 from forecourt.operators.encoding import Vocabulary
 from forecourt.operators.features import drop_vintage, priced_features
 from forecourt.operators.imputation import fit_fill_values
 from forecourt.operators.listings import with_segment
 from forecourt.operators.lookups import FallbackLookup
-from forecourt.operators.matrix import ROTATED, PrincipalComponents, leading_components
+from forecourt.operators.matrix import ROTATED, PrincipalComponents
 from forecourt.operators.mileage import mileage_spread
 from forecourt.operators.splitting import fold_number, stratified_split
-from forecourt.operators.trees import ENSEMBLES, TreeSettings
+from forecourt.operators.trees import ENSEMBLES, WEIGHT, TreeSettings, first_trees
 from forecourt.schemas import LISTING_KEY, SEGMENT
 from forecourt.session import small_table, together
-from forecourt.sources.scratch import checkpoint, keep_counting, materialize
+from forecourt.sources.scratch import Keep, checkpoint, keep_counting, materialize
+from forecourt.sources.stages import Stages, content_digest
 
 MIN_ROWS = 3
 
-# MLlib draws its samples task by task, so the layout of the training rows shapes the model. That
-# layout therefore follows from the rows alone, and not from the cluster or from what else is running.
-ROWS_PER_TASK = 250_000
-MIN_TASKS = 2
+# A fit runs one Spark job per level of every tree, so a task must have enough rows to be worth starting.
+FEWEST_ROWS_PER_TASK = 10_000
+MOST_ROWS_PER_TASK = 250_000
+BOOTSTRAP_TASKS = 8
 
 LEARNING_CURVE = """tree_no int, n_leaves int, n_train bigint, n_test bigint, target_variance double,
     train_mse double, test_mse double"""
@@ -44,36 +47,43 @@ LEARNING_CURVE = """tree_no int, n_leaves int, n_train bigint, n_test bigint, ta
 
 @dataclass(frozen=True)
 class Holdout:
-    """The usable listings, divided into training and test rows."""
+    """The usable listings, divided into training and test rows. ``stages`` keeps what is made from them."""
 
     rows: DataFrame
     vocabulary: Vocabulary
+    stages: Stages
 
     @classmethod
-    def of(cls, listings: DataFrame, config: RunConfig) -> Holdout:
-        """Split within every make and model. The vocabulary covers all listings, priced or not."""
-        spark = listings.sparkSession
-        usable = with_segment(priced_features(listings, config.valuation_date))
-        if config.vintage_age is not None:
-            usable = drop_vintage(usable, config.vintage_age)
-        features = ("age", "mileage", *config.numeric_features, *config.categorical_features)
-        usable = usable.selectExpr(*LISTING_KEY, *dict.fromkeys([*SEGMENT, *features]), "log_price")
-
-        def split() -> tuple[DataFrame, int]:
-            return keep_counting(stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test"))
-
-        def learn_levels() -> Vocabulary:
-            return Vocabulary.fit(listings, config.categorical_features)
-
-        (rows, n_rows), vocabulary = together(spark, split, learn_levels)
-        if n_rows < MIN_ROWS:
+    def of(cls, listings: DataFrame, config: RunConfig, work_dir: str | None = None) -> Holdout:
+        """Split within every make and model. The vocabulary covers all listings, priced or not.
+
+        Both are taken from ``work_dir`` if it has them for the same listings and settings.
+        """
+        stages = Stages.of(listings, work_dir).under("split", config.split_settings)
+
+        def split() -> DataFrame:
+            usable = with_segment(priced_features(listings, config.valuation_date))
+            if config.vintage_age is not None:
+                usable = drop_vintage(usable, config.vintage_age)
+            features = ("age", "mileage", *config.numeric_features, *config.categorical_features)
+            usable = usable.selectExpr(*LISTING_KEY, *dict.fromkeys([*SEGMENT, *features]), "log_price")
+            divided = stratified_split(usable, config.test_size, config.seed).drop("stratum_size", "n_test")
+            # Many passes follow, which one shuffle into files of even size pays for.
+            return divided.hint("rebalance", "page_id")
+
+        rows, levels = together(
+            listings.sparkSession,
+            lambda: stages.table("rows", split),
+            lambda: stages.value("vocabulary", lambda: Vocabulary.fit(listings, config.categorical_features).levels),
+        )
+        if (n_rows := len(rows.select("is_test").take(MIN_ROWS))) < MIN_ROWS:
             raise ValueError(f"Only {n_rows} listings have a price, a make and a model")
-        return cls(rows, vocabulary)
+        return cls(rows, Vocabulary(levels), stages)
 
     def fold(self, number: int, config: RunConfig) -> Holdout:
         """The training rows alone, with one fold of them held out."""
         is_held_out = fold_number(config.folds, config.seed) == number
-        return Holdout(_training(self.rows).withColumn("is_test", is_held_out), self.vocabulary)
+        return replace(self, rows=_training(self.rows).withColumn("is_test", is_held_out))
 
 
 @dataclass(frozen=True)
@@ -93,38 +103,48 @@ class FilledRows:
 
 
 @dataclass(frozen=True)
-class ModelInputs:
-    """Filled rows as principal components, given the segment coefficients of one penalty ``alpha``.
+class SegmentCurves:
+    """The coefficients of every make and model, and all penalties ``alphas`` that give just these."""
+
+    filled: FilledRows
+    alphas: Sequence[float]
+    table: DataFrame
+
+    @classmethod
+    def distinct(cls, filled: FilledRows, config: RunConfig) -> list[SegmentCurves]:
+        """The different tables that the config's penalties give, all from one aggregate of moments.
+
+        Penalties that shrink every slope to 0 share a table, and so everything that is built on it.
+        """
+        regression, alphas = config.regression, sorted(set(map(float, config.alphas)))
+        columns = [*SEGMENT, *regression.coefficient_names]
+        curves, groups = regression.fit(_training(filled.rows), alphas).select("alpha", *columns), [alphas]
+        if len(alphas) > 1:
+            curves = checkpoint(curves)
+            digests = curves.groupBy("alpha").agg(content_digest(columns).alias("digest"))
+            alike = digests.groupBy("digest").agg(F.collect_list("alpha").alias("alphas")).collect()
+            groups = sorted(sorted(row.alphas) for row in alike) or groups
+        return [cls(filled, group, curves.where(F.col("alpha") == group[0]).drop("alpha")) for group in groups]
 
-    ``training`` has the training rows among them, dealt to tasks and ordered by their key.
-    """
+
+@dataclass(frozen=True)
+class ModelInputs:
+    """Filled rows with their segment's coefficients, as principal components."""
 
     rows: DataFrame
-    training: DataFrame
-    filled: FilledRows
-    alpha: float
+    curves: SegmentCurves
     coefficients: FallbackLookup
     components: PrincipalComponents
 
     @classmethod
-    def of(
-        cls, filled: FilledRows, config: RunConfig, alpha: float, keep: Callable[[DataFrame], DataFrame] = materialize
-    ) -> ModelInputs:
+    def of(cls, curves: SegmentCurves, config: RunConfig, keep: Keep = materialize) -> ModelInputs:
         """``keep`` stores the rows before assembly, when they are a few columns and not yet a long vector."""
-        regression = config.regression
-        curves = regression.fit(_training(filled.rows), [alpha]).select(*SEGMENT, *regression.coefficient_names)
-        coefficients = coefficient_lookup(curves)
-        narrow, n_train = keep_counting(coefficients.fill(filled.rows), "NOT is_test", keep)
-        assembled = input_layout(config, filled.vocabulary).assemble(narrow)
+        coefficients = coefficient_lookup(curves.table)
+        narrow, n_train = keep_counting(coefficients.fill(curves.filled.rows), "NOT is_test", keep)
+        assembled = input_layout(config, curves.filled.vocabulary).assemble(narrow)
         components = PrincipalComponents.fit(_training(assembled), n_train)
         rows = components.rotate(assembled).selectExpr(*LISTING_KEY, *SEGMENT, "is_test", "log_price", ROTATED)
-        n_tasks = max(MIN_TASKS, math.ceil(n_train / ROWS_PER_TASK))
-        dealt = _training(rows).repartition(n_tasks, *LISTING_KEY).sortWithinPartitions(*LISTING_KEY)
-        return cls(rows, dealt.select("log_price", ROTATED), filled, float(alpha), coefficients, components)
-
-    def shared(self) -> ModelInputs:
-        """These inputs with the training vectors stored, task by task, so that several fits compute them once."""
-        return replace(self, training=checkpoint(self.training))
+        return cls(rows, curves, coefficients, components)
 
 
 @dataclass(frozen=True)
@@ -149,18 +169,100 @@ class Errors:
         )
         return cls(**measured.first().asDict())
 
+    def plus(self, train_mse: float, test_mse: float | None) -> Errors:
+        """These errors, each larger by as much."""
+        return replace(
+            self, train_mse=self.train_mse + train_mse, test_mse=self.test_mse + test_mse if self.n_test else None
+        )
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Model inputs as bin numbers, which is all that trees see of them.
+
+    An advert recurs week after week, mostly unchanged. Listings that agree in all bins are therefore
+    ``pooled`` into one row with their mean log price and their number as its weight, which under squared
+    error gives the same trees. ``floor`` has the errors that remain if every such mean is met exactly.
+    ``training`` has the training side, stored as the tasks of a fit read it.
+    """
+
+    binning: Binning
+    rows: DataFrame
+    training: DataFrame
+    floor: Errors
+    pooled: bool
+
+    @staticmethod
+    def form_for(config: RunConfig, settings: TreeSettings) -> tuple[int, bool]:
+        """The ``max_bins`` and ``pooled`` that a fit needs. A bootstrap has to draw single listings."""
+        return settings.max_bins, not ENSEMBLES[config.ensemble].resamples(settings)
+
+    @classmethod
+    def of(
+        cls, inputs: ModelInputs, config: RunConfig, max_bins: int, pooled: bool, keep: Keep = materialize
+    ) -> Examples:
+        n_components = max(inputs.components.count(config.n_components), 1)
+        binning = Binning.fit(_training(inputs.rows), n_components, max_bins)
+        key = ["_bins"] if pooled else ["_bins", *LISTING_KEY]
+        # Decimals add up to the same mean in any order.
+        mean = "double(avg(CAST(log_price AS decimal(18, 14))))"
+        pools = (
+            inputs.rows.withColumn("_bins", binning.numbers())
+            .groupBy("is_test", *key)
+            .agg(
+                F.expr(f"count(*) AS {WEIGHT}"),
+                F.expr(f"least(greatest({mean}, min(log_price)), max(log_price)) AS log_price"),
+                F.expr("var_pop(log_price) AS _variance"),
+            )
+        )
+        totals = Observation()
+        measures = (
+            "count_if(NOT is_test) AS n_pools",
+            f"sum(if(is_test, 0, {WEIGHT})) AS n_train",
+            f"sum(if(is_test, {WEIGHT}, 0)) AS n_test",
+            f"{_mean_of('_variance + pow(log_price, 2)')} - pow({_mean_of('log_price')}, 2) AS target_variance",
+            f"{_mean_of('_variance', 'NOT is_test')} AS train_mse",
+            f"{_mean_of('_variance', 'is_test')} AS test_mse",
+        )
+        stored = keep(pools.observe(totals, *map(F.expr, measures)))
+        floor = dict(totals.get)
+        n_tasks = _task_count(stored, floor.pop("n_pools"), pooled)
+        dealt = _training(stored).repartition(n_tasks, *key).sortWithinPartitions(*key)
+        columns = (binning.vector_of(F.col("_bins")), "log_price", F.col(WEIGHT).cast("double"))
+        return cls(
+            binning, stored.select("is_test", *columns), checkpoint(dealt.select(*columns)), Errors(**floor), pooled
+        )
+
+    def grow(self, config: RunConfig, settings: TreeSettings) -> Model:
+        """The config's ensemble, fitted to the training side."""
+        pooled_listings = self.floor.n_train if self.pooled else None
+        return ENSEMBLES[config.ensemble].estimator(settings, config.seed, pooled_listings).fit(self.training)
+
+    def errors(self, trees: Model) -> Errors:
+        """The errors of any ensemble."""
+        sides = (_mean_of("pow(log_price - predicted_log_price, 2)", side) for side in ("NOT is_test", "is_test"))
+        return self.floor.plus(*trees.transform(self.rows).selectExpr(*sides).first())
+
+    def errors_by_tree(self, boosted: Model) -> list[Errors]:
+        """The errors of boosted trees cut off after the first, the second and so on, from one pass over the rows."""
+        train = boosted.evaluateEachIteration(self.training, "squared")
+        test = [None] * len(train)
+        if self.floor.n_test:
+            test = boosted.evaluateEachIteration(self.rows.where("is_test"), "squared")
+        return list(map(self.floor.plus, train, test))
+
 
 @dataclass(frozen=True)
 class Trial:
-    """One fitted model. ``scored`` predicts every row of the holdout anew each time it is used."""
+    """One fitted model, with what it was fitted on."""
 
-    model: PriceModel
+    inputs: ModelInputs
+    examples: Examples
+    config: RunConfig
     alpha: float
     settings: TreeSettings
-    n_components: int
+    trees: Model
     fit_seconds: float
-    reduced: DataFrame
-    scored: DataFrame
 
     @classmethod
     def of(cls, inputs: ModelInputs, config: RunConfig, settings: TreeSettings | None = None) -> Trial:
@@ -169,21 +271,34 @@ class Trial:
             if len(config.candidates) > 1:
                 raise ValueError("The grid has several points; say which to fit")
             settings = config.candidates[0]
-        n_components = max(inputs.components.count(config.n_components), 1)
-        cut = leading_components(n_components)
-        reduced = cut.transform(inputs.rows)
-
+        examples = Examples.of(inputs, config, *Examples.form_for(config, settings))
         started = time.perf_counter()
-        trees = ENSEMBLES[config.ensemble].estimator(settings, config.seed).fit(cut.transform(inputs.training))
-        fit_seconds = time.perf_counter() - started
-        scored = trees.transform(reduced).selectExpr(
+        trees = examples.grow(config, settings)
+        return cls(inputs, examples, config, inputs.curves.alphas[0], settings, trees, time.perf_counter() - started)
+
+    def cut_to(self, settings: TreeSettings) -> Trial:
+        """The trial of a point that this one's fit yields by ``Ensemble.plan_fits``."""
+        if settings.n_estimators == self.settings.n_estimators:
+            return replace(self, settings=settings)
+        return replace(self, settings=settings, trees=first_trees(self.trees, settings.n_estimators))
+
+    @property
+    def n_components(self) -> int:
+        return self.examples.binning.n_components
+
+    @cached_property
+    def model(self) -> PriceModel:
+        filled = self.inputs.curves.filled
+        pipeline = PipelineModel([*self.inputs.components.stages, self.examples.binning, self.trees])
+        return PriceModel(self.config, filled.fill_values, self.inputs.coefficients, filled.vocabulary, pipeline)
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Every row of the holdout with its prediction, computed anew each time it is used."""
+        return self.trees.transform(self.examples.binning.transform(self.inputs.rows)).selectExpr(
             *LISTING_KEY, *SEGMENT, "is_test", "log_price AS true_log_price", "predicted_log_price"
         )
 
-        filled, pipeline = inputs.filled, PipelineModel([*inputs.components.stages, cut, trees])
-        model = PriceModel(config, filled.fill_values, inputs.coefficients, filled.vocabulary, pipeline)
-        return cls(model, inputs.alpha, settings, n_components, fit_seconds, reduced, scored)
-
     @cached_property
     def predictions(self) -> DataFrame:
         """``scored``, computed once for several uses."""
@@ -195,24 +310,28 @@ class Trial:
 
     def learning_curve(self) -> DataFrame:
         """For each boosted tree, its size and the errors of the model cut off after it."""
-        if not ENSEMBLES[self.model.config.ensemble].boosted:
+        if not ENSEMBLES[self.config.ensemble].boosted:
             raise ValueError("Only boosted trees build on one another")
-        spark, trees = self.reduced.sparkSession, self.model.pipeline.stages[-1]
-
-        def errors_of(side: str, n_rows: int) -> list[float | None]:
-            if not n_rows:
-                return [None] * trees.getNumTrees
-            return trees.evaluateEachIteration(self.reduced.where(side), "squared")
-
         # One description of all trees is far cheaper to fetch than each tree as an object.
-        leaves = [tree.count("Predict:") for tree in trees.toDebugString.split("\n  Tree ")[1:]]
-        steps = zip(leaves, errors_of("NOT is_test", self.errors.n_train), errors_of("is_test", self.errors.n_test))
+        leaves = [tree.count("Predict:") for tree in self.trees.toDebugString.split("\n  Tree ")[1:]]
         records = [
-            asdict(self.errors) | {"tree_no": number, "n_leaves": n_leaves, "train_mse": train, "test_mse": test}
-            for number, (n_leaves, train, test) in enumerate(steps, start=1)
+            {"tree_no": number, "n_leaves": n_leaves, **asdict(errors)}
+            for number, (n_leaves, errors) in enumerate(zip(leaves, self.examples.errors_by_tree(self.trees)), start=1)
         ]
-        return small_table(spark, records, LEARNING_CURVE)
+        return small_table(self.inputs.rows.sparkSession, records, LEARNING_CURVE)
 
 
 def _training(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_test")
+
+
+def _mean_of(value: str, side: str = "true") -> str:
+    """SQL for the mean of a value over the listings that some pooled rows stand for."""
+    return f"sum(if({side}, {WEIGHT} * ({value}), NULL)) / sum(if({side}, {WEIGHT}, NULL))"
+
+
+def _task_count(rows: DataFrame, n_rows: int, pooled: bool) -> int:
+    """A task for each core, within limits. Bootstraps are drawn task by task, so theirs follow the rows alone."""
+    needed = math.ceil(n_rows / MOST_ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism if pooled else BOOTSTRAP_TASKS
+    return max(needed, min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)))

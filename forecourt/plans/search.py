@@ -1,50 +1,53 @@
 """Grid search by cross-validation.
 
-Medians, segment curves, scaling and components are all refitted for each fold. The curves are
+Medians, segment curves, scaling, components and bins are all refitted for each fold. The curves are
 fitted on the target, so sharing them across folds would leak validation prices into the inputs.
+
+The fits of all points and folds wait in one queue, the longest first, so that the cluster stays busy
+to the end. Each enters its scores in a ledger as it finishes, and is never run a second time.
 """
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import product
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cache, partial
+from itertools import chain, product, zip_longest
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import RunConfig
-from forecourt.operators.trees import TreeSettings
-from forecourt.plans.fitting import Errors, FilledRows, Holdout, ModelInputs, Trial
+from forecourt.operators.trees import ENSEMBLES, TreeSettings
+from forecourt.plans.fitting import Errors, Examples, FilledRows, Holdout, ModelInputs, SegmentCurves
 from forecourt.session import concurrently, small_table
-from forecourt.sources.scratch import scratch_tables
+from forecourt.sources.scratch import Keep, scratch_tables
+from forecourt.sources.stages import Stages
+
+logger = logging.getLogger(__name__)
 
-# Every running fit caches its own binned copy of the training rows.
-FITS_PER_FOLD = 2
+# Every running fit caches its own copy of the training rows.
+FITS_SETTING = "spark.forecourt.fitsAtOnce"
+DEFAULT_FITS_AT_ONCE = 12
 
 FOLD_REPORT = """fold int, n_total bigint, n_train bigint, n_valid bigint, train_mse double,
-    valid_mse double, fit_seconds double, mean_valid_mse double, point_rank int"""
+    valid_mse double, fit_seconds double, mean_valid_mse double, point_rank int, is_best boolean"""
 
 
 @dataclass(frozen=True)
 class FoldScore:
-    """How one grid point did on one fold; ``errors.test_mse`` is the error on the fold itself."""
+    """How one grid point did on one fold; ``errors.test_mse`` is the error on the fold itself.
+
+    A point that was read off a fit of more trees is given its share of that fit's seconds.
+    """
 
     errors: Errors
     fit_seconds: float
     score_seconds: float
 
-    @classmethod
-    def of(cls, inputs: ModelInputs, config: RunConfig, settings: TreeSettings) -> FoldScore:
-        trial = Trial.of(inputs, config, settings)
-        started = time.perf_counter()
-        errors = Errors.of(trial.scored)
-        if not errors.n_test:
-            raise ValueError(f"There are too few training rows for {config.folds} folds")
-        return cls(errors, trial.fit_seconds, time.perf_counter() - started)
-
 
 @dataclass(frozen=True)
 class GridPoint:
@@ -59,28 +62,97 @@ class GridPoint:
         return fmean(fold.errors.test_mse for fold in self.folds)
 
 
+# A fold's number, an alpha and effective tree settings.
+Entry = tuple[int, float, TreeSettings]
+
+
+class Ledger:
+    """The ``scores`` of all finished fits, each fit's stored as one small file."""
+
+    def __init__(self, stages: Stages) -> None:
+        self.stages = stages
+        self.scores: dict[Entry, FoldScore] = {
+            (fold, alpha, TreeSettings(**settings)): FoldScore(**score | {"errors": Errors(**score["errors"])})
+            for fold, alpha, settings, score in chain.from_iterable(stages.records())
+        }
+
+    def enter(self, scores: Mapping[Entry, FoldScore]) -> None:
+        lines = [(fold, alpha, asdict(settings), asdict(score)) for (fold, alpha, settings), score in scores.items()]
+        self.stages.record(uuid.uuid4().hex, lines)
+        self.scores.update(scores)
+
+    def lacking(self, fold: int, alphas: Sequence[float], points: Iterable[TreeSettings]) -> list[TreeSettings]:
+        """The points that have no score on a fold under at least one of the alphas."""
+        return [point for point in points if any((fold, alpha, point.effective) not in self.scores for alpha in alphas)]
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One ensemble to be grown on one fold, and the alphas and effective points that it scores."""
+
+    fold: int
+    alphas: Sequence[float]
+    settings: TreeSettings
+    points: Sequence[TreeSettings]
+    examples: Examples
+
+    @property
+    def n_levels(self) -> int:
+        """What its time mostly depends on."""
+        return self.settings.n_estimators * self.settings.depth
+
+    def run(self, config: RunConfig) -> dict[Entry, FoldScore]:
+        started = time.perf_counter()
+        trees = self.examples.grow(config, self.settings)
+        grown = time.perf_counter()
+        if ENSEMBLES[config.ensemble].boosted:
+            errors = dict(enumerate(self.examples.errors_by_tree(trees), start=1))
+        else:
+            errors = {self.settings.n_estimators: self.examples.errors(trees)}
+        scored = time.perf_counter()
+
+        def score(n_trees: int) -> FoldScore:
+            share = n_trees / self.settings.n_estimators
+            return FoldScore(errors[n_trees], (grown - started) * share, (scored - grown) * share)
+
+        return {(self.fold, alpha, point): score(point.n_estimators) for alpha in self.alphas for point in self.points}
+
+
 def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
     """Score every alpha and grid point on the same folds of the training rows.
 
-    Points that MLlib would grow alike are fitted once and share their scores.
+    Only what the holdout's stages lack is fitted, be it after a stop or because the grid has grown.
+    Points that one fit yields, and alphas that give the same coefficients, share that fit.
     """
-    spark = holdout.rows.sparkSession
-    distinct = list(dict.fromkeys(point.effective for point in config.candidates))
+    spark, candidates = holdout.rows.sparkSession, config.candidates
+    ledger = Ledger(holdout.stages.under("fits", config.fit_settings))
+    for note in departures(config):
+        logger.warning("In the search, %s", note)
+
+    def open_curves(fold: int) -> list[tuple[int, SegmentCurves]]:
+        alphas = [alpha for alpha in config.alphas if ledger.lacking(fold, [alpha], candidates)]
+        if not alphas:
+            return []
+        filled = FilledRows.of(holdout.fold(fold, config), config)
+        return [(fold, curves) for curves in SegmentCurves.distinct(filled, replace(config, alphas=alphas))]
+
+    # One table of coefficients per fold at a time, so that a long sweep of alphas stores no more than a short one.
+    for wave in zip_longest(*concurrently(spark, open_curves, range(config.folds))):
+        with scratch_tables(spark) as keep:
+            prepared = concurrently(spark, lambda task: _open_fits(*task, config, ledger, keep), filter(None, wave))
+            queue = sorted(chain.from_iterable(prepared), key=lambda fit: -fit.n_levels)
+            logger.info("The ledger has %d scores; %d fits are queued", len(ledger.scores), len(queue))
+            at_once = int(spark.conf.get(FITS_SETTING, str(DEFAULT_FITS_AT_ONCE)))
+            concurrently(spark, lambda fit: ledger.enter(fit.run(config)), queue, at_once)
+    return [
+        GridPoint(alpha, point, [ledger.scores[fold, alpha, point.effective] for fold in range(config.folds)])
+        for alpha, point in product(config.alphas, candidates)
+    ]
 
-    def score_fold(number: int) -> list[FoldScore]:
-        filled = FilledRows.of(holdout.fold(number, config), config)
-        scores = []
-        for alpha in config.alphas:
-            with scratch_tables(spark) as keep:
-                inputs = ModelInputs.of(filled, config, alpha, keep)
-                score = partial(FoldScore.of, inputs.shared() if len(distinct) > 1 else inputs, config)
-                fitted = dict(zip(distinct, concurrently(spark, score, distinct, FITS_PER_FOLD)))
-            scores += [fitted[point.effective] for point in config.candidates]
-        return scores
 
-    by_fold = concurrently(spark, score_fold, range(config.folds))
-    points = product(config.alphas, config.candidates)
-    return [GridPoint(alpha, settings, folds) for (alpha, settings), folds in zip(points, zip(*by_fold))]
+def departures(config: RunConfig) -> list[str]:
+    """The ways in which MLlib departs from any point of the grid."""
+    return list(dict.fromkeys(chain.from_iterable(map(ENSEMBLES[config.ensemble].adjustments, config.candidates))))
 
 
 def best_point(points: Sequence[GridPoint], alpha: float | None = None) -> GridPoint:
@@ -95,7 +167,8 @@ def ranks_of(errors: Sequence[float]) -> list[int]:
 
 
 def fold_report(spark: SparkSession, points: Sequence[GridPoint], tuned: Sequence[str]) -> DataFrame:
-    """One row per grid point and fold, led by the ``tuned`` settings."""
+    """One row per grid point and fold, led by the ``tuned`` settings. ``is_best`` marks the ``best_point``."""
+    best = best_point(points)
     records = [
         {
             **asdict(point.settings),
@@ -108,6 +181,7 @@ def fold_report(spark: SparkSession, points: Sequence[GridPoint], tuned: Sequenc
             "fit_seconds": fold.fit_seconds,
             "mean_valid_mse": point.mean_valid_mse,
             "point_rank": rank,
+            "is_best": point is best,
         }
         for point, rank in zip(points, ranks_of([point.mean_valid_mse for point in points]))
         for number, fold in enumerate(point.folds)
@@ -115,3 +189,16 @@ def fold_report(spark: SparkSession, points: Sequence[GridPoint], tuned: Sequenc
     fractional = {name for record in records for name in tuned if isinstance(record[name], float)}
     settings = [f"{name} {'double' if name in fractional else 'int'}" for name in tuned]
     return small_table(spark, records, ", ".join([*settings, FOLD_REPORT]))
+
+
+def _open_fits(fold: int, curves: SegmentCurves, config: RunConfig, ledger: Ledger, keep: Keep) -> list[Fit]:
+    """The fits that the ledger lacks for one fold and table of coefficients, with their rows stored once."""
+    examples_in = cache(partial(Examples.of, ModelInputs.of(curves, config, keep), config, keep=keep))
+    planned = ENSEMBLES[config.ensemble].plan_fits(ledger.lacking(fold, curves.alphas, config.candidates))
+    fits = [
+        Fit(fold, curves.alphas, settings, points, examples_in(*Examples.form_for(config, settings)))
+        for settings, points in planned.items()
+    ]
+    if not fits[0].examples.floor.n_test:
+        raise ValueError(f"There are too few training rows for {config.folds} folds")
+    return fits

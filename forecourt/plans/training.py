@@ -1,9 +1,9 @@
 """A whole training run: search, refit, evaluate and save."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cache, partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from forecourt.config import SHIPPED, RunConfig
 from forecourt.operators.listings import with_segment
 from forecourt.operators.trees import ENSEMBLES, TreeSettings
-from forecourt.plans.fitting import FilledRows, Holdout, ModelInputs, Trial
-from forecourt.plans.search import GridPoint, best_point, cross_validate
+from forecourt.plans.fitting import FilledRows, Holdout, ModelInputs, SegmentCurves, Trial
+from forecourt.plans.search import GridPoint, best_point, cross_validate, departures
 from forecourt.schemas import PARAMETER_COLUMNS, TREE_PARAMETERS
 from forecourt.session import concurrently, small_table, together
 from forecourt.sources.csv_export import read_listings_csv
@@ -54,10 +54,16 @@ class Run:
     def save(self, root: str, started: datetime | None = None, substitutions: Sequence[str] = ()) -> RunFolder:
         """Write the best model and all results to a folder under ``root`` that is named for the run.
 
-        Its effective settings are saved with every departure from those asked for, ``substitutions`` included.
+        Its effective settings are saved with every departure from those asked for, ``substitutions`` included,
+        and apart from them the departures at all grid points of the search.
         """
         model, settings = self.best.model, self.best.settings
-        departures = [*substitutions, *ENSEMBLES[model.config.ensemble].adjustments(settings)]
+        effective = {
+            "alpha": self.best.alpha,
+            **asdict(settings.effective),
+            "departures": [*substitutions, *ENSEMBLES[model.config.ensemble].adjustments(settings)],
+            "search_departures": departures(model.config) if self.points else [],
+        }
         name = model.config.run_name(started or datetime.now())
         folder = RunFolder.named(self.best.scored.sparkSession, root, name)
         folder.save(
@@ -65,7 +71,7 @@ class Run:
             test_results=self._test_results(name),
             cv_results=self._cv_results(name),
             coefficients_by_alpha=self._coefficients(),
-            effective={"alpha": self.best.alpha, **asdict(settings.effective), "departures": departures},
+            effective=effective,
         )
         return folder
 
@@ -86,6 +92,7 @@ class Run:
                 "test_scores": [-fold.errors.test_mse for fold in point.folds],
                 "alpha_value": point.alpha,
                 "effective_depth": point.settings.depth,
+                "effective_leaf_rows": point.settings.leaf_rows,
             }
             for number, point in enumerate(self.points)
         ]
@@ -99,36 +106,37 @@ class Run:
         return reduce(DataFrame.unionByName, tables)
 
 
-def train(listings: DataFrame, config: RunConfig = SHIPPED) -> Run:
-    """Search the grid, then fit its best point on all training rows, for each alpha."""
-    spark = listings.sparkSession
-    holdout = Holdout.of(listings, config)
+def train(listings: DataFrame, config: RunConfig = SHIPPED, work_dir: str | None = None) -> Run:
+    """Search the grid, then fit its best point on all training rows, for each alpha.
 
-    def refit(points: Sequence[GridPoint] = ()) -> list[Trial]:
-        filled = FilledRows.of(holdout, config)
-
-        def fit(alpha: float) -> Trial:
-            settings = best_point(points, alpha).settings if points else None
-            return Trial.of(ModelInputs.of(filled, config, alpha), config, settings)
+    ``work_dir`` keeps the split and the score of every finished fit. Given it again, a run on the same
+    listings takes from there whatever its settings have in common with an earlier one, stopped or not.
+    """
+    holdout = Holdout.of(listings, config, work_dir)
+    if config.folds is None:
+        return Run(_fit_each_alpha(holdout, config, lambda _: config.candidates[0]))
 
-        return concurrently(spark, fit, config.alphas, ALPHAS_AT_ONCE)
+    if len(ENSEMBLES[config.ensemble].plan_fits(config.candidates)) > 1:
+        points = cross_validate(holdout, config)
+        return Run(_fit_each_alpha(holdout, config, lambda alpha: best_point(points, alpha).settings), points)
 
-    if config.folds is None:
-        return Run(refit())
-    if len(config.candidates) == 1:
-        # The only point is sure to win, so its refit needn't wait for the scores.
-        return Run(*together(spark, refit, lambda: cross_validate(holdout, config)))
-    points = cross_validate(holdout, config)
-    return Run(refit(points), points)
+    # One fit yields whichever point wins, so it needn't wait for the scores.
+    largest = max(config.candidates, key=lambda point: point.n_estimators)
+    trials, points = together(
+        listings.sparkSession,
+        lambda: _fit_each_alpha(holdout, config, lambda _: largest),
+        lambda: cross_validate(holdout, config),
+    )
+    return Run([trial.cut_to(best_point(points, trial.alpha).settings) for trial in trials], points)
 
 
 def train_from_csv(
-    spark: SparkSession, csv_path: str, runs_root: str, config: RunConfig = SHIPPED
+    spark: SparkSession, csv_path: str, runs_root: str, config: RunConfig = SHIPPED, work_dir: str | None = None
 ) -> tuple[Run, RunFolder]:
-    """Train on a CSV export, which is parsed once, and save it as a new run under ``runs_root``."""
+    """``train`` on a CSV export, which is parsed once, and save the result as a new run under ``runs_root``."""
     started = free_minute(spark, runs_root, config)
     with materialized(read_listings_csv(spark, csv_path)) as listings:
-        run = train(listings, config)
+        run = train(listings, config, work_dir)
     return run, run.save(runs_root, started)
 
 
@@ -138,5 +146,18 @@ def free_minute(spark: SparkSession, runs_root: str, config: RunConfig) -> datet
     return next(minute for minute in minutes if not Location(spark, f"{runs_root}/{config.run_name(minute)}").exists())
 
 
+def _fit_each_alpha(holdout: Holdout, config: RunConfig, settings_for: Callable[[float], TreeSettings]) -> list[Trial]:
+    """One trial per alpha. Alphas with equal coefficients and tree settings share their trees."""
+
+    def fit(curves: SegmentCurves) -> list[Trial]:
+        trial_of = cache(partial(Trial.of, ModelInputs.of(curves, config), config))
+        return [replace(trial_of(settings_for(alpha)), alpha=alpha) for alpha in curves.alphas]
+
+    distinct = SegmentCurves.distinct(FilledRows.of(holdout, config), config)
+    fitted = concurrently(holdout.rows.sparkSession, fit, distinct, ALPHAS_AT_ONCE)
+    by_alpha = {trial.alpha: trial for trials in fitted for trial in trials}
+    return [by_alpha[alpha] for alpha in config.alphas]
+
+
 def _parameter_columns(settings: TreeSettings) -> dict[str, float | None]:
     return {column: getattr(settings, name) for column, name in zip(PARAMETER_COLUMNS, TREE_PARAMETERS)}

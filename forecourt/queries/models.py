@@ -1,4 +1,4 @@
-"""Queries that train price models and use them. Unless given a config, each grows its ensemble to full size."""
+"""Queries that train price models and use them. Apart from the searches, each grows its ensemble to full size."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import SHIPPED, RunConfig
+from forecourt.config import DEPTH_GRID, SHIPPED, TREE_COUNTS, RunConfig
 from forecourt.operators.cleaning import clean_listings
 from forecourt.plans import experiments, promotion, repeating, scoring
 from forecourt.plans.cleaning import pending_rows
@@ -26,6 +26,9 @@ from forecourt.sources.snapshot import read_table
 PREDICTION_COLUMNS = (*LISTING_KEY, *SEGMENT, "is_test", "true_log_price", "predicted_log_price")
 DEPTH_AND_LEAF_GRID = {"max_depth": (2, 6), "min_samples_leaf": (9, 60)}
 
+# The shape of the trees is searched with a hundred of them, as in ``DEPTH_GRID``; their number has its own sweep.
+SHAPE_SEARCH = RunConfig().with_trees(n_estimators=100)
+
 
 def train_from_export(spark: SparkSession, data_dir: str, config: RunConfig = SHIPPED) -> tuple[Run, RunFolder]:
     """Export the snapshot's listings as CSV, train on the export and save the run."""
@@ -74,16 +77,36 @@ def grid_search_cv(
     data_dir: str,
     grid: Mapping[str, Sequence[float]] = DEPTH_AND_LEAF_GRID,
     folds: int = 5,
-    config: RunConfig = RunConfig(),
+    config: RunConfig = SHAPE_SEARCH,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Search a grid, refit and save its best point, and return the scores of every point and fold.
 
-    The default config puts no limit on leaves, so that each depth is really grown.
+    The default config puts no limit on leaves, so that each depth is really grown. A search that is
+    given the ``work_dir`` of a stopped one fits only what is left.
     """
     config = replace(config, param_grid={**config.param_grid, **grid}, folds=folds)
-    run = train(read_table(spark, data_dir, "listings"), config)
-    run.save(new_folder(spark, "runs"))
-    return fold_report(spark, run.points, list(grid))
+    return fold_report(spark, _searched(spark, data_dir, config, work_dir).points, list(grid)).drop("is_best")
+
+
+def full_grid_search(
+    spark: SparkSession, data_dir: str, config: RunConfig = DEPTH_GRID, work_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate 81 pairs of tree depth and least split size, then refit, test and save the best.
+
+    That is 225 fits, so give it a ``work_dir``: started again, it then fits only what is left.
+    """
+    return _tuning_report(spark, _searched(spark, data_dir, config, work_dir), ["max_depth", "min_samples_split"])
+
+
+def tree_count_sweep(
+    spark: SparkSession, data_dir: str, config: RunConfig = TREE_COUNTS, work_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate 100 to 1,000 boosted trees, then test and save the best number.
+
+    Each fold, and the final model, grows the largest number once; the smaller ones are its first trees.
+    """
+    return _tuning_report(spark, _searched(spark, data_dir, config, work_dir), ["n_estimators"])
 
 
 def alpha_sweep(
@@ -171,3 +194,15 @@ def retrain_and_promote(
 
 def _fit(spark: SparkSession, data_dir: str, ensemble: str, config: RunConfig) -> DataFrame:
     return train(read_table(spark, data_dir, "listings"), config.for_ensemble(ensemble)).best.scored
+
+
+def _searched(spark: SparkSession, data_dir: str, config: RunConfig, work_dir: str | None) -> Run:
+    run = train(read_table(spark, data_dir, "listings"), config, work_dir)
+    run.save(new_folder(spark, "runs"))
+    return run
+
+
+def _tuning_report(spark: SparkSession, run: Run, tuned: Sequence[str]) -> DataFrame:
+    """The scores of every point and fold, each with the test error of the best point's refit."""
+    outcome = {name: F.lit(getattr(run.best.errors, name)).cast("double") for name in ("target_variance", "test_mse")}
+    return fold_report(spark, run.points, tuned).drop("fit_seconds").withColumns(outcome)

@@ -5,11 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import run_files, run_reports
+from forecourt.operators.bootstrap import Bootstrap
 from forecourt.operators.lookups import Lookup
-from forecourt.plans import comparison
+from forecourt.plans import comparison, selection
 from forecourt.queries.workspace import unpacked_archive
 from forecourt.session import together
-from forecourt.sources.run_archive import read_run_files
+from forecourt.sources.run_archive import RunRoot
 from forecourt.sources.run_store import save_results
 from forecourt.sources.scratch import new_folder
 from forecourt.sources.snapshot import read_table
@@ -30,6 +31,11 @@ def compare_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_all_runs(spark, [archive, saved], new_folder(spark, "comparison"))
 
 
+def select_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the archived runs: the best pairing of models, and for each pairing the best value of every setting."""
+    return selection.select_model_settings(spark, unpacked_archive(spark, data_dir), new_folder(spark, "study"))
+
+
 def scan_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived run's config, across old and new key names."""
     return run_files.configs(_archived(spark, data_dir, run_files.CONFIG_FILE))
@@ -57,7 +63,8 @@ def union_run_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived folders are runs, and which of their files are usable."""
-    return run_files.audit(_archived(spark, data_dir, *run_files.KNOWN_FILES))
+    root = RunRoot.at(spark, unpacked_archive(spark, data_dir))
+    return run_files.audit(root.read_files(run_files.KNOWN_FILES), root.list_files())
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +112,11 @@ def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.tuning_curves(read_table(spark, data_dir, "cv_results"))
 
 
+def tuning_confidence_bands(spark: SparkSession, data_dir: str, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """The 95% bootstrap band around every tuning curve, which shows what differences are more than noise."""
+    return run_reports.tuning_bands(read_table(spark, data_dir, "cv_results"), bootstrap)
+
+
 def pooled_tuning_curves(
     spark: SparkSession,
     data_dir: str,
@@ -130,5 +142,5 @@ def best_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports.with_best_parameters(tested, read_table(spark, data_dir, "cv_results"))
 
 
-def _archived(spark: SparkSession, data_dir: str, *wanted: str) -> DataFrame:
-    return read_run_files(spark, unpacked_archive(spark, data_dir), wanted)
+def _archived(spark: SparkSession, data_dir: str, wanted: str) -> run_files.RunFiles:
+    return RunRoot.at(spark, unpacked_archive(spark, data_dir)).read_files([wanted])

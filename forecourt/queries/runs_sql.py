@@ -128,6 +128,34 @@ searches AS (
 SELECT *, rank() OVER (ORDER BY round(test_mse, 9)) AS test_rank FROM errors LEFT JOIN searches USING (layout, folder)
 """
 
+_TREE_TRIAL = "SELECT folder, '@', param_@, -mean_test_score FROM searches"
+
+SELECT_MODEL_SETTINGS = f"""
+WITH errors AS ({COMPARE_RUNS}), searches AS ({UNION_RUN_CV}),
+pairings AS (
+    SELECT linear_regressor, ensemble, min(test_mse) AS pairing_mse,
+           row_number() OVER (ORDER BY min(test_mse), linear_regressor, ensemble) = 1 AS is_winner
+    FROM errors WHERE alpha = 1 GROUP BY linear_regressor, ensemble),
+trials AS (
+    SELECT *, {_FAMILIES}
+    FROM (SELECT folder, 'alpha' AS setting, alpha AS value, test_mse AS mse FROM errors
+          UNION ALL {each(_TREE_TRIAL, TREE_PARAMETERS, " UNION ALL ")})
+    WHERE value + mse IS NOT NULL
+    QUALIFY count(DISTINCT value) OVER (PARTITION BY folder, setting) >= 2),
+counts AS (
+    SELECT linear_regressor, ensemble, setting, count(DISTINCT folder) AS n_runs, count(*) AS n_trials
+    FROM trials GROUP BY ALL),
+best AS (
+    SELECT linear_regressor, ensemble, setting, min(value) AS best_value, arg_min(mse, value) AS best_mse
+    FROM (FROM (SELECT linear_regressor, ensemble, setting, value, avg(mse) AS mse FROM trials GROUP BY ALL)
+          QUALIFY mse <= min(mse) OVER (PARTITION BY linear_regressor, ensemble, setting) + 1e-9)
+    GROUP BY ALL)
+SELECT * REPLACE (coalesce(n_runs, 0) AS n_runs, coalesce(n_trials, 0) AS n_trials)
+FROM (SELECT *, unnest({["alpha", *TREE_PARAMETERS]}) AS setting FROM pairings)
+LEFT JOIN counts USING (linear_regressor, ensemble, setting)
+LEFT JOIN best USING (linear_regressor, ensemble, setting)
+"""
+
 SELECT_RUNS = f"""
 SELECT * EXCLUDE (alpha_value), row_number() OVER (ORDER BY ts, folder) AS run_no
 FROM ({RUN_SUMMARY}) WHERE alpha_value = 1 AND ts > '202209100000' AND ts < '202210010000'

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark's readers pass over folders whose names start with an underscore.
@@ -36,14 +37,35 @@ class Location:
         """The absolute path with its scheme, valid on every machine of the cluster."""
         return self._file_system.makeQualified(self._handle).toString()
 
+    def resolved(self) -> str:
+        """Where an existing path really is, behind any mount table."""
+        return self._file_system.resolvePath(self._handle).toString()
+
+    def depth(self) -> int:
+        """The number of steps in the absolute path."""
+        return self._file_system.makeQualified(self._handle).depth()
+
+    def made(self) -> Location:
+        """This folder, created if it doesn't exist."""
+        self._file_system.mkdirs(self._handle)
+        return self
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
+        return self._names_where(lambda _: True)
+
+    def file_names(self) -> list[str]:
+        return self._names_where(lambda status: status.isFile())
+
+    def folder_names(self) -> list[str]:
+        return self._names_where(lambda status: status.isDirectory())
 
     def move_to(self, target: Location) -> None:
         """Rename to a target that doesn't exist yet, making its parent folder if need be."""
@@ -97,6 +119,8 @@ class Location:
         self._file_system.delete(folder._handle, True)
 
     def _new_folder(self, purpose: str) -> Location:
-        folder = self / f"{purpose}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._handle)
-        return folder
+        return (self / f"{purpose}-{uuid.uuid4().hex}").made()
+
+    def _names_where(self, wanted: Callable[[JavaObject], bool]) -> list[str]:
+        statuses = self._file_system.listStatus(self._handle) if self.exists() else []
+        return sorted(status.getPath().getName() for status in statuses if wanted(status))

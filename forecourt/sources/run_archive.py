@@ -1,85 +1,186 @@
-"""Many run folders at once: their JSON and CSV files as ``schemas.RUN_FILES``, and their Parquet tables.
+"""Many run folders at once, read by Spark's own file sources and so on any file system that it reaches.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, all of which an
-audit has to see, and they hold the whole listing in one process. Tasks therefore list and read the
-folders themselves, through Arrow's file systems.
+Those sources give no row for an empty or broken file, and pass over names that start with ``_`` or ``.``.
+Hidden folders are therefore named to them, and what they listed is compared with what they read.
 """
 
-import io
+from __future__ import annotations
+
+import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, groupby
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt import schemas
-from forecourt.schemas import RUN_FILES
-from forecourt.session import ship_with_tasks
+from forecourt.operators.run_files import RunFiles
+from forecourt.session import concurrently, ship_with_tasks, small_table, together
 from forecourt.sources.files import Location
+from forecourt.sources.scratch import Keep, materialize
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 2**20
-BATCH_BYTES = 16 * 2**20
-NAMES_PER_BATCH = 10_000
-
-
-def list_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Each ``folder`` directly under ``root``."""
-    address = Location(spark, root).qualified()
-
-    def list_root(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
-        for entries in batched(files.get_file_info(fs.FileSelector(base)), NAMES_PER_BATCH):
-            yield pa.record_batch({"folder": pa.array([e.base_name for e in entries if not e.is_file], pa.string())})
+# The names that Spark's file sources don't descend into.
+HIDDEN = re.compile(r"(?!_metadata|_common_metadata)(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
+
+# Makes a source take its paths literally, whatever brackets and stars a folder's name holds.
+LITERAL_PATHS = {"__globPaths__": "false"}
+
+# A Parquet file starts and ends with this mark, and has a size in this range if it holds no rows.
+PARQUET_MARK = b"PAR1"
+ROWLESS_BYTES = (12, 2**20)
+
+LISTINGS_AT_ONCE = 32
+PLACE = ("_folder", "_file")
+FILE_FACTS = "folder string, file_name string, file_text string, header_no long, n_records long"
+LINES = "folder string, file_name string, line_no long, line string"
+
+
+class RunTable(NamedTuple):
+    """One Parquet table of every run. All three name a file by its ``_folder`` and its path there, ``_file``."""
+
+    rows: DataFrame
+    files: DataFrame
+    broken: DataFrame
+
+
+@dataclass(frozen=True)
+class RunRoot:
+    """A folder whose subfolders are runs."""
+
+    location: Location
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> RunRoot:
+        return cls(Location(spark, Location(spark, root).qualified()))
+
+    @cached_property
+    def folders(self) -> list[str]:
+        return self.location.folder_names()
+
+    def read_files(self, wanted: Sequence[str], keep: Keep = materialize) -> RunFiles:
+        """The files of these names in every folder: those ending in ``.csv`` line by line, others whole."""
+        spark = self.location.spark
+        tables = [name for name in wanted if name.endswith(".csv")]
+        folders = small_table(spark, [{"folder": name} for name in self.folders], FILE_FACTS)
+        (headers, lines), texts = together(
+            spark,
+            lambda: self._read_lines(tables, keep),
+            lambda: self._read_whole([name for name in wanted if name not in tables]),
+        )
+        files = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [folders, headers, texts])
+        return RunFiles(keep(files.hint("rebalance")), lines)
+
+    def read_table(self, part: str, schema: StructType, keep: Keep = materialize) -> RunTable:
+        """The Parquet files in every folder's subfolder ``part``, matched to ``schema`` by name.
+
+        A file is broken if it gives fewer rows than its footer promises, or has no footer.
+        """
+        spark, place, in_part = self.location.spark, list(PLACE), F.col("_file").startswith(f"{part}/")
+        scan = self._load(spark.read.format("parquet").schema(schema).option("ignoreCorruptFiles", True), ["*.parquet"])
+        found = self._placed(scan, "_metadata.file_path", depth=2).where(in_part)
+        rows, files = keep(found), self._listed(scan, depth=2).where(in_part)
+        # Counting reads the footers alone.
+        whole = found.groupBy(place).count().join(rows.groupBy(place).count(), [*place, "count"])
+        doubtful = files.join(whole, place, "left_anti").collect()
+        rowless = self._rowless([f"{self.location.path}/{folder}/{name}" for folder, name in doubtful], schema)
+        suspects = small_table(spark, [row.asDict() for row in doubtful], files.schema)
+        return RunTable(rows, files, suspects.join(rowless, place, "left_anti"))
+
+    def list_files(self) -> DataFrame:
+        """``folder, file_name`` of every file directly in a folder, hidden ones included."""
+        spark = self.location.spark
+        names = concurrently(spark, lambda name: (self.location / name).file_names(), self.folders, LISTINGS_AT_ONCE)
+        files = [{"folder": folder, "file_name": name} for folder, found in zip(self.folders, names) for name in found]
+        return small_table(spark, files, "folder string, file_name string")
+
+    def _read_whole(self, names: Sequence[str]) -> DataFrame:
+        """A row for each file; one that can't be read counts as empty."""
+        spark = self.location.spark
+        if not names:
+            return small_table(spark, [], FILE_FACTS)
+        scan = self._load(spark.read.format("text").options(wholetext=True, ignoreCorruptFiles=True), names)
+        texts = self._listed(scan).join(self._placed(scan, "_metadata.file_path"), list(PLACE), "left")
+        return texts.selectExpr("_folder AS folder", "_file AS file_name", "coalesce(value, '') AS file_text")
+
+    def _read_lines(self, names: Sequence[str], keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """A row for each file, with its header, and one for each line. Several tasks share a large file."""
+        spark = self.location.spark
+        if not names:
+            return small_table(spark, [], FILE_FACTS), small_table(spark, [], LINES)
+        scan = self._load(spark.read.format("text"), names).select("value", "_metadata.*")
+        # These numbers rise within a block of a file. They are stored, since another scan could give others.
+        lines = keep(
+            self._placed(scan, "file_path").selectExpr(
+                "_folder AS folder",
+                "_file AS file_name",
+                "file_block_start",
+                "monotonically_increasing_id() AS line_no",
+                "value AS line",
+            )
+        )
+        firsts = lines.groupBy("folder", "file_name").agg(
+            F.expr("min(struct(file_block_start, line_no, line)) AS first"), F.expr("count_if(line != '') AS n_filled")
+        )
+        headers = firsts.selectExpr(
+            "folder",
+            "file_name",
+            "first.line AS file_text",
+            "first.line_no AS header_no",
+            "n_filled - int(first.line != '') AS n_records",
+        )
+        return headers, lines.drop("file_block_start")
+
+    def _rowless(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Those of some Parquet files that are complete and hold no rows."""
+        spark = self.location.spark
+        if not paths:
+            return small_table(spark, [], "_folder string, _file string")
+
+        def load(reader: DataFrameReader) -> DataFrame:
+            files = reader.options(ignoreCorruptFiles=True, **LITERAL_PATHS).load(paths)
+            return self._placed(files, "_metadata.file_path", depth=2)
+
+        content, mark = F.col("content"), F.lit(PARQUET_MARK)
+        small = load(spark.read.format("binaryFile")).where(F.col("length").between(*ROWLESS_BYTES))
+        complete = small.where(F.startswith(content, mark) & F.endswith(content, mark)).select(*PLACE)
+        return complete.subtract(load(spark.read.format("parquet").schema(schema)).select(*PLACE).distinct())
+
+    def _load(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
+        hidden = [(self.location / name).path for name in self.folders if HIDDEN.fullmatch(name)]
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}", **LITERAL_PATHS)
+        return reader.load([self.location.path, *hidden])
+
+    def _listed(self, scan: DataFrame, depth: int = 1) -> DataFrame:
+        addresses = small_table(scan.sparkSession, [{"address": path} for path in scan.inputFiles()], "address string")
+        return self._placed(addresses, "address", depth).select(*PLACE)
+
+    def _placed(self, rows: DataFrame, address: str, depth: int = 1) -> DataFrame:
+        """The rows of the files that lie ``depth`` steps into a run's folder, with ``_folder`` and ``_file``."""
+        path = f"regexp_replace({address}, '^[^:/]+:(//[^/]*)?/', '')"
+        steps = f"split(url_decode(replace({path}, '+', '%2B')), '/')"
+        above = self.location.depth()
+        return rows.where(f"size({steps}) = {above + 1 + depth}").selectExpr(
+            "*", f"get({steps}, {above}) AS _folder", f"array_join(slice({steps}, {above + 2}, {depth}), '/') AS _file"
+        )
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_root, "folder string")
 
+def unpack_run_files(archive: DataFrame, root: str) -> None:
+    """Restore an archive, with one row for each file, as folders under ``root``.
 
-def read_run_files(
-    spark: SparkSession, root: str, wanted: Sequence[str], piece_bytes: int = PIECE_BYTES, subfolders: bool = False
-) -> DataFrame:
-    """Every file in the folders directly under ``root``, with its text if its name is ``wanted``.
-
-    A large CSV file comes as several rows, each a piece of whole lines under the file's header. No
-    file is thus held whole, and the pieces of one can be parsed by different tasks. With
-    ``subfolders`` these are listed too, with a slash after their name.
+    No Spark writer takes a file's name from its data, so tasks write these through Arrow's file systems.
     """
-    address = Location(spark, root).qualified()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
-        records, size = [], 0
-        for folder in _folders_in(batches):
-            for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-                if not entry.is_file and not subfolders:
-                    continue
-                name = entry.base_name if entry.is_file else f"{entry.base_name}/"
-                for text in _pieces(files, entry, piece_bytes) if name in wanted else [None]:
-                    records.append({"folder": folder, "file_name": name, "file_text": text})
-                    size += len(text or name)
-                    if size >= BATCH_BYTES:
-                        yield _as_batch(records)
-                        records, size = [], 0
-        yield _as_batch(records)
-
-    return _by_folder(list_folders(spark, root)).mapInArrow(read, RUN_FILES).hint("rebalance")
-
-
-def unpack_run_files(archive: DataFrame, root: str) -> None:
-    """Restore an archive, with one row for each file, as folders under ``root``."""
-    address = Location(archive.sparkSession, root).qualified()
+    spark = archive.sparkSession
+    address = quote(Location(spark, root).made().resolved().replace("s3a://", "s3://", 1), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
+        files, base = fs.FileSystem.from_uri(address)
         for batch in batches:
             for record in batch.to_pylist():
                 folder = f"{base}/{_plain_name(record['folder'])}"
@@ -89,104 +190,11 @@ def unpack_run_files(archive: DataFrame, root: str) -> None:
                     stream.write(record["file_text"].encode())
             yield batch.select(["folder"])
 
-    _by_folder(archive).mapInArrow(write, "folder string").write.format("noop").mode("append").save()
-
-
-def read_run_tables(folders: DataFrame, root: str, part: str, schema: StructType) -> DataFrame:
-    """The Parquet table ``part`` of each ``folder``, matched to ``schema`` by name and tagged with its folder.
-
-    A file that can't be read gives one row that names it in the further column ``broken_file``.
-    """
-    address = Location(folders.sparkSession, root).qualified()
-    result = schemas.schema(schema, broken_file=schemas.TEXT)
-    columns = to_arrow_schema(result)
-
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
-        for folder in _folders_in(batches):
-            entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}/{part}", allow_not_found=True))
-            yield _as_batch([{"folder": folder, "file_name": e.base_name} for e in entries if e.extension == "parquet"])
-
-    def conform(given: dict[str, pa.Array], folder: str, n_rows: int) -> pa.RecordBatch:
-        given = given | {"folder": pa.repeat(folder, n_rows)}
-        return pa.record_batch([given.get(c.name, pa.nulls(n_rows)).cast(c.type) for c in columns], columns)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            folder, name = entry["folder"], f"{part}/{entry['file_name']}"
-            try:
-                with pq.ParquetFile(f"{base}/{folder}/{name}", filesystem=files) as table:
-                    for rows in table.iter_batches(columns=columns.names):
-                        yield conform(dict(zip(rows.schema.names, rows.columns)), folder, len(rows))
-            except pa.ArrowInvalid:
-                yield conform({"broken_file": pa.array([name])}, folder, 1)
-
-    listed = _by_folder(folders.select("folder")).mapInArrow(list_files, RUN_FILES)
-    return _by_folder(listed, "file_name").mapInArrow(read, result)
-
-
-def write_run_tables(rows: DataFrame, root: str, part: str) -> None:
-    """Write the rows of each ``folder`` as the Parquet table ``part`` in that folder under ``root``.
-
-    A large run is spread over all tasks. Each writes one file per run, which a retried task replaces.
-    """
-    address = Location(rows.sparkSession, root).qualified()
-    columns = to_arrow_schema(rows.schema)
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pc.run_end_encode(batch["folder"]).run_ends.to_pylist()
-            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(address)
-        for folder, pieces in groupby(stretches(batches), lambda piece: piece["folder"][0].as_py()):
-            table = f"{base}/{_plain_name(folder)}/{part}"
-            files.create_dir(table)
-            path = f"{table}/part-{TaskContext.get().partitionId():05}.parquet"
-            with pq.ParquetWriter(path, columns, files) as writer:
-                for piece in pieces:
-                    writer.write_batch(piece.cast(columns))
-            yield pa.record_batch({"folder": [folder]})
-
-    dealt = rows.repartition(_task_count(rows.sparkSession), F.xxhash64(*rows.columns)).sortWithinPartitions("folder")
+    # A row stands for far more work than its size suggests, so Spark must not merge these partitions.
+    dealt = archive.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "folder")
     dealt.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
 
 
-def _task_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _by_folder(rows: DataFrame, *further: str) -> DataFrame:
-    """A row stands for far more work than its size suggests, so Spark must not merge these partitions."""
-    return rows.repartition(_task_count(rows.sparkSession), "folder", *further)
-
-
-def _folders_in(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    return (folder for batch in batches for folder in batch["folder"].to_pylist())
-
-
-def _open(address: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe="/:@"))
-
-
-def _pieces(files: fs.FileSystem, entry: fs.FileInfo, piece_bytes: int) -> Iterator[str]:
-    with io.BufferedReader(files.open_input_stream(entry.path, compression=None)) as stream:
-        if entry.extension != "csv" or entry.size <= piece_bytes:
-            yield stream.read().decode(errors="replace")
-            return
-        header = stream.readline()
-        while True:
-            yield (header + stream.read(piece_bytes) + stream.readline()).decode(errors="replace")
-            if not stream.peek(1):
-                return
-
-
-def _as_batch(records: list[dict[str, str | None]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(records, pa.schema([(name, pa.string()) for name in RUN_FILES.names]))
-
-
 def _plain_name(name: str) -> str:
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} isn't a plain file or folder name")

@@ -8,18 +8,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.config import RunConfig
 from forecourt.model import PriceModel
 from forecourt.operators.encoding import Vocabulary
-from forecourt.operators.lookups import FallbackLookup
-from forecourt.session import together
-from forecourt.sources.files import Location
-from forecourt.sources.run_archive import read_run_files, read_run_tables, unpack_run_files, write_run_tables
-from forecourt.sources.scratch import store
+from forecourt.operators.lookups import FallbackLookup, Lookup
+from forecourt.session import concurrently, together
+from forecourt.sources.files import STAGING, Location
+from forecourt.sources.run_archive import RunRoot, RunTable
+from forecourt.sources.scratch import Keep, materialize, store
 
 STATUS, WRITING, COMPLETE = "status.txt", "writing", "complete"
 CONFIG, VOCABULARY, PIPELINE = "config.json", "vocabulary.json", "model"
@@ -27,9 +27,15 @@ EFFECTIVE_SETTINGS = "effective_settings.json"
 MODEL_PARTS = (CONFIG, VOCABULARY, PIPELINE, "fill_values", "coefficients")
 RESULT_PARTS = ("test_results", "cv_results", "coefficients_by_alpha")
 
-SAVED_CV_RESULTS = schemas.schema(schemas.CV_RESULTS, alpha_value=schemas.NUMBER, effective_depth=schemas.INTEGER)
+SAVED_CV_RESULTS = schemas.schema(
+    schemas.CV_RESULTS, alpha_value=schemas.NUMBER, effective_depth=schemas.INTEGER, effective_leaf_rows=schemas.INTEGER
+)
 RESULT_SCHEMAS = {"test_results": schemas.TEST_RESULTS, "cv_results": SAVED_CV_RESULTS}
 
+# A run with any other name, which some file system may forbid, gets a folder named for that name's digest.
+PORTABLE_NAME = r"\A[A-Za-z0-9]([A-Za-z0-9_.-]{0,200}[A-Za-z0-9])?\z"
+STAND_IN_PREFIX = "run-"
+
 
 class IncompleteRunError(FileNotFoundError):
     """A run folder lacks a part, or its writing never finished."""
@@ -116,41 +122,70 @@ class RunFolder:
 
 
 def finished(files: DataFrame) -> DataFrame:
-    """Each ``folder`` whose status file, among rows of ``read_run_files``, says that its writing ended."""
+    """Each ``folder`` whose status file, among the ``files`` of ``RunFiles``, says that its writing ended."""
     return files.where((F.col("file_name") == STATUS) & (F.col("file_text") == COMPLETE)).select("folder")
 
 
 def complete_runs(spark: SparkSession, root: str) -> DataFrame:
     """Each ``folder`` under ``root`` whose saving ran to its end."""
-    return finished(read_run_files(spark, root, [STATUS]))
+    return finished(RunRoot.at(spark, root).read_files([STATUS]).files)
 
 
 def read_test_results(spark: SparkSession, root: str) -> DataFrame:
     """The held-out predictions of all complete runs, ready for ``operators.run_reports``."""
-    return _read_part(spark, root, "test_results")
+    return _read_complete(spark, root, "test_results")
 
 
 def read_cv_results(spark: SparkSession, root: str) -> DataFrame:
     """The grid searches of all complete runs, ready for ``operators.run_reports``."""
-    return _read_part(spark, root, "cv_results")
+    return _read_complete(spark, root, "cv_results")
+
+
+def read_part(root: RunRoot, part: str, keep: Keep = materialize) -> RunTable:
+    """One result table of all runs, complete or not. A row's ``folder`` is the name of its run.
+
+    That is the name of the folder in which it lies, unless this only stands in for the one in the rows.
+    """
+    table = root.read_table(part, RESULT_SCHEMAS[part], keep)
+    stands_in = F.col("_folder") == _folder_for(F.col("folder"))
+    name = F.when(stands_in, F.col("folder")).otherwise(F.col("_folder"))
+    return table._replace(rows=table.rows.withColumn("folder", name))
 
 
 def save_results(test_results: DataFrame, cv_results: DataFrame, root: str) -> None:
     """Lay out result tables as one run folder, without a model, for each run that has test results.
 
-    Rows whose ``folder`` is empty, a path or too long to be the name of a folder are left out.
+    Any text can be the name of a run, and ``read_part`` gives it back unchanged.
     """
-    test_results = test_results.where(r"octet_length(folder) < 256 AND folder NOT RLIKE '\\A[.]{0,2}\\z|[/\\x00]'")
-    runs = test_results.select("folder").distinct()
-    together(
-        runs.sparkSession,
-        lambda: write_run_tables(test_results, root, "test_results"),
-        lambda: write_run_tables(cv_results.join(runs, "folder", "left_semi"), root, "cv_results"),
-    )
-    unpack_run_files(runs.withColumns({"file_name": F.lit(STATUS), "file_text": F.lit(COMPLETE)}), root)
-
-
-def _read_part(spark: SparkSession, root: str, part: str) -> DataFrame:
-    rows = read_run_tables(complete_runs(spark, root), root, part, RESULT_SCHEMAS[part])
-    fault = F.format_string("%s/%s can't be read", "folder", "broken_file")
-    return rows.where(F.assert_true(F.col("broken_file").isNull(), fault).isNull()).drop("broken_file")
+    spark = test_results.sparkSession
+    base, runs = Location(spark, root), test_results.select("folder").distinct()
+    tables = {"test_results": test_results, "cv_results": cv_results.join(runs, "folder", "left_semi")}
+
+    def write(part: str) -> None:
+        # Rebalancing gives a small run one file, yet splits a large one among tasks.
+        placed = tables[part].withColumn("run", _folder_for(F.col("folder"))).hint("rebalance", "run")
+        placed.write.partitionBy("run").parquet((stage / part).path)
+
+    def publish(partition: str) -> None:
+        folder = base / partition.removeprefix("run=")
+        (folder / STATUS).write_text(WRITING)
+        for part in tables:
+            if (written := stage / part / partition).exists():
+                (folder / part).replace_with(lambda path: written.move_to(Location(spark, path)))
+        (folder / STATUS).write_text(COMPLETE)
+
+    with base.work_folder(STAGING) as stage:
+        concurrently(spark, write, tables)
+        concurrently(spark, publish, (stage / "test_results").folder_names())
+
+
+def _folder_for(name: Column) -> Column:
+    return F.when(name.rlike(PORTABLE_NAME), name).otherwise(F.concat(F.lit(STAND_IN_PREFIX), F.sha2(name, 256)))
+
+
+def _read_complete(spark: SparkSession, root: str, part: str) -> DataFrame:
+    table = read_part(RunRoot.at(spark, root), part)
+    complete = Lookup.of(complete_runs(spark, root).selectExpr("folder AS _folder", "true AS _counts"), ["_folder"])
+    if broken := complete.attach(table.broken).where("_counts").first():
+        raise OSError(f"{broken['_folder']}/{broken['_file']} can't be read")
+    return complete.attach(table.rows).where("_counts").select(*RESULT_SCHEMAS[part].names)

@@ -12,6 +12,9 @@ from forecourt.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Stores a table in the shared folder and reads it back.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -43,16 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{new_folder(rows.sparkSession, 'table')}/rows")
 
 
-def keep_counting(
-    rows: DataFrame, condition: str = "true", keep: Callable[[DataFrame], DataFrame] = materialize
-) -> tuple[DataFrame, int]:
+def keep_counting(rows: DataFrame, condition: str = "true", keep: Keep = materialize) -> tuple[DataFrame, int]:
     """Store a table, and in the same pass count its rows that meet a SQL condition."""
     counter = Observation()
     return keep(rows.observe(counter, F.expr(f"count_if({condition}) AS n_rows"))), counter.get["n_rows"]
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
     """A ``materialize`` whose tables last only as long as the block, for loops and streams."""
     numbers = itertools.count()
     with shared_folder(spark).work_folder("tables") as folder:

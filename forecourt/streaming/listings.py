@@ -11,11 +11,11 @@ from forecourt.operators.cleaning import clean_listings
 from forecourt.operators.curves import SegmentRegression
 from forecourt.operators.listings import latest_per
 from forecourt.operators.responses import PageParser
-from forecourt.plans.cleaning import upsert_listings
 from forecourt.plans.ingest import ingest_responses
 from forecourt.plans.study import observed_wear
 from forecourt.sources.files import Location
 from forecourt.sources.tables import PartitionedTable
+from forecourt.sources.versioned import VersionedTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.inbox import Inbox
 
@@ -45,10 +45,19 @@ def start_ingest(inbox: Inbox, parser: PageParser, warehouse: Warehouse) -> Stre
     return inbox.start(responses, lambda batch: ingest_responses(batch, parser, warehouse, check_all_days=False))
 
 
-def start_cleaning(inbox: Inbox, clean: PartitionedTable) -> StreamingQuery:
-    """Merge arriving raw rows into the clean table, rewriting just the days that a batch changes."""
-    raw = inbox.read(schemas.RAW_LISTINGS)
-    return inbox.start(raw, lambda batch: upsert_listings(clean_listings(batch), clean))
+def start_cleaning(inbox: Inbox, clean: VersionedTable, least_additions: int = 16) -> StreamingQuery:
+    """Clean arriving raw rows and add them to the clean table as versions of their keys.
+
+    A batch writes what it brings and reads none of the table. A day is compacted only when it has
+    ``least_additions`` that together are as large as the rest of it, so the bytes written and kept
+    grow with the rows that arrive, and not with the number of batches that touch a day.
+    """
+
+    def add(batch: DataFrame) -> None:
+        days = clean.add_versions(clean_listings(batch))
+        clean.compact([day for day in days if clean.is_crowded(day, least_additions)])
+
+    return inbox.start(inbox.read(schemas.RAW_LISTINGS), add)
 
 
 def start_curve_fitting(inbox: Inbox, curves: PartitionedTable, alpha: float) -> StreamingQuery:

@@ -42,10 +42,15 @@ def assert_accurate_on_the_split(predictions: pd.DataFrame, split: set[tuple]) -
 def test_every_training_query_grows_its_ensemble_to_full_size_by_default():
     public = {query for name, query in inspect.getmembers(models, inspect.isfunction) if name[0] != "_"}
     queries = {query for query in public if query.__module__ == models.__name__} | {streams.predict_stream}
+    searches = {
+        models.grid_search_cv: [100],
+        models.full_grid_search: [100] * 81,
+        models.tree_count_sweep: list(range(100, 1001, 100)),
+    }
     # A repeat takes its size from the archived config.
     for query in queries - {models.repeat_archived_run}:
         config = inspect.signature(query).parameters["config"].default
-        assert [point.n_estimators for point in config.candidates] == [600], query
+        assert [point.n_estimators for point in config.candidates] == searches.get(query, [600]), query
     sizes = {"boosted_trees": 600, "histogram_boosting": 100, "random_forest": 100, "unbagged_forest": 100}
     assert {name: RunConfig().for_ensemble(name).candidates[0].n_estimators for name in sizes} == sizes
 
@@ -104,6 +109,25 @@ def test_grid_search_ranks_points_by_their_mean_error(spark, tiny_snapshot, spli
     assert set(scores[scores.point_rank == 1].max_depth) == {6}
 
 
+def test_the_depth_grid_marks_its_first_best_point_and_tests_its_refit(spark, tiny_snapshot):
+    grid = models.DEPTH_GRID.with_trees(n_estimators=6).param_grid | {"max_depth": (1, 3, 9)}
+    config = replace(models.DEPTH_GRID, param_grid=grid | {"min_samples_split": (2, 9, 10)}, folds=2)
+    scores = models.full_grid_search(spark, tiny_snapshot, config).toPandas()
+    assert len(scores) == 18 and scores.test_mse.nunique() == 1 and (scores.test_mse < scores.target_variance).all()
+    assert list(scores.sort_values(["point_rank", "max_depth", "min_samples_split"]).is_best) == [1] * 2 + [0] * 16
+    for _, by_depth in scores.sort_values("max_depth").groupby(["fold", "min_samples_split"]):
+        assert (np.diff(by_depth.train_mse) < 0).all()
+
+
+def test_more_trees_never_raise_the_training_error_of_a_fold(spark, tiny_snapshot):
+    grid = models.TREE_COUNTS.param_grid | {"n_estimators": (1, 4, 10)}
+    scores = models.tree_count_sweep(spark, tiny_snapshot, replace(models.TREE_COUNTS, param_grid=grid, folds=2))
+    scores = scores.toPandas().sort_values("n_estimators")
+    assert len(scores) == 6 and list(scores[scores.is_best].point_rank) == [1, 1]
+    assert all((np.diff(by_count.train_mse) < 0).all() for _, by_count in scores.groupby("fold"))
+    assert (scores.test_mse <= scores.target_variance / 2).all()
+
+
 def test_every_architecture_is_accurate_and_ranked(spark, tiny_snapshot):
     report = models.compare_architectures(spark, tiny_snapshot, config=SMALL).toPandas()
     assert len(report) == 7 and report.n_test.nunique() == 1

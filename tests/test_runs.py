@@ -2,15 +2,19 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.operators import run_files, run_reports
 from forecourt.plans.comparison import compare_all_runs, compare_runs
 from forecourt.schemas import CV_RESULTS, RUN_FILES, TEST_RESULTS
-from forecourt.sources.run_archive import read_run_files, unpack_run_files
+from forecourt.sources.run_archive import RunRoot, unpack_run_files
 from forecourt.sources.run_store import read_test_results, save_results
-from tests.helpers import assert_same_rows
+from forecourt.sources.scratch import materialize
+from tests.helpers import plan_of
 
 ARCHIVE = [
     ("A_B_1", "CFG.txt", '{"cv": 5}'),
@@ -37,9 +41,48 @@ def root(table, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def unpacked(spark, table, tmp_path):
+    """Lay out some files as folders and read them back."""
+
+    def read(files: list[tuple[str, str, str]]) -> run_files.RunFiles:
+        unpack_run_files(table(RUN_FILES, files), str(tmp_path))
+        return RunRoot.at(spark, str(tmp_path)).read_files(sorted({name for _, name, _ in files}))
+
+    return read
+
+
 def test_folders_give_back_the_archive(spark, root):
-    names = [name for _, name, _ in ARCHIVE]
-    assert sorted(read_run_files(spark, root, names).collect()) == sorted(ARCHIVE)
+    stored = [(path.parent.name, path.name, path.read_bytes().decode()) for path in Path(root).glob("*/*")]
+    assert sorted(stored) == sorted(ARCHIVE)
+    assert sorted(RunRoot.at(spark, root).list_files().collect()) == sorted(row[:2] for row in ARCHIVE)
+
+    read = RunRoot.at(spark, root).read_files(run_files.KNOWN_FILES)
+    lines = [(folder, name, line) for folder, name, text in ARCHIVE if ".csv" in name for line in text.splitlines()]
+    assert sorted(read.lines.drop("line_no").collect()) == sorted(lines)
+    assert read.files.where("file_name = 'CFG.txt'").select(*RUN_FILES.names).collect() == ARCHIVE[:1]
+
+
+def test_run_folders_are_read_by_spark_without_python_workers(spark, root):
+    plans = []
+
+    def keep(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    RunRoot.at(spark, root).read_files(run_files.KNOWN_FILES, keep)
+    RunRoot.at(spark, root).read_table("test_results", TEST_RESULTS, keep)
+    assert "Scan text" in plans[0] and "Scan text" in plans[1] and "Scan parquet" in plans[2]
+    assert not any(step in plan for plan in plans for step in ("Python", "InArrow", "InPandas"))
+
+
+def test_every_folder_is_read_once_whatever_its_name_and_nothing_deeper(unpacked, tmp_path):
+    folders = ["_a_1", "_a=b_1", ".a_b_1", "_metadata_1", "a_b_1._COPYING_", "a+b_%2B_{1,2}", "a*_?_\\1", "a#_;_&"]
+    (tmp_path / "_a_1" / "backup").mkdir(parents=True)
+    for stray in (tmp_path, tmp_path / "_a_1" / "backup"):
+        (stray / "CV.csv").write_text("params\nstray\n")
+    lines = unpacked([(folder, "CV.csv", "params\nown\n") for folder in folders]).lines.where("line != 'params'")
+    assert sorted(lines.select("folder", "line").collect()) == [(folder, "own") for folder in sorted(folders)]
 
 
 def test_an_archive_cannot_write_outside_its_root(table, tmp_path):
@@ -48,7 +91,8 @@ def test_an_archive_cannot_write_outside_its_root(table, tmp_path):
 
 
 def test_audit_sees_empty_hidden_and_mixed_up_files(spark, root):
-    assert sorted(run_files.audit(read_run_files(spark, root, run_files.KNOWN_FILES)).collect()) == [
+    runs = RunRoot.at(spark, root)
+    assert sorted(run_files.audit(runs.read_files(run_files.KNOWN_FILES), runs.list_files()).collect()) == [
         ("A_B_1", True, 3, True, True, True, False, False),
         ("A_B_1_old", False, 2, False, False, True, False, False),
         ("_C_2 [x]:%20é", True, 4, False, False, True, False, False),
@@ -70,47 +114,55 @@ def test_comparison_binds_by_name_and_reports_what_it_skips(spark, root, tmp_pat
     }
 
 
-def test_a_large_file_is_read_in_pieces_without_losing_a_record(spark, table, tmp_path):
+def test_several_tasks_read_a_large_file_without_losing_a_record(unpacked, configure):
+    configure("spark.sql.files.maxPartitionBytes", 201)
     text = "true,predict,alpha_value,model\r\n" + "".join(f"{n},0,1,é{n}\r\n" for n in range(300))
-    archive = table(RUN_FILES, [("A_B_1", "testResults.csv", text)])
-    unpack_run_files(archive, str(tmp_path))
-    pieces = read_run_files(spark, str(tmp_path), ["testResults.csv"], piece_bytes=101)
-    assert pieces.count() > 20 and run_files.audit(pieces).first().n_files == 1
-    assert_same_rows(run_files.held_out_records(pieces), run_files.held_out_records(archive))
+    read = unpacked([("A_B_1", "testResults.csv", text)])
+    configure("spark.sql.files.maxPartitionBytes", "128m")
+    assert len(read.lines.inputFiles()) > 20 and read.files.dropna().select("n_records").collect() == [(300,)]
+    records = run_files.held_out_records(read).select("true_log_price", "model")
+    assert sorted(records.collect()) == [(n, f"é{n}") for n in range(300)]
 
 
-def test_only_one_whole_json_object_is_a_valid_config(table):
+def test_only_the_first_line_is_a_header(unpacked, configure):
+    configure("spark.forecourt.broadcastBytes", 300)
+    files = [("A_B_1", "CV.csv", "params,x\na,1\nparams,x\n"), ("A_B_2", "CV.csv", "x,params\n1,b\n")]
+    found = run_files.cv_records(unpacked(files)).select("folder", "params")
+    assert sorted(found.collect()) == [("A_B_1", "a"), ("A_B_1", "params"), ("A_B_2", "b")]
+
+
+def test_only_one_whole_json_object_is_a_valid_config(unpacked):
     valid = ["{}", ' \n{"notes": "",\r\n "cv": "five"}\n', '{"a": 1, "a": 2}']
     broken = ["", "null", "[{}]", '"text"', '{"cv": 5', '{"cv": 5} {}', "{},{}", "{}]"]
     broken += ["{'cv': 5}", '{"cv": NaN}', '{"a":1,}', '{"cv":5},"end"]']
-    files = table(RUN_FILES, [(f"A_B_{n:02}", "CFG.txt", text) for n, text in enumerate(valid + broken)])
+    files = unpacked([(f"A_B_{n:02}", "CFG.txt", text) for n, text in enumerate(valid + broken)])
     configs = run_files.configs(files).sort("folder").collect()
     assert [row.is_valid for row in configs] == [True] * len(valid) + [False] * len(broken)
     assert configs[1].notes == "" and all(row.cv is None for row in configs)
 
 
-def test_config_keys_are_read_under_old_and_new_names(table):
+def test_config_keys_are_read_under_old_and_new_names(unpacked):
     texts = [
         '{"n_components": 0.9, "param_grid": {}, "valuationDate": "2022-09-07", "alpha": [1, 0.5]}',
         '{"n_components": 1, "n_components_Model": 2, "param_grid": {"a": [1, null], "b": ["sqrt", 1, 2]}}',
     ]
-    files = table(RUN_FILES, [(f"A_B_{n}", "CFG.txt", text) for n, text in enumerate(texts)])
+    files = unpacked([(f"A_B_{n}", "CFG.txt", text) for n, text in enumerate(texts)])
     configs = run_files.configs(files).sort("folder").select("n_components", "grid_points", "valuation_date", "alphas")
     assert configs.collect() == [(0.9, 1, date(2022, 9, 7), [1, 0.5]), (2, 6, None, None)]
 
 
-def test_quoted_cells_are_one_cell_even_when_cut_off(table):
+def test_quoted_cells_are_one_cell_even_when_cut_off(unpacked):
     text = 'rank_test_score,params,mean_fit_time\n2.0,"{""a"": 1, \\}","1e-3"\nx,,fast\n1,"{a: 1, b'
-    found = run_files.cv_records(table(RUN_FILES, [("A_B_1", "CV.csv", text)]))
+    found = run_files.cv_records(unpacked([("A_B_1", "CV.csv", text)]))
     assert found.select("rank_test_score", "params", "mean_fit_time", "mean_test_score").collect() == [
         (2, '{"a": 1, \\}', 0.001, None),
         (None, None, None, None),
     ]
 
 
-def test_a_quote_inside_a_number_is_not_passed_over(table):
+def test_a_quote_inside_a_number_is_not_passed_over(unpacked):
     cv, tested = 'mean_fit_time,rank_test_score\n"1""5","2""0"\n', 'true,predict,alpha_value\n"1""5",1,1\n"2",1,1\n'
-    files = table(RUN_FILES, [("A_B_1", "CV.csv", cv), ("A_B_1", "testResults.csv", tested)])
+    files = unpacked([("A_B_1", "CV.csv", cv), ("A_B_1", "testResults.csv", tested)])
     assert run_files.cv_records(files).select("mean_fit_time", "rank_test_score").collect() == [(None, None)]
     assert run_files.held_out_records(files).select("true_log_price").collect() == [(2,)]
 
@@ -123,7 +175,7 @@ def test_both_layouts_are_ranked_together_and_broken_runs_stop_nothing(spark, ta
     saved = tmp_path / "saved"
     save_results(table(TEST_RESULTS, tested), table(CV_RESULTS, points), str(saved))
     (saved / "S_T_4" / "status.txt").write_text("writing")
-    (damaged,) = (saved / "S_T_5" / "test_results").iterdir()
+    (damaged,) = (saved / "S_T_5" / "test_results").glob("*.parquet")
     damaged.write_text("deliberately not Parquet")
 
     ranking = compare_all_runs(spark, [root, str(saved)], str(tmp_path / "report"))
@@ -144,16 +196,54 @@ def test_both_layouts_are_ranked_together_and_broken_runs_stop_nothing(spark, ta
         read_test_results(spark, str(saved)).collect()
 
 
-def test_the_highest_numbered_coefficient_is_the_intercept(table):
+def test_both_layouts_are_read_and_reported_through_a_mount_table(spark, table, mounted):
+    unpack_run_files(table(RUN_FILES, ARCHIVE[:3]), f"{mounted}/older")
+    tested = table(TEST_RESULTS, [("S_T_3", 1.0, 1, None, None, 0.0, 0.5, 0.2)])
+    save_results(tested, table(CV_RESULTS, []), f"{mounted}/saved")
+    ranking = compare_all_runs(spark, [f"{mounted}/older", f"{mounted}/saved"], f"{mounted}/report")
+    assert sorted(ranking.select("layout", "folder", "test_mse").collect()) == [
+        ("archived", "A_B_1", 4),
+        ("saved", "S_T_3", 0.25),
+    ]
+    assert spark.read.parquet(f"{mounted}/report/skipped").select("reason").collect() == [("malformed records",)]
+
+
+def test_runs_keep_names_that_no_folder_could_have(spark, table, tmp_path):
+    runs, others = ["a/b_c_1", "a_b_" + "9" * 300, "a_\x00_1", "__", "a_b_1 "], ["", "..", "a/b"]
+    tested = table(TEST_RESULTS, [(name, 1.0, 1, None, None, 0.0, 1.0, 0.2) for name in runs + others])
+    searched = table(CV_RESULTS, [{"folder": name, "candidate": 0, "test_scores": [-2.0]} for name in runs])
+    save_results(tested, searched, str(tmp_path / "saved"))
+    ranking = compare_all_runs(spark, [str(tmp_path / "saved")], str(tmp_path / "report"))
+    assert sorted(ranking.select("folder", "cv_mse").collect()) == [(name, 2) for name in sorted(runs)]
+    skipped = spark.read.parquet(str(tmp_path / "report" / "skipped")).select("folder", "reason")
+    assert sorted(skipped.collect()) == [(name, "not a run") for name in others]
+
+
+def test_broken_parquet_files_are_named_and_files_without_rows_are_not(spark, tmp_path):
+    part = tmp_path / "S_T_1" / "test_results"
+    part.mkdir(parents=True)
+    pq.write_table(pa.table({"alpha_value": [1.0, 2.0]}), part / "whole.parquet")
+    pq.write_table(pa.table({"alpha_value": pa.array([], pa.float64())}), part / "rowless.parquet")
+    pq.write_table(pa.table({"alpha_value": [3.0] * 99}), part / "bad_page.parquet")
+    content = (part / "bad_page.parquet").read_bytes()
+    damaged = {"bad_page": content[:4] + bytes(20) + content[24:], "cut_off": content[:-9], "no_bytes": b""}
+    for name, remains in damaged.items():
+        (part / f"{name}.parquet").write_bytes(remains)
+    found = RunRoot.at(spark, str(tmp_path)).read_table("test_results", TEST_RESULTS)
+    assert sorted(found.broken.collect()) == [("S_T_1", f"test_results/{name}.parquet") for name in damaged]
+    assert sorted(row.alpha_value for row in found.rows.collect()) == [1, 2]
+
+
+def test_the_highest_numbered_coefficient_is_the_intercept(unpacked):
     text = "regessorFeature10,model,regessorFeature2,make,regessorFeature0\n9.5,009,,A,-0.25\n"
-    found = run_files.coefficient_records(table(RUN_FILES, [("A_B_1", "regressorCoeff.csv", text)]))
+    found = run_files.coefficient_records(unpacked([("A_B_1", "regressorCoeff.csv", text)]))
     assert found.collect() == [("A_B_1", "1", "AB", "A", "009", [-0.25, None], 9.5)]
 
 
-def test_fill_values_are_bound_by_name_and_coefficients_are_left_out(table):
+def test_fill_values_are_bound_by_name_and_coefficients_are_left_out(unpacked):
     filled = "model,mileage,age,make,tax\n009,1000.5,3,A,\n,2000,4,A,190\n,3000,5,,200\n"
     files = [("A_B_1", "fillValues.csv", filled), ("A_B_2", "fillValues.csv", "regessorFeature0,make,model\n1,A,a\n")]
-    found = run_files.fill_value_records(table(RUN_FILES, files))
+    found = run_files.fill_value_records(unpacked(files))
     assert found.select("folder", "make", "model", "age", "mileage", "tax", "engine").collect() == [
         ("A_B_1", "A", "009", 3, 1000.5, None, None),
         ("A_B_1", "A", None, 4, 2000, 190, None),
