@@ -1,15 +1,21 @@
-"""Ready-made queries over a corpus folder that holds ``documents``, ``labels`` and ``benchmark`` as Parquet."""
+"""Ready-made queries over a corpus folder with ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
+import os
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import decontamination, lm_scoring, mixing, near_duplicates, pii, quality, secret_scan, spans
+from forecourt.llm.byte_pairs import BytePairModel, decoded, encode_documents, packed
 from forecourt.llm.selection import broadcast_if_small
 from forecourt.llm.toxicity import ToxicityModel, score_toxicity
+from forecourt.llm.whitening import Whitening, is_finite, whiten
 from forecourt.sources.scratch import materialize, new_folder
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -88,6 +94,50 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.find_secrets(documents, model), secret_scan.FORMATS)
 
 
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, a digest of their ids, and one of the text that they decode to.
+
+    ``tokenizer`` is the path of its file, by default the byte-level one in the folder ``TOKENIZER_DIR``.
+    """
+    model = BytePairModel.load(tokenizer or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    ids = F.col("ids")
+    return encode_documents(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(packed(ids), 256).alias("ids_sha256"),
+        F.sha2(decoded(ids, model), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 32, steps: int = 64, zero: int = 1_000_000
+) -> DataFrame:
+    """Each finite embedding's whitened components, one a row, with figures by which to audit them.
+
+    The embeddings are first put on a grid of whole numbers, ``steps`` to the unit and with its origin at
+    ``zero``, so that their sums are exact. ``deviation`` is the squared distance from the mean, times ``n``
+    squared, or null if that is too large for 64 bits. ``explained`` is the component's share of the variance.
+    """
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * steps) + zero)
+    vectors = finite.select("vec_id", on_grid.alias("embedding"))
+    whitening = Whitening.fit(vectors, n_components)
+
+    n, sums = F.lit(whitening.moments.n).cast("long"), F.lit(whitening.moments.sums).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap)))
+    per_row = whiten(vectors, whitening).select("vec_id", deviation.alias("deviation"), "whitened")
+    return per_row.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors)).alias("identity_error"),
+    )
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> quality.Ledger:
     return quality.Ledger.build(read_table(spark, data_dir, "documents"), f"{new_folder(spark, 'ledger')}/rows")
 

@@ -76,3 +76,24 @@ def formatted_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if len(match[group]) >= shortest
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def latin_words(text: str | None) -> list[str]:
+    runs = re.findall("[A-Za-zÀ-ÿ]+", text or "")
+    return [re.sub("[A-Z]", lambda capital: capital[0].lower(), run) for run in runs]
+
+
+def spelling_variants(occurrences: Counter) -> list[tuple]:
+    """``word, form, root, n, n_near, form_n`` in the order of the words, by trying every single edit."""
+    counts = {word: n for word, n in occurrences.items() if len(word) >= 5 and n >= 3}
+    letters, near, forms = {"", *"".join(counts)}, {}, {}
+    for word in counts:
+        places = range(len(word) + 1)
+        edits = {word[:place] + new + word[place + cut :] for place in places for new in letters for cut in (0, 1)}
+        near[word] = sorted(counts.keys() & edits - {word}, key=lambda other: (-counts[other], other))
+        forms[word] = next((other for other in near[word] if counts[other] >= 2 * counts[word]), None)
+
+    def root(word: str) -> str:
+        return root(forms[word]) if forms[word] else word
+
+    return sorted((w, forms[w], root(w), n, len(near[w]), counts.get(forms[w])) for w, n in counts.items())
