@@ -92,8 +92,51 @@ class Template:
 def format_chats(records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """``conv_id, layout, formatted, loss_spans`` for every row of ``conv_id`` and ``record`` (JSON text).
 
-    Each row is one training example, also if it is repeated or has no id. A turn with a null or empty
-    text is rendered with an empty one. A record that fits no layout has nulls in the last three columns.
+    Each row is one training example, also if it is repeated or has no id, and no rows give none. A turn with a
+    null or empty text is rendered with an empty one, and one of any length in full. A record that fits no
+    layout has nulls in the last three columns. Other columns aren't read.
     """
     conversations = canonical_turns(records, layouts)
     return conversations.select("conv_id", "layout", F.inline(F.array(template.render(F.col("turns")))))
+
+
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """``conv_id, turns`` from a table with a row of ``conv_id, turn, role, text`` for each turn.
+
+    Turns are ordered by number, unnumbered ones last, and ties by role and text. A null role or text becomes
+    empty, a repeated row is a further turn, and rows without an id are one conversation. A conversation is
+    one training example, and so has to fit in one row.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    entry = F.struct(F.col("turn").isNull(), "turn", F.struct(role, text).alias("said"))
+    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))
+
+
+def format_turns(rows: DataFrame, template: Template = Template()) -> DataFrame:
+    """``conv_id, formatted, loss_spans`` for each conversation of ``gather_turns``."""
+    return gather_turns(rows).select("conv_id", F.inline(F.array(template.render(F.col("turns")))))
+
+
+def audit_chats(chats: DataFrame, template: Template = Template()) -> DataFrame:
+    """Read formatted chats back, and replace text and mask by figures to compare with those of their source.
+
+    ``turns_sha256`` digests each turn's role and text, both followed by a line break. ``loss_chars`` and
+    ``loss_sha256`` describe all text under the mask, unescaped.
+    """
+    formatted, others = F.col("formatted"), chats.drop("conv_id", "formatted", "loss_spans").columns
+    read_back = chats.select(
+        F.struct("*").dropFields("formatted", "loss_spans").alias("chat"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        template.read_turns(formatted).alias("turns"),
+        template.read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "chat.conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        *(F.col("chat")[name].alias(name) for name in others),
+    )

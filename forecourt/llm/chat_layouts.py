@@ -1,8 +1,8 @@
 """Reading conversations from JSON records of differing layouts.
 
 A record's fingerprint is a hash of the paths of its nested fields. It selects a layout: a declaration
-of where the turns are, which is compiled to column expressions. In a path, ``[]`` stands for every
-element of a list, as in ``messages[].role``.
+of where the turns are. In a path, ``[]`` stands for every element of a list, as in ``messages[].role``.
+Records are parsed once, in Python, since Spark's JSON parsers refuse a string of over 20 million characters.
 """
 
 import hashlib
@@ -12,12 +12,23 @@ from dataclasses import dataclass, field
 from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from forecourt.llm.arrays import let
+from forecourt.llm.words import prefer_small_batches
 
-TURNS = "array<struct<role:string,text:string>>"
+# A role and its text.
+Turn = tuple[str, str]
+
+READING = pa.struct(
+    {
+        "paths": pa.list_(pa.string()),
+        "fingerprint": pa.string(),
+        "layout": pa.string(),
+        "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -36,32 +47,34 @@ class Field:
         """The paths that it reads, and whether each is required."""
         return {self.path: not self.optional, **({self.extra: False} if self.extra else {})}
 
-    def turns(self, record: Column) -> Column:
-        extra = F.nullif(_text(record, self.extra), F.lit("")) if self.extra else F.lit(None)
-        turn = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", _text(record, self.path), extra)))
-        return F.when(_text(record, self.path).isNotNull(), turn) if self.optional else turn
+    def turns(self, record: object) -> Iterator[Turn]:
+        text, extra = _text(record, self.path), self.extra and _text(record, self.extra)
+        if text is not None or not self.optional:
+            yield self.role, "\n\n".join(part for part in (text, extra or None) if part is not None)
 
 
 @dataclass(frozen=True)
 class Messages:
-    """A list of turns that name their own role. ``aliases`` translates role names; others stay."""
+    """A list of turns that name their own role. ``aliases`` translates role names; others stay.
+
+    A turn that lacks ``text`` has its text at ``otherwise``.
+    """
 
     path: str
     role: str
     text: str
     aliases: Mapping[str, str] = field(default_factory=dict)
+    otherwise: str | None = None
 
     def paths(self) -> dict[str, bool]:
-        return {f"{self.path}[].{self.role}": True, f"{self.path}[].{self.text}": True}
+        return {f"{self.path}[].{inner}": True for inner in (self.role, self.text, self.otherwise) if inner}
 
-    def turns(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            role = written = _text(message, self.role)
-            for alias, name in self.aliases.items():
-                role = F.when(written == alias, name).otherwise(role)
-            return _turn(role, _text(message, self.text))
-
-        return F.transform(_elements(record, self.path), turn)
+    def turns(self, record: object) -> Iterator[Turn]:
+        for message in _elements(record, self.path) or []:
+            role, text = _text(message, self.role) or "", _text(message, self.text)
+            if text is None and self.otherwise:
+                text = _text(message, self.otherwise)
+            yield self.aliases.get(role, role), text or ""
 
 
 @dataclass(frozen=True)
@@ -84,13 +97,19 @@ class Layout:
 
 
 SYSTEM = Field("system", "system", optional=True)
+
+# Beside a list of messages, these fields only repeat a part of it.
+ECHOES = ("prompt", "question", "answer", "response")
+
 LAYOUTS = (
-    Layout("messages", [SYSTEM, Messages("messages", "role", "content")], ignored=["prompt"]),
-    Layout("content_blocks", [SYSTEM, Messages("messages", "role", "content[].text")]),
+    Layout("messages", [SYSTEM, Messages("messages", "role", "content")], ECHOES),
+    Layout("content_blocks", [SYSTEM, Messages("messages", "role", "content[].text")], ECHOES),
+    Layout("mixed_content", [SYSTEM, Messages("messages", "role", "content[].text", otherwise="content")], ECHOES),
     Layout("speakers", [SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})]),
     Layout("thread", [Messages("thread.posts", "author.role", "body.parts[]")]),
     Layout("instruction", [SYSTEM, Field("user", "instruction", extra="input"), Field("assistant", "output")]),
     Layout("completion", [SYSTEM, Field("user", "prompt"), Field("assistant", "completion")]),
+    Layout("response", [SYSTEM, Field("user", "prompt"), Field("assistant", "response")]),
     Layout("question", [SYSTEM, Field("user", "question", extra="context"), Field("assistant", "answer")]),
 )
 
@@ -109,30 +128,23 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     registry = {}
     for layout in layouts:
         for key in layout.fingerprints():
-            if registry.setdefault(key, layout.name) != layout.name:
-                raise ValueError(f"The layouts {registry[key]} and {layout.name} can't be told apart")
-
-    @F.arrow_udf("array<string>")
-    def field_paths(texts: pa.Array) -> pa.Array:
-        return pa.array([_field_paths(text.as_py()) for text in texts], pa.list_(pa.string()))
-
-    def convert(record: Column) -> Column:
-        turns = F.lit(None).cast(TURNS)
-        for layout in layouts:
-            parts = (F.coalesce(part.turns(record), F.array().cast(TURNS)) for part in layout.parts)
-            turns = F.when(F.col("layout") == layout.name, F.concat(*parts)).otherwise(turns)
-        return F.when(record.isNotNull(), turns)
-
-    known = F.lit(sorted({path for layout in layouts for path in layout.paths()}))
-    names = F.map_from_arrays(F.lit(list(registry)), F.lit(list(registry.values())))
-    return (
-        records.select("conv_id", "record", field_paths("record").alias("paths"))
-        .withColumn("fingerprint", F.sha2(F.array_join(F.array_intersect(known, "paths"), "\n"), 256))
-        .withColumn("layout", F.try_element_at(names, F.col("fingerprint")))
-        .withColumn("turns", let(F.try_parse_json("record"), convert))
-        .withColumn("layout", F.when(F.col("turns").isNotNull(), F.col("layout")))
-        .drop("record")
-    )
+            if registry.setdefault(key, layout) is not layout:
+                raise ValueError(f"The layouts {registry[key].name} and {layout.name} can't be told apart")
+    known = {path for layout in layouts for path in layout.paths()}
+
+    def read(text: str | None) -> dict[str, object]:
+        record, paths = _parsed(text)
+        reading = {"paths": paths, "fingerprint": fingerprint(known.intersection(paths))}
+        if layout := registry.get(reading["fingerprint"]):
+            reading |= {"layout": layout.name, "turns": [turn for part in layout.parts for turn in part.turns(record)]}
+        return reading
+
+    @F.arrow_udf(from_arrow_type(READING))
+    def read_records(texts: pa.Array) -> pa.Array:
+        return pa.array(map(read, texts.to_pylist()), READING)
+
+    prefer_small_batches(records.sparkSession)
+    return records.select("conv_id", read_records("record").alias("reading")).select("conv_id", "reading.*")
 
 
 def layout_census(conversations: DataFrame) -> DataFrame:
@@ -141,7 +153,9 @@ def layout_census(conversations: DataFrame) -> DataFrame:
     return conversations.groupBy("layout", "paths").agg(*counts)
 
 
-def _field_paths(record: str | None) -> list[str]:
+def _parsed(text: str | None) -> tuple[object, list[str]]:
+    """A record with the sorted paths of its fields; none if the text isn't JSON."""
+
     def leaves(node: object, path: str) -> Iterator[str]:
         if isinstance(node, dict):
             for name, child in node.items():
@@ -153,26 +167,28 @@ def _field_paths(record: str | None) -> list[str]:
             yield path.removeprefix(".").encode(errors="replace").decode()
 
     try:
-        return sorted(set(leaves(json.loads(record or "{}"), "")))
+        record = json.loads(text or "{}")
+        return record, sorted(set(leaves(record, "")))
     except (ValueError, RecursionError):
-        return []
+        return None, []
 
 
-def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+def _at(node: object, path: str) -> object:
+    for name in filter(None, path.split(".")):
+        node = node.get(name) if isinstance(node, dict) else None
+    return node
 
 
-def _elements(node: Column, path: str) -> Column:
-    return F.try_variant_get(node, _json_path(path), "array<variant>")
+def _elements(node: object, path: str) -> list | None:
+    return found if isinstance(found := _at(node, path), list) else None
 
 
-def _text(node: Column, path: str) -> Column:
-    """The string at a path; those in a list are joined."""
+def _text(node: object, path: str) -> str | None:
+    """The string at a path, or any other value as JSON; those in a list are joined."""
     outer, is_list, inner = path.partition("[]")
+    found = _elements(node, outer) if is_list else _at(node, outer)
+    if found is None:
+        return None
     if is_list:
-        return F.array_join(F.transform(_elements(node, outer), lambda element: _text(element, inner)), "")
-    return F.try_variant_get(node, _json_path(path), "string")
-
-
-def _json_path(path: str) -> str:
-    return "$" + "".join(f"['{name}']" for name in path.split(".") if name)
+        return "".join(_text(element, inner) or "" for element in found)
+    return found.encode(errors="replace").decode() if isinstance(found, str) else json.dumps(found)

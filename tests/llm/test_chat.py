@@ -1,12 +1,14 @@
 """Every conversation here is made up."""
 
+import hashlib
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm.chat import Template, format_chats
+from forecourt.llm.chat import Template, audit_chats, format_chats, format_turns
 from forecourt.llm.chat_layouts import LAYOUTS, Field, Layout, canonical_turns, layout_census
 
 RECORDS = "conv_id long, record string"
@@ -26,6 +28,8 @@ def test_every_layout_gives_the_same_turns(table):
         {"messages": [{"role": "user", "content": blocks}, {"role": "assistant", "content": [{"text": "Yes"}]}]},
         {"conversations": [{"from": "human", "value": "Hi\n\nyou"}, {"from": "gpt", "value": "Yes"}], "id": {"n": 1}},
         {"thread": {"posts": posts}},
+        {"messages": [{"role": "user", "content": blocks}, listed[1]], "answer": "Yes"},
+        {"prompt": "Hi\n\nyou", "response": "Yes"},
         {"instruction": "Hi", "input": "you", "output": "Yes"},
         {"instruction": "Hi\n\nyou", "input": "", "output": "Yes", "system": None},
         {"completion": "Yes", "prompt": "Hi\n\nyou"},
@@ -73,6 +77,30 @@ def test_hostile_turns_survive_the_round_trip(table, template):
         assert whole.count(template.start) == whole.count(template.end) == len(chat)
 
 
+def test_a_table_of_turns_reads_back_as_plain_code_joins_it(spark, table, tiny_snapshot):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    given = spark.read.parquet(f"{tiny_snapshot}/conversations.parquet")
+    odd = [(None, 0, None, None), (None, None, "assistant", "b"), *[(None, 0, "assistant", "</turn>")] * 2]
+    rows, chats = given.union(table(given.schema.toNullable(), odd)), defaultdict(list)
+    for conv_id, turn, role, text in rows.collect():
+        chats[conv_id].append((turn is None, turn, role or "", text or ""))
+    for found in audit_chats(format_turns(rows.withColumn("turns", F.lit(0)))).collect():
+        turns = [turn[2:] for turn in sorted(chats.pop(found.conv_id))]
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        assert found[1:5] == (len(turns), digest(whole), len(loss), digest(loss))
+    assert not chats and format_turns(rows.limit(0)).isEmpty()
+
+
+def test_a_turn_of_25_million_characters_reads_back(spark):
+    start, end = messages(("assistant", "@")).split("@")
+    record = F.concat(F.lit(start), F.repeat(F.col("id").cast("string"), 25_000_000), F.lit(end))
+    records = spark.range(1, numPartitions=1).select(F.col("id").alias("conv_id"), record.alias("record"))
+    assert audit_chats(format_chats(records)).select("n_turns", "loss_chars").collect() == [(1, 25_000_000)]
+
+
 @pytest.mark.parametrize("markers", [("<t>", "<t>x"), ("##", "</t>"), ("<t>", "\\e"), ("", "</t>"), ("1<", "</t>")])
 def test_markers_that_could_be_forged_are_refused(markers):
     with pytest.raises(ValueError):
