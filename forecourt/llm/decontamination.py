@@ -4,17 +4,19 @@ Windows about as long as the items slide over each text. Those whose SimHash lie
 item's are candidates, and the weighted similarity of their shingles decides. One shorter window finds
 excerpts in the same way. Edits can push a copy beyond any radius, so unless a text has the item word for
 word, every stretch with enough of its shingles is a candidate too, and no copy is missed. Case and
-punctuation play no part. The items travel to the texts in blocks of bounded size, so no text is shuffled.
+punctuation play no part, and in scripts without spaces every character counts as a word. The items travel
+to the texts in portions of bounded size, so no text is shuffled.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, groupby, pairwise
+from functools import lru_cache, reduce
+from itertools import batched, chain, groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,10 +30,17 @@ from forecourt.llm.simhash import HammingIndex, fingerprints, running_votes, wor
 from forecourt.llm.words import Words, chunked, offsets_of, owners, prefer_small_batches, ranges, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
+logger = logging.getLogger(__name__)
+
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 # A word votes with its length up to this, so that short, common words sway a fingerprint least.
 HEAVIEST_WORD = 6
 WORDS_AT_ONCE = 16_384
 
+# A task holds one block's index at a time, and runs this many chunks of text past it before it builds the next.
+CHUNKS_PER_INDEX = 16
+
 OVERLAP = "doc_id long, text_hash long, item_id long, first_word long, similarity double"
 
 
@@ -44,8 +53,11 @@ class OverlapSearch:
     ``similarity``. A shingle weighs less the more items have it, so a shared template proves little.
     An excerpt counts too: ``excerpt_words`` words of the item in a row, whose shingles weigh
     ``similarity`` on average, where one that no other item has weighs 1. None looks for whole items only.
-    Items under ``min_words`` words can't be told from chance and are left out. Each ``block_words``
-    words of the benchmark cost one pass over the documents; the result doesn't depend on the blocks.
+    An item with under ``min_words`` words and also under ``min_letters`` letters can't be told from chance;
+    such items are logged, and listed by ``unsearchable_items``.
+
+    The documents are read and split into words once for every ``scan_words`` words of the benchmark, which
+    bounds the broadcast. ``block_words`` of those are indexed at a time. Neither changes the result.
     """
 
     radius: int = 11
@@ -54,10 +66,13 @@ class OverlapSearch:
     min_words: int = 5
     block_words: int = 40_000
     excerpt_words: int | None = 13
+    min_letters: int = 14
+    scan_words: int = 2_000_000
 
     def __post_init__(self) -> None:
         too_short = self.excerpt_words is not None and self.excerpt_words < self.shingle_words
-        if too_short or self.radius < 0 or min(self.shingle_words, self.block_words) < 1 or self.similarity <= 0:
+        sizes = (self.shingle_words, self.block_words, self.scan_words)
+        if too_short or self.radius < 0 or min(sizes) < 1 or self.similarity <= 0:
             raise ValueError(f"Unusable settings: {self}")
 
 
@@ -66,17 +81,26 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, search: OverlapSea
 
     ``benchmark`` has a whole-number ``item_id`` and a ``text``; repeated items count once. Of equally
     good copies the first is given, with words counted from 0. ``text_hash`` tells apart rows that share
-    an id or have none. Null and empty texts, on either side, overlap with nothing. For an excerpt, the
-    last two columns describe the stretch of the text that the whole item would cover.
+    an id or have none. Null and empty texts and empty tables, on either side, overlap with nothing. For an
+    excerpt, the last two columns describe the stretch of the text that the whole item would cover.
     """
     prefer_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     with scratch_tables(documents.sparkSession) as keep:
-        items = keep(_weighted(keep(_shingled(benchmark, search))))
-        n_blocks = math.ceil((items.agg(F.sum("n_words")).first()[0] or 1) / search.block_words)
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-        passes = [_scan(texts, items.where(block == number).toArrow(), search) for number in range(n_blocks)]
-    return reduce(DataFrame.union, passes)
+        shingled = keep(_shingled(benchmark, search))
+        n_words, n_short = shingled.selectExpr("sum(if(searchable, n_words, 0))", "count_if(NOT searchable)").first()
+        if n_short:
+            logger.warning("%d benchmark items are too short to search for; unsearchable_items lists them", n_short)
+        n_blocks, n_scans = (math.ceil((n_words or 1) / size) for size in (search.block_words, search.scan_words))
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n_blocks, n_scans)))
+        items = keep(_weighted(shingled.where("searchable")).withColumn("block", block))
+        scans = [_scan(texts, items.where(F.col("block") % n_scans == n).toArrow(), search) for n in range(n_scans)]
+    return reduce(DataFrame.union, scans)
+
+
+def unsearchable_items(benchmark: DataFrame, search: OverlapSearch = OverlapSearch()) -> DataFrame:
+    """``item_id, text`` of the items that ``find_overlaps`` can't look for: null, empty or very short ones."""
+    return _shingled(benchmark, search).where("NOT searchable").select("item_id", "text")
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: OverlapSearch = OverlapSearch()) -> DataFrame:
@@ -123,8 +147,10 @@ class _Texts:
         words = Words.split(texts)
         # Trimming leaves most words plain, and those are spared the much slower regular expression.
         trimmed = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-        mixed = pc.invert(pc.utf8_is_alpha(trimmed))
+        has_wide = pc.greater(pc.subtract(pc.binary_length(trimmed), pc.utf8_length(trimmed)), 1)
+        mixed = pc.or_(pc.invert(pc.utf8_is_alpha(trimmed)), has_wide)
         parts = pc.replace_substring_regex(trimmed.filter(mixed), r"[^\pL\pM\pN]+", " ")
+        parts = pc.replace_substring_regex(parts, UNSPACED, r" \0 ")
         words = words.respell(pc.replace_with_mask(trimmed, mixed, parts))
         hashes = words.vocabulary_hashes()
         return cls(words, hashes, word_votes(hashes, np.minimum(pc.utf8_length(words.vocabulary), HEAVIEST_WORD)))
@@ -208,8 +234,7 @@ class _Block:
         if search.excerpt_words:
             self.windows.append(_Windows(texts, *window_shapes(np.full_like(self.lengths, search.excerpt_words)), 0))
 
-    def overlaps(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
-        texts = _Texts.of(chunk["text"])
+    def overlaps(self, keys: pa.RecordBatch, texts: _Texts) -> pa.RecordBatch:
         offsets, best = texts.words.offsets, {}
         for rows, items, aligned in chain(self._candidates(texts), self._further_candidates(texts, best)):
             starts, ends = np.clip([aligned, aligned + self.lengths[items]], offsets[rows], offsets[rows + 1])
@@ -219,7 +244,7 @@ class _Block:
                 if similarity >= self.search.similarity or self._quotes(item, skipped, passage):
                     best[row, item] = max(best.get((row, item), (0.0, 0)), (similarity, offsets[row] - start))
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        found = chunk.select(["doc_id", "text_hash"]).take(rows).append_column("item_id", self.item_ids.take(items))
+        found = keys.take(rows).append_column("item_id", self.item_ids.take(items))
         found = found.append_column("first_word", pa.array([-lead for _, lead in best.values()], pa.int64()))
         return found.append_column("similarity", pa.array([value for value, _ in best.values()], pa.float64()))
 
@@ -273,13 +298,14 @@ def _weighted_jaccard(item: dict[int, float], passage: set[int]) -> float:
 
 
 def _scan(texts: DataFrame, items: pa.Table, search: OverlapSearch) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+    blocks = [items.filter(pc.field("block") == number) for number in pc.unique(items["block"])]
+    shared, n_blocks = texts.sparkSession.sparkContext.broadcast(blocks), len(blocks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = None
-        for chunk in chunked(batches):
-            block = block or _Block(shared.value, search)
-            yield block.overlaps(chunk)
+        indexed = lru_cache(1)(lambda number: _Block(shared.value[number], search))
+        split = ((chunk.select(["doc_id", "text_hash"]), _Texts.of(chunk["text"])) for chunk in chunked(batches))
+        for held in batched(split, CHUNKS_PER_INDEX if n_blocks > 1 else 1):
+            yield from (indexed(number).overlaps(*chunk) for number in range(n_blocks) for chunk in held)
 
     return texts.mapInArrow(scan, OVERLAP)
 
@@ -290,12 +316,15 @@ def _shingled(benchmark: DataFrame, search: OverlapSearch) -> DataFrame:
             texts = _Texts.of(chunk["text"])
             hashes, counts = shingle_hashes(texts.hashes[texts.words.ids], texts.words.offsets, search.shingle_words)
             lists = pa.ListArray.from_arrays(offsets_of(counts), hashes.view(np.int64))
-            yield chunk.append_column("n_words", pa.array(texts.words.counts)).append_column("shingles", lists)
+            letters = offsets_of(pc.utf8_length(texts.words.vocabulary).to_numpy()[texts.words.ids])
+            sizes = [texts.words.counts, np.diff(letters[texts.words.offsets])]
+            yield pa.record_batch([*chunk.columns, *sizes, lists], [*chunk.schema.names, *measures])
 
+    measures = {"n_words": "long", "n_letters": "long", "shingles": "array<long>"}
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
-    items = items.mapInArrow(shingle, "item_id long, text string, n_words long, shingles array<long>")
-    searchable = items.where(F.col("n_words") >= max(search.min_words, 1))
-    return searchable.withColumn("number", F.monotonically_increasing_id())
+    items = items.mapInArrow(shingle, ", ".join([items.schema.toDDL(), *map(" ".join, measures.items())]))
+    searchable = (F.col("n_words") >= max(search.min_words, 1)) | (F.col("n_letters") >= max(search.min_letters, 1))
+    return items.withColumns({"searchable": searchable, "number": F.monotonically_increasing_id()})
 
 
 def _weighted(items: DataFrame) -> DataFrame:

@@ -5,16 +5,18 @@ from itertools import product
 import numpy as np
 import pytest
 
-from forecourt.llm import queries
+from forecourt.llm import decontamination, queries
 from forecourt.llm.decontamination import (
     WORDS_AT_ONCE,
     OverlapSearch,
     drop_contaminated,
     find_overlaps,
     flag_contaminated,
+    unsearchable_items,
     window_shapes,
 )
 from forecourt.llm.simhash import HammingIndex, fingerprints, running_votes, word_votes
+from tests.helpers import plan_of
 from tests.llm.samples import LONG_TEXT, TEXTS, edited, prose
 
 ITEMS = "item_id long, text string"
@@ -45,17 +47,36 @@ def test_every_copy_of_an_item_holds_a_whole_window_of_most_of_its_length():
     assert (sizes + strides - 1 <= lengths).all() and (sizes >= 0.6 * lengths).all()
 
 
-def test_verbatim_items_of_any_length_are_found_at_any_offset_and_in_any_block(table):
+def test_simhash_alone_finds_verbatim_items_of_any_length_at_any_offset_and_in_any_block(table, monkeypatch):
+    monkeypatch.setattr(decontamination._Block, "_further_candidates", lambda *_: ())
     items = {length: prose(length, f"item {length}") for length in (5, 7, 8, 15, 16, 23, 31, 32, 47, 64, 130)}
     planted = [(length, lead) for length in items for lead in range(18)]
     restyled = {length: text.upper().replace(" ", ", ") for length, text in items.items()}
     texts = [f"{prose(lead, lead)}\n{restyled[length]} {prose(lead % 3, 1)}" for length, lead in planted]
     documents, benchmark = table(TEXTS, list(enumerate(texts))), table(ITEMS, list(items.items()))
     expected = [(n, length, lead, 1.0) for n, (length, lead) in enumerate(planted)]
-    for search in (OverlapSearch(radius=0), OverlapSearch(block_words=150)):
+    for search in (OverlapSearch(radius=0), OverlapSearch(block_words=150), OverlapSearch(scan_words=200)):
         assert sorted(find_overlaps(documents, benchmark, search).drop("text_hash").collect()) == expected
 
 
+def test_short_and_unspaced_items_are_found_or_reported(table):
+    items = ["Who wrote Middlemarch, really?", "中国的首都是哪座城市？", "Yes.", None]
+    texts = ["so: who wrote middlemarch really", "请问中国的首都是哪座城市呢", "Yes. 首都", "who wrote it really"]
+    documents, benchmark = table(TEXTS, list(enumerate(texts))), table(ITEMS, list(enumerate(items)))
+    assert sorted(find_overlaps(documents, benchmark).drop("text_hash").collect()) == [(0, 0, 1, 1), (1, 1, 2, 1)]
+    assert sorted(unsearchable_items(benchmark).collect()) == [(2, "Yes."), (3, None)]
+
+
+def test_a_benchmark_of_400_000_words_takes_one_scan_and_ties_go_to_the_smallest_item(table):
+    items = [(n, prose(100, f"item {n % 3999}")) for n in range(4000)]
+    documents = table(TEXTS, [(1, f"{prose(9, 1)} {items[0][1]} {items[0][1]}"), (2, prose(500, 2))]).coalesce(1)
+    found = find_overlaps(documents, table(ITEMS, items))
+    assert len(re.findall(r"^\(\d+\) MapInArrow", plan_of(found), re.MULTILINE)) == 1
+    assert sorted(found.drop("text_hash").collect()) == [(1, 0, 9, 1), (1, 3999, 9, 1)]
+    flagged = flag_contaminated(documents, table(ITEMS, [items[-1], items[0]]))
+    assert sorted(flagged.collect()) == [(1, True, 2, 0, 1), (2, False, 0, None, 0)]
+
+
 def test_edited_copies_are_found_but_not_shuffled_words_or_a_shared_template(table):
     items, template = [prose(40, f"item {n}") for n in range(100)], prose(30, "template")
     templated = [f"{template} {prose(14, f'question {n}')}" for n in range(100)]
