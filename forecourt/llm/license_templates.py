@@ -18,9 +18,14 @@ def _gnu(kind: str, short_name: str, version: str) -> list[str]:
     return [header, f"{name} Version {version}", *_notices(f"the {name}, version {version}", short_name)]
 
 
-def _creative_commons(code: str, terms: str) -> list[str]:
-    name = f"Creative Commons {terms} 4.0 International"
-    return [f"{name} Public License", *_notices(f"CC {code} 4.0", f"a {name} License")]
+def _creative_commons(code: str, terms: str) -> dict[str, list[str]]:
+    templates = {}
+    for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+        spelt = terms.replace("NoDerivatives", "NoDerivs") if version == "3.0" else terms
+        name = f"Creative Commons {spelt} {version} {reach}"
+        notices = _notices(f"CC {code} {version}", f"a {name} License")
+        templates[f"CC-{code}-{version}"] = [f"{name} Public License", *notices]
+    return templates
 
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -84,12 +89,15 @@ TEMPLATES = {
         f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}",
         *_notices("the BSD 3-Clause License", "BSD-3-Clause"),
     ],
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "BUSL-1.1": _notices("the Business Source License 1.1", "BUSL-1.1"),
+    **_creative_commons("BY", "Attribution"),
+    **_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    **_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    **_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    **_creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": ["CC0 1.0 Universal", *_notices("CC0-1.0")],
+    "EPL-2.0": _notices("the Eclipse Public License 2.0", "EPL-2.0"),
     "GPL-2.0": _gnu("General", "GPL-2.0", "2"),
     "GPL-3.0": _gnu("General", "GPL-3.0", "3"),
     "ISC": [ISC, *_notices("the ISC License", "ISC")],
@@ -98,5 +106,6 @@ TEMPLATES = {
     RIGHTS_RESERVED: ["All rights reserved."],
     "MIT": [MIT, *_notices("the MIT License", "MIT")],
     "MPL-2.0": [MOZILLA, *_notices("the Mozilla Public License, Version 2.0", "MPL-2.0")],
+    "SSPL-1.0": _notices("the Server Side Public License, version 1", "SSPL-1.0"),
     "Unlicense": [UNLICENSE, *_notices("the Unlicense")],
 }

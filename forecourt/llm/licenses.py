@@ -20,12 +20,16 @@ from forecourt.operators.lookups import Lookup
 from forecourt.session import small_table
 from forecourt.sources.scratch import materialize
 
-# What a licence file that matches no template stands for. It hides the licences of folders above it.
+# What a licence file or declaration that matches no template stands for. It hides the licences of folders above it.
 UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.[0-9]+)?)?(?:\.(?:txt|md|rst|lesser))?$"
 TOKEN = r"[a-z]+|[0-9]+(?:\.[0-9]+)*+"
 
+# Wordings, in lower case, by which a text declares a licence of its own, be it a known one or not.
+SPDX_TAG = "spdx-license-identifier:"
+CLAUSE = r"\b(?:licen[cs]ed under|released under(?=[^\n]{0,80}licen[cs]e))\b(?:[^\n.;(]++|\.(?=\w))*+"
+
 # Licence texts mention one another, so a file's second licence needs a closer match than its first.
 FURTHER_THRESHOLD = 0.95
 AND = " AND "
@@ -38,8 +42,10 @@ def scan_licenses(
 
     Returns the first three with ``license``, ``origin`` (``own``, ``inherited`` or ``none``), the cosine
     ``similarity`` of the weakest match, and the ``license_path`` of the file that it was found in. Several
-    licences in a file, or among a folder's licence files, are joined by ``AND``. A null or empty text has no
-    notice. A file without a repository or path neither inherits nor passes anything on.
+    licences in a file, or among a folder's licence files, are joined by ``AND``. A file that declares a
+    licence that no template matches gets ``NOASSERTION``, and never its folder's licence. A passage that ties
+    between templates takes the first licence by name. A null or empty text has no notice. A file without a
+    repository or path neither inherits nor passes anything on. No rows give none.
     """
     key_term = _any_term(_key_terms(templates, threshold))
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
@@ -51,13 +57,15 @@ def scan_licenses(
         "path",
         F.when(F.col("repository").isNotNull() & (F.size(steps) > 0), folder).alias("folder"),
         is_license_file.alias("is_license_file"),
-        let(F.lower("text"), lambda text: _passages(text, is_license_file, key_term)).alias("passages"),
+        F.inline(F.array(let(F.lower("text"), lambda text: _notices(text, is_license_file, key_term)))),
     )
     scanned = materialize(scanned.withColumn("wording", F.sha2(F.to_json("passages"), 224)))
 
     wordings = scanned.where("wording IS NOT NULL").select("wording", "passages").dropDuplicates(["wording"])
     matched = Lookup.of(_best_matches(wordings, templates, threshold), ["wording"]).attach(scanned.drop("passages"))
-    matched = matched.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
+    is_explained = F.coalesce(F.size(F.split("license", AND)), F.lit(0)) >= F.col("n_declared")
+    with_unknown = F.concat_ws(AND, "license", F.lit(UNRECOGNISED))
+    matched = matched.withColumn("license", F.when(is_explained, F.col("license")).otherwise(with_unknown))
 
     resolved = Lookup.of(_inherited(matched), ["folder"]).attach(matched)
     is_own = F.col("license").isNotNull()
@@ -108,6 +116,31 @@ def _any_term(terms: set[str]) -> str:
     return f"(?:(?<![a-z]){branches(words, '')}|(?=[0-9]){branches(terms - words, '')})"
 
 
+def _notices(text: Column, is_license_file: Column, key_term: str) -> Column:
+    """A struct of the ``passages`` to score in a lower-case text, null if none, and ``n_declared`` licences at least.
+
+    Each operand of an SPDX expression is a passage of its own, and so is each clause from "licensed under"
+    on, with and without its articles.
+    """
+
+    def found(sign: str, pattern: str, group: int) -> Column:
+        return F.regexp_extract_all(F.when(text.contains(sign), text).otherwise(""), F.lit(pattern), group)
+
+    expressions = F.array_join(found(SPDX_TAG, rf"{SPDX_TAG}([\w .+()-]*)", 1), " or ")
+    plain = F.regexp_replace(expressions, r"-only\b|-or-later\b", "")
+    names = F.array_distinct(F.regexp_extract_all(plain, F.lit(r"(?:^| or | and )[ (]*+([\w.-]*\w)"), 1))
+    operands = F.transform(names, lambda name: F.concat(F.lit(f"{SPDX_TAG} "), name))
+    clauses = found("ed under", CLAUSE, 0)
+    clauses = F.flatten(F.transform(clauses, lambda clause: F.array(clause, F.regexp_replace(clause, " the ", " "))))
+
+    def describe(parts: Column) -> Column:
+        passages = F.array_distinct(F.flatten(F.array_compact(parts)))
+        n_declared = F.greatest(F.size(parts[0]), (is_license_file | (F.size(parts[1]) > 0)).cast("int"))
+        return F.struct(F.when(F.size(passages) > 0, passages).alias("passages"), n_declared.alias("n_declared"))
+
+    return let(F.array(operands, clauses, _passages(text, is_license_file, key_term)), describe)
+
+
 def _passages(text: Column, is_license_file: Column, key_term: str) -> Column:
     """The stretches of a lower-case text that may be a notice; null if the pattern ``key_term`` finds nothing.
 

@@ -1,7 +1,11 @@
 """All repositories and copyright holders here are made up."""
 
 import math
+import random
+import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +60,56 @@ def test_a_short_notice_overrides_the_licence_of_its_folder(table):
     assert [row.license for row in scan(table, list(files))] == list(files.values())
 
 
+def test_a_file_that_declares_a_licence_never_gets_that_of_its_folder(table):
+    restricted = "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"
+    notices = {
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        f"This work is licensed under a {restricted}.": "CC-BY-NC-ND-4.0",
+        "This file is licensed under the GPL-3.0.": "GPL-3.0",
+        "This file is licensed under the Acme Research Terms.": "NOASSERTION",
+        **{f"/* SPDX-License-Identifier: {name} */": name for name in ("BUSL-1.1", "SSPL-1.0", "EPL-2.0")},
+        "// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": "GPL-2.0",
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": "Apache-2.0 AND MIT",
+        "// SPDX-License-Identifier: (MIT AND Acme-1.0)": "MIT AND NOASSERTION",
+        "// SPDX-License-Identifier: Acme-1.0": "NOASSERTION",
+        "He was released under guard.": "ISC",
+    }
+    _, *rows = scan(table, [("r", "LICENSE", wordings.ISC), *(("r", "a.c", f"{text}\nint x;") for text in notices)])
+    assert dict(zip(notices, (row.license for row in rows))) == notices
+
+
+def test_matches_equal_a_plain_tf_idf_search_over_all_templates(table):
+    def terms(text: str) -> Counter:
+        tokens = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)*", text.lower())
+        return Counter([*tokens, *pairwise(tokens)])
+
+    def vector(text: str) -> dict:
+        rarity = {term: math.log(1 + len(wordings.TEMPLATES) / holders.get(term, 1)) for term in terms(text)}
+        weights = {term: (1 + math.log(n)) * rarity[term] for term, n in terms(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def closest(text: str) -> tuple[str | None, float | None]:
+        own = vector(text)
+        cosines = [(-round(sum(own[t] * other.get(t, 0) for t in own), 9), name) for name, other in vectors]
+        return (min(cosines)[1], pytest.approx(-min(cosines)[0])) if min(cosines)[0] <= -0.7 else (None, None)
+
+    templates = [(name, text) for name, texts in wordings.TEMPLATES.items() for text in texts]
+    holders = Counter(term for _, term in {(name, term) for name, text in templates for term in terms(text)})
+    vectors, draw = [(name, vector(text)) for name, text in templates], random.Random(1)
+    # Each is one sentence on one line, and so a single passage, that lacks some words of a template.
+    texts = [" ".join(word.strip(".") for word in text.split() if draw.random() < 0.8) for _, text in templates]
+    texts = [text for text in texts if not re.search(r"ed under|SPDX|\.\W*\s", text)]
+    rows, expected = scan(table, [("r", "a", text) for text in texts]), list(map(closest, texts))
+    assert [(row.license, row.similarity) for row in rows] == expected
+    assert 20 < expected.count((None, None)) < len(texts) - 20
+
+
+def test_a_tie_goes_to_the_first_licence_by_name(table):
+    assert scan(table, [("r", "a", "share it")], templates={"B": ["share it"], "A": ["share it"]})[0].license == "A"
+
+
 def test_own_templates_match_whatever_their_words_and_the_threshold(table):
     templates = {"A": ["share it freely"], "B": ["ask me first"], "C": ["42"]}
     files = [("r", "a", text) for text in ("Share it freely!", "me", "v42", "something else")]
