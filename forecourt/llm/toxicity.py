@@ -13,6 +13,7 @@ import random
 import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from itertools import compress, repeat
 
 import numpy as np
@@ -38,8 +39,12 @@ PASSAGE_WORDS = 300
 STOP = "."
 REMEMBERED_WORDS = 400_000
 
-# The first guess goes by this many words and stems. The power lets a strong clue outweigh many weak ones.
-FIRST_CLUES = 10_000
+# A word that gets so far towards an offence is read again with each letter left out, and two neighbours that
+# start like an offending word are read as one. Such a reading counts for this much, and only if it offends.
+SUSPICION = 0.1
+GUESSED_READING = 0.9
+
+# The first guess goes by words and stems. The power lets a strong clue outweigh many weak ones.
 STEM_LETTERS = 5
 CLUE_POWER = 8
 
@@ -80,26 +85,27 @@ class ToxicityModel:
         """
         sample, n_labelled = _labelled_sample(documents, labels, training)
         with materialized(sample) as stored:
-            readings = _read_sample(stored, _first_guess(stored), 0.0, lambda worst: worst / 2**CLUE_POWER)
+            readings = _read_sample(stored, _first_guess(stored), 0.0, lambda worst: worst / 2**CLUE_POWER, [])
             if len(pc.unique(readings["toxic"])) < 2:
                 return cls(SentenceSvm(training.kernel, [], [], -1.0), [0.0, 0.0, -20.0])
             clean = _sentences(readings, "middle", toxic=False)
             for _ in range(max(training.passes, 1)):
                 clean |= _sentences(readings, "worst", toxic=False)
                 svm = _fit(_sentences(readings, "worst", toxic=True), clean, training)
-                readings = _read_sample(stored, svm.word_scores, svm.bias, lambda worst: min(worst, WITNESS_MARGIN))
+                floor = partial(min, WITNESS_MARGIN)
+                readings = _read_sample(stored, _undisguising(svm), svm.bias, floor, _offending_landmarks(svm))
         return cls(svm, _calibrate(readings, n_labelled))
 
     def score(self, text: Column) -> Column:
         """The chance that a text is toxic, from 0 to 1. A null or wordless text scores 0."""
         prefer_small_batches(SparkSession.active())
-        svm, calibration = self.svm, self.calibration
+        svm, calibration, offending = self.svm, self.calibration, _offending_landmarks(self.svm)
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            word_scores = _remembering(svm.word_scores)
+            word_scores = _remembering(_undisguising(svm))
             for texts in batches:
-                readings = (_Reading.of(texts[rows], word_scores, svm.bias) for rows in chunks(texts))
+                readings = (_Reading.of(texts[rows], word_scores, svm.bias, offending) for rows in chunks(texts))
                 chances = [_logistic(one.evidence() @ calibration) * (one.words.counts > 0) for one in readings]
                 yield pa.array(np.concatenate(chances).round(12))
 
@@ -117,7 +123,7 @@ class ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id, score`` for every row, repeated ones and those without an id included."""
+    """``doc_id, score`` for every row, repeated ones and those without an id included; no rows give none."""
     return documents.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
@@ -168,7 +174,8 @@ class _Reading:
     margins: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, word_scores: WordScores, bias: float) -> _Reading:
+    def of(cls, texts: pa.Array, word_scores: WordScores, bias: float, offending: Sequence[str] = ()) -> _Reading:
+        """The ``offending`` words are also looked for across a space."""
         tokens = normalised_words(texts)
         is_word = tokens.ids != tokens.vocabulary.index(STOP).as_py()
         words = tokens.where(is_word)
@@ -177,6 +184,11 @@ class _Reading:
         starts = np.repeat(stops[:-1], pieces) + SENTENCE_WORDS * ranges(np.zeros_like(pieces), pieces)
         bounds = np.append(starts, len(words.ids))
         scores = word_scores(words.vocabulary.to_numpy(zero_copy_only=False))[words.ids]
+        places, joined = _across_spaces(words, offending)
+        together = GUESSED_READING * word_scores(joined.dictionary.to_numpy(zero_copy_only=False))[joined.indices]
+        is_split = (together > -bias) & (np.maximum(scores[places], scores[places + 1]) < together)
+        scores[places[is_split] + 1] = 0
+        scores[places[is_split]] = together[is_split]
         # A word counts once in a sentence, or a harmless one could add up to an insult by repetition.
         uses = owners(np.diff(bounds)) * len(words.vocabulary) + words.ids
         for lag in range(1, SENTENCE_WORDS):
@@ -207,6 +219,42 @@ class _Reading:
         return list(dict.fromkeys(self.words.vocabulary.take(ids).to_pylist()))
 
 
+def _across_spaces(words: Words, offending: Sequence[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Where a word is the start of an offending one and the next goes on as that does; and the two as one word."""
+    cuts = [(word[:cut], word[cut : cut + 2]) for word in offending for cut in range(1, len(word))]
+    starts, sequels = (pa.array([cut[side] for cut in cuts], words.vocabulary.type) for side in (0, 1))
+
+    def numbers(pieces: pa.Array, among: pa.Array) -> np.ndarray:
+        return pc.index_in(pieces, among).fill_null(-1).to_numpy().astype(np.int64)
+
+    start, sequel = numbers(words.vocabulary, starts), numbers(pc.utf8_slice_codeunits(words.vocabulary, 0, 2), sequels)
+    places = np.flatnonzero((start >= 0)[words.ids[:-1]] & (sequel >= 0)[words.ids[1:]])
+    pairs = start[words.ids[places]] * len(cuts) + sequel[words.ids[places + 1]]
+    is_known = np.isin(pairs, numbers(starts, starts) * len(cuts) + numbers(sequels, sequels))
+    places = np.setdiff1d(places[is_known], words.offsets - 1)
+    parts = (words.vocabulary.take(words.ids[places + shift]) for shift in (0, 1))
+    return places, pc.binary_join_element_wise(*parts, pa.scalar("", words.vocabulary.type)).dictionary_encode()
+
+
+def _undisguising(svm: SentenceSvm) -> WordScores:
+    """The machine's scores, raised where a word offends once one of its inner letters is left out."""
+
+    def word_scores(words: Sequence[str]) -> np.ndarray:
+        scores = svm.word_scores(words)
+        suspects = np.flatnonzero(scores > SUSPICION * -svm.bias)
+        cuts = [(number, cut) for number in suspects for cut in range(1, len(words[number]) - 1)]
+        guessed = GUESSED_READING * svm.word_scores([words[n][:cut] + words[n][cut + 1 :] for n, cut in cuts])
+        offends = guessed > -svm.bias
+        np.maximum.at(scores, np.array([number for number, _ in cuts], int)[offends], guessed[offends])
+        return scores
+
+    return word_scores
+
+
+def _offending_landmarks(svm: SentenceSvm) -> list[str]:
+    return list(compress(svm.landmarks, svm.word_scores(svm.landmarks) > -svm.bias))
+
+
 def _remembering(word_scores: WordScores) -> WordScores:
     """Score each word once for as long as a bounded memory lasts."""
     memory: dict[str, float] = {}
@@ -255,7 +303,8 @@ def _first_guess(sample: DataFrame) -> WordScores:
     n_toxic, n_texts = sample.agg(F.count_if("toxic"), F.count("*")).first()
     counted = sample.mapInArrow(count_clues, "clue string, in_toxic long, in_clean long").groupBy("clue")
     lift = F.sum("in_toxic") / (1 + F.sum("in_clean") * n_toxic / max(n_texts - n_toxic, 1))
-    lifts = dict(counted.agg(lift.alias("lift")).orderBy(F.desc("lift"), "clue").take(FIRST_CLUES))
+    # Every clue of the sample's toxic documents is kept, so it is the sample that bounds their number.
+    lifts = dict(zip(*counted.agg(lift.alias("lift")).where("lift > 0").toArrow().to_pydict().values()))
 
     def word_scores(words: Sequence[str]) -> np.ndarray:
         best = [max(lifts.get(word, 0.0), lifts.get(f"{word[:STEM_LETTERS]}*", 0.0)) for word in words]
@@ -264,7 +313,9 @@ def _first_guess(sample: DataFrame) -> WordScores:
     return word_scores
 
 
-def _read_sample(sample: DataFrame, word_scores: WordScores, bias: float, floor: Callable[[float], float]) -> pa.Table:
+def _read_sample(
+    sample: DataFrame, word_scores: WordScores, bias: float, floor: Callable[[float], float], offending: Sequence[str]
+) -> pa.Table:
     """For each text with words: its label, its worst sentences, its middle one, and its evidence.
 
     ``floor`` gives the margin that the worst sentences must reach, from that of the very worst.
@@ -279,7 +330,7 @@ def _read_sample(sample: DataFrame, word_scores: WordScores, bias: float, floor:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = _remembering(word_scores)
         for chunk in chunked(batches):
-            reading = _Reading.of(chunk["text"], remembered, bias)
+            reading = _Reading.of(chunk["text"], remembered, bias, offending)
             texts = zip(chunk["toxic"].to_pylist(), reading.firsts, reading.firsts[1:], reading.evidence().tolist())
             if rows := [describe(reading, *text) for text in compress(texts, reading.words.counts)]:
                 yield pa.RecordBatch.from_pylist(rows)
