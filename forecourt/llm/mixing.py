@@ -57,8 +57,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture(), partitions:
     The columns ``copy_no`` (from 0) and ``shuffle_key`` are added, in place of any with these names.
     Rows are sorted by the key within and across ``partitions``, by default as many as for any shuffle.
     Counts and keys are hashes of the seed, id and text, so a retried task or a rerun gives the same
-    result, and rows equal in id and text are repeated alike. A null source is a source of its own,
-    and an empty text is repeated at its source's rate like any other.
+    result, and rows equal in id and text are repeated alike. Their keys tie, and they lie side by side in
+    any order. A null source is a source of its own, and an empty text is repeated at its source's rate like
+    any other. No rows give none.
     """
     spark = documents.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

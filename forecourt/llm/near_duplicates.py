@@ -66,7 +66,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     ``component_id`` is the smallest id that the document reaches by links, its own included, and
     ``kept`` says that the two are equal. A null or wordless text is linked with nothing. So is a row
     without an id, which has no component and is kept. Rows that share an id are one document, linked
-    through any of its texts; each of them gets a row.
+    through any of its texts; each of them gets a row. No rows give none.
     """
     prefer_small_batches(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

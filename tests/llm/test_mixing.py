@@ -5,6 +5,7 @@ from itertools import accumulate, count, product
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.functions.draws import uniform
 from forecourt.llm import queries
 from forecourt.llm.mixing import Mixture, mix_sources, poisson_quantile, repetition_rates
 
@@ -16,11 +17,12 @@ def documents(table):
     return table(SOURCED, [(n, "x" * 10, "web" if n < 3600 else None) for n in range(4000)])
 
 
-def test_the_quantile_inverts_the_distribution_at_any_mean(table):
-    def quantile(level: float, mean: float) -> int:
-        masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        return next(k for k, reached in enumerate(accumulate(masses)) if reached >= level) if mean else 0
+def quantile(level: float, mean: float) -> int:
+    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, reached in enumerate(accumulate(masses)) if reached >= level) if mean else 0
+
 
+def test_the_quantile_inverts_the_distribution_at_any_mean(table):
     cases = list(product((1e-9, 0.3, 0.77, 1 - 1e-6), (0.0, 1e-4, 1.0, 7.5, 499.0, 501.0, 2e4)))
     found = table("level double, mean double", cases).select("*", poisson_quantile(F.col("level"), F.col("mean")))
     assert found.collect() == [(*case, quantile(*case)) for case in cases]
@@ -56,6 +58,17 @@ def test_the_query_keeps_the_size_of_the_corpus(spark, small_snapshot):
     assert queries.mixed_sources(spark, small_snapshot).count() == pytest.approx(1000, rel=0.15)
 
 
+def test_the_query_repeats_each_document_as_a_plain_computation_does(spark, small_snapshot):
+    level = uniform(["doc_id", "text"], Mixture.seed, "copies").alias("level")
+    rows, sizes = queries.read_table(spark, small_snapshot, "documents").select("*", level).collect(), Counter()
+    for row in rows:
+        sizes[row.source] += len(row.text)
+    per_root = sizes.total() / sum(map(math.sqrt, sizes.values()))
+    counts = {row.doc_id: quantile(row.level, per_root / math.sqrt(sizes[row.source])) for row in rows}
+    mixed = queries.mixed_sources(spark, small_snapshot).select("doc_id", "copy_no")
+    assert sorted(mixed.collect()) == sorted((doc_id, copy) for doc_id, n in counts.items() for copy in range(n))
+
+
 def test_odd_rows_are_repeated_like_any_other(odd_documents, no_documents):
     mixed = mix_sources(odd_documents, Mixture({"web": 1, None: 1, "": 1, "books": 0}, epochs=0.1))
     rows = mixed.collect()
