@@ -3,14 +3,18 @@
 A target and a background bigram model are counted over the same vocabulary and smoothed alike, so the
 difference of their losses says how target-like a text is, and not merely how easy.
 
-The vocabulary and the table of word pairs grow with the corpus and stay distributed. Only a bounded number
-of the most frequent words and pairs are broadcast. The others are joined, words by their 64-bit hash.
+The pairs of words grow with the corpus, and are shuffled once: every text sends its distinct pairs, in
+compressed parcels, to buckets of bounded size, where each pair is both counted and scored. The losses
+travel back in the same way. The few pairs that are too frequent for one bucket are counted beforehand,
+broadcast, and spread over all buckets. Likewise a bounded number of the most frequent words is broadcast,
+and the others are joined by their 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,11 +24,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.words import Words, chunked, hash_strings, owners, scramble
+from forecourt.llm.parcels import PARCELS, deliver, pack, unpack
+from forecourt.llm.words import Words, chunked, hash_strings, owners, prefer_small_batches, scramble
 from forecourt.sources.scratch import materialize, materialized
 
 MODELS = ("target", "background")
 
+# Tokens are also counted over all texts, in a model or not, since that is the work to be shared out.
+TALLIES = (*MODELS, "scored")
+COUNTS = ", ".join(f"{name} long" for name in TALLIES)
+
 # Token 0 stands for every word outside the vocabulary, and token 1 for the start and end of a text.
 UNKNOWN, BOUNDARY = 0, 1
 BOUNDARY_WORD = int(hash_strings(pa.array([""])).view(np.int64)[0])
@@ -32,13 +41,15 @@ MIN_COUNT = 2
 
 # Pairs of broadcast words are numbered below this. A pair with a joined word has a hash from here up to twice this.
 HASHED_PAIRS = 2**61
+TOKEN_BITS = 32
 
-# Such a pair takes its tokens' counts along in these columns, since no broadcast has them.
-CARRIED = [f"{model}_{side}" for model in MODELS for side in ("context", "word")]
+# What is summed over a document's pairs: their number, and each model's loss.
+SUMS = ("n_tokens", *MODELS)
 
 # Losses are summed as whole numbers of this unit, so the order of summation can't change a score.
 LOSS_UNIT = 2.0**-24
-COUNTS_AT_ONCE = 1_500_000
+RECORDS_AT_ONCE = 600_000
+BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -47,98 +58,75 @@ class Modelling:
 
     The vocabulary has every word that the target has twice or more, whatever its size. After each word,
     the unigram model is mixed in with the weight of ``prior`` tokens of the target; for the background
-    that weight is scaled by its size, which matches the models without sampling either. The ``hot_words``
-    most frequent words and the pairs with ``hot_share`` of all tokens are broadcast; neither changes a result.
+    that weight is scaled by its size, which matches the models without sampling either.
+
+    The other settings change no result. The ``hot_words`` most frequent words are broadcast. A bucket stands
+    for ``bucket_size`` tokens, and a pair is broadcast if it has a quarter as many and ``hot_share`` of all.
     """
 
     prior: float = 200.0
-    hot_share: float = 5e-7
+    hot_share: float = 2e-7
     hot_words: int = 1_000_000
+    bucket_size: int = 500_000
 
     def __post_init__(self) -> None:
-        if self.prior <= 0 or self.hot_share < 1e-7 or self.hot_words < 0:
+        if self.prior <= 0 or self.hot_share < 1e-7 or not 0 <= self.hot_words < 2**28 or self.bucket_size < 1:
             raise ValueError(f"Unusable settings: {self}")
 
 
-@dataclass(frozen=True)
-class MatchedModels:
-    """``pairs`` has both models' count of every ``pair``; ``tables`` has what each task needs in memory."""
-
-    vocabulary: _Vocabulary
-    pairs: DataFrame
-    tables: Broadcast
-
-    @classmethod
-    def fit(
-        cls,
-        texts: DataFrame,
-        in_target: Column,
-        in_background: Column | bool = True,
-        modelling: Modelling = Modelling(),
-    ) -> MatchedModels:
-        """Count every ``text`` into the models that its conditions name; a null condition is false.
-
-        Tokens are lower-case words and runs of punctuation. Repeated rows count each time. A model
-        without any text finds all tokens equally likely.
-        """
-        texts = texts.select(F.col("text").cast("string"), *_membership(in_target, in_background))
-        context = texts.sparkSession.sparkContext
-        vocabulary = _count_words(texts, modelling)
-        pairs = materialize(_count_pairs(vocabulary.attach(texts), vocabulary.hot))
-        is_hot = F.col("target") + F.col("background") >= modelling.hot_share * int(vocabulary.sizes.sum())
-        hot = pairs.where(is_hot).toArrow()
-        hot_pairs = pd.Index(hot["pair"].to_numpy())
-        tables = (vocabulary.sizes, vocabulary.n_tokens, modelling.prior, hot_pairs, _per_model(hot))
-        return cls(vocabulary, pairs.where(~is_hot), context.broadcast(tables))
-
-    def score(
-        self, documents: DataFrame, in_target: Column | bool = False, in_background: Column | bool = False
-    ) -> DataFrame:
-        """``doc_id, n_tokens, target_entropy, background_entropy, score``, in nats per token.
-
-        ``score`` is the first entropy less the second: the lower, the more like the target. The
-        conditions name the models that counted a document; its own occurrences of a pair are then left
-        out of that pair's estimate, so it can't vouch for itself. The end of a text is a token too. A
-        null or wordless text has no tokens and null scores. Rows that share an id, or have none, are
-        scored together as one document.
-        """
-        words, tables = self.vocabulary.hot, self.tables
-        membership = _membership(in_target, in_background)
-        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *membership)
-
-        def score_hot_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunked(batches):
-                yield from _Tables(*words.value, *tables.value).split(chunk)
-
-        def score_other_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_Tables(*words.value, *tables.value).complete, batches)
-
-        losses = "doc_id long, n long, target_loss long, background_loss long"
-        pending = "pair long, in_target boolean, in_background boolean" + "".join(f", {name} long" for name in CARRIED)
-        parts = self.vocabulary.attach(texts).mapInArrow(score_hot_pairs, f"{losses}, {pending}")
-        counted = parts.join(self.pairs.hint("merge"), "pair", "left").fillna(0, list(MODELS))
-        entropy = {model: F.try_divide(F.sum(f"{model}_loss") * LOSS_UNIT, F.sum("n")) for model in MODELS}
-        return (
-            counted.mapInArrow(score_other_pairs, losses)
-            .groupBy("doc_id")
-            .agg(F.sum("n").alias("n_tokens"), *(value.alias(f"{model}_entropy") for model, value in entropy.items()))
-            .withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
-        )
+def cross_entropy_difference(
+    documents: DataFrame, in_target: Column, modelling: Modelling = Modelling(), in_background: Column | bool = True
+) -> DataFrame:
+    """``doc_id, n_tokens, target_entropy, background_entropy, score`` for all documents, in nats per token.
 
+    The two conditions name the models that count a text, by default all texts as the background; a null
+    condition is false. ``score`` is the first entropy less the second: the lower, the more like the target.
+    A text's own uses of a pair are left out of that pair's estimate, so it can't vouch for itself.
 
-def cross_entropy_difference(documents: DataFrame, in_target: Column, modelling: Modelling = Modelling()) -> DataFrame:
-    """Score all documents by a model of those ``in_target`` against a model of them all."""
-    models = MatchedModels.fit(documents, in_target, True, modelling)
-    # A pair that occurs once is its document's own and is left out of the estimate, so it needn't be joined.
-    return replace(models, pairs=models.pairs.where("background > 1")).score(documents, in_target, True)
+    Tokens are lower-case words, runs of punctuation and the end of a text, however long that is. A null or
+    wordless text has no tokens and null scores. Repeated rows count each time, and rows that share an id, or
+    have none, are scored together as one document. A model without any text finds all tokens equally
+    likely, and no rows give none. Only the columns that the conditions name are read besides these two.
+    """
+    spark = documents.sparkSession
+    prefer_small_batches(spark)
+    membership = _membership(in_target, in_background, True)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *membership)
+    vocabulary = _count_words(texts, modelling)
+    texts, words, (*sizes, n_scored) = vocabulary.attach(texts), vocabulary.hot, vocabulary.sizes.tolist()
+
+    hot = _frequent_pairs(texts, words, max(modelling.bucket_size / 4, modelling.hot_share * n_scored)).toArrow()
+    hot_pairs = (pd.Index(hot["pair"].to_numpy()), _tallies(hot)[: len(MODELS)])
+    known = spark.sparkContext.broadcast((np.array(sizes), vocabulary.n_tokens, modelling.prior, *hot_pairs))
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(n_scored / modelling.bucket_size), BUCKETS_PER_TASK * n_tasks)
+
+    def send_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _Tables(*words.value, *known.value)
+        for uses in _gathered(map(tables.uses, chunked(batches))):
+            yield pack(uses, tables.destinations(uses), n_buckets)
+
+    def score_pairs(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _Tables(*words.value, *known.value)
+        for sums in _gathered(map(tables.losses, unpack(parcels)), _per_document):
+            yield pack(sums, sums[0], n_buckets)
+
+    def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, has_id, *sums in map(_per_document, unpack(parcels)):
+            yield pa.record_batch([pa.array(doc_id, mask=has_id == 0), *sums], ["doc_id", *SUMS])
+
+    losses = deliver(texts.mapInArrow(send_pairs, PARCELS)).mapInArrow(score_pairs, PARCELS)
+    totals = deliver(losses).mapInArrow(add_up, ", ".join(f"{name} long" for name in ("doc_id", *SUMS)))
+    entropies = [F.try_divide(F.col(model) * LOSS_UNIT, "n_tokens").alias(f"{model}_entropy") for model in MODELS]
+    return totals.select("doc_id", "n_tokens", *entropies, (entropies[0] - entropies[1]).alias("score"))
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """``n_tokens`` distinct tokens, of which the models have counted ``sizes`` occurrences.
+    """``n_tokens`` distinct tokens, with ``sizes`` occurrences under each of ``TALLIES``.
 
     ``hot`` has the hashes of the most frequent words and the counts of their tokens. ``rare`` has
-    ``word, target, background`` for all other words, if there are any. ``outsiders`` has the frequent
+    every other ``word`` with its counts, if there are any. ``outsiders`` has the frequent
     words outside the vocabulary, which would be hot keys of the join with ``rare``.
     """
 
@@ -151,7 +139,7 @@ class _Vocabulary:
     def attach(self, texts: DataFrame) -> DataFrame:
         """The texts, each with the entries of ``rare`` that it uses as ``rare_words``."""
         if self.rare is None:
-            entries = "array<struct<word: long, target: long, background: long>>"
+            entries = f"array<struct<{', '.join(f'{name}: long' for name in ('word', *TALLIES))}>>"
             return texts.withColumn("rare_words", F.lit(None).cast(entries))
         hot, outsiders = self.hot, self.outsiders
 
@@ -166,13 +154,14 @@ class _Vocabulary:
         keyed = texts.withColumn("text_hash", F.xxhash64("text"))
         uses = keyed.select("text_hash", "text").mapInArrow(list_open_words, "text_hash long, word long")
         found = uses.join(self.rare.hint("merge"), "word").groupBy("text_hash")
-        found = materialize(found.agg(F.collect_set(F.struct("word", *MODELS)).alias("rare_words")))
+        # Stored, so that Spark can split the join where a text has many copies.
+        found = materialize(found.agg(F.collect_set(F.struct("word", *TALLIES)).alias("rare_words")))
         return keyed.join(found.hint("merge"), "text_hash", "left").drop("text_hash")
 
 
 @dataclass(frozen=True)
 class _Tables:
-    """The bounded part of the models. Arrays of counts have a row for each of ``MODELS``."""
+    """The bounded part of the models. Counts have a row for each of ``MODELS``, and ``unigrams`` of ``TALLIES``."""
 
     hot_words: pd.Index
     unigrams: np.ndarray
@@ -182,36 +171,45 @@ class _Tables:
     hot_pairs: pd.Index
     hot_counts: np.ndarray
 
-    def split(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """For each text one row with the loss of its hot pairs, and one for each other pair, still to score."""
+    def uses(self, chunk: pa.RecordBatch) -> np.ndarray:
+        """A record for each text and distinct pair. A wordless text uses one pair 0 times, so that it gets a result.
+
+        Its fields are the id, whether there is one, the pair, and how often it occurs followed by a bit for each
+        model that counts the text. If any words are joined, the counts of a hashed pair's two tokens follow.
+        """
         pairs = _Pairs.of(chunk, self.hot_words, self.unigrams)
         shape = (len(chunk), len(pairs.tokens), len(pairs.tokens))
         keys, n = np.unique(np.ravel_multi_index((pairs.text, *pairs.sides), shape), return_counts=True)
-        text, *sides = np.unravel_index(keys, shape)
-        pair, unigrams = pairs.keys(*sides), pairs.unigrams[:, np.stack(sides)]
-        member, place = _per_model(chunk, "in_{}"), self.hot_pairs.get_indexer(pair)
-        hot, rest = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
-        loss = self._loss(unigrams[..., hot], n[hot], self.hot_counts[:, place[hot]], member[:, text[hot]])
-        sums = [np.bincount(text[hot], values, len(chunk)).astype(np.int64) for values in (n[hot], *loss)]
-        # A negative key matches no pair, and spreads the texts' own rows evenly over the join.
-        unmatched = -1 - (scramble(chunk["doc_id"].fill_null(0).to_numpy().view(np.uint64)) >> 40).view(np.int64)
-        names = ["doc_id", "n", "target_loss", "background_loss", "pair", "in_target", "in_background", *CARRIED]
-        unused = np.zeros((len(CARRIED), len(chunk)), np.int64)
-        yield pa.record_batch([chunk["doc_id"], *sums, unmatched, *member, *unused], names)
-        nothing = np.zeros((len(MODELS), len(rest)), np.int64)
-        carried = unigrams[..., rest].reshape(len(CARRIED), len(rest)) * (pair[rest] >= HASHED_PAIRS)
-        columns = [chunk["doc_id"].take(text[rest]), n[rest], *nothing, pair[rest], *member[:, text[rest]], *carried]
-        yield pa.record_batch(columns, names)
-
-    def complete(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The rows of ``split``, joined with their counts, all with their loss."""
-        pair, n = batch["pair"].to_numpy(), batch["n"].to_numpy()
-        hashed, carried = pair >= HASHED_PAIRS, np.stack([batch[name].to_numpy() for name in CARRIED])
-        unigrams = self.unigrams[:, np.stack(np.divmod(np.maximum(pair, 0) * ~hashed, self.unigrams.shape[1]))]
-        unigrams[..., hashed] = carried.reshape(unigrams.shape)[..., hashed]
-        loss = self._loss(unigrams, n * (pair >= 0), _per_model(batch), _per_model(batch, "in_{}"))
-        loss += _per_model(batch, "{}_loss")
-        return pa.record_batch([batch["doc_id"], n, *loss], ["doc_id", "n", "target_loss", "background_loss"])
+        wordless = np.flatnonzero(np.bincount(pairs.text, minlength=len(chunk)) == 0)
+        text, *sides = np.unravel_index(np.append(keys, wordless * shape[1] * shape[2]), shape)
+        models = 2 ** np.arange(len(MODELS)) @ _tallies(chunk, "in_{}")[: len(MODELS)]
+        pair, use = pairs.keys(*sides), np.append(n, np.zeros_like(wordless)) << len(MODELS) | models[text]
+        ids = chunk["doc_id"]
+        fields = [ids.fill_null(0).to_numpy()[text], ids.is_valid().to_numpy(zero_copy_only=False)[text], pair, use]
+        if self.n_tokens > self.unigrams.shape[1]:
+            fields.extend(np.vstack(pairs.unigrams[: len(MODELS), np.stack(sides)]) * (pair >= HASHED_PAIRS))
+        return np.stack(fields)
+
+    def destinations(self, uses: np.ndarray) -> np.ndarray:
+        """Keys that bring the uses of a pair together. Those that need no counting go anywhere."""
+        _, _, pair, use, *_ = uses
+        is_free = (self.hot_pairs.get_indexer(pair) >= 0) | (use >> len(MODELS) == 0)
+        return np.where(is_free, pair + np.arange(len(pair)) * len(pair), pair)
+
+    def losses(self, uses: np.ndarray) -> np.ndarray:
+        """Count the pairs of one bucket, and give each document's id and ``SUMS`` over them."""
+        doc_id, has_id, pair, use, *carried = uses
+        n, member = use >> len(MODELS), np.stack([use >> bit & 1 == 1 for bit in range(len(MODELS))])
+        number, distinct = pd.factorize(pair)
+        counts = np.stack([np.bincount(number, n * is_counted) for is_counted in member])
+        place = self.hot_pairs.get_indexer(distinct)
+        counts[:, place >= 0] = self.hot_counts[:, place[place >= 0]]
+
+        is_hashed = pair >= HASHED_PAIRS
+        unigrams = self.unigrams[: len(MODELS), np.stack(np.divmod(pair * ~is_hashed, 2**TOKEN_BITS))]
+        if carried:
+            unigrams = np.where(is_hashed, np.reshape(carried, unigrams.shape), unigrams)
+        return _per_document(np.stack([doc_id, has_id, n, *self._loss(unigrams, n, counts[:, number], member)]))
 
     def _loss(self, unigrams: np.ndarray, n: np.ndarray, counts: np.ndarray, member: np.ndarray) -> np.ndarray:
         """Each model's loss on ``n`` occurrences of each pair, in ``LOSS_UNIT``; ``unigrams`` counts its two tokens."""
@@ -247,7 +245,7 @@ class _Pairs:
         hot, rare = np.flatnonzero(in_hot >= 0), np.flatnonzero(in_rare >= 0)
         numbers = np.append([UNKNOWN, BOUNDARY], in_hot[hot] + BOUNDARY + 1)
         tokens = np.append(numbers, hashes[rare]).view(np.uint64)
-        unigrams = np.hstack([hot_unigrams[:, numbers], _per_model(joined)[:, firsts[in_rare[rare]]]])
+        unigrams = np.hstack([hot_unigrams[:, numbers], _tallies(joined)[:, firsts[in_rare[rare]]]])
         places = np.full(len(hashes), UNKNOWN)
         places[np.append(hot, rare)] = np.arange(BOUNDARY + 1, len(tokens))
         sequence = np.insert(places[words.ids], words.offsets[1:][words.counts > 0], BOUNDARY)
@@ -257,17 +255,45 @@ class _Pairs:
     def keys(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """One key for each pair of places, the same in every chunk. Small numbers shuffle better than hashes."""
         before, word = self.tokens[before], self.tokens[word]
-        keys, rare = before * self.n_hot + word, np.maximum(before, word) >= self.n_hot
+        keys, rare = before << TOKEN_BITS | word, np.maximum(before, word) >= self.n_hot
         keys[rare] = scramble(scramble(before[rare]) + word[rare]) % HASHED_PAIRS + HASHED_PAIRS
         return keys.view(np.int64)
 
 
 def _membership(*conditions: Column | bool) -> list[Column]:
-    return [F.coalesce(F.lit(test), F.lit(False)).alias(f"in_{model}") for model, test in zip(MODELS, conditions)]
+    return [F.coalesce(F.lit(test), F.lit(False)).alias(f"in_{name}") for name, test in zip(TALLIES, conditions)]
+
+
+def _tallies(rows: pa.RecordBatch | pa.Table, column: str = "{}") -> np.ndarray:
+    return np.stack([rows[column.format(name)].to_numpy(zero_copy_only=False) for name in TALLIES])
+
 
+def _gathered(
+    parts: Iterable[np.ndarray], shrink: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> Iterator[np.ndarray]:
+    """Records joined up to as many as a task's memory allows, and held on to for as long as ``shrink`` helps."""
+    pending = []
+    for part in parts:
+        pending.append(part)
+        if sum(records.shape[1] for records in pending) >= RECORDS_AT_ONCE:
+            pending = [shrink(np.hstack(pending))]
+            if 2 * pending[0].shape[1] >= RECORDS_AT_ONCE:
+                yield pending.pop()
+    if any(records.size for records in pending):
+        yield shrink(np.hstack(pending))
 
-def _per_model(rows: pa.RecordBatch | pa.Table, name: str = "{}") -> np.ndarray:
-    return np.stack([rows[name.format(model)].to_numpy(zero_copy_only=False) for model in MODELS])
+
+def _summed(records: np.ndarray, n_keys: int = 1) -> np.ndarray:
+    """One record for each value of the first ``n_keys`` fields, in their order, with the sums of the others."""
+    records = records.take(np.lexsort(records[n_keys - 1 :: -1]), axis=1)
+    is_first = np.ones(records.shape[1], bool)
+    is_first[1:] = (records[:n_keys, 1:] != records[:n_keys, :-1]).any(axis=0)
+    firsts = np.flatnonzero(is_first)
+    return np.vstack([records[:n_keys, firsts], np.add.reduceat(records[n_keys:], firsts, axis=1)])
+
+
+def _per_document(records: np.ndarray) -> np.ndarray:
+    return _summed(records, n_keys=2)
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -282,18 +308,18 @@ def _count_words(texts: DataFrame, modelling: Modelling) -> _Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
-            (words, hashes), members = _tokens(chunk["text"]), _per_model(chunk, "in_{}")
+            (words, hashes), members = _tokens(chunk["text"]), _tallies(chunk, "in_{}")
             size = len(words.vocabulary)
             counts = [np.bincount(words.ids[np.repeat(member, words.counts)], minlength=size) for member in members]
-            yield pa.record_batch([hashes, *counts], ["word", *MODELS])
+            yield pa.record_batch([hashes, *counts], ["word", *TALLIES])
             n_texts = (members & (words.counts > 0)).sum(axis=1, keepdims=True)
-            yield pa.record_batch([pa.array([BOUNDARY_WORD]), *n_texts], ["word", *MODELS])
+            yield pa.record_batch([pa.array([BOUNDARY_WORD]), *n_texts], ["word", *TALLIES])
 
     context = texts.sparkSession.sparkContext
-    sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in MODELS]
-    counted = texts.mapInArrow(count, "word long, target long, background long").groupBy("word").agg(*sums)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TALLIES]
+    counted = texts.mapInArrow(count, f"word long, {COUNTS}").groupBy("word").agg(*sums)
     is_end, is_known = F.col("word") == BOUNDARY_WORD, F.col("target") >= MIN_COUNT
-    uses = F.col("target") + F.col("background")
+    uses = F.col("scored")
     with materialized(counted) as words:
         known, unknown = words.where(is_known & ~is_end), words.where(~is_known & ~is_end)
         sizes, *special = (np.array(rows.agg(*sums).first()) for rows in (words, unknown, words.where(is_end)))
@@ -303,35 +329,26 @@ def _count_words(texts: DataFrame, modelling: Modelling) -> _Vocabulary:
         beyond = histogram["uses"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > modelling.hot_words]
         is_hot = uses > int(beyond.max(initial=0))
         hot = known.where(is_hot).toArrow().sort_by([("target", "descending"), ("word", "ascending")])
-        shared = context.broadcast((pd.Index(hot["word"].to_numpy()), np.column_stack([*special, _per_model(hot)])))
+        shared = context.broadcast((pd.Index(hot["word"].to_numpy()), np.column_stack([*special, _tallies(hot)])))
         if len(hot) == n_words:
             return _Vocabulary(sizes, n_words + len(special), shared)
-        frequent = unknown.where(uses >= modelling.hot_share * int(sizes.sum())).select("word").toArrow()
+        frequent = unknown.where(uses >= modelling.hot_share * int(sizes[-1])).select("word").toArrow()
         outsiders = context.broadcast(pd.Index(frequent["word"].to_numpy()))
         return _Vocabulary(sizes, n_words + len(special), shared, materialize(known.where(~is_hot)), outsiders)
 
 
-def _count_pairs(texts: DataFrame, hot_words: Broadcast) -> DataFrame:
-    """``pair, target, background``. A task sums over as many texts as its memory allows before it shuffles."""
+def _frequent_pairs(texts: DataFrame, hot_words: Broadcast, least: float) -> DataFrame:
+    """Each ``pair`` that occurs so often, with its counts. Only pairs of two words that do can be among them."""
 
-    def summed(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(pending), return_counts=True)
-        pairs = (keys.view(np.uint64) >> len(MODELS)).view(np.int64)
-        firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
-        counts = [np.add.reduceat(n * (keys >> bit & 1), firsts) for bit in range(len(MODELS))]
-        return pa.record_batch([pairs[firsts], *counts], ["pair", *MODELS])
+    def candidates(chunk: pa.RecordBatch) -> np.ndarray:
+        pairs = _Pairs.of(chunk, *hot_words.value)
+        is_frequent, (before, word) = pairs.unigrams[-1] >= least, pairs.sides
+        places = np.flatnonzero(is_frequent[before] & is_frequent[word])
+        return np.vstack([pairs.keys(before[places], word[places]), _tallies(chunk, "in_{}")[:, pairs.text[places]]])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for chunk in chunked(batches):
-            pairs = _Pairs.of(chunk, *hot_words.value)
-            models = 2 ** np.arange(len(MODELS)) @ _per_model(chunk, "in_{}")
-            pending.append(pairs.keys(*pairs.sides) << len(MODELS) | models[pairs.text])
-            if sum(map(len, pending)) >= COUNTS_AT_ONCE:
-                yield summed(pending)
-                pending = []
-        if pending:
-            yield summed(pending)
-
-    counted = texts.mapInArrow(count, "pair long, target long, background long")
-    return counted.groupBy("pair").agg(*(F.sum(model).alias(model) for model in MODELS))
+        for counts in _gathered(map(candidates, chunked(batches)), _summed):
+            yield pa.record_batch(list(counts), ["pair", *TALLIES])
+
+    counted = texts.mapInArrow(count, f"pair long, {COUNTS}").groupBy("pair")
+    return counted.agg(*(F.sum(name).alias(name) for name in TALLIES)).where(F.col("scored") >= least)

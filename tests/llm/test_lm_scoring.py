@@ -1,81 +1,93 @@
 import math
-import re
 from collections import Counter
 from itertools import pairwise
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries
-from forecourt.llm.lm_scoring import MatchedModels, Modelling, cross_entropy_difference
-from tests.helpers import by_key
+from forecourt.llm.lm_scoring import Modelling, cross_entropy_difference
+from tests.helpers import by_key, plan_of
 from tests.llm.samples import TEXTS, prose
 
 CORPUS = {n: f"{prose(20 + n, n)} " + ("Theorem, proof! " if n % 2 else "buy now $$ ") * 5 for n in range(30)}
 TARGET = range(1, 20, 2)
+ENTROPIES = ("target_entropy", "background_entropy")
 
 
-def entropies(text: str, counted_in: tuple[bool, bool], prior: float = 200.0) -> list[float]:
-    """Both models' loss per token, from plain counts."""
+def plain_models(corpus: dict[int, str] = CORPUS, target=TARGET, prior: float = 200.0):
+    """A function from a text, and the models that counted it, to both models' loss per token, from plain counts."""
 
     def words(text: str) -> list[str]:
-        return re.findall(r"\w+|[^\w\s]+", text.lower())
+        return regex.findall(r"[\pL\pM\pN]+|[^\pL\pM\pN\t-\r ]+", text.lower())
 
     def pairs(text: str) -> Counter:
-        return Counter(pairwise(["<s>", *(word if word in vocabulary else "<unk>" for word in words(text)), "<s>"]))
-
-    vocabulary = {word for word, n in Counter(w for key in TARGET for w in words(CORPUS[key])).items() if n >= 2}
-    models = [sum((pairs(CORPUS[key]) for key in keys), Counter()) for keys in (TARGET, CORPUS)]
-    losses = []
-    for counts, is_counted in zip(models, counted_in):
-        unigrams, scale, loss = Counter(word for _, word in counts.elements()), counts.total() / models[0].total(), 0
-        for (before, word), n in pairs(text).items():
-            own = n * is_counted
-            alone = (unigrams[word] - own + scale) / (counts.total() - own + scale * (len(vocabulary) + 2))
-            chance = (counts[before, word] - own + prior * scale * alone) / (unigrams[before] - own + prior * scale)
-            loss -= n * math.log(chance)
-        losses.append(loss / pairs(text).total())
-    return losses
+        tokens = [word if word in vocabulary else "<unk>" for word in words(text)]
+        return Counter(pairwise(["<s>", *tokens, "<s>"] if tokens else []))
+
+    vocabulary = {word for word, n in Counter(w for key in target for w in words(corpus[key])).items() if n >= 2}
+    models = [Counter(pair for key in keys for pair in pairs(corpus[key]).elements()) for keys in (target, corpus)]
+    singles = [Counter(word for _, word in counts.elements()) for counts in models]
+    totals = [counts.total() for counts in models]
+
+    def entropies(text: str, counted_in: tuple[bool, bool]) -> list[float | None]:
+        losses, own_pairs = [], pairs(text)
+        for counts, unigrams, total, is_counted in zip(models, singles, totals, counted_in):
+            scale, loss = total / totals[0], 0
+            for (before, word), n in own_pairs.items():
+                own = n * is_counted
+                alone = (unigrams[word] - own + scale) / (total - own + scale * (len(vocabulary) + 2))
+                chance = (counts[before, word] - own + prior * scale * alone) / (unigrams[before] - own + prior * scale)
+                loss -= n * math.log(chance)
+            losses.append(loss / own_pairs.total() if own_pairs else None)
+        return losses
+
+    return entropies
+
+
+entropies = plain_models()
 
 
 def test_scores_equal_brute_force_whichever_pairs_are_broadcast(table):
     documents, in_target = table(TEXTS, list(CORPUS.items())), F.col("doc_id").isin(*TARGET)
-    first, second = (
-        by_key(cross_entropy_difference(documents, in_target, Modelling(hot_share=share)), "doc_id")
-        for share in (1e-6, 0.01)
+    first, second, third = (
+        by_key(cross_entropy_difference(documents, in_target, modelling), "doc_id")
+        for modelling in (Modelling(), Modelling(bucket_size=4), Modelling(bucket_size=50, hot_share=0.01))
     )
-    assert first == second
+    assert first == second == third
     for doc_id, text in CORPUS.items():
         target, background = entropies(text, (doc_id in TARGET, True))
-        found = [first[doc_id][name] for name in ("target_entropy", "background_entropy", "score")]
+        found = [first[doc_id][name] for name in (*ENTROPIES, "score")]
         assert found == pytest.approx([target, background, target - background], abs=1e-6)
     assert max(first[n]["score"] for n in range(21, 30, 2)) < min(first[n]["score"] for n in range(20, 30, 2))
 
 
-def test_fitted_models_score_texts_that_they_never_counted(table):
-    models = MatchedModels.fit(table(TEXTS, list(CORPUS.items())), F.col("doc_id").isin(*TARGET))
-    (row,) = models.score(table(TEXTS, [(99, "proof theorem, unheard of!")])).collect()
+def test_texts_that_no_model_counts_are_scored_too(table):
+    documents, doc_id = table(TEXTS, [*CORPUS.items(), (99, "proof theorem, unheard of!")]), F.col("doc_id")
+    scores = cross_entropy_difference(documents, doc_id.isin(*TARGET), in_background=doc_id != 99)
+    (row,) = scores.where(doc_id == 99).collect()
     assert row.n_tokens == 7
     assert list(row[2:4]) == pytest.approx(entropies("proof theorem, unheard of!", (False, False)))
 
 
 def test_a_word_that_a_large_target_has_twice_is_told_from_junk(table):
-    corpus = table(TEXTS, [(1, "filler " * 800_000), (2, "lemma lemma"), (3, "spam spam")])
-    models = MatchedModels.fit(corpus, F.col("doc_id") < 3)
-    rare, junk = models.score(table(TEXTS, [(1, "lemma"), (2, "spam")])).sort("doc_id").collect()
+    texts, doc_id = ["filler " * 800_000, "lemma lemma", "spam spam", "lemma", "spam"], F.col("doc_id")
+    scores = cross_entropy_difference(table(TEXTS, list(enumerate(texts))), doc_id < 2, in_background=doc_id < 3)
+    *_, rare, junk = sorted(scores.collect())
     assert rare.target_entropy < junk.target_entropy and rare.score < junk.score
 
 
 @pytest.mark.parametrize("hot_words, hot_share", [(0, 1.0), (20, 0.002), (20, 1e-6)])
 def test_scores_equal_brute_force_whichever_words_are_joined(table, hot_words, hot_share):
-    modelling, in_target = Modelling(hot_words=hot_words, hot_share=hot_share), F.col("doc_id").isin(*TARGET)
-    models = MatchedModels.fit(table(TEXTS, list(CORPUS.items())), in_target, True, modelling)
-    assert len(models.vocabulary.hot.value[0]) <= hot_words and not models.vocabulary.rare.isEmpty()
+    modelling, doc_id = Modelling(hot_words=hot_words, hot_share=hot_share, bucket_size=8), F.col("doc_id")
     texts = CORPUS | {99: prose(200, "unseen")}
-    scores = by_key(models.score(table(TEXTS, list(texts.items())), in_target, F.col("doc_id") != 99), "doc_id")
-    for doc_id, text in texts.items():
-        found = [scores[doc_id][name] for name in ("target_entropy", "background_entropy")]
-        assert found == pytest.approx(entropies(text, (doc_id in TARGET, doc_id in CORPUS)), abs=1e-6)
+    scored = cross_entropy_difference(table(TEXTS, list(texts.items())), doc_id.isin(*TARGET), modelling, doc_id != 99)
+    assert "text_hash" in plan_of(scored)
+    scores = by_key(scored, "doc_id")
+    for key, text in texts.items():
+        found = [scores[key][name] for name in ENTROPIES]
+        assert found == pytest.approx(entropies(text, (key in TARGET, key in CORPUS)), abs=1e-6)
 
 
 def test_odd_rows_score_the_same_when_their_words_are_joined(odd_documents):
@@ -86,6 +98,17 @@ def test_odd_rows_score_the_same_when_their_words_are_joined(odd_documents):
     assert broadcast == joined
 
 
+def test_the_query_equals_brute_force_and_shuffles_only_parcels(spark, tiny_snapshot):
+    texts = dict(queries.read_table(spark, tiny_snapshot, "documents").select("doc_id", "text").collect())
+    good = {row.doc_id for row in queries.read_table(spark, tiny_snapshot, "labels").where("quality = 1").collect()}
+    result, expected = queries.target_likeness(spark, tiny_snapshot), plain_models(texts, good)
+    assert regex.findall(r"\) Exchange\nInput \[4\]: \[(\w+)", plan_of(result)) == ["bucket"] * 2
+    assert plan_of(result).count(") Exchange") == 2
+    scores = by_key(result, "doc_id")
+    for key, text in texts.items():
+        assert [scores[key][name] for name in ENTROPIES] == pytest.approx(expected(text, (key in good, True)), abs=1e-6)
+
+
 def test_the_query_ranks_good_documents_before_junk(spark, small_snapshot):
     scores = queries.target_likeness(spark, small_snapshot).toPandas()
     judged = scores.merge(queries.read_table(spark, small_snapshot, "labels").toPandas(), how="left")
