@@ -4,6 +4,9 @@
 
 ``CORPUS`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that the one
 before it kept, and its result is stored, so a lost executor costs at most part of one stage.
+
+Every stage reads texts of any length to their end, gives no rows for none, and passes further columns
+through unchanged whatever their names, but for the two that the mixture adds.
 """
 
 import argparse
@@ -20,30 +23,34 @@ from forecourt.llm.toxicity import drop_toxic
 from forecourt.session import start_session
 from forecourt.sources.files import Location
 from forecourt.sources.scratch import new_folder
+from forecourt.sources.stages import Stages, content_digest
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier of the corpus's labels rejects. Null and empty texts stay."""
+    """Drop what a classifier of the corpus's labels rejects, at a score of 0.5 too. Null and empty texts stay."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked at 80% of five-word shingles, and one of repeated rows.
 
-    Null and empty texts, and rows without an id, belong to no group and stay.
+    Exactly 80% makes a link. Null and empty texts, and rows without an id, belong to no group and stay.
     """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a benchmark item. Null and empty texts stay."""
+    """Drop the documents that repeat a benchmark item, each repeated row alike. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and measure ``n_chars`` anew. Every row stays, and a null text as it is."""
-    length = F.coalesce(F.length("text"), F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return redact_personal_data(docs).withColumn("n_chars", length)
+    """Replace personal data by tags and measure any ``n_chars`` anew. Every row stays, and a null text as it is."""
+    masked = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), F.col("n_chars"))
+    return masked.withColumn("n_chars", length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +71,14 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the corpus's documents and return the last one's result.
 
     Results go to ``work_dir``, by default a new shared folder. A run that is given the folder of a
-    stopped one goes on after the last stage that it completed.
+    stopped one goes on after the last stage that it completed; a folder made from other documents is refused.
     """
     work = Location(spark, work_dir or new_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
+    if work_dir:
+        (digest,) = docs.agg(content_digest(docs.columns)).first()
+        if Stages(work).value("documents", lambda: digest) != digest:
+            raise ValueError(f"{work_dir} holds the stages of other documents")
     for name, stage in STAGES:
         attempts = [work / name / attempt for attempt in (work / name).names()]
         result = next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)

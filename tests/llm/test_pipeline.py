@@ -30,7 +30,7 @@ def corpus(table, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, corpus, tmp_path, monkeypatch):
+def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, corpus, tiny_snapshot, tmp_path, monkeypatch):
     work = tmp_path / "work"
     (work / "mixing" / "attempt-0").mkdir(parents=True)
     mixed = corpus_pipeline.run(spark, corpus, str(work)).collect()
@@ -46,6 +46,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, corpus, tmp_pa
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     corpus_pipeline.main([corpus, str(tmp_path / "output"), "--work", str(work)])
     assert Counter(spark.read.parquet(str(tmp_path / "output")).collect()) == Counter(mixed)
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, tiny_snapshot, str(work))
 
 
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus, odd_documents, no_documents, monkeypatch):
@@ -55,3 +57,4 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, corpus, odd_docume
     assert [len(rows.collect()) for rows in filtered] == [9, 8, 9, 9] and mixed.collect()
     assert all(rows.dtypes == odd_documents.dtypes for rows in filtered)
     assert all(stage(spark, no_documents, corpus).isEmpty() for _, stage in corpus_pipeline.STAGES)
+    assert corpus_pipeline.mask_personal_data(spark, no_documents.select("text"), corpus).columns == ["text"]
