@@ -28,6 +28,7 @@ SEARCHED = replace(PLAIN, param_grid={"n_estimators": (3,), "max_depth": (1, 5)}
 STARTED = datetime(2022, 10, 6, 12)
 
 CAR = {"requested_at": STARTED, "make": "Alder", "model": "009", "year": "2019", "mileage": "55000"}
+CAR |= {"color": "Blue", "fuel": "Diesel"}
 REQUESTS = [
     CAR | {"request_id": 1},
     CAR | {"request_id": 2},
@@ -155,6 +156,7 @@ def test_every_acceptable_request_gets_a_sensible_price(spark, table, folder, tm
     assert sorted(prices) == [1, 2, 3, 4, 5]
     assert all(0 < price < math.inf for price in prices.values())
     assert prices[1] == prices[2] > prices[3]
+    assert [math.log(prices[1]), math.log(prices[3])] == pytest.approx([10.4 - 0.355, 10.4 - 1.52], abs=0.5)
     assert (priced[4]["age"], priced[4]["year"]) == ("the caller's own column", None)
     rejects = spark.read.parquet(str(tmp_path)).select("request_id", "status", "errors", "mileage")
     assert sorted(rejects.collect()) == [(6, "dropped", [], "55000"), (7, "invalid", ["mileage"], "55,000")]
