@@ -112,22 +112,19 @@ def train(listings: DataFrame, config: RunConfig = SHIPPED, work_dir: str | None
     ``work_dir`` keeps the split and the score of every finished fit. Given it again, a run on the same
     listings takes from there whatever its settings have in common with an earlier one, stopped or not.
     """
-    holdout = Holdout.of(listings, config, work_dir)
+    spark, holdout = listings.sparkSession, Holdout.of(listings, config, work_dir)
+    prepare, search = partial(_distinct_inputs, holdout, config), partial(cross_validate, holdout, config)
+    largest = max(config.candidates, key=lambda point: point.n_estimators)
     if config.folds is None:
-        return Run(_fit_each_alpha(holdout, config, lambda _: config.candidates[0]))
+        return Run(_fit_each_alpha(prepare(), config, lambda _: largest))
 
-    if len(ENSEMBLES[config.ensemble].plan_fits(config.candidates)) > 1:
-        points = cross_validate(holdout, config)
-        return Run(_fit_each_alpha(holdout, config, lambda alpha: best_point(points, alpha).settings), points)
+    if len(ENSEMBLES[config.ensemble].plan_fits(config.candidates)) == 1:
+        # One fit yields whichever point wins, so it needn't wait for the scores.
+        trials, points = together(spark, lambda: _fit_each_alpha(prepare(), config, lambda _: largest), search)
+        return Run([trial.cut_to(best_point(points, trial.alpha).settings) for trial in trials], points)
 
-    # One fit yields whichever point wins, so it needn't wait for the scores.
-    largest = max(config.candidates, key=lambda point: point.n_estimators)
-    trials, points = together(
-        listings.sparkSession,
-        lambda: _fit_each_alpha(holdout, config, lambda _: largest),
-        lambda: cross_validate(holdout, config),
-    )
-    return Run([trial.cut_to(best_point(points, trial.alpha).settings) for trial in trials], points)
+    inputs, points = together(spark, prepare, search)
+    return Run(_fit_each_alpha(inputs, config, lambda alpha: best_point(points, alpha).settings), points)
 
 
 def train_from_csv(
@@ -146,15 +143,22 @@ def free_minute(spark: SparkSession, runs_root: str, config: RunConfig) -> datet
     return next(minute for minute in minutes if not Location(spark, f"{runs_root}/{config.run_name(minute)}").exists())
 
 
-def _fit_each_alpha(holdout: Holdout, config: RunConfig, settings_for: Callable[[float], TreeSettings]) -> list[Trial]:
-    """One trial per alpha. Alphas with equal coefficients and tree settings share their trees."""
+def _distinct_inputs(holdout: Holdout, config: RunConfig) -> list[ModelInputs]:
+    """The inputs under each different table of coefficients that the config's alphas give."""
+    distinct = SegmentCurves.distinct(FilledRows.of(holdout, config), config)
+    return concurrently(holdout.rows.sparkSession, partial(ModelInputs.of, config=config), distinct, ALPHAS_AT_ONCE)
+
 
-    def fit(curves: SegmentCurves) -> list[Trial]:
-        trial_of = cache(partial(Trial.of, ModelInputs.of(curves, config), config))
-        return [replace(trial_of(settings_for(alpha)), alpha=alpha) for alpha in curves.alphas]
+def _fit_each_alpha(
+    distinct: Sequence[ModelInputs], config: RunConfig, settings_for: Callable[[float], TreeSettings]
+) -> list[Trial]:
+    """One trial per alpha. Alphas with equal inputs and tree settings share their trees."""
 
-    distinct = SegmentCurves.distinct(FilledRows.of(holdout, config), config)
-    fitted = concurrently(holdout.rows.sparkSession, fit, distinct, ALPHAS_AT_ONCE)
+    def fit(inputs: ModelInputs) -> list[Trial]:
+        trial_of = cache(partial(Trial.of, inputs, config))
+        return [replace(trial_of(settings_for(alpha)), alpha=alpha) for alpha in inputs.curves.alphas]
+
+    fitted = concurrently(distinct[0].rows.sparkSession, fit, distinct, ALPHAS_AT_ONCE)
     by_alpha = {trial.alpha: trial for trials in fitted for trial in trials}
     return [by_alpha[alpha] for alpha in config.alphas]
 
