@@ -47,7 +47,7 @@ def test_every_copy_of_an_item_holds_a_whole_window_of_most_of_its_length():
     assert (sizes + strides - 1 <= lengths).all() and (sizes >= 0.6 * lengths).all()
 
 
-def test_simhash_alone_finds_verbatim_items_of_any_length_at_any_offset_and_in_any_block(table, monkeypatch):
+def test_simhash_alone_finds_whole_items_of_any_length_at_any_offset_and_in_any_block(table, monkeypatch):
     monkeypatch.setattr(decontamination._Block, "_further_candidates", lambda *_: ())
     items = {length: prose(length, f"item {length}") for length in (5, 7, 8, 15, 16, 23, 31, 32, 47, 64, 130)}
     planted = [(length, lead) for length in items for lead in range(18)]
