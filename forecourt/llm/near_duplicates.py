@@ -8,9 +8,10 @@ No step compares all members of a group of copies:
 3. A bucket whose members still lie in different components may hide further links. Instead of pairing
    them all, those members are regrouped by their rarest shingles, of which linked texts must share
    one. That dissolves buckets formed by boilerplate or by a common original. What is left is compared
-   across components, in slices of bounded size.
+   across components, in slices of bounded size. A slice's sketches travel once and its pairs are
+   screened where they are formed, so pages made from one template store only their likely links.
 
-Steps 1 and 3 rest on exact bounds, so a link is missed only if the sketches miss it.
+Every other filter is an exact bound, so a link is missed only if the registers miss it.
 """
 
 import hashlib
@@ -26,14 +27,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm import parities
 from forecourt.llm.components import connected_components
 from forecourt.llm.selection import Keep, as_lookup, broadcast_if_small
 from forecourt.llm.setsketch import REGISTER_TYPE, SetSketch
-from forecourt.llm.words import Words, chunked, offsets_of, owners, prefer_small_batches, shingle_hashes
+from forecourt.llm.words import Words, chunked, offsets_of, owners, prefer_small_batches, ranges, shingle_hashes
 from forecourt.sources.scratch import materialize, scratch_tables
 
 # The most members of a bucket that one task compares with as many others.
 SLICE_SIZE = 512
+PAIRS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,13 @@ class Similarity:
         """Whether two sets with ``sizes`` elements between them are linked by ``common`` shared ones."""
         return 100 * common >= self.percent * (sizes - common)
 
+    def plausible(
+        self, first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray
+    ) -> np.ndarray:
+        """For rows of registers: whether their likelihood leaves it open that the two sets are linked."""
+        _, doubt = self.sketch.estimate(first, second, first_sizes, second_sizes, self.percent / 100)
+        return doubt <= -math.log(self.miss_rate)
+
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
@@ -99,18 +109,22 @@ def _near_links(documents: DataFrame, sets: DataFrame, similarity: Similarity, k
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_members"))
     members = keep(entries.join(as_lookup(buckets.where("n_members > 1"), keep), "bucket"))
     texts = documents.join(as_lookup(members.select("doc_id").distinct(), keep), "doc_id", "left_semi")
-    candidates = keep(_sketched(texts.distinct(), similarity, with_text=True))
+    candidates = keep(_sketched(texts.distinct(), similarity, in_full=True))
 
     stars = members.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    roots = connected_components(keep(_confirmed(stars, candidates, similarity)), keep)
+    screened = _screened(stars.distinct(), candidates, similarity)
+    roots = connected_components(keep(_verified(screened, candidates, similarity)), keep)
     links = roots.toDF("a", "b")
 
     larger = members.where("n_members > 2 AND doc_id != pivot").select("bucket", "doc_id")
     unsettled = _in_mixed_buckets(_with_component(larger, roots), keep).select("doc_id").distinct()
-    regrouped = _by_rare_shingles(candidates.join(as_lookup(unsettled, keep), "doc_id", "left_semi"), similarity, keep)
-    hopeful = _able_to_link(keep(_with_component(regrouped, roots)), similarity, keep)
-    pairs = keep(_pairs_across_components(keep(hopeful), similarity, keep))
-    return links if pairs.isEmpty() else links.unionByName(_confirmed(pairs, candidates, similarity))
+    suspects = candidates.join(as_lookup(unsettled, keep), "doc_id", "left_semi")
+    regrouped = keep(_with_component(_by_rare_shingles(suspects, similarity, keep), roots))
+    hopeful = keep(_able_to_link(regrouped, similarity, keep))
+    if hopeful.isEmpty():
+        return links
+    pairs = keep(_screened_in_slices(_slices(hopeful, suspects, keep), similarity).distinct())
+    return links if pairs.isEmpty() else links.unionByName(_verified(pairs, suspects, similarity))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -147,18 +161,23 @@ def _by_rare_shingles(texts: DataFrame, similarity: Similarity, keep: Keep) -> D
 def _able_to_link(members: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The members that would reach the threshold with the best partner that their bucket could hold.
 
-    That partner has all that the member can share, and as little else as any in the bucket.
+    That partner has all that the member can share, and as little else as any in the bucket. Buckets
+    with the same members, such as those of the shingles of one passage, become one. Should two others
+    get the same digest, that only adds pairs.
     """
     shared, size = F.col("shared"), F.col("size")
-    placed = _in_mixed_buckets(members, keep, F.min(size).alias("least"), F.min(size - shared).alias("least_other"))
+    summaries = ("min(size) AS least", "min(size - shared) AS least_other", "bit_xor(xxhash64(doc_id)) AS digest")
+    placed = _in_mixed_buckets(members, keep, *map(F.expr, summaries))
     best_partner = F.greatest("least", shared + F.col("least_other"))
-    return placed.where(similarity.reached(shared, size + best_partner)).select(members.columns)
+    able = placed.where(similarity.reached(shared, size + best_partner)).withColumn("bucket", F.col("digest"))
+    return able.groupBy("bucket", "doc_id", "size", "component_id").agg(F.max(shared).alias("shared"))
 
 
-def _pairs_across_components(members: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """The pairs within a bucket that lie in different components and share enough to be linked.
+def _slices(members: DataFrame, sketches: DataFrame, keep: Keep) -> DataFrame:
+    """Members with their sketches, in one run of rows for each ``meeting`` of two slices of a bucket.
 
-    Members of a bucket's largest component meet only the others, never one another.
+    One slice ``asks`` and the other answers. Members of a bucket's largest component never ask, so they
+    meet only the others.
     """
     parts = members.groupBy("bucket", "component_id").count()
     layout = parts.groupBy("bucket").agg(
@@ -166,39 +185,99 @@ def _pairs_across_components(members: DataFrame, similarity: Similarity, keep: K
         F.ceil((F.sum("count") - F.max("count")) / SLICE_SIZE).alias("slices_a"),
         F.ceil(F.sum("count") / SLICE_SIZE).alias("slices_b"),
     )
-    placed = members.join(as_lookup(layout.where("slices_a > 0"), keep), "bucket")
-    placed = placed.withColumn("in_largest", F.col("component_id") == F.col("largest"))
+    placed = (
+        members.join(as_lookup(layout.where("slices_a > 0"), keep), "bucket")
+        .join(sketches.select("doc_id", "size", "registers", "parities").hint("merge"), ["doc_id", "size"])
+        .withColumn("in_largest", F.col("component_id") == F.col("largest"))
+    )
 
     def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        facts = ("doc_id", "component_id", "in_largest", "size", "shared", "registers", "parities")
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("doc_id"), f"slices_{own}").alias(f"slice_{own}"),
             F.explode(F.sequence(F.lit(0), F.col(f"slices_{other}") - 1)).alias(f"slice_{other}"),
-            F.struct("doc_id", "component_id", "in_largest", "size", "shared").alias(own),
+            F.struct(F.lit(own == "a").alias("asks"), *facts).alias("member"),
         )
 
-    met = side(placed.where("NOT in_largest"), "a", "b").join(side(placed, "b", "a"), ["bucket", "slice_a", "slice_b"])
-    possible = similarity.reached(F.least("a.shared", "b.shared"), F.col("a.size") + F.col("b.size"))
-    once = met.where("b.in_largest OR a.component_id < b.component_id")
-    return once.where(possible).selectExpr("least(a.doc_id, b.doc_id) AS a", "greatest(a.doc_id, b.doc_id) AS b")
+    key = ("bucket", "slice_a", "slice_b")
+    sides = side(placed.where("NOT in_largest"), "a", "b").unionByName(side(placed, "b", "a"))
+    # A row stands for far more work than its size suggests, so Spark must not merge these partitions.
+    dealt = sides.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return dealt.sortWithinPartitions(*key).select(F.xxhash64(*key).alias("meeting"), "member.*")
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` that are linked. Texts travel only for those that the sketches can't rule out."""
+def _screened_in_slices(slices: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a, b`` of ``_slices`` that lie in different components and that no sketch rules out."""
 
-    def attach(rows: DataFrame, *columns: str) -> DataFrame:
-        for end in "ab":
-            renamed = candidates.select("doc_id", *columns).toDF(end, *(f"{name}_{end}" for name in columns))
-            # The shuffle also keeps screening and verifying in separate tasks, with one Python worker each.
-            rows = rows.join(renamed.hint("merge"), end)
-        return rows
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_meetings(batches):
+            ids, components, in_largest, sizes, shared = (
+                batch[name].to_numpy(zero_copy_only=False)
+                for name in ("doc_id", "component_id", "in_largest", "size", "shared")
+            )
+            registers, bits = _as_rows(batch["registers"], REGISTER_TYPE), _as_rows(batch["parities"], np.uint64)
+            for a, b in _meeting_pairs(batch):
+                once = in_largest[b] | (components[a] < components[b])
+                possible = once & similarity.reached(np.minimum(shared[a], shared[b]), sizes[a] + sizes[b])
+                a, b = a[possible], b[possible]
+                total = sizes[a] + sizes[b]
+                close = similarity.reached(parities.most_in_common(bits[a], bits[b], total), total)
+                if close.any():
+                    a, b = a[close], b[close]
+                    pairs = pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+                    yield pairs.filter(similarity.plausible(registers[a], registers[b], sizes[a], sizes[b]))
+
+    return slices.mapInArrow(screen, "a long, b long")
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, so that none is empty or ends within a run of one ``meeting``."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        last_start = int(np.flatnonzero(np.diff(rows["meeting"].to_numpy())).max(initial=-1)) + 1
+        held = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start]
+    yield from held
+
+
+def _meeting_pairs(members: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of each member that asks and each that answers it, about ``PAIRS_AT_ONCE`` at a time."""
+    meetings = offsets_of(np.diff(members["meeting"].to_numpy()) != 0)
+    asks = members["asks"].to_numpy(zero_copy_only=False)
+    asking, answering = np.flatnonzero(asks), np.flatnonzero(~asks)
+    starts, ends = (np.searchsorted(meetings[answering], meetings[asking], side) for side in ("left", "right"))
+    cuts = np.flatnonzero(np.diff(np.cumsum(ends - starts) // PAIRS_AT_ONCE)) + 1
+    for rows, firsts, counts in zip(*(np.split(values, cuts) for values in (asking, starts, ends - starts))):
+        yield np.repeat(rows, counts), answering[ranges(firsts, counts)]
+
+
+def _with_both_ends(pairs: DataFrame, candidates: DataFrame, *columns: str) -> DataFrame:
+    for end in "ab":
+        renamed = candidates.select("doc_id", *columns).toDF(end, *(f"{name}_{end}" for name in columns))
+        # The shuffle also keeps screening and verifying in separate tasks, with one Python worker each.
+        pairs = pairs.join(renamed.hint("merge"), end)
+    return pairs
+
+
+def _screened(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a, b`` that their sizes and registers can't rule out."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            registers = (_register_rows(batch[f"registers_{end}"], similarity.sketch) for end in "ab")
+        for batch in filter(len, batches):
+            registers = (_as_rows(batch[f"registers_{end}"], REGISTER_TYPE) for end in "ab")
             sizes = (batch[f"size_{end}"].to_numpy() for end in "ab")
-            _, doubt = similarity.sketch.estimate(*registers, *sizes, similarity.percent / 100)
-            yield batch.select(["a", "b"]).filter(doubt <= -math.log(similarity.miss_rate))
+            yield batch.select(["a", "b"]).filter(similarity.plausible(*registers, *sizes))
+
+    sketches = _with_both_ends(pairs, candidates, "size", "registers")
+    sized = sketches.where(similarity.reached(F.least("size_a", "size_b"), F.col("size_a") + F.col("size_b")))
+    return sized.mapInArrow(screen, "a long, b long")
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are linked."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=2)
@@ -212,25 +291,31 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
             linked = [similarity.reached(len(first & second), len(first) + len(second)) for first, second in sets]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sketches = attach(pairs.distinct(), "size", "registers")
-    sized = sketches.where(similarity.reached(F.least("size_a", "size_b"), F.col("size_a") + F.col("size_b")))
-    return attach(sized.mapInArrow(screen, "a long, b long"), "text").mapInArrow(verify, "a long, b long")
+    return _with_both_ends(pairs, candidates, "text").mapInArrow(verify, "a long, b long")
+
 
+def _sketched(documents: DataFrame, similarity: Similarity, in_full: bool = False) -> DataFrame:
+    """Each row's id with the ``size``, a 128-bit ``digest`` and the ``registers`` of its set.
 
-def _sketched(documents: DataFrame, similarity: Similarity, with_text: bool = False) -> DataFrame:
-    """Each row's id with the ``size``, a 128-bit ``digest`` and the ``registers`` of its set."""
-    carried = documents.select("doc_id", "text") if with_text else documents.select("doc_id")
-    names = carried.columns
+    ``in_full`` adds what comparing takes: the set's ``parities`` and the ``text``.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunked(batches):
             shingles, offsets = _shingle_sets(chunk["text"], similarity.shingle_words)
             digests = [hashlib.blake2b(shingles[slice(*ends)], digest_size=16).digest() for ends in pairwise(offsets)]
-            registers = [row.tobytes() for row in similarity.sketch.sketch(shingles, offsets)]
-            columns = [np.diff(offsets), pa.array(digests, pa.binary()), pa.array(registers, pa.binary())]
-            yield pa.record_batch([*chunk.select(names).columns, *columns], [*names, "size", "digest", "registers"])
+            columns = {
+                "doc_id": chunk["doc_id"],
+                "size": np.diff(offsets),
+                "digest": pa.array(digests, pa.binary()),
+                "registers": _as_column(similarity.sketch.sketch(shingles, offsets)),
+            }
+            if in_full:
+                columns |= {"parities": _as_column(parities.of_sets(shingles, offsets)), "text": chunk["text"]}
+            yield pa.record_batch(columns)
 
-    return documents.mapInArrow(sketch, f"{carried.schema.toDDL()}, size long, digest binary, registers binary")
+    schema = "doc_id long, size long, digest binary, registers binary"
+    return documents.mapInArrow(sketch, f"{schema}, parities binary, text string" if in_full else schema)
 
 
 def _buckets(similarity: Similarity) -> Column:
@@ -255,5 +340,9 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(is_new)[offsets]
 
 
-def _register_rows(column: pa.Array, sketch: SetSketch) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), REGISTER_TYPE).reshape(-1, sketch.registers)
+def _as_column(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _as_rows(column: pa.Array, dtype: np.dtype | type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype).reshape(len(column), -1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import near_duplicates, queries
+from forecourt.llm import near_duplicates, parities, queries
 from forecourt.llm.components import connected_components
 from forecourt.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from forecourt.llm.setsketch import SetSketch
@@ -45,6 +45,16 @@ def test_registers_agree_as_often_as_the_similarity_and_the_estimate_finds_it(si
     assert ((doubt <= -math.log(1e-5)) == (truth >= 0.8)).all()
 
 
+@pytest.mark.parametrize(("size", "shift", "slack"), [(0, 0, 0), (300, 0, 0), (300, 25, 5), (20_000, 9000, 9000)])
+def test_parities_never_understate_an_intersection_and_are_close_for_small_differences(size, shift, slack):
+    def rows(gap: int) -> np.ndarray:
+        elements = (np.arange(50)[:, None] * 10**6 + gap + np.arange(size)).astype(np.uint64)
+        return parities.of_sets(scramble(elements.ravel()), offsets_of([size] * 50))
+
+    excess = parities.most_in_common(rows(0), rows(shift), np.full(50, 2 * size)) - (size - shift)
+    assert 0 <= excess.min() and excess.max() <= slack
+
+
 def test_long_chains_and_stars_get_their_smallest_node(table):
     chain = random.Random(1).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 250)), (7, 7), (400, 400)]
@@ -55,6 +65,7 @@ def test_long_chains_and_stars_get_their_smallest_node(table):
 @pytest.mark.parametrize(("similarity", "broadcast_bytes"), [(Similarity(), 2**26), (Similarity(3, 85), 0)])
 def test_no_link_is_lost_in_crowded_buckets(table, configure, monkeypatch, similarity, broadcast_bytes):
     configure(BROADCAST_SETTING, broadcast_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     monkeypatch.setattr(near_duplicates, "SLICE_SIZE", 4)
     original, boilerplate, chain = prose(150, "original"), prose(120, "boilerplate"), [prose(150, "chain")]
     for step in range(12):
@@ -78,6 +89,27 @@ def test_links_are_found_even_if_every_document_falls_into_one_bucket(table, mon
     assert [by_key(result, "doc_id")[doc_id]["component_id"] for doc_id in (2, 3)] == [1, 3]
 
 
+def test_pages_of_one_template_store_little_more_than_their_links(table, monkeypatch):
+    n_pages, n_slots, similarity = 5000, 24, Similarity(3, 85)
+    choices = np.random.default_rng(1).integers(3, size=(n_pages, n_slots))
+    pages = np.tile(np.array([f"w{n}" for n in range(300)], object), (n_pages, 1))
+    pages[:, 6 : 12 * n_slots : 12] += np.array(["x", "y", "z"], object)[choices]
+
+    # Two pages of 298 shingles each lose three for every slot in which they differ.
+    lost = ((choices != page).sum(axis=1) * 3 for page in choices)
+    partners = [np.flatnonzero(100 * (298 - shingles) >= 85 * (298 + shingles)) for shingles in lost]
+    roots = np.arange(n_pages)
+    while ((lowest := np.array([roots[linked].min() for linked in partners])) != roots).any():
+        roots = lowest
+
+    verify, n_pairs = near_duplicates._verified, []
+    monkeypatch.setattr(near_duplicates, "_verified", lambda *given: n_pairs.append(given[0].count()) or verify(*given))
+    result = find_near_duplicates(table(TEXTS, list(enumerate(map(" ".join, pages)))), similarity)
+    assert dict(result.select("doc_id", "component_id").collect()) == dict(enumerate(roots))
+    n_links = (sum(map(len, partners)) - n_pages) / 2
+    assert 0.5 * n_links < n_pairs[-1] < 1.2 * n_links < 0.002 * math.comb(n_pages, 2)
+
+
 def test_the_query_equals_brute_force(spark, tiny_snapshot):
     texts = dict(queries.read_table(spark, tiny_snapshot, "documents").select("doc_id", "text").collect())
     assert_equals_brute_force(queries.near_duplicate_groups(spark, tiny_snapshot), texts, Similarity(3, 85))
