@@ -90,7 +90,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets, with counts and a digest of those in a fixed format."""
     documents = read_table(spark, data_dir, "documents")
-    model = secret_scan.SecretModel.train(secret_scan.derive_samples(documents))
+    model = secret_scan.SecretModel.fit(secret_scan.derive_samples(documents))
     return _span_report(secret_scan.find_secrets(documents, model), secret_scan.FORMATS)
 
 

@@ -1,16 +1,18 @@
 """Secrets: fixed formats, plus any token that reads more like a random string than like a name.
 
 Two character Markov models, one of secrets and one of ordinary identifiers, are counted from labelled
-samples. A token's evidence is the log of the ratio of its likelihoods under the two. Training and
-scanning are DataFrame operations throughout, and scanning needs no shuffle.
+samples. A token's evidence is the log of the ratio of its likelihoods under the two, and held-out samples
+fix how much it needs. Training and scanning are DataFrame operations throughout, and scanning needs no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,19 @@ from pyspark.sql import functions as F
 from forecourt.functions.draws import uniform
 from forecourt.llm.arrays import let
 from forecourt.llm.spans import matches, redact
+from forecourt.sources.scratch import materialized
 
 # The models tell these characters apart. One more state stands for any other, and for the start of a token.
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 OTHER = "^"
 STATES = OTHER + ALPHABET
 
-TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+# The states of the same kind as each: small letters, capitals or digits. Every other one is a kind by itself.
+KINDS = {state: state for state in STATES}
+KINDS |= {state: kind for kind in (string.ascii_lowercase, string.ascii_uppercase, string.digits) for state in kind}
+
+SHORTEST_TOKEN = 16
+TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST_TOKEN},}}+={{0,2}}"
 
 # Formats that are secrets whatever the models say: a value given to a telling name, a cloud access
 # key id, and a long hexadecimal string.
@@ -40,16 +48,29 @@ RANDOM = "random"
 
 @dataclass(frozen=True)
 class SecretModel:
-    """``log_ratios[a * len(STATES) + b]`` is the evidence for a secret when state ``b`` follows state ``a``."""
+    """``log_ratios[a * len(STATES) + b]`` is the evidence for a secret when state ``b`` follows state ``a``.
+
+    A token is taken for a secret if it has ``least_evidence`` in all and ``least_per_char`` for each character.
+    """
 
     log_ratios: Sequence[float]
+    least_evidence: float = 12.0
+    least_per_char: float = 0.5
+
+    @classmethod
+    def fit(cls, samples: DataFrame, backoff: float = 0.3, held_out: float = 0.2, seed: int = 1) -> SecretModel:
+        """``train`` on most samples and be ``calibrated`` on the others. Equal samples fall on the same side."""
+        is_held_out = uniform(["sample"], seed, "calibration") < held_out
+        with materialized(samples.select("sample", "is_secret")) as stored:
+            return cls.train(stored.where(~is_held_out), backoff=backoff).calibrated(stored.where(is_held_out))
 
     @classmethod
-    def train(cls, samples: DataFrame, smoothing: float = 0.5) -> SecretModel:
+    def train(cls, samples: DataFrame, smoothing: float = 0.5, backoff: float = 0.0) -> SecretModel:
         """Count both models from all rows of ``sample`` (a string) and ``is_secret``.
 
         Rows with a null are left out, and repeated rows count each time. Every transition starts at
-        ``smoothing`` counts, so without samples no token has any evidence.
+        ``smoothing`` counts, so without samples no token has any evidence. The share ``backoff`` of each
+        chance goes by the ``KINDS`` alone, or names in a language that the samples lack would look random.
         """
         states = F.concat(F.lit(OTHER), F.regexp_replace("sample", f"[^{ALPHABET}]", OTHER))
         paths = samples.select(F.col("is_secret").cast("boolean"), states.alias("states")).where("length(states) > 1")
@@ -58,11 +79,27 @@ class SecretModel:
         counts = {(is_secret, step): count for is_secret, step, count in counted.collect()}
 
         def log_chances(is_secret: bool) -> list[float]:
-            rows = [[counts.get((is_secret, state + then), 0) + smoothing for then in STATES] for state in STATES]
-            return [math.log(count / sum(row)) for row in rows for count in row]
+            smoothed = {(a, b): counts.get((is_secret, a + b), 0) + smoothing for a, b in product(STATES, STATES)}
+            return list(map(math.log, _chances(smoothed, backoff)))
 
         return cls([secret - ordinary for secret, ordinary in zip(log_chances(True), log_chances(False))])
 
+    def calibrated(self, held_out: DataFrame, error: float = 0.001) -> SecretModel:
+        """This model with its ``least_per_char``, in hundredths, taken from samples that it wasn't trained on.
+
+        Secrets look the same everywhere and identifiers don't, so it is as high as it can be while missing
+        at most the share ``error`` of the secrets; and higher if more than that share of the identifiers
+        would reach it. Samples too short for a token are left out, and without both classes nothing changes.
+        """
+        sample = F.col("sample")
+        level = F.floor(100 * self.evidence(sample) / F.length(sample)).alias("level")
+        levels = held_out.where(F.length(sample) >= SHORTEST_TOKEN).select(F.col("is_secret").cast("boolean"), level)
+        counted = sorted(levels.dropna().groupBy("is_secret", "level").count().collect())
+        secret, ordinary = ([row[1:] for row in counted if row.is_secret == side] for side in (True, False))
+        if not (secret and ordinary):
+            return self
+        return replace(self, least_per_char=max(_beyond(secret, error), _beyond(ordinary[::-1], error) + 1) / 100)
+
     def evidence(self, token: Column) -> Column:
         """The log-likelihood ratio of a token, in nats; positive if it looks random."""
         # One string that Spark folds into a constant is far quicker to plan than thousands of literals.
@@ -105,11 +142,11 @@ def derive_samples(documents: DataFrame, sample_documents: int = 500, seed: int
     return seeded.select(F.stack(F.lit(2), identifier, F.lit(False), secret, F.lit(True)).alias("sample", "is_secret"))
 
 
-def secrets(text: Column, model: SecretModel, least_evidence: float = 12.0, least_per_char: float = 0.5) -> Column:
+def secrets(text: Column, model: SecretModel) -> Column:
     """The spans ``kind, start, end, evidence`` of a text, by start and then by kind as listed.
 
     The kinds are those of ``FORMATS`` and ``random``: a token of 16 or more characters whose evidence
-    reaches both thresholds, unless a format has the very same span. A null or empty text has no spans.
+    reaches the model's thresholds, unless a format has the very same span. A null or empty text has no spans.
     """
     kinds = {**FORMATS, RANDOM: TOKEN}
     needs = {"assign": text.contains(":") | text.contains("="), "access": text.contains("AKIA")}
@@ -135,7 +172,7 @@ def secrets(text: Column, model: SecretModel, least_evidence: float = 12.0, leas
 
     def reported(spans: Column) -> Column:
         def is_secret(span: Column, i: Column) -> Column:
-            needed = F.greatest(F.lit(least_evidence), (span["end"] - span["start"]) * least_per_char)
+            needed = F.greatest(F.lit(model.least_evidence), (span["end"] - span["start"]) * model.least_per_char)
             earlier = F.array(*(F.get(spans, i - back - 1) for back in range(len(FORMATS))))
             alongside = F.filter(earlier, lambda other: other["start"] == span["start"])
             known = F.array_contains(alongside["end"], span["end"])
@@ -147,14 +184,34 @@ def secrets(text: Column, model: SecretModel, least_evidence: float = 12.0, leas
     return let(F.transform(proposed, weighed), reported)
 
 
-def find_secrets(documents: DataFrame, model: SecretModel, **thresholds: float) -> DataFrame:
+def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     """``doc_id, spans`` for every row, repeated ones and those without an id included."""
-    return documents.select("doc_id", secrets(F.col("text"), model, **thresholds).alias("spans"))
+    return documents.select("doc_id", secrets(F.col("text"), model).alias("spans"))
 
 
-def redact_secrets(documents: DataFrame, model: SecretModel, **thresholds: float) -> DataFrame:
+def redact_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     """Every row, with the secrets in its text replaced by tags such as ``[HEX]``; the rest is unchanged."""
-    return documents.withColumn("text", redact(F.col("text"), secrets(F.col("text"), model, **thresholds)))
+    return documents.withColumn("text", redact(F.col("text"), secrets(F.col("text"), model)))
+
+
+def _chances(counts: Mapping[tuple[str, str], float], backoff: float) -> list[float]:
+    """The chance of each transition, given its first state, in the order of ``counts``."""
+    from_state, from_kind, between_kinds = Counter(), Counter(), Counter()
+    for (a, b), count in counts.items():
+        from_state[a] += count
+        from_kind[KINDS[a]] += count
+        between_kinds[KINDS[a], KINDS[b]] += count / len(KINDS[b])
+    return [
+        (1 - backoff) * count / from_state[a] + backoff * between_kinds[KINDS[a], KINDS[b]] / from_kind[KINDS[a]]
+        for (a, b), count in counts.items()
+    ]
+
+
+def _beyond(histogram: Sequence[tuple[int, int]], share: float) -> int:
+    """The first level at which the running count exceeds a share of the total."""
+    levels, counts = zip(*histogram)
+    allowed = share * sum(counts)
+    return next(level for level, so_far in zip(levels, accumulate(counts)) if so_far > allowed)
 
 
 def _transitions(token: Column) -> Column:

@@ -1,11 +1,17 @@
 """Every key and password here is made up."""
 
+import builtins
 import hashlib
 import math
 import random
+import re
 import string
+import unittest
+from dataclasses import replace
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import queries
@@ -27,6 +33,10 @@ def spans_of(table, model: SecretModel, texts: list[str]) -> list[list]:
     return [row.spans for row in sorted(find_secrets(documents, model).collect())]
 
 
+def plain_evidence(model: SecretModel, token: str) -> float:
+    return sum(model.log_ratios[a * len(STATES) + b] for a, b in pairwise([0, *map(STATES.index, token)]))
+
+
 def test_evidence_is_the_log_ratio_of_the_smoothed_transition_counts(spark, table):
     samples = [("ab", True), ("ab", True), ("aé", False), (None, True), ("", False), ("zz", None)]
     trained, n = SecretModel.train(table(SAMPLES, samples), smoothing=1), len(STATES)
@@ -45,6 +55,41 @@ def test_unseen_random_strings_are_told_from_unseen_identifiers(table, model):
     assert sum(map(bool, found[200:])) <= 4
 
 
+def test_real_identifiers_pass_although_the_corpus_lacks_their_language(spark, table, small_snapshot):
+    fitted = SecretModel.fit(derive_samples(queries.read_table(spark, small_snapshot, "documents")))
+    names = sorted({name for owner in (builtins, unittest.TestCase, DataFrame, F) for name in dir(owner) if name[15:]})
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=24 + n % 30)) for n in range(300)]
+    found = list(map(bool, spans_of(table, fitted, keys + names)))
+    assert sum(found[:300]) >= 290 and len(names) > 100 and sum(found[300:]) <= len(names) / 100
+
+
+def test_calibration_gives_up_the_weakest_secrets_before_it_flags_identifiers(table):
+    # Only a digit is evidence, so a sample's evidence per character is its share of digits.
+    counting = SecretModel([float(then.isdigit()) for _ in STATES for then in STATES])
+
+    def threshold(secret: list[int], ordinary: list[int], error: float = 0.0) -> float:
+        sides = {True: secret, False: ordinary}
+        rows = [(("7" * n).ljust(16, "x"), side) for side, digits in sides.items() for n in digits]
+        odd = [(None, True), ("", False), ("77", False), ("x" * 16, None)]
+        return counting.calibrated(table(SAMPLES, rows + odd), error).least_per_char
+
+    assert threshold([4, 12, 12, 16], [0, 1]) == 0.25
+    assert threshold([4, 12, 12, 16], [0, 1], error=0.25) == 0.75
+    assert threshold([4, 12, 12, 16], [0, 8]) == 0.51
+    assert threshold([4], []) == counting.least_per_char
+
+
+def test_added_spans_equal_brute_force(table, model):
+    draw, strict = random.Random(3), replace(model, least_evidence=20.0, least_per_char=0.9)
+    characters = [*string.ascii_letters, *string.digits, *"+/_-= é"]
+    texts = ["".join(draw.choices([*characters, *VOCABULARY[: n % 11]], k=n % 60)) for n in range(400)]
+    tokens = [list(re.finditer(r"[A-Za-z0-9+/_-]{16,}={0,2}", text)) for text in texts]
+    expected = [[m.span() for m in some if plain_evidence(model, m[0]) >= max(20, 0.9 * len(m[0]))] for some in tokens]
+    assert [[s[1:3] for s in spans if s.kind == "random"] for spans in spans_of(table, strict, texts)] == expected
+    assert 0 < sum(map(len, expected)) < sum(map(len, tokens))
+
+
 def test_spans_in_fixed_formats_equal_brute_force(table, model):
     draw = random.Random(1)
     pieces = ["ToKen", "api_key", "passwd", "ſecret", '"', "=", "=", ": ", " "]
@@ -74,8 +119,8 @@ def test_the_query_equals_brute_force_without_python_or_a_shuffle(spark, small_s
 
 
 def test_odd_rows_train_a_model_and_pass_unchanged(odd_documents, no_documents):
-    trained = SecretModel.train(derive_samples(odd_documents))
+    trained = SecretModel.fit(derive_samples(odd_documents))
     assert [row.spans for row in find_secrets(odd_documents, trained).collect()] == [[]] * 9
     assert redact_secrets(odd_documents, trained).collect() == odd_documents.collect()
-    untrained = SecretModel.train(derive_samples(no_documents))
+    untrained = SecretModel.fit(derive_samples(no_documents))
     assert not any(untrained.log_ratios) and find_secrets(no_documents, untrained).isEmpty()
