@@ -76,6 +76,11 @@ class TreeSettings:
             self, max_depth=self.depth, max_leaf_nodes=None, min_samples_leaf=self.leaf_rows, min_samples_split=2
         )
 
+    def is_looser_than(self, other: TreeSettings) -> bool:
+        """Whether the other settings differ from these only in asking for larger leaves."""
+        tightened = replace(self.effective, min_samples_leaf=other.leaf_rows)
+        return self.leaf_rows < other.leaf_rows and tightened == other.effective
+
     def adjustments(self) -> list[str]:
         """The ways in which MLlib departs from these settings."""
         notes = []

@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -238,6 +239,13 @@ class Examples:
         pooled_listings = self.floor.n_train if self.pooled else None
         return ENSEMBLES[config.ensemble].estimator(settings, config.seed, pooled_listings).fit(self.training)
 
+    def smallest_leaf(self, trees: Model) -> int:
+        """The fewest training listings in any leaf of any tree, from one pass over the rows."""
+        placed = trees.transform(self.training, {trees.leafCol: "_leaves"})
+        visits = placed.select(WEIGHT, F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
+        sizes = visits.groupBy("tree", "leaf").agg(F.sum(WEIGHT).alias("size"))
+        return int(sizes.agg(F.min("size")).first()[0])
+
     def errors(self, trees: Model) -> Errors:
         """The errors of any ensemble."""
         sides = (_mean_of("pow(log_price - predicted_log_price, 2)", side) for side in ("NOT is_test", "is_test"))

@@ -5,6 +5,9 @@ fitted on the target, so sharing them across folds would leak validation prices
 
 The fits of all points and folds wait in one queue, the longest first, so that the cluster stays busy
 to the end. Each enters its scores in a ledger as it finishes, and is never run a second time.
+
+A limit on the size of leaves only rules splits out. Trees whose leaves all happen to meet a stricter limit
+are thus the very trees that it would grow, and that fit is spared. The more rows, the likelier this is.
 """
 
 from __future__ import annotations
@@ -88,13 +91,18 @@ class Ledger:
 
 @dataclass(frozen=True)
 class Fit:
-    """One ensemble to be grown on one fold, and the alphas and effective points that it scores."""
+    """One ensemble to be grown on one fold, and the alphas and effective points that it scores.
+
+    It also scores the ``stricter`` points whose limit its leaves meet, and ``n_looser`` fits may do so for it.
+    """
 
     fold: int
     alphas: Sequence[float]
     settings: TreeSettings
     points: Sequence[TreeSettings]
     examples: Examples
+    stricter: Sequence[TreeSettings]
+    n_looser: int
 
     @property
     def n_levels(self) -> int:
@@ -110,12 +118,14 @@ class Fit:
         else:
             errors = {self.settings.n_estimators: self.examples.errors(trees)}
         scored = time.perf_counter()
+        smallest_leaf = self.examples.smallest_leaf(trees) if self.stricter else 0
+        points = [*self.points, *(point for point in self.stricter if point.leaf_rows <= smallest_leaf)]
 
         def score(n_trees: int) -> FoldScore:
             share = n_trees / self.settings.n_estimators
             return FoldScore(errors[n_trees], (grown - started) * share, (scored - grown) * share)
 
-        return {(self.fold, alpha, point): score(point.n_estimators) for alpha in self.alphas for point in self.points}
+        return {(self.fold, alpha, point): score(point.n_estimators) for alpha in self.alphas for point in points}
 
 
 def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
@@ -136,14 +146,18 @@ def cross_validate(holdout: Holdout, config: RunConfig) -> list[GridPoint]:
         filled = FilledRows.of(holdout.fold(fold, config), config)
         return [(fold, curves) for curves in SegmentCurves.distinct(filled, replace(config, alphas=alphas))]
 
+    def run_unless_spared(fit: Fit) -> None:
+        if ledger.lacking(fit.fold, fit.alphas, fit.points):
+            ledger.enter(fit.run(config))
+
+    at_once = int(spark.conf.get(FITS_SETTING, str(DEFAULT_FITS_AT_ONCE)))
     # One table of coefficients per fold at a time, so that a long sweep of alphas stores no more than a short one.
     for wave in zip_longest(*concurrently(spark, open_curves, range(config.folds))):
         with scratch_tables(spark) as keep:
             prepared = concurrently(spark, lambda task: _open_fits(*task, config, ledger, keep), filter(None, wave))
-            queue = sorted(chain.from_iterable(prepared), key=lambda fit: -fit.n_levels)
+            queue = _queued(list(chain.from_iterable(prepared)), at_once)
             logger.info("The ledger has %d scores; %d fits are queued", len(ledger.scores), len(queue))
-            at_once = int(spark.conf.get(FITS_SETTING, str(DEFAULT_FITS_AT_ONCE)))
-            concurrently(spark, lambda fit: ledger.enter(fit.run(config)), queue, at_once)
+            concurrently(spark, run_unless_spared, queue, at_once)
     return [
         GridPoint(alpha, point, [ledger.scores[fold, alpha, point.effective] for fold in range(config.folds)])
         for alpha, point in product(config.alphas, candidates)
@@ -195,10 +209,22 @@ def _open_fits(fold: int, curves: SegmentCurves, config: RunConfig, ledger: Ledg
     """The fits that the ledger lacks for one fold and table of coefficients, with their rows stored once."""
     examples_in = cache(partial(Examples.of, ModelInputs.of(curves, config, keep), config, keep=keep))
     planned = ENSEMBLES[config.ensemble].plan_fits(ledger.lacking(fold, curves.alphas, config.candidates))
-    fits = [
-        Fit(fold, curves.alphas, settings, points, examples_in(*Examples.form_for(config, settings)))
-        for settings, points in planned.items()
-    ]
+
+    def fit_of(settings: TreeSettings) -> Fit:
+        examples = examples_in(*Examples.form_for(config, settings))
+        # Under a bootstrap the limit counts each tree's own draw, which can't be measured afterwards.
+        others = planned if examples.pooled else {}
+        stricter = [point for other in others if settings.is_looser_than(other) for point in planned[other]]
+        n_looser = sum(other.is_looser_than(settings) for other in others)
+        return Fit(fold, curves.alphas, settings, planned[settings], examples, stricter, n_looser)
+
+    fits = list(map(fit_of, planned))
     if not fits[0].examples.floor.n_test:
         raise ValueError(f"There are too few training rows for {config.folds} folds")
     return fits
+
+
+def _queued(fits: Sequence[Fit], at_once: int) -> list[Fit]:
+    """The longest first. Fits that may be spared go behind their looser ones, if enough others can run meanwhile."""
+    can_wait = sum(not fit.n_looser for fit in fits) >= at_once
+    return sorted(fits, key=lambda fit: (fit.n_looser if can_wait else 0, -fit.n_levels))

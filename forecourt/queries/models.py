@@ -94,7 +94,7 @@ def full_grid_search(
 ) -> DataFrame:
     """Cross-validate 81 pairs of tree depth and least split size, then refit, test and save the best.
 
-    That is 225 fits, so give it a ``work_dir``: started again, it then fits only what is left.
+    That is up to 225 fits, so give it a ``work_dir``: started again, it then fits only what is left.
     """
     return _tuning_report(spark, _searched(spark, data_dir, config, work_dir), ["max_depth", "min_samples_split"])
 
