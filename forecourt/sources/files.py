@@ -6,14 +6,19 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import chain, compress
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView, get_java_class
 from pyspark.sql import SparkSession
 
+from forecourt.session import concurrently
+
 # Spark's readers pass over folders whose names start with an underscore.
 STAGING, SUPERSEDED = "_staging", "_superseded"
 
+LISTINGS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Location:
@@ -59,13 +64,31 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        return self._names_where(lambda _: True)
+        return sorted(self._each(self._statuses(), "FileStatus.getPath", "Path.getName"))
 
     def file_names(self) -> list[str]:
-        return self._names_where(lambda status: status.isFile())
+        return self._names_where("FileStatus.isFile")
 
     def folder_names(self) -> list[str]:
-        return self._names_where(lambda status: status.isDirectory())
+        return self._names_where("FileStatus.isDirectory")
+
+    def nested_names(self) -> list[tuple[str, str, bool]]:
+        """For everything directly in a subfolder: that folder's name, its own, and whether it is a file."""
+        jvm, folders = self.spark._jvm, self._statuses()
+        folders.removeIf(_function(jvm, "Predicate", "FileStatus.isFile"))
+        folders.replaceAll(_function(jvm, "UnaryOperator", "FileStatus.getPath"))
+
+        def listed(first: int) -> Iterator[tuple[str, str, bool]]:
+            paths = self._array_of("org.apache.hadoop.fs.Path", folders[first::LISTINGS_AT_ONCE].toArray())
+            found = self._list_of(self._file_system.listStatus(paths))
+            return zip(
+                self._each(found, "FileStatus.getPath", "Path.getParent", "Path.getName"),
+                self._each(found, "FileStatus.getPath", "Path.getName"),
+                (flag == "true" for flag in self._each(found, "FileStatus.isFile")),
+            )
+
+        shares = range(min(len(folders), LISTINGS_AT_ONCE))
+        return sorted(chain.from_iterable(concurrently(self.spark, listed, shares, LISTINGS_AT_ONCE)))
 
     def move_to(self, target: Location) -> None:
         """Rename to a target that doesn't exist yet, making its parent folder if need be."""
@@ -121,6 +144,45 @@ class Location:
     def _new_folder(self, purpose: str) -> Location:
         return (self / f"{purpose}-{uuid.uuid4().hex}").made()
 
-    def _names_where(self, wanted: Callable[[JavaObject], bool]) -> list[str]:
-        statuses = self._file_system.listStatus(self._handle) if self.exists() else []
-        return sorted(status.getPath().getName() for status in statuses if wanted(status))
+    def _names_where(self, test: str) -> list[str]:
+        statuses = self._statuses()
+        names = self._each(statuses, "FileStatus.getPath", "Path.getName")
+        return sorted(compress(names, (flag == "true" for flag in self._each(statuses, test))))
+
+    def _statuses(self) -> JavaObject:
+        """A Java list of what this folder holds."""
+        if not self.exists():
+            return getattr(self.spark._jvm, "java.util.ArrayList")()
+        return self._list_of(self._file_system.listStatus(self._handle))
+
+    def _list_of(self, array: JavaObject) -> JavaObject:
+        fixed = getattr(self.spark._jvm, "java.util.Arrays").asList(self._array_of("java.lang.Object", array))
+        return getattr(self.spark._jvm, "java.util.ArrayList")(fixed)
+
+    def _array_of(self, element: str, array: JavaObject) -> JavaObject:
+        """A copy of a Java array. Py4J passes one only to a method that declares its very type."""
+        copy = self.spark.sparkContext._gateway.new_array(getattr(self.spark._jvm, element), len(array))
+        getattr(self.spark._jvm, "java.lang.System").arraycopy(array, 0, copy, 0, len(array))
+        return copy
+
+    def _each(self, items: JavaObject, *getters: str) -> list[str]:
+        """The names or flags that a chain of getters gives for a Java list.
+
+        The loop runs in the JVM, since calling it once per file costs far more than the listing itself.
+        """
+        if not items:
+            return []
+        values = getattr(self.spark._jvm, "java.util.ArrayList")(items)
+        for getter in getters:
+            values.replaceAll(_function(self.spark._jvm, "UnaryOperator", getter))
+        return getattr(self.spark._jvm, "org.apache.hadoop.util.StringUtils").join("/", values).split("/")
+
+
+@cache
+def _function(jvm: JVMView, interface: str, getter: str) -> JavaObject:
+    """A getter of Hadoop's file classes as a Java function, like ``FileStatus::getPath``."""
+    owner, name = getter.split(".")
+    method = get_java_class(getattr(jvm, f"org.apache.hadoop.fs.{owner}")).getMethod(name, None)
+    handle = jvm.java.lang.invoke.MethodHandles.publicLookup().unreflect(method)
+    kind = get_java_class(getattr(jvm, f"java.util.function.{interface}"))
+    return jvm.java.lang.invoke.MethodHandleProxies.asInterfaceInstance(kind, handle)

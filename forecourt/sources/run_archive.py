@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.run_files import RunFiles
-from forecourt.session import concurrently, ship_with_tasks, small_table, together
+from forecourt.session import ship_with_tasks, small_table, together
 from forecourt.sources.files import Location
 from forecourt.sources.scratch import Keep, materialize
 
@@ -36,7 +36,10 @@ LITERAL_PATHS = {"__globPaths__": "false"}
 PARQUET_MARK = b"PAR1"
 ROWLESS_BYTES = (12, 2**20)
 
-LISTINGS_AT_ONCE = 32
+# Left to itself, Spark lists each folder in a task of its own, which costs far more than the listing.
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+
 PLACE = ("_folder", "_file")
 FILE_FACTS = "folder string, file_name string, file_text string, header_no long, n_records long"
 LINES = "folder string, file_name string, line_no long, line string"
@@ -64,6 +67,10 @@ class RunRoot:
     def folders(self) -> list[str]:
         return self.location.folder_names()
 
+    @cached_property
+    def contents(self) -> list[tuple[str, str, bool]]:
+        return self.location.nested_names()
+
     def read_files(self, wanted: Sequence[str], keep: Keep = materialize) -> RunFiles:
         """The files of these names in every folder: those ending in ``.csv`` line by line, others whole."""
         spark = self.location.spark
@@ -95,10 +102,8 @@ class RunRoot:
 
     def list_files(self) -> DataFrame:
         """``folder, file_name`` of every file directly in a folder, hidden ones included."""
-        spark = self.location.spark
-        names = concurrently(spark, lambda name: (self.location / name).file_names(), self.folders, LISTINGS_AT_ONCE)
-        files = [{"folder": folder, "file_name": name} for folder, found in zip(self.folders, names) for name in found]
-        return small_table(spark, files, "folder string, file_name string")
+        files = [{"folder": folder, "file_name": name} for folder, name, is_file in self.contents if is_file]
+        return small_table(self.location.spark, files, "folder string, file_name string")
 
     def _read_whole(self, names: Sequence[str]) -> DataFrame:
         """A row for each file; one that can't be read counts as empty."""
@@ -153,12 +158,16 @@ class RunRoot:
         return complete.subtract(load(spark.read.format("parquet").schema(schema)).select(*PLACE).distinct())
 
     def _load(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
+        _list_in_few_tasks(self.location.spark)
         hidden = [(self.location / name).path for name in self.folders if HIDDEN.fullmatch(name)]
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}", **LITERAL_PATHS)
         return reader.load([self.location.path, *hidden])
 
     def _listed(self, scan: DataFrame, depth: int = 1) -> DataFrame:
-        addresses = small_table(scan.sparkSession, [{"address": path} for path in scan.inputFiles()], "address string")
+        # One text of all addresses is far cheaper to fetch than each by itself. They hold no line breaks.
+        texts = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+        paths = texts.join("\n", scan._jdf.inputFiles()).split("\n")
+        addresses = small_table(scan.sparkSession, [{"address": path} for path in paths if path], "address string")
         return self._placed(addresses, "address", depth).select(*PLACE)
 
     def _placed(self, rows: DataFrame, address: str, depth: int = 1) -> DataFrame:
@@ -195,6 +204,12 @@ def unpack_run_files(archive: DataFrame, root: str) -> None:
     dealt.mapInArrow(write, "folder string").write.format("noop").mode("append").save()
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Have Spark list many folders in each task, unless the session sets its own number of tasks."""
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        spark.conf.set(LISTING_SETTING, str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
+
 def _plain_name(name: str) -> str:
     if name in ("", ".", "..") or "/" in name:
         raise ValueError(f"{name!r} isn't a plain file or folder name")

@@ -2,11 +2,13 @@
 
 import math
 import shutil
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.snapshot import TABLE_SCHEMAS
@@ -55,6 +57,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, has the number of tasks of each of its stages."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    sizes += [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage]
+
+
 def deliver(batches: Iterable[DataFrame], folder: Path, start: Callable[[Inbox], StreamingQuery]) -> None:
     """Run a streaming job on each batch twice, as after a stop just before it recorded its progress."""
     progress = folder / "progress"

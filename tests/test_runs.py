@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from forecourt.schemas import CV_RESULTS, RUN_FILES, TEST_RESULTS
 from forecourt.sources.run_archive import RunRoot, unpack_run_files
 from forecourt.sources.run_store import read_test_results, save_results
 from forecourt.sources.scratch import materialize
-from tests.helpers import plan_of
+from tests.helpers import plan_of, stage_sizes
 
 ARCHIVE = [
     ("A_B_1", "CFG.txt", '{"cv": 5}'),
@@ -99,6 +100,31 @@ def test_audit_sees_empty_hidden_and_mixed_up_files(spark, root):
     ]
 
 
+def many_runs(root: Path, count: int) -> str:
+    for number in range(count):
+        (root / f"A_B_{number}" / "plots").mkdir(parents=True)
+        (root / f"A_B_{number}" / "CFG.txt").write_text("{}")
+    return str(root)
+
+
+def test_more_folders_take_no_more_calls_to_the_jvm_and_no_task_each(spark, tmp_path, monkeypatch):
+    context, client = spark.sparkContext, spark.sparkContext._gateway._gateway_client
+    sender = Mock(wraps=client.send_command)
+    monkeypatch.setattr(client, "send_command", sender)
+
+    def calls_to_audit(count: int) -> int:
+        sender.reset_mock()
+        runs = RunRoot.at(spark, many_runs(tmp_path / str(count), count))
+        audited = run_files.audit(runs.read_files(run_files.KNOWN_FILES), runs.list_files())
+        assert audited.groupBy("n_files", "has_config").count().collect() == [(1, True, count)]
+        return sum(call.args[0].startswith(("c", "a")) for call in sender.call_args_list)
+
+    few, extra = calls_to_audit(40), 400 + 8 * context.defaultParallelism
+    with stage_sizes(spark) as sizes:
+        assert calls_to_audit(40 + extra) < few + extra
+    assert max(sizes) < extra
+
+
 def test_comparison_binds_by_name_and_reports_what_it_skips(spark, root, tmp_path):
     summary = compare_runs(spark, root, str(tmp_path))
     assert sorted(summary.select("architecture", "alpha", "n_rows", "test_mse", "train_mse").collect()) == [
