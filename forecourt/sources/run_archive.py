@@ -1,12 +1,12 @@
 """Many run folders at once, read by Spark's own file sources and so on any file system that it reaches.
 
-Those sources give no row for an empty or broken file, and pass over names that start with ``_`` or ``.``.
-Hidden folders are therefore named to them, and what they listed is compared with what they read.
+Those sources give no row for an empty or broken file, pass over names that start with ``_`` or ``.``, and report
+every file that they meet to the driver. They are therefore given just the wanted paths, and what they listed is
+compared with what they read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -26,9 +26,6 @@ from forecourt.sources.scratch import Keep, materialize
 
 ship_with_tasks(__name__)
 
-# The names that Spark's file sources don't descend into.
-HIDDEN = re.compile(r"(?!_metadata|_common_metadata)(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
-
 # Makes a source take its paths literally, whatever brackets and stars a folder's name holds.
 LITERAL_PATHS = {"__globPaths__": "false"}
 
@@ -89,10 +86,11 @@ class RunRoot:
 
         A file is broken if it gives fewer rows than its footer promises, or has no footer.
         """
-        spark, place, in_part = self.location.spark, list(PLACE), F.col("_file").startswith(f"{part}/")
-        scan = self._load(spark.read.format("parquet").schema(schema).option("ignoreCorruptFiles", True), ["*.parquet"])
-        found = self._placed(scan, "_metadata.file_path", depth=2).where(in_part)
-        rows, files = keep(found), self._listed(scan, depth=2).where(in_part)
+        spark, place = self.location.spark, list(PLACE)
+        reader = spark.read.format("parquet").options(ignoreCorruptFiles=True, pathGlobFilter="*.parquet")
+        scan = self._load(reader.schema(schema), [part], files=False)
+        found = self._placed(scan, "_metadata.file_path", depth=2)
+        rows, files = keep(found), self._listed(scan, depth=2)
         # Counting reads the footers alone.
         whole = found.groupBy(place).count().join(rows.groupBy(place).count(), [*place, "count"])
         doubtful = files.join(whole, place, "left_anti").collect()
@@ -157,11 +155,17 @@ class RunRoot:
         complete = small.where(F.startswith(content, mark) & F.endswith(content, mark)).select(*PLACE)
         return complete.subtract(load(spark.read.format("parquet").schema(schema)).select(*PLACE).distinct())
 
-    def _load(self, reader: DataFrameReader, names: Sequence[str]) -> DataFrame:
-        _list_in_few_tasks(self.location.spark)
-        hidden = [(self.location / name).path for name in self.folders if HIDDEN.fullmatch(name)]
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}", **LITERAL_PATHS)
-        return reader.load([self.location.path, *hidden])
+    def _load(self, reader: DataFrameReader, names: Sequence[str], files: bool = True) -> DataFrame:
+        """Every run's files, or else subfolders, of these names. Spark refuses a root that doesn't exist."""
+        spark, root = self.location.spark, self.location.path.rstrip("/")
+        reader = reader.options(recursiveFileLookup=True, **LITERAL_PATHS)
+        paths = [f"{root}/{run}/{name}" for run, name, is_file in self.contents if name in names and is_file == files]
+        if not paths:
+            return reader.load([] if self.location.exists() else [self.location.path])
+        _list_in_few_tasks(spark)
+        # One text of all paths is far cheaper to send than each by itself.
+        sent = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(paths))
+        return DataFrame(reader._jreader.load(sent), spark)
 
     def _listed(self, scan: DataFrame, depth: int = 1) -> DataFrame:
         # One text of all addresses is far cheaper to fetch than each by itself. They hold no line breaks.

@@ -125,6 +125,21 @@ def test_more_folders_take_no_more_calls_to_the_jvm_and_no_task_each(spark, tmp_
     assert max(sizes) < extra
 
 
+def test_a_table_is_looked_for_only_in_the_folders_that_have_it(spark, tmp_path, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", 10_000)
+    runs = RunRoot.at(spark, many_runs(tmp_path, 300))
+    (tmp_path / "_S_T:1" / "test_results").mkdir(parents=True)
+    pq.write_table(pa.table({"alpha_value": [1.0]}), tmp_path / "_S_T:1" / "test_results" / "whole.parquet")
+    with stage_sizes(spark) as sizes:
+        rows = runs.read_table("test_results", TEST_RESULTS).rows.select("_folder", "alpha_value").collect()
+    assert rows == [("_S_T:1", 1)] and max(sizes) < 300
+
+
+def test_an_absent_root_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        RunRoot.at(spark, str(tmp_path / "absent")).read_files(run_files.KNOWN_FILES)
+
+
 def test_comparison_binds_by_name_and_reports_what_it_skips(spark, root, tmp_path):
     summary = compare_runs(spark, root, str(tmp_path))
     assert sorted(summary.select("architecture", "alpha", "n_rows", "test_mse", "train_mse").collect()) == [
