@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import let
@@ -59,10 +59,11 @@ def scan_licenses(
         is_license_file.alias("is_license_file"),
         F.inline(F.array(let(F.lower("text"), lambda text: _notices(text, is_license_file, key_term)))),
     )
-    scanned = materialize(scanned.withColumn("wording", F.sha2(F.to_json("passages"), 224)))
+    names = {"wording": F.sha2(F.to_json("passages"), 224), "row_no": F.monotonically_increasing_id()}
+    scanned = materialize(scanned.withColumns(names))
 
-    wordings = scanned.where("wording IS NOT NULL").select("wording", "passages").dropDuplicates(["wording"])
-    matched = Lookup.of(_best_matches(wordings, templates, threshold), ["wording"]).attach(scanned.drop("passages"))
+    best = _best_matches(_distinct_wordings(scanned), templates, threshold)
+    matched = Lookup.of(best, ["wording"]).attach(scanned.drop("passages", "row_no"))
     is_explained = F.coalesce(F.size(F.split("license", AND)), F.lit(0)) >= F.col("n_declared")
     with_unknown = F.concat_ws(AND, "license", F.lit(UNRECOGNISED))
     matched = matched.withColumn("license", F.when(is_explained, F.col("license")).otherwise(with_unknown))
@@ -159,6 +160,37 @@ def _passages(text: Column, is_license_file: Column, key_term: str) -> Column:
     return F.when(may_match(text), F.filter(F.array_distinct(F.flatten(F.transform(blocks, with_parts))), may_match))
 
 
+def _distinct_wordings(scanned: DataFrame) -> DataFrame:
+    """``wording, passages`` once for each wording. Copies are told by their digests, so that no text is sorted."""
+    noticed = scanned.where("wording IS NOT NULL").select("wording", "row_no", "passages")
+    # Choosing by a hash spreads the chosen copies over all tasks.
+    chosen = F.min_by("row_no", F.xxhash64("row_no")).alias("chosen")
+    copies = noticed.groupBy("wording").agg(chosen, F.expr("count(*) AS n"))
+    marked = Lookup.of(copies.where("n > 1").drop("n"), ["wording"]).attach(noticed)
+    return marked.where("chosen IS NULL OR chosen = row_no").select("wording", "passages")
+
+
+def _term_counts(text: Column) -> Column:
+    """Each distinct ``term`` of a passage with its ``count``, read off the runs of its sorted terms."""
+
+    def terms(tokens: Column) -> Column:
+        pairs = F.transform(tokens, lambda token, i: F.concat(token, F.lit(" "), F.get(tokens, i + 1)))
+        return F.concat(F.sort_array(tokens), F.sort_array(F.array_compact(pairs)))
+
+    def runs(ordered: Column) -> Column:
+        def counted(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
+                return F.struct(F.get(ordered, end - 1).alias("term"), count.alias("count"))
+
+            return F.transform(ends, run)
+
+        places = F.sequence(F.lit(1), F.size(ordered))
+        return let(F.filter(places, lambda i: ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i))), counted)
+
+    return let(let(F.regexp_extract_all(text, F.lit(TOKEN), 0), terms), runs)
+
+
 def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     """``wording, license, similarity`` where a passage's cosine to a template reaches the threshold.
 
@@ -169,26 +201,31 @@ def _best_matches(wordings: DataFrame, templates: Mapping[str, Sequence[str]], t
     entry = "struct<license: string, number: int, norm: double, weight: double>"
     index = small_table(wordings.sparkSession, postings, f"term string, idf double, entries array<{entry}>")
 
-    def terms(tokens: Column) -> Column:
-        pairs = F.transform(tokens, lambda token, i: F.concat(token, F.lit(" "), F.get(tokens, i + 1)))
-        return F.concat(tokens, F.array_compact(pairs))
-
     passage = ["wording", "passage_no"]
-    texts = wordings.select("wording", F.posexplode("passages").alias("passage_no", "text"))
-    counts = texts.select(*passage, F.explode(let(F.regexp_extract_all("text", F.lit(TOKEN), 0), terms)).alias("term"))
-    vectors = Lookup.of(index, ["term"]).attach(counts.groupBy(*passage, "term").count())
+    numbered = F.posexplode("passages").alias("passage_no", "text")
+    # Wordings are far smaller than their products with the templates, which thus need no shuffle of their own.
+    dealt = wordings.repartition(int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wording")
+    counts = dealt.select("wording", numbered).select(*passage, F.inline(_term_counts(F.col("text"))))
+    vectors = Lookup.of(index, ["term"]).attach(counts)
     vectors = vectors.withColumn("value", (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen_idf)))
-    lengths = vectors.groupBy(passage).agg(F.sqrt(F.sum(F.pow("value", 2))).alias("length"))
-    products = vectors.select(*passage, "value", F.inline("entries")).groupBy(*passage, "license", "number", "norm")
-    cosines = products.agg(F.sum(F.col("value") * F.col("weight")).alias("product")).join(lengths, passage)
-    cosines = cosines.withColumn("similarity", F.round(F.col("product") / F.col("length") / F.col("norm"), 9))
+    # An entry without a licence stands for the passage itself, so one aggregate also gives its squared length.
+    itself = F.expr(f"array(CAST(struct(NULL, NULL, NULL, value) AS {entry}))")
+    entries = F.inline(F.coalesce(F.concat("entries", itself), itself))
+    products = vectors.select(*passage, "value", entries).groupBy(*passage, "license", "number", "norm")
+    products = products.agg(F.expr("sum(value * weight) AS product"), F.expr("sqrt(sum(value * value)) AS shared"))
+    # A passage is at least as long as the part that it shares. The margin covers the rounding of similarities.
+    products = products.where(F.col("license").isNull() | (F.expr("product / shared / norm") >= threshold - 1e-9))
+    length = F.sqrt(F.max(F.when(F.col("license").isNull(), F.col("product"))).over(Window.partitionBy(passage)))
+    cosines = products.withColumn("similarity", F.round(F.col("product") / length / F.col("norm"), 9))
 
     closest = F.min(F.struct(-F.col("similarity"), "license", "similarity", "norm")).alias("closest")
-    matches = cosines.where(F.col("similarity") >= threshold).groupBy(passage).agg(closest).join(texts, passage)
-    weakness = -F.col("closest.similarity") * F.col("closest.norm")
-    says_least = F.col("closest.license") == RIGHTS_RESERVED
-    match = F.min(F.struct(says_least, weakness, "closest.license", "closest.similarity", "text")).alias("match")
-    per_license = matches.groupBy("wording", "closest.license").agg(match)
+    matches = cosines.where(F.col("similarity") >= threshold).groupBy(passage).agg(closest)
+    matches = matches.select(*passage, "closest.license", "closest.similarity", "closest.norm")
+    matches = Lookup.of(matches, passage).attach(wordings.select("wording", numbered)).where("license IS NOT NULL")
+    weakness = -F.col("similarity") * F.col("norm")
+    says_least = F.col("license") == RIGHTS_RESERVED
+    match = F.min(F.struct(says_least, weakness, "license", "similarity", "text")).alias("match")
+    per_license = matches.groupBy("wording", "license").agg(match)
     found = per_license.groupBy("wording").agg(let(F.sort_array(F.collect_list("match")), _separate).alias("found"))
     names = F.array_join(F.sort_array("found.license"), AND)
     return found.select("wording", names.alias("license"), F.array_min("found.similarity").alias("similarity"))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import license_templates as wordings
 from forecourt.llm.licenses import scan_licenses
+from forecourt.operators import lookups
 from forecourt.operators.lookups import BROADCAST_SETTING
+from tests.helpers import plan_of
 from tests.llm.samples import LONG_TEXT, prose
 
 FILES = "doc_id long, repository string, path string, text string"
@@ -163,3 +165,14 @@ def test_odd_rows_each_get_a_result(odd_documents, no_documents):
     places = {"repository": F.col("source"), "path": F.col("lang")}
     assert [row.origin for row in scan_licenses(odd_documents.withColumns(places)).collect()] == ["none"] * 9
     assert scan_licenses(no_documents.withColumns(places)).isEmpty()
+
+
+def test_passages_are_split_into_terms_once_and_never_sorted(table, monkeypatch):
+    plans, checkpoint = [], lookups.checkpoint
+    monkeypatch.setattr(lookups, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    rows = scan(table, [("r", "a.py", text) for text in (wordings.MIT, wordings.ISC, wordings.MIT)])
+    assert [(row.license, row.similarity) for row in rows] == [("MIT", 1), ("ISC", 1), ("MIT", 1)]
+    steps = [step for plan in plans for step in plan.split("\n\n")]
+    assert sum("regexp_extract_all" in step for step in steps) == 1
+    moves = [re.match(r"\(\d+\) (Exchange|Sort)", step) for step in steps if "passages#" in step]
+    assert [move[1] for move in moves if move] == ["Exchange"]
