@@ -3,7 +3,7 @@
 import json
 import math
 import shutil
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -183,3 +183,16 @@ def test_streamed_prices_equal_batch_prices(spark, table, folder, tmp_path):
     expected = scoring.price_requests(folder.path, table(PRICE_REQUESTS, REQUESTS), str(tmp_path / "batch"))
     assert_same_rows(prices.read().select(*pricing.PRICES.names), expected.select(*pricing.PRICES.names))
     assert sorted(rejects.read().select("request_id", "status").collect()) == [(6, "dropped"), (7, "invalid")]
+
+
+def test_saving_scores_only_the_test_listings_and_has_the_errors_of_all(spark, run, tmp_path):
+    trial = replace(run.best)
+    Run([trial]).save(str(tmp_path), STARTED)
+    assert "predictions" not in vars(trial)
+    assert asdict(trial.evaluation) == pytest.approx(asdict(trial.errors), rel=1e-9)
+
+    saved = run_store.read_test_results(spark, str(tmp_path))
+    expected = trial.predictions.where("is_test").drop("is_test")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/*/test_results").select(*expected.columns), expected)
+    ((train_score,),) = saved.select("train_score").distinct().collect()
+    assert train_score == pytest.approx(trial.errors.train_mse, rel=1e-9)
